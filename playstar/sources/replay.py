@@ -1,0 +1,47 @@
+"""Deliver archived feeds again, unchanged, the way they first came: as files in a folder.
+
+This is how a warehouse is rebuilt, or a new streaming job is brought up to date, from the archive.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playstar.operators.frames import shuffle_partitions
+from playstar.schemas import Feed
+from playstar.sources import scratch, tables
+
+LINES_PER_FILE = 20_000
+
+
+def restore_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
+    """Unpack a feed's archived lines into a scratch folder of JSON-lines files, and name it."""
+    folder = scratch.new_folder(spark, f"{feed.name}-feed")
+    land_lines(tables.read_archived_lines(spark, data_dir, feed), folder)
+    return folder
+
+
+def land_lines(lines: DataFrame, folder: str) -> None:
+    """Write archived lines below ``folder`` under their file's name, long files in pieces."""
+    piece = F.floor(F.col("line_no") / LINES_PER_FILE)
+    spread = lines.repartition(shuffle_partitions(lines), "file_path", piece)
+    spread.select("file_path", "line").write.mode("append").partitionBy("file_path").text(folder)
+
+
+def land_rows(rows: DataFrame, folder: str) -> None:
+    """Add typed rows to ``folder`` as new Parquet files."""
+    rows.write.mode("append").parquet(folder)
+
+
+def by_delivery_day(rows: DataFrame) -> list[Column]:
+    """Two conditions that split all rows between them: the earlier and the later deliveries."""
+    first, last = rows.agg(F.min("batch_date"), F.max("batch_date")).first()
+    earlier = F.col("batch_date") <= first + (last - first) / 2 if first else F.lit(True)
+    return [earlier, ~earlier]
+
+
+def by_file() -> list[Column]:
+    """Two conditions that split all lines between them, keeping each file whole."""
+    earlier = F.hash("file_path") < 0
+    return [earlier, ~earlier]

@@ -1,0 +1,39 @@
+"""Bring a streaming job up to date from archived feeds, through the same path as live files.
+
+The archive is delivered in two parts, and the job stops after each. Its second run thus starts from
+nothing but its checkpoint and its tables, as it would after a failure.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from playstar.sources import json_lines, replay, scratch
+from playstar.sources.warehouse import Warehouse
+from playstar.streaming.runner import StreamJob, file_stream
+
+
+def backfill_from_rows(
+    define: Callable[..., StreamJob], warehouse: Warehouse, *feeds: DataFrame
+) -> None:
+    """Run the job that ``define`` makes from one stream per feed, in the order of delivery."""
+    spark = warehouse.spark
+    inboxes = [(feed, scratch.new_folder(spark, "inbox")) for feed in feeds]
+    job = define(*(file_stream(spark).schema(feed.schema).parquet(to) for feed, to in inboxes))
+    for part in replay.by_delivery_day(feeds[0]):
+        for feed, inbox in inboxes:
+            replay.land_rows(feed.filter(part), inbox)
+        job.catch_up(warehouse)
+
+
+def backfill_from_lines(
+    define: Callable[[DataFrame], StreamJob], warehouse: Warehouse, lines: DataFrame
+) -> None:
+    """Run the job that ``define`` makes from a stream of JSON lines, file by file."""
+    inbox = scratch.new_folder(warehouse.spark, "inbox")
+    job = define(json_lines.read_lines(file_stream(warehouse.spark), inbox))
+    for part in replay.by_file():
+        replay.land_lines(lines.filter(part), inbox)
+        job.catch_up(warehouse)
