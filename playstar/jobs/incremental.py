@@ -26,6 +26,17 @@ DAILY_COUNTS = "daily_track_counts"
 COUNTED_BATCHES = "daily_track_count_batches"
 
 
+def update_star(log: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> None:
+    """Merge new events and one whole, current export of the catalog into all five tables.
+
+    Parents go first, so a reader never meets a new play whose song or user is still to come.
+    """
+    upsert_dimension(ARTISTS, star.artists(catalog), warehouse)
+    upsert_dimension(SONGS, star.songs(catalog), warehouse)
+    upsert_users(log, warehouse)
+    append_songplays(log, catalog, warehouse)
+
+
 def upsert_users(log: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Give every user who played the profile of their latest play in ``log``."""
     return upsert_dimension(USERS, star.users(log), warehouse)

@@ -28,13 +28,7 @@ def open_star(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 def standard_reports(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """The four reports on the warehouse at ``location``, each whole and in its own order."""
-    star = open_star(spark, location)
-    return {
-        "day": reports.top_track_by_day(star),
-        "week": reports.top_track_by_week(star),
-        "month": reports.top_track_by_month(star),
-        "total": reports.total_plays(star),
-    }
+    return reports.standard_reports(open_star(spark, location))
 
 
 def as_one_table(by_name: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.operators.frames import shuffle_partitions
@@ -29,6 +29,10 @@ class HotKeys(NamedTuple):
     hashes: list[int]
     ways: int
 
+    def include(self, keys: Sequence[str]) -> Column:
+        """True for the rows of a hot key."""
+        return F.xxhash64(*keys).isin(self.hashes)
+
 
 NO_HOT_KEYS = HotKeys([], 1)
 
@@ -77,7 +81,7 @@ def salted_join(
         raise ValueError(f"A '{how}' join would repeat the salted rows of the dimension.")
     if not hot.hashes:
         return facts.join(dimension, list(keys), how)
-    is_hot = F.xxhash64(*keys).isin(hot.hashes)
+    is_hot = hot.include(keys)
     # The partition id spreads exact copies. Unlike rand(), a retried task deals the same salts.
     dealt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(hot.ways))
     last_salt = F.when(is_hot, hot.ways - 1).otherwise(0)

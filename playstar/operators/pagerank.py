@@ -45,7 +45,8 @@ def _damped_links(edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _flow(links: DataFrame, masses: DataFrame, hot: HotKeys) -> DataFrame:
-    moving = salted_join(links, masses, ["node"], hot)
+    # A hash join spares the links, which far outnumber the nodes, a sort in every step.
+    moving = salted_join(links, masses.hint("shuffle_hash"), ["node"], hot)
     arrived = moving.groupBy("target").agg(
         F.sum(F.col("share") * F.col("mass")).alias("inflow"),
         F.max(F.when(F.col("node") == F.col("target"), F.col("mass"))).alias("mass"),

@@ -1,8 +1,9 @@
 """Lag, lead and running sums over groups that are too large for one task.
 
-A plain window sorts each group in a single task. Here a group is cut into consecutive slices,
-usually hours. The window runs within each slice, and a second window over one summary row per
-slice carries values across the cuts. The result equals that of the plain window.
+A plain window sorts each group in a single task. Here a large group is cut into consecutive slices,
+usually hours. The window runs within each slice, and a second window over one summary row per slice
+carries values across the cuts. The result equals that of the plain window, and groups that are left
+whole, marked by a null slice, cost no more than it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playstar.functions import utc
-from playstar.operators.joins import find_hot_keys
+from playstar.operators.joins import MAX_HOT_KEYS, find_hot_keys
 from playstar.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -66,25 +67,35 @@ class RunningSum:
 
     def value(self, carried: Column, rows: WindowSpec) -> Column:
         so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return carried + F.sum(self.amount).over(so_far)
+        return F.coalesce(carried, F.lit(0)) + F.sum(self.amount).over(so_far)
 
 
-def hour_slices(frame: DataFrame, instant: Column | str) -> DataFrame:
+def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | bool:
+    """A condition that holds for the groups of ``rows`` that would overload a task."""
+    hot = find_hot_keys(rows, keys)
+    if 0 < len(hot.hashes) < MAX_HOT_KEYS:
+        return hot.include(keys)
+    # Either there are none, or there may be more than could be listed.
+    return bool(hot.hashes)
+
+
+def hour_slices(frame: DataFrame, instant: Column | str, only: Column | bool = True) -> DataFrame:
     """Slice by hour: enough for rows that were first merged into one per group and instant."""
-    return frame.withColumn(SLICE, utc.epoch_hour(instant))
+    return frame.withColumn(SLICE, F.when(F.lit(only), utc.epoch_hour(instant)))
 
 
 def balanced_slices(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Slice rows that may pile up on one instant. ``order`` is unique and starts with the time.
+    """Slice the large groups of rows that may pile up. ``order`` is unique and starts with a time.
 
     Hours serve unless one group crowds into a single hour. Then the slices are the ranges of a
     sort, written out so that every reader sees the same cuts.
     """
-    hourly = hour_slices(frame, order[0])
-    if not find_hot_keys(hourly, [*keys, SLICE]).hashes:
+    large = in_large_group(frame, keys)
+    hourly = hour_slices(frame, order[0], only=large)
+    if large is False or in_large_group(hourly, [*keys, SLICE]) is False:
         return hourly
     ranges = frame.repartitionByRange(*keys, *order)
-    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+    return materialize(ranges.withColumn(SLICE, F.when(F.lit(large), F.spark_partition_id())))
 
 
 def sliced_window(
@@ -98,13 +109,14 @@ def sliced_window(
     slices = Window.partitionBy(*keys).orderBy(SLICE)
     sort_key = F.struct(*order) if len(order) > 1 else F.col(order[0])
 
-    summaries = sliced.groupBy(*keys, SLICE).agg(
+    summaries = sliced.filter(F.isnotnull(SLICE)).groupBy(*keys, SLICE)
+    summaries = summaries.agg(
         *(function.summary(sort_key).alias(name) for name, function in columns.items())
     )
     carried = summaries.withColumns(
         {name: function.carry(F.col(name), slices) for name, function in columns.items()}
     )
-    # A merge join leaves the rows partitioned by slice, so the window needs no further shuffle.
-    return sliced.join(carried.hint("merge"), [*keys, SLICE]).withColumns(
+    # This join leaves the rows partitioned by slice, so the window needs no further shuffle.
+    return sliced.join(carried.hint("shuffle_hash"), [*keys, SLICE], "left").withColumns(
         {name: function.value(F.col(name), rows) for name, function in columns.items()}
     )

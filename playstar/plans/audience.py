@@ -18,9 +18,11 @@ from playstar.operators.sequences import (
     RunningSum,
     balanced_slices,
     hour_slices,
+    in_large_group,
     sliced_window,
 )
 from playstar.plans.sessions import PLAY_ORDER
+from playstar.sources.scratch import materialize
 
 FREE, PAID = "free", "paid"
 ACTIVE_SPANS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
@@ -111,9 +113,10 @@ def level_history(log: DataFrame) -> DataFrame:
     user, order = ["user_id"], ["valid_from"]
     plays = listener_plays(log).filter(present("level"))
     instants = plays.groupBy("user_id", event_time().alias("valid_from"))
-    sliced = hour_slices(instants.agg(F.min("level").alias("level")), "valid_from")
+    instants = instants.agg(F.min("level").alias("level"))
+    sliced = hour_slices(instants, "valid_from", only=in_large_group(plays, user))
     steps = sliced_window(sliced, user, order, earlier=Previous("level"))
-    changes = steps.filter(~F.col("level").eqNullSafe(F.col("earlier")))
+    changes = materialize(steps.filter(~F.col("level").eqNullSafe(F.col("earlier"))))
     periods = sliced_window(
         changes, user, order, version=RunningSum(F.lit(1)), valid_to=Following("valid_from")
     )

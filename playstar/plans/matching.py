@@ -14,12 +14,9 @@ from playstar.plans.star import TRACK, listings
 
 def unmatched_spellings(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each (song, artist) that was played but is not listed, with its ``play_count``."""
-    plays = log.filter(is_play() & present(*TRACK)).select(*TRACK, F.lit(False).alias("is_listed"))
-    listed = listings(catalog).withColumn("is_listed", F.lit(True))
-    # One aggregation over both. An anti join would be pushed below the count, onto the raw plays.
-    tracks = plays.unionByName(listed).groupBy(TRACK)
-    tracks = tracks.agg(F.count("*").alias("play_count"), F.bool_or("is_listed").alias("is_listed"))
-    return tracks.filter(~F.col("is_listed")).drop("is_listed")
+    played = log.filter(is_play() & present(*TRACK)).groupBy(TRACK)
+    counted = played.agg(F.count("*").alias("play_count"))
+    return counted.join(listings(catalog).distinct(), TRACK, "left_anti")
 
 
 def loose_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -12,15 +12,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstar.concurrency import map_concurrently
 from playstar.functions import utc
 from playstar.functions.events import listener_id
 from playstar.functions.rows import ascending, present
 from playstar.operators.joins import weighted_lookup
 from playstar.operators.ranking import first_per_group, top_per_group
+from playstar.sources.scratch import materialize
 
 Star = Mapping[str, DataFrame]
 
 TRACK = ["title", "artist_name"]
+DAY, WEEK, MONTH = ["play_day"], ["week", "year"], ["month", "year"]
 
 
 def daily_track_plays(star: Star) -> DataFrame:
@@ -30,13 +33,12 @@ def daily_track_plays(star: Star) -> DataFrame:
 
 def total_plays(star: Star) -> DataFrame:
     """Every track with its plays of all time, most played first."""
-    ranked = _plays_per_track(star).orderBy(_most_played())
-    return ranked.withColumnRenamed("play_count", "total_plays")
+    return _ranking(_plays_per_track(star))
 
 
 def top_track_by_day(star: Star) -> DataFrame:
     """The most played track of each UTC day."""
-    return _top_track(daily_track_plays(star), ["play_day"])
+    return _top_track(daily_track_plays(star), DAY, "play_count")
 
 
 def top_track_by_week(star: Star) -> DataFrame:
@@ -45,21 +47,37 @@ def top_track_by_week(star: Star) -> DataFrame:
     The last days of December can be in week 1, and then count with the January before them.
     :func:`top_track_by_iso_week` keeps such weeks whole.
     """
-    weekly = _top_track(_plays_per_stored_period(star, ["week", "year"]), ["year", "week"])
-    return weekly.withColumnRenamed("play_count", "weekly_plays")
+    return _top_track(_plays_per_stored_period(star, WEEK), WEEK, "weekly_plays")
 
 
 def top_track_by_iso_week(star: Star) -> DataFrame:
     """The most played track per ISO week and ISO year, from the plays' own UTC times."""
     day = utc.date_of("start_time")
     counts = _plays_per_track(star, week=F.weekofyear(day), year=utc.iso_year(day))
-    return _top_track(counts, ["year", "week"]).withColumnRenamed("play_count", "weekly_plays")
+    return _top_track(counts, WEEK, "weekly_plays")
 
 
 def top_track_by_month(star: Star) -> DataFrame:
     """The most played track per month and year, as the time table has them."""
-    monthly = _top_track(_plays_per_stored_period(star, ["month", "year"]), ["year", "month"])
-    return monthly.withColumnRenamed("play_count", "monthly_plays")
+    return _top_track(_plays_per_stored_period(star, MONTH), MONTH, "monthly_plays")
+
+
+def standard_reports(star: Star) -> dict[str, DataFrame]:
+    """The top tracks by 'day', 'week' and 'month' and the 'total' plays, at half the cost.
+
+    The fact is counted twice instead of four times, and meets the time table only once.
+    """
+    daily, stored = map_concurrently(
+        star["songplays"].sparkSession,
+        materialize,
+        [daily_track_plays(star), _plays_per_stored_period(star, ["week", "month", "year"])],
+    )
+    return {
+        "day": _top_track(daily, DAY, "play_count"),
+        "week": _top_track(_roll_up(stored, WEEK), WEEK, "weekly_plays"),
+        "month": _top_track(_roll_up(stored, MONTH), MONTH, "monthly_plays"),
+        "total": _ranking(_roll_up(daily, [])),
+    }
 
 
 def weekly_chart(star: Star, size: int = 10) -> DataFrame:
@@ -144,7 +162,7 @@ def _count_tracks(plays: DataFrame, star: Star, periods: Sequence[str]) -> DataF
     per_id = plays.groupBy(*periods, "song_id", "artist_id").agg(_sum_of_plays())
     titles = star["songs"].select("song_id", "title")
     titled = weighted_lookup(per_id, titles, "song_id", "play_count", profile=star["songplays"])
-    return _with_artist_names(titled, star).groupBy(*periods, *TRACK).agg(_sum_of_plays())
+    return _roll_up(_with_artist_names(titled, star), periods)
 
 
 def _with_artist_names(counts: DataFrame, star: Star) -> DataFrame:
@@ -152,8 +170,17 @@ def _with_artist_names(counts: DataFrame, star: Star) -> DataFrame:
     return weighted_lookup(counts, names, "artist_id", "play_count", profile=star["songplays"])
 
 
-def _top_track(counts: DataFrame, period: Sequence[str]) -> DataFrame:
-    return first_per_group(counts, period, _most_played()).orderBy(ascending(*period))
+def _roll_up(counts: DataFrame, period: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*period, *TRACK).agg(_sum_of_plays())
+
+
+def _top_track(counts: DataFrame, period: Sequence[str], count_name: str) -> DataFrame:
+    winners = first_per_group(counts, period, _most_played()).orderBy(ascending(*reversed(period)))
+    return winners.withColumnRenamed("play_count", count_name)
+
+
+def _ranking(counts: DataFrame) -> DataFrame:
+    return counts.orderBy(_most_played()).withColumnRenamed("play_count", "total_plays")
 
 
 def _most_played() -> list[Column]:

@@ -13,6 +13,7 @@ from playstar.operators.sequences import (
     Previous,
     balanced_slices,
     hour_slices,
+    in_large_group,
     sliced_window,
 )
 from playstar.plans.star import TRACK
@@ -50,8 +51,10 @@ def skip_rates(log: DataFrame, skip_ms: int = 30_000) -> DataFrame:
     The last event of a session has no known end, so a play in that place is not judged.
     """
     played = [F.when(is_play(), F.col(column)).alias(column) for column in TRACK]
-    events = session_events(log).groupBy(*SESSION, "ts", *played).count()
-    linked = sliced_window(hour_slices(events, event_time()), SESSION, ["ts"], after=Following("ts"))
+    events = session_events(log)
+    merged = events.groupBy(*SESSION, "ts", *played).count()
+    sliced = hour_slices(merged, event_time(), only=in_large_group(events, SESSION))
+    linked = sliced_window(sliced, SESSION, ["ts"], after=Following("ts"))
     # Of the events on one instant, only the last sees the next instant. It tells the others.
     end = F.max("after").over(Window.partitionBy(*SESSION, SLICE, "ts"))
     timed = linked.withColumn("heard_ms", end - F.col("ts"))

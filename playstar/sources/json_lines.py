@@ -46,30 +46,19 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     parsed a second time, as text, to find the reason.
     """
     typed = ", ".join(f"{name}: {kind}" for name, kind in feed.fields.items())
-    doubles = [name for name, kind in feed.fields.items() if kind == "double"]
-    numbers = {_STRING_TAG + name: kind for name, kind in feed.fields.items() if kind != "string"}
-    as_text = ", ".join(f"{name}: string" for name in numbers)
-
     filled = lines.filter(F.col("line").rlike(r"(?U)\S")).select("file_path", "line")
-    first_look = _parse_sealed(_quote_decimals_in_text(feed), f"struct<{typed}, seal: string>")
-    parsed = _with_computed(filled, "typed", first_look)
-    values = _only_item("typed")
-
-    suspect = values.isNull() | F.isnotnull("typed.misfit")
-    suspect |= any_of(_is_infinite(values[name]) for name in doubles)
-    second_look = _parse_sealed(_tag_strings(), f"struct<{as_text}, seal: string>")
-    parsed = _with_computed(parsed, "tagged", F.when(suspect, second_look))
-    texts = _only_item("tagged")
-
-    reason = (
-        F.when(F.isnull("tagged"), None)
-        .when(texts.isNull() | F.isnotnull("tagged.misfit"), NOT_JSON_OBJECT)
-        .when(any_of(_is_unfit(texts[name], kind) for name, kind in numbers.items()), BAD_NUMBER)
+    parsed = _with_computed(
+        filled, "parsed", _parse_sealed(_quote_decimals(feed), f"struct<{typed}, seal: string>")
+    )
+    values = F.get("parsed.items", 0)
+    overflows = (_is_infinite(values[name]) for name, kind in feed.fields.items() if kind == "double")
+    suspect = ~_is_clean(F.col("parsed")) | any_of(overflows)
+    judged = parsed.select(
+        "file_path", "line", values.alias("values"), F.when(suspect, _diagnosis(feed)).alias("reason")
     )
-    judged = parsed.select("file_path", "line", reason.alias("reason"), values.alias("values"))
-    return judged.select(
-        *(F.col(f"values.{field}").alias(column) for field, column in feed.columns.items()),
-        F.when(F.isnotnull("reason"), F.struct("file_path", "line")).alias("origin"),
+    return judged.selectExpr(
+        *(f"values.{field} AS {column}" for field, column in feed.columns.items()),
+        "CASE WHEN reason IS NOT NULL THEN struct(file_path, line) END AS origin",
         "reason",
     )
 
@@ -87,8 +76,9 @@ def rejected(parsed: DataFrame, feed: Feed) -> DataFrame:
 
 def profile_fields(lines: DataFrame, feed: Feed) -> DataFrame:
     """Count the well-formed lines by each top-level field they carry and its JSON type."""
-    parsed = _with_computed(lines, "tagged", _parse_sealed(_tag_strings(), "map<string, string>"))
-    objects = parsed.filter(F.isnull("tagged.misfit")).select(_only_item("tagged").alias("fields"))
+    parsed = _with_computed(lines, "parsed", _parse_sealed(_tag_strings(), "map<string, string>"))
+    clean = parsed.filter(_is_clean(F.col("parsed")))
+    objects = clean.select(F.get("parsed.items", 0).alias("fields"))
     # Lines share a handful of shapes, so fields are unpacked per shape and not per line.
     shapes = objects.groupBy(
         F.map_keys("fields").alias("names"),
@@ -114,10 +104,25 @@ def _parse_sealed(text: Column, item_type: str) -> Column:
     return F.from_json(sealed, f"items array<{item_type}>, misfit string", _STRICT_JSON)
 
 
-def _only_item(parsed: str) -> Column:
-    """The object that :func:`_parse_sealed` found, or null if the line was anything else."""
-    items = F.col(f"{parsed}.items")
-    return F.when(F.get(items, 1)["seal"] == _seal(), F.get(items, 0))
+def _is_clean(parsed: Column) -> Column:
+    """True if :func:`_parse_sealed` found one object, and all of it fitted the type."""
+    is_sealed = F.get(parsed["items"], 1)["seal"].eqNullSafe(_seal())
+    return is_sealed & F.get(parsed["items"], 0).isNotNull() & parsed["misfit"].isNull()
+
+
+def _diagnosis(feed: Feed) -> Column:
+    """The reason to reject the line, if any, from a parse that takes its numbers as text."""
+    numbers = {_STRING_TAG + name: kind for name, kind in feed.fields.items() if kind != "string"}
+    as_text = ", ".join(f"{name}: string" for name in numbers)
+
+    def reason(parsed: Column) -> Column:
+        texts = F.get(parsed["items"], 0)
+        has_unfit = any_of(_is_unfit(texts[name], kind) for name, kind in numbers.items())
+        return F.when(~_is_clean(parsed), NOT_JSON_OBJECT).when(has_unfit, BAD_NUMBER)
+
+    # Passing the parse through a lambda names it, so it is evaluated once and not per field.
+    second_look = _parse_sealed(_tag_strings(), f"struct<{as_text}, seal: string>")
+    return F.get(F.transform(F.array(second_look), reason), 0)
 
 
 def _seal() -> Column:
@@ -129,11 +134,13 @@ def _with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def _quote_decimals_in_text(feed: Feed) -> Column:
+def _quote_decimals(feed: Feed) -> Column:
     """The line with bare decimals in text fields quoted, lest 12345678.0 become '1.2345678E7'."""
     names = "|".join(name for name, kind in feed.fields.items() if kind == "string")
     decimal = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
-    return F.regexp_replace("line", rf'("(?:{names})"\s*:\s*)({decimal})', '$1"$2"')
+    quoted = F.regexp_replace("line", rf'("(?:{names})"\s*:\s*)({decimal})', '$1"$2"')
+    # Looking for any bare decimal first is several times faster than looking for the names.
+    return F.when(F.col("line").rlike(r":\s*+-?\d++[.eE]"), quoted).otherwise(F.col("line"))
 
 
 def _tag_strings() -> Column:

@@ -2,7 +2,8 @@
 
 A play is due once its track's earliest listing is at most ``PATIENCE_DAYS`` after the play's own
 delivery. That day can only move earlier, so each play becomes due in exactly one batch, whichever
-way the two streams interleave. Both play tables are therefore only ever appended to.
+way the two streams interleave. So the journal of plays is only ever appended to: a play is entered
+as 'released' once, after an entry as 'held' if it had to wait.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstar.concurrency import map_concurrently
 from playstar.functions.events import is_play
 from playstar.functions.rows import present
 from playstar.operators.joins import lookup
@@ -21,44 +21,47 @@ from playstar.streaming.runner import StreamJob
 PATIENCE_DAYS = 30
 
 LISTINGS = "track_listings"
-RELEASED_PLAYS = "released_plays"
-HELD_PLAYS = "held_plays"
+PLAY_JOURNAL = "play_journal"
+HELD, RELEASED = "held", "released"
+
+_PLAY = ["batch_date", "ts", "user_id", "level", "session_id", "location", "user_agent", *TRACK]
 
 
 def late_catalog_match(events: DataFrame, catalog: DataFrame) -> StreamJob:
-    """Sort the plays of one stream into released and held, as the listings of another arrive."""
+    """Release or hold the plays of one stream, as the listings of another arrive."""
     listed = listings(catalog, "batch_date").withColumnRenamed("batch_date", "listed_on")
-    listed = listed.filter(present(*TRACK))
+    both = events.filter(is_play()).select(_PLAY)
+    both = both.unionByName(listed.filter(present(*TRACK)), allowMissingColumns=True)
+    return StreamJob(PLAY_JOURNAL, both, _release_or_hold)
 
-    def sort_plays(batch: DataFrame, load: Load) -> None:
-        known = _update_listings(batch.filter(present("listed_on")).select(listed.columns), load)
-        plays = batch.filter(F.isnull("listed_on")).select(events.columns)
-        judged = lookup(plays, known, TRACK, "left")
-        freed = _newly_due(load.read_or_empty(HELD_PLAYS, plays.schema), known)
-        writes = {
-            RELEASED_PLAYS: judged.filter(_is_due("listed_on")).unionByName(freed),
-            HELD_PLAYS: judged.filter(~_is_due("listed_on")),
-        }
-        map_concurrently(
-            load.spark, lambda name: load.append(name, writes[name].select(plays.columns)), writes
-        )
 
-    both = events.filter(is_play()).unionByName(listed, allowMissingColumns=True)
-    return StreamJob("late_catalog_match", both, sort_plays)
+def released_plays(warehouse: Warehouse) -> DataFrame:
+    """The plays whose track is listed, each once, ready to be loaded into the fact."""
+    return warehouse.read(PLAY_JOURNAL).filter(F.col("state") == RELEASED).select(_PLAY)
 
 
 def outcomes(warehouse: Warehouse) -> DataFrame:
-    """Per day of delivery, the plays that were 'ready', were 'recovered' or are still 'unmatched'."""
-    tables = warehouse.read_together([LISTINGS, RELEASED_PLAYS, HELD_PLAYS])
-
-    def with_listing(name: str) -> DataFrame:
-        return tables[name].groupBy("batch_date", *TRACK).count().join(tables[LISTINGS], TRACK, "left")
-
-    timeliness = F.when(F.col("listed_on") <= F.col("batch_date"), "ready").otherwise("recovered")
-    released = with_listing(RELEASED_PLAYS).withColumn("outcome", timeliness)
-    waiting = with_listing(HELD_PLAYS).filter(~_is_due("listed_on"))
-    plays = released.unionByName(waiting.withColumn("outcome", F.lit("unmatched")))
-    return plays.groupBy("batch_date", "outcome").agg(F.sum("count").alias("play_count"))
+    """Per day of delivery, the plays that were 'ready', 'recovered', or are still 'unmatched'."""
+    journal, known = warehouse.read_together([PLAY_JOURNAL, LISTINGS]).values()
+    entries = journal.groupBy("state", "batch_date", *TRACK).count().join(known, TRACK, "left")
+    is_held = F.col("state") == HELD
+    outcome = (
+        F.when(is_held, "unmatched")
+        .when(F.col("listed_on") <= F.col("batch_date"), "ready")
+        .otherwise("recovered")
+    )
+    current = entries.filter(~(is_held & _is_due("listed_on"))).withColumn("outcome", outcome)
+    return current.groupBy("batch_date", "outcome").agg(F.sum("count").alias("play_count"))
+
+
+def _release_or_hold(batch: DataFrame, load: Load) -> None:
+    known = _update_listings(batch.filter(present("listed_on")).select(*TRACK, "listed_on"), load)
+    plays = lookup(batch.filter(F.isnull("listed_on")).select(_PLAY), known, TRACK, "left")
+    state = F.when(_is_due("listed_on"), RELEASED).otherwise(HELD).alias("state")
+    entries = plays.select(*_PLAY, state)
+    held = load.read_or_empty(PLAY_JOURNAL, entries.schema).filter(F.col("state") == HELD)
+    freed = _newly_due(held, known).select(*_PLAY, state)
+    load.append(PLAY_JOURNAL, entries.union(freed), partition_by="state")
 
 
 def _update_listings(arrived: DataFrame, load: Load) -> DataFrame:

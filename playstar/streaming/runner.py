@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ MAX_BATCH_BYTES = 256 * 1024**3
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -49,7 +51,7 @@ class StreamJob:
             .foreachBatch(lambda batch, batch_id: self._apply_once(batch, batch_id, warehouse))
             .trigger(**trigger)
         )
-        with _state_on_disk(self.stream.sparkSession):
+        with _STARTING, _state_on_disk(self.stream.sparkSession):
             return writer.start()
 
     def catch_up(self, warehouse: Warehouse) -> None:
