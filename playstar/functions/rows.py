@@ -35,6 +35,11 @@ def fingerprint(*columns: str) -> Column:
     return F.xxhash64(*columns, *(F.isnull(column) for column in columns))
 
 
+def digest(*columns: str) -> Column:
+    """The SHA-256 of the columns: 32 bytes that can stand for a wide row wherever rows compare."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
 def sum_or_zero(values: Column | str) -> Column:
     """The sum of a group's values, and 0 rather than null if it has none."""
     return F.coalesce(F.sum(values), F.lit(0))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions import utc
@@ -61,8 +61,8 @@ def plays_by_artist(plays: DataFrame) -> DataFrame:
 
 def plays_by_level(plays: DataFrame) -> DataFrame:
     """Plays per subscription level, largest first, with its place on an alphabetical axis."""
-    axis_position = F.row_number().over(Window.orderBy("level"))
-    levels = _count_by(plays, "level").withColumn("axis_position", axis_position)
+    numbered = number_rows(_count_by(plays, "level"), "axis_position", [F.asc("level")])
+    levels = numbered.select("level", "play_count", F.col("axis_position").cast("int"))
     return levels.orderBy(F.desc("play_count"), "level")
 
 

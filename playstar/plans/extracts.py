@@ -11,6 +11,7 @@ from playstar.functions import utc
 from playstar.functions.rows import ascending
 from playstar.functions.text import track_label
 from playstar.operators.joins import lookup
+from playstar.schemas import TIME_TABLE
 
 
 def plays_wide(star: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,8 +45,15 @@ def listening_histories(star: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _join_all(plays: DataFrame, **dimension_by_key: DataFrame) -> DataFrame:
-    joined, columns = plays, list(plays.columns)
-    for key, dimension in dimension_by_key.items():
-        joined = lookup(joined, dimension, [key], profile=plays)
-        columns += [column for column in dimension.columns if column != key]
-    return joined.select(columns)
+    # The time table is as large as the fact, so that join is sure to shuffle. It goes first, before
+    # the other dimensions have made the rows wide.
+    joined = plays
+    for key in sorted(dimension_by_key, key=lambda key: key != TIME_TABLE.key):
+        joined = lookup(joined, dimension_by_key[key], [key], profile=plays)
+    added = [
+        column
+        for key, dimension in dimension_by_key.items()
+        for column in dimension.columns
+        if column != key
+    ]
+    return joined.select(*plays.columns, *added)

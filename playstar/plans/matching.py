@@ -10,6 +10,7 @@ from playstar.functions.rows import present
 from playstar.functions.text import fold
 from playstar.operators.edit_distance import nearest_text
 from playstar.plans.star import TRACK, listings
+from playstar.sources.scratch import materialize
 
 
 def unmatched_spellings(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -21,8 +22,9 @@ def unmatched_spellings(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def loose_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each spelling that misses only by case or spacing, the least song id that it could be."""
-    folded = {f"folded_{column}": fold(column) for column in TRACK}
-    songs = listings(catalog, "song_id").filter(present("song_id")).withColumns(folded)
+    # Spark would test a nullable join key in the scan of the log, and so fold every single play.
+    folded = {f"folded_{column}": F.coalesce(fold(column), F.lit("")) for column in TRACK}
+    songs = listings(catalog, "song_id").filter(present("song_id", *TRACK)).withColumns(folded)
     candidates = songs.groupBy(*folded).agg(
         F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidate_songs")
     )
@@ -33,5 +35,6 @@ def loose_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:
 def typo_suggestions(log: DataFrame, catalog: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each unmatched title of a known artist, that artist's nearest title within a few edits."""
     titles = listings(catalog).filter(present(*TRACK)).distinct()
-    near = nearest_text(unmatched_spellings(log, catalog), titles, ["artist"], "song", max_distance)
+    spellings = materialize(unmatched_spellings(log, catalog))
+    near = nearest_text(spellings, titles, ["artist"], "song", max_distance)
     return near.select(*TRACK, F.col("nearest").alias("suggested_title"), "distance", "play_count")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.events import event_day, is_play, listener_id
-from playstar.functions.rows import present, sum_or_zero
+from playstar.functions.rows import digest, present, sum_or_zero
 from playstar.operators.frames import union_all
 from playstar.operators.joins import lookup
 from playstar.plans.star import TRACK, listings
@@ -49,9 +49,9 @@ def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def deliveries(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per day of delivery: its rows, repeats, plays, late and unmatched plays, and fact rows."""
-    copies = log.groupBy(log.columns).count()
-    rows = copies.groupBy("batch_date").agg(
-        F.sum("count").alias("log_rows"), F.sum(F.col("count") - 1).alias("repeated_rows")
+    rows = log.groupBy("batch_date").agg(
+        F.count("*").alias("log_rows"),
+        (F.count("*") - F.count_distinct(digest(*log.columns))).alias("repeated_rows"),
     )
     # Counted per day first, a hit song brings only one row per day to the join.
     played = log.filter(is_play()).groupBy("batch_date", *TRACK)

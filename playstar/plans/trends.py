@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions import utc
@@ -10,7 +10,6 @@ from playstar.functions.events import event_day, is_play, track_seconds, whole_t
 from playstar.functions.rows import ascending, present, record, sum_or_zero
 from playstar.operators.frames import shuffle_partitions
 from playstar.operators.ranking import first_per_group, top_per_group
-from playstar.operators.sequences import RunningSum, hour_slices, sliced_window
 from playstar.plans.star import TRACK
 
 
@@ -63,27 +62,42 @@ def artist_listening_time(log: DataFrame) -> DataFrame:
 def peak_concurrent_plays(log: DataFrame) -> DataFrame:
     """Each day's greatest number of songs playing at once, and when it was first reached.
 
-    Every play adds one to the load at its start and takes it away at its end. A play that runs
-    past midnight is entered again on the next day, which makes the days independent of each other.
+    The load is a running sum of starts and ends. It is taken hour by hour, over one row per
+    millisecond at most, so the size of a window does not depend on the number of plays.
     """
-    plays = log.filter(is_play() & present("ts") & (whole_track_seconds() >= 1)).select(
+    so_far = (
+        Window.partitionBy(utc.epoch_hour("instant"))
+        .orderBy("instant")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    loads = _load_changes(log).withColumn("load", F.sum("change").over(so_far))
+    at_starts = loads.filter("is_start").select(
+        utc.date_of("instant").alias("play_day"),
+        F.col("load").alias("peak_plays"),
+        F.col("instant").alias("peak_at"),
+    )
+    return first_per_group(at_starts, ["play_day"], [F.desc("peak_plays"), F.asc("peak_at")])
+
+
+def _load_changes(log: DataFrame) -> DataFrame:
+    """Per ``instant``, the ``change`` in the number of running plays, and whether one starts there.
+
+    A play that runs into a new hour is entered again there, so that every hour can start from zero.
+    """
+    plays = log.filter(is_play() & present("ts")).select(
         "ts", (F.col("ts") + 1000 * whole_track_seconds()).alias("end")
     )
-    first_day, last_day = (F.floor(F.col(edge) / utc.DAY_MS) for edge in ("ts", "end"))
-    per_day = plays.withColumn("day", F.explode(F.sequence(first_day, last_day)))
-    entry = F.greatest("ts", F.col("day") * utc.DAY_MS)
+    start, end = F.col("ts"), F.col("end")
+    hours = F.sequence(F.floor(start / utc.HOUR_MS), F.floor(end / utc.HOUR_MS))
+    hourly = plays.withColumn("hour", F.explode(F.when(end > start, hours)))
+    hour_start = F.col("hour") * utc.HOUR_MS
     steps = F.array(
-        record(at=entry, change=1, is_start=entry == F.col("ts")),
-        record(at=F.col("end"), change=-1, is_start=False),
+        record(at=F.greatest(start, hour_start), change=1, is_start=start >= hour_start),
+        record(at=end, change=-1, is_start=False),
     )
-    instants = (
-        per_day.select("day", F.inline(steps))
-        .groupBy("day", F.timestamp_millis("at").alias("peak_at"))
+    return (
+        hourly.select("hour", F.inline(steps))
+        .filter(F.col("at") < hour_start + utc.HOUR_MS)
+        .groupBy(F.timestamp_millis("at").alias("instant"))
         .agg(F.sum("change").alias("change"), F.bool_or("is_start").alias("is_start"))
     )
-    loads = sliced_window(
-        hour_slices(instants, "peak_at"), ["day"], ["peak_at"], peak_plays=RunningSum(F.col("change"))
-    )
-    highest = [F.desc("peak_plays"), F.asc("peak_at")]
-    peaks = first_per_group(loads.filter("is_start"), ["day"], highest)
-    return peaks.select(utc.date_of("peak_at").alias("play_day"), "peak_plays", "peak_at")

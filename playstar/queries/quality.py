@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from playstar.plans import matching, quality, reconciliation
 from playstar.queries._sql import PLAYS
 from playstar.schemas import STAR
-from playstar.sources.tables import STORED_NAMES, read_catalog, read_log, read_star, read_stored
+from playstar.sources.tables import (
+    STORED_NAMES,
+    inspect_star,
+    read_catalog,
+    read_log,
+    read_star,
+    read_stored,
+)
 
 _FIELDS = [(name, STORED_NAMES[name], field) for name in STAR for field in STAR[name].fields]
 _UNMATCHED = f"(FROM {PLAYS} ANTI JOIN song_data ON song = title AND artist = artist_name)"
@@ -91,7 +98,7 @@ DQ_TEXT_LENGTHS_SQL = " UNION ALL ".join(
 
 def dq_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns stored in another type than declared, and the values that the declared can't hold."""
-    return quality.column_types(read_star(spark, data_dir))
+    return quality.column_types(inspect_star(spark, data_dir))
 
 
 DQ_COLUMN_TYPES_SQL = " UNION ALL ".join(

@@ -71,13 +71,18 @@ SONG_FEED = Feed(
 
 @dataclass(frozen=True)
 class Field:
-    """A star column and its rules. ``parent`` names the table whose key it must match."""
+    """A star column and its rules.
+
+    ``parent`` names the table whose key it must match. ``stored_as`` is the wider type in which
+    loads keep a column whose delivered values need not fit the declared ``type``.
+    """
 
     name: str
     type: str
     required: bool = False
     max_length: int | None = None
     parent: str | None = None
+    stored_as: str | None = None
 
 
 @dataclass(frozen=True)
@@ -103,6 +108,11 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def stored_schema(self) -> str:
+        """The DDL schema in which loads write the table."""
+        return ", ".join(f"{field.name} {field.stored_as or field.type}" for field in self.fields)
+
 
 ARTISTS = Table(
     "artists",
@@ -121,7 +131,7 @@ SONGS = Table(
         Field("song_id", "string", required=True, max_length=64),
         Field("title", "string", required=True, max_length=255),
         Field("artist_id", "string", required=True, max_length=64, parent="artists"),
-        Field("year", "int"),
+        Field("year", "int", stored_as="bigint"),
         Field("duration", "double"),
     ),
 )
@@ -157,7 +167,7 @@ SONGPLAYS = Table(
         Field("start_time", "timestamp", required=True, parent="time_table"),
         Field("user_id", "string", required=True, max_length=64, parent="users"),
         Field("level", "string", max_length=20),
-        Field("session_id", "int", required=True),
+        Field("session_id", "int", required=True, stored_as="bigint"),
         Field("location", "string", max_length=255),
         Field("user_agent", "string"),
         Field("song_id", "string", required=True, max_length=64, parent="songs"),
@@ -165,5 +175,8 @@ SONGPLAYS = Table(
     ),
 )
 
+# Events carry no id. Two fact rows are the same play if they agree on these columns.
+PLAY_IDENTITY = ["start_time", "user_id", "session_id", "song_id"]
+
 # Parents come before the tables that point to them.
 STAR = {table.name: table for table in (ARTISTS, SONGS, USERS, TIME_TABLE, SONGPLAYS)}

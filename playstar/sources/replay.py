@@ -8,12 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstar.operators.frames import shuffle_partitions
 from playstar.schemas import Feed
 from playstar.sources import scratch, tables
 
-LINES_PER_FILE = 20_000
-
 
 def restore_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     """Unpack a feed's archived lines into a scratch folder of JSON-lines files, and name it."""
@@ -23,10 +20,12 @@ def restore_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
-    """Write archived lines below ``folder`` under their file's name, long files in pieces."""
-    piece = F.floor(F.col("line_no") / LINES_PER_FILE)
-    spread = lines.repartition(shuffle_partitions(lines), "file_path", piece)
-    spread.select("file_path", "line").write.mode("append").partitionBy("file_path").text(folder)
+    """Add archived lines to ``folder`` as new JSON-lines files, one per task.
+
+    Lines are independent of each other, so the original split into files is not restored. It would
+    take a shuffle, and bring back both the files of one record and those too large for a task.
+    """
+    lines.select("line").write.mode("append").text(folder)
 
 
 def land_rows(rows: DataFrame, folder: str) -> None:

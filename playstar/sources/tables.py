@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playstar.concurrency import map_concurrently
 from playstar.schemas import LOG_FEED, SONG_FEED, STAR, Feed
 from playstar.sources import files
 from playstar.sources.warehouse import Warehouse
@@ -42,8 +43,9 @@ def read_archived_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataF
 
 
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A star table with the types that it was stored with, which need not be the declared ones."""
-    return spark.read.parquet(_location(data_dir, STORED_NAMES[name]))
+    """A star table, in the types that loads write."""
+    reader = spark.read.schema(STAR[name].stored_schema)
+    return reader.parquet(_location(data_dir, STORED_NAMES[name]))
 
 
 def read_star(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -51,6 +53,15 @@ def read_star(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Data
     return {name: read_stored(spark, data_dir, name) for name in names or STAR}
 
 
+def inspect_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five star tables in whatever types their files really have."""
+
+    def inspect(name: str) -> DataFrame:
+        return spark.read.parquet(_location(data_dir, STORED_NAMES[name]))
+
+    return dict(zip(STAR, map_concurrently(spark, inspect, STAR)))
+
+
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """A scratch warehouse that starts as the named star tables, or all five.
 
