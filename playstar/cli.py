@@ -9,19 +9,22 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playstar.jobs import build, constrained, incremental, reporting
-from playstar.plans import charts, extracts, quality
+from playstar.jobs import build, constrained, incremental, maintenance, recommend, reporting
+from playstar.plans import charts, extracts, quality, reports
 from playstar.queries import all_queries
-from playstar.schemas import LOG_FEED, SONG_FEED, STAR
+from playstar.schemas import LOG_FEED, SONG_FEED, SONGPLAYS, STAR
 from playstar.session import open_session
-from playstar.sources import json_lines
-from playstar.sources.jdbc import Database
+from playstar.sources import json_lines, tables
+from playstar.sources.jdbc import Database, create_statements
+from playstar.sources.streams import file_stream
 from playstar.sources.warehouse import Warehouse
-from playstar.streaming import aggregates, loading, sessions
-from playstar.streaming.runner import file_stream
+from playstar.streaming import aggregates, late_catalog, loading, sessions
+from playstar.streaming.runner import StreamJob
 
 Results = dict[str, DataFrame]
 Command = Callable[[SparkSession, Namespace], Results]
@@ -40,6 +43,7 @@ _LOCATIONS = {
     "--warehouse": "folder of the warehouse",
     "--target": "warehouse for the rows that keep the rules, and for the quarantine",
     "--data-dir": "folder of Parquet input tables",
+    "--charts-dir": "folder for the charts' data",
 }
 
 
@@ -64,23 +68,30 @@ def run_update(spark: SparkSession, args: Namespace) -> Results:
 
 def run_stream(spark: SparkSession, args: Namespace) -> Results:
     """Keep a table current from JSON log files as they arrive."""
-    warehouse = Warehouse(spark, args.warehouse)
     lines = json_lines.read_lines(file_stream(spark), args.log_data)
     if args.table in EVENT_STREAMS:
         events = json_lines.accepted(json_lines.parse_lines(lines, LOG_FEED))
-        job = EVENT_STREAMS[args.table](events)
-    elif args.song_data:
-        catalog = build.ingest_feed(args.song_data, SONG_FEED, warehouse)
-        job = loading.json_to_songplays(lines, catalog)
-    else:
+        return _follow(EVENT_STREAMS[args.table](events), args)
+    if not args.song_data:
         raise SystemExit("Streaming songplays needs --song-data.")
-    job.start(warehouse, args.every).awaitTermination()
-    return {job.name: warehouse.read(job.name)} if warehouse.snapshot().has(job.name) else {}
+    catalog = build.ingest_feed(args.song_data, SONG_FEED, Warehouse(spark, args.warehouse))
+    return _follow(loading.json_to_songplays(lines, catalog), args)
+
+
+def run_hold(spark: SparkSession, args: Namespace) -> Results:
+    """Follow both feeds' tables, and hold back plays until the catalog lists their track."""
+    events = tables.stream_log(spark, args.data_dir)
+    catalog = tables.stream_catalog(spark, args.data_dir)
+    return _follow(late_catalog.late_catalog_match(events, catalog), args)
 
 
 def run_reports(spark: SparkSession, args: Namespace) -> Results:
     """Report the top track per day, week and month, and all-time plays."""
-    return reporting.standard_reports(spark, args.warehouse)
+    rows = reporting.standard_reports(spark, args.warehouse).persist()
+    return {
+        name: rows.filter(F.col("report") == name).drop("report")
+        for name in reports.STANDARD_REPORTS
+    }
 
 
 def run_charts(spark: SparkSession, args: Namespace) -> Results:
@@ -94,8 +105,8 @@ def run_charts(spark: SparkSession, args: Namespace) -> Results:
 
 
 def run_checks(spark: SparkSession, args: Namespace) -> Results:
-    """Check the stored star against its declared keys, limits and types."""
-    return quality.all_checks(Warehouse(spark, args.warehouse).read_together(STAR))
+    """Check the stored star against its declared rules, and for doubled or misplaced plays."""
+    return reporting.all_checks(spark, args.warehouse)
 
 
 def run_extract(spark: SparkSession, args: Namespace) -> Results:
@@ -104,12 +115,25 @@ def run_extract(spark: SparkSession, args: Namespace) -> Results:
     return {"listening_histories": extracts.listening_histories(star)}
 
 
+def run_recommend(spark: SparkSession, args: Namespace) -> Results:
+    """Train the recommender, store it with its lists, and judge it on the later plays."""
+    warehouse = Warehouse(spark, args.warehouse)
+    train_before = datetime.combine(args.train_before, time.min, UTC)
+    recommend.train_and_recommend(warehouse.read(SONGPLAYS.name), train_before, warehouse)
+    return warehouse.read_together([recommend.RECOMMENDATIONS, recommend.EVALUATION])
+
+
 def run_sql(spark: SparkSession, args: Namespace) -> Results:
     """Run Spark SQL over the five star tables and the daily_plays view."""
     reporting.open_star(spark, args.warehouse)
     return {"result": spark.sql(args.statement)}
 
 
+def run_query(spark: SparkSession, args: Namespace) -> Results:
+    """Run a named query on a folder of Parquet tables."""
+    return {args.name: all_queries()[args.name](spark, args.data_dir)}
+
+
 def run_constrain(spark: SparkSession, args: Namespace) -> Results:
     """Copy the rows that keep the declared rules, and quarantine the others."""
     star = Warehouse(spark, args.warehouse).read_together(STAR)
@@ -123,12 +147,34 @@ def run_export(spark: SparkSession, args: Namespace) -> Results:
     return {"exported": constrained.export_star(star, database, audit)}
 
 
-def run_query(spark: SparkSession, args: Namespace) -> Results:
-    """Run a named query on a folder of Parquet tables."""
-    return {args.name: all_queries()[args.name](spark, args.data_dir)}
+def run_ddl(spark: SparkSession, args: Namespace) -> Results:
+    """Print the SQL that creates the star in a relational database."""
+    for table in STAR.values():
+        print(*create_statements(table), sep=";\n", end=";\n\n")
+    return {}
+
+
+def run_repair(spark: SparkSession, args: Namespace) -> Results:
+    """Mend the stored star's repeated and missing keys, doubled plays and calendar fields."""
+    return {"row_counts": maintenance.repair_star(Warehouse(spark, args.warehouse))}
+
+
+def run_compact(spark: SparkSession, args: Namespace) -> Results:
+    """Rewrite a table that appends have scattered over many small files."""
+    maintenance.compact(Warehouse(spark, args.warehouse), args.table, args.order_by)
+    return {}
+
+
+def run_locations(spark: SparkSession, args: Namespace) -> Results:
+    """Print the Parquet folders of a table or, without one, all that is no longer in use."""
+    snapshot = Warehouse(spark, args.warehouse).snapshot()
+    for location in snapshot.locations(args.table) if args.table else snapshot.unused_locations():
+        print(location)
+    return {}
 
 
 def make_parser() -> argparse.ArgumentParser:
+    """One subcommand per ``run_`` function, whose docstring is its help."""
     parser = argparse.ArgumentParser(prog="playstar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -149,27 +195,38 @@ def make_parser() -> argparse.ArgumentParser:
     stream = add("stream", run_stream, "--log-data", "--warehouse")
     stream.add_argument("table", choices=["songplays", *EVENT_STREAMS])
     stream.add_argument("--song-data", help=_LOCATIONS["--song-data"])
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    for command in (stream, add("hold", run_hold, "--data-dir", "--warehouse")):
+        command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     add("reports", run_reports, "--warehouse")
-    chart = add("charts", run_charts, "--warehouse")
-    chart.add_argument("--charts-dir", required=True, help="folder for the charts' data")
+    chart = add("charts", run_charts, "--warehouse", "--charts-dir")
     chart.add_argument("--source", choices=reporting.CHART_SOURCES, default="auto")
     chart.add_argument("--log-data", help=_LOCATIONS["--log-data"])
     chart.add_argument("--top-n", type=int, default=charts.TOP_TRACKS, help="tracks to chart")
-
     add("checks", run_checks, "--warehouse")
     add("extract", run_extract, "--warehouse")
+    add("recommend", run_recommend, "--warehouse").add_argument(
+        "--train-before", required=True, type=date.fromisoformat, help="the first day held out"
+    )
     add("sql", run_sql, "--warehouse").add_argument("statement")
-    add("constrain", run_constrain, "--warehouse", "--target")
-    add("export", run_export, "--warehouse", "--target").add_argument("--jdbc-url", required=True)
     add("query", run_query, "--data-dir").add_argument(
         "name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s"
     )
+
+    add("constrain", run_constrain, "--warehouse", "--target")
+    add("export", run_export, "--warehouse", "--target").add_argument("--jdbc-url", required=True)
+    add("ddl", run_ddl)
+
+    add("repair", run_repair, "--warehouse")
+    compact = add("compact", run_compact, "--warehouse")
+    compact.add_argument("table")
+    compact.add_argument("--order-by", nargs="+", default=(), metavar="column")
+    add("locations", run_locations, "--warehouse").add_argument("table", nargs="?")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or store its results."""
     args = make_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playstar").setLevel(logging.INFO)
@@ -188,6 +245,12 @@ def _ingest(args: Namespace, warehouse: Warehouse) -> tuple[DataFrame, DataFrame
     return log, build.ingest_feed(args.song_data, SONG_FEED, warehouse)
 
 
+def _follow(job: StreamJob, args: Namespace) -> Results:
+    warehouse = Warehouse(job.stream.sparkSession, args.warehouse)
+    job.start(warehouse, args.every).awaitTermination()
+    return {job.name: warehouse.read(job.name)} if warehouse.snapshot().has(job.name) else {}
+
+
 def _save(results: Results, folder: Warehouse) -> None:
     with folder.load() as load:
         for name, rows in results.items():

@@ -30,14 +30,9 @@ def present(*columns: str) -> Column:
     return all_of(F.isnotnull(column) for column in columns)
 
 
-def fingerprint(*columns: str) -> Column:
+def fingerprint(*columns: str, seed: int = 0) -> Column:
     """A 64-bit hash of the columns that, unlike plain ``xxhash64``, sees which of them are null."""
-    return F.xxhash64(*columns, *(F.isnull(column) for column in columns))
-
-
-def digest(*columns: str) -> Column:
-    """The SHA-256 of the columns: 32 bytes that can stand for a wide row wherever rows compare."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    return F.xxhash64(F.lit(seed), *columns, *(F.isnull(column) for column in columns))
 
 
 def sum_or_zero(values: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
+UNKNOWN_MONTH = "unknown"
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
@@ -36,7 +37,8 @@ def month_start(date: Column | str) -> Column:
 
 def month_label(instant: Column | str) -> Column:
     """The UTC month of a timestamp as '2025-03', or 'unknown' for null: a folder name."""
-    return F.coalesce(F.substring_index(date_of(instant).cast("string"), "-", 2), F.lit("unknown"))
+    year_and_month = F.substring_index(date_of(instant).cast("string"), "-", 2)
+    return F.coalesce(year_and_month, F.lit(UNKNOWN_MONTH))
 
 
 def months_apart(earlier: Column | str, later: Column | str) -> Column:

@@ -11,7 +11,7 @@ from playstar.concurrency import map_concurrently
 from playstar.operators.frames import union_all
 from playstar.plans import quality, star
 from playstar.schemas import LOG_FEED, SONG_FEED, STAR, Feed
-from playstar.sources import files, json_lines
+from playstar.sources import json_lines
 from playstar.sources.scratch import materialize
 from playstar.sources.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def ingest_feed(folder: str, feed: Feed, quarantine: Warehouse) -> DataFrame:
 
 
 def quarantine_lines(lines: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Store the bad lines of both feeds, given by feed name, as ``rejects``, and return that table."""
+    """Store the bad ones among the ``lines`` of each feed as ``rejects``, and return that table."""
     rejects = union_all(
         json_lines.rejected(json_lines.parse_lines(lines[feed.name], feed), feed)
         for feed in (LOG_FEED, SONG_FEED)
@@ -74,7 +74,7 @@ def refresh_star(
     five until all new ones are there. A run under the same ``refresh_id``, which must have the same
     input, keeps what is already staged.
     """
-    staging = Warehouse(warehouse.spark, files.child(warehouse.root, "refreshes", refresh_id))
+    staging = warehouse.staging(refresh_id)
     for name in STAR:
         if not staging.snapshot().has(name):
             with staging.load() as load:

@@ -21,7 +21,7 @@ class DrillStop(Exception):
 def rehearse_refresh(
     log: DataFrame, catalog: DataFrame, warehouse: Warehouse, stop_after_tables: int = 3
 ) -> DataFrame:
-    """Refresh the star in two runs. Per table: ``rows_while_stopped`` and ``rows_after_restart``."""
+    """Refresh in two runs. Per table: its ``rows_while_stopped`` and ``rows_after_restart``."""
     refresh_id = f"drill-{uuid.uuid4().hex}"
     staged = []
 
@@ -30,11 +30,9 @@ def rehearse_refresh(
         if len(staged) == stop_after_tables:
             raise DrillStop
 
-    def count_as_reader(column: str) -> DataFrame:
-        return row_counts(warehouse.read_together(STAR)).withColumnRenamed("row_count", column)
-
     with suppress(DrillStop):
         refresh_star(log, catalog, warehouse, refresh_id, stop_when_due)
-    while_stopped = materialize(count_as_reader("rows_while_stopped"))
+    while_stopped = materialize(row_counts(warehouse.read_together(STAR), "rows_while_stopped"))
     refresh_star(log, catalog, warehouse, refresh_id)
-    return while_stopped.join(count_as_reader("rows_after_restart"), "table_name")
+    after_restart = row_counts(warehouse.read_together(STAR), "rows_after_restart")
+    return while_stopped.join(after_restart, "table_name")

@@ -7,21 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.concurrency import map_concurrently
-from playstar.functions.events import is_play
+from playstar.functions.events import event_day, is_play
 from playstar.functions.rows import any_of, sum_or_zero
 from playstar.operators.frames import shuffle_partitions
 from playstar.operators.merge import label_changes, new_rows, upsert
-from playstar.operators.numbering import number_rows
 from playstar.operators.pruning import touched_spans
 from playstar.plans import star, trends
-from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, TIME_TABLE, USERS, Table
-from playstar.sources.scratch import materialize
+from playstar.schemas import ARTISTS, PLAY_IDENTITY, SONGPLAYS, SONGS, TIME_TABLE, USERS, Table
 from playstar.sources.warehouse import Warehouse
 
-# Events carry no id. Two fact rows are the same play if they agree on these columns.
-PLAY_IDENTITY = ["start_time", "user_id", "session_id", "song_id"]
-
 DAILY_COUNTS = "daily_track_counts"
 COUNTED_BATCHES = "daily_track_count_batches"
 
@@ -66,8 +60,9 @@ def upsert_dimension(table: Table, incoming: DataFrame, warehouse: Warehouse) ->
 def append_songplays(log: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the plays that the fact lacks, and their instants to the time table; return the plays.
 
-    Stored rows keep their ids, and new ids continue after the greatest. Only stored rows of the
-    days that ``log`` touches are compared, so the cost follows the delivery and not the history.
+    Stored rows keep their ids. New ids are greater, with gaps, which costs no extra pass. Only
+    stored rows of the days that ``log`` touches are compared, so the cost follows the delivery and
+    not the history.
     """
     instant = F.col("start_time")
     on_touched_days = instant.isNull() | any_of(
@@ -75,13 +70,16 @@ def append_songplays(log: DataFrame, catalog: DataFrame, warehouse: Warehouse) -
         for start, end in touched_spans(log.filter(is_play()), "ts")
     )
     with warehouse.load() as load:
-        fact, times = load.read(SONGPLAYS.name), load.read(TIME_TABLE.name)
-        unseen = new_rows(star.matched_plays(log, catalog), fact.filter(on_touched_days), PLAY_IDENTITY)
+        fact = load.read_or_empty(SONGPLAYS.name, SONGPLAYS.stored_schema)
+        candidates = star.matched_plays(log, catalog)
+        unseen = new_rows(candidates, fact.filter(on_touched_days), PLAY_IDENTITY)
         last_id = fact.agg(F.max(SONGPLAYS.key)).first()[0] or 0
-        appended = number_rows(unseen, SONGPLAYS.key, start=last_id + 1)
+        new_id = (F.monotonically_increasing_id() + last_id + 1).alias(SONGPLAYS.key)
+        appended = load.append(SONGPLAYS.name, unseen.select(new_id, "*"))
+
+        times = load.read_or_empty(TIME_TABLE.name, TIME_TABLE.stored_schema)
         instants = new_rows(appended.select(instant), times.filter(on_touched_days), ["start_time"])
-        writes = [(SONGPLAYS.name, appended), (TIME_TABLE.name, star.calendar(instants))]
-        map_concurrently(warehouse.spark, lambda write: load.append(*write), writes)
+        load.append(TIME_TABLE.name, star.calendar(instants))
     return appended
 
 
@@ -94,18 +92,26 @@ def refresh_daily_counts(log: DataFrame, warehouse: Warehouse) -> list[date]:
     with warehouse.load() as load:
         # Batches and days are calendar dates, so there are few enough to collect.
         noted = load.read_or_empty(COUNTED_BATCHES, "batch_date date")
-        fresh = log.filter(~F.col("batch_date").isin([batch for (batch,) in noted.collect()]))
-        added = materialize(trends.daily_track_counts(fresh))
-        days = sorted(day for (day,) in added.select("play_day").distinct().collect())
-
-        stored = load.read_or_empty(DAILY_COUNTS, added.schema).select(added.columns)
-        both = added.withColumn("added_plays", F.col("play_count")).unionByName(
-            stored.filter(F.col("play_day").isin(days)), allowMissingColumns=True
-        )
-        counts = both.groupBy("play_day", *star.TRACK).agg(
-            F.sum("play_count").alias("play_count"), sum_or_zero("added_plays").alias("added_plays")
-        )
-        arranged = counts.repartitionByRange(shuffle_partitions(counts), "play_day", *star.TRACK)
+        counted = [batch for (batch,) in noted.collect()]
+        plays = trends.track_plays(log.filter(~F.col("batch_date").isin(counted)))
+        deliveries = plays.select("batch_date", event_day().alias("play_day")).distinct().collect()
+        days = sorted({delivery.play_day for delivery in deliveries})
+        counted += {delivery.batch_date for delivery in deliveries}
+
+        rows = trends.daily_track_counts(plays).withColumn("added_plays", F.col("play_count"))
+        if load.has(DAILY_COUNTS):
+            rows = _add_counts(load.read(DAILY_COUNTS, days).drop("added_plays"), rows)
+        # Ranges keep a day in few files, and still spread a busy day over several tasks.
+        arranged = rows.repartitionByRange(shuffle_partitions(rows), "play_day", *star.TRACK)
         load.replace_partitions(DAILY_COUNTS, arranged, "play_day")
-        load.replace(COUNTED_BATCHES, noted.union(log.select("batch_date")).distinct())
+
+        batches = F.explode(F.lit(counted).cast("array<date>")).alias("batch_date")
+        load.replace(COUNTED_BATCHES, warehouse.spark.range(1, numPartitions=1).select(batches))
     return days
+
+
+def _add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
+    both = added.unionByName(stored, allowMissingColumns=True)
+    return both.groupBy("play_day", *star.TRACK).agg(
+        F.sum("play_count").alias("play_count"), sum_or_zero("added_plays").alias("added_plays")
+    )

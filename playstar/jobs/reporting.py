@@ -1,21 +1,28 @@
-"""The jobs that read the star: its standard reports and the data behind its charts."""
+"""The jobs that read the star: its standard reports, its checks and the data of its charts."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from playstar.functions.rows import ascending, present
-from playstar.operators.frames import union_all
-from playstar.plans import charts, reports
+from playstar.plans import charts, consistency, quality, reports
 from playstar.schemas import LOG_FEED, STAR
 from playstar.sources import json_lines
 from playstar.sources.warehouse import Warehouse
 
 CHART_SOURCES = ("auto", "parquet", "json")
 CHART_DATA = "chart_data"
+CHECKS = (
+    quality.load_summary,
+    quality.primary_keys,
+    quality.foreign_keys,
+    quality.missing_values,
+    quality.text_lengths,
+    quality.column_types,
+    quality.calendar_fields,
+    consistency.duplicate_plays,
+    consistency.artist_mismatches,
+    consistency.report_coverage,
+)
 
 
 def open_star(spark: SparkSession, location: str) -> dict[str, DataFrame]:
@@ -26,30 +33,15 @@ def open_star(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     return star
 
 
-def standard_reports(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+def standard_reports(spark: SparkSession, location: str) -> DataFrame:
     """The four reports on the warehouse at ``location``, each whole and in its own order."""
     return reports.standard_reports(open_star(spark, location))
 
 
-def as_one_table(by_name: Mapping[str, DataFrame]) -> DataFrame:
-    """The standard reports below each other, with their periods as text such as '2025-W07'."""
-
-    def period(pattern: str, field: str) -> Column:
-        return F.when(present("year", field), F.format_string(pattern, "year", field))
-
-    layouts = {
-        "day": (F.col("play_day").cast("string"), "play_count"),
-        "week": (period("%d-W%02d", "week"), "weekly_plays"),
-        "month": (period("%d-%02d", "month"), "monthly_plays"),
-        "total": (F.lit("all"), "total_plays"),
-    }
-    rows = union_all(
-        by_name[name]
-        .select(F.lit(name), label, *reports.TRACK, plays)
-        .toDF("report", "period", *reports.TRACK, "play_count")
-        for name, (label, plays) in layouts.items()
-    )
-    return rows.orderBy(*ascending("report", "period"), F.desc("play_count"), *ascending(*reports.TRACK))
+def all_checks(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The findings of every check on the warehouse at ``location``, by the check's name."""
+    star = Warehouse(spark, location).read_together(STAR)
+    return {check.__name__: check(star) for check in CHECKS}
 
 
 def write_chart_data(

@@ -1,9 +1,9 @@
 """Fact-to-dimension joins that stay balanced when one hit song holds a third of the facts.
 
-Dimensions grow with the data, so none is broadcast by force. Spark broadcasts the ones under its
-size limit. Beyond it, the facts of hot keys are salted over many tasks. Adaptive skew handling
-alone is not enough: it is off in stateful streams, and it skips a join whose other side comes
-straight from an aggregation on the join key.
+Dimensions grow with the data, so one is broadcast only after a check of its size. Beyond the limit,
+the facts of hot keys are salted over many tasks. Adaptive skew handling alone is not enough: it is
+off in stateful streams, and it skips a join whose other side comes straight from an aggregation on
+the join key.
 """
 
 from __future__ import annotations
@@ -49,8 +49,10 @@ def lookup(
     Hot keys are looked for in ``profile``: by default the facts, but better the table that they
     were derived from, if that is cheaper to scan. It affects the balance only, never the rows.
     """
-    profile = facts if profile is None else profile
-    hot = NO_HOT_KEYS if fits_broadcast(dimension) else find_hot_keys(profile, keys)
+    if fits_broadcast(dimension):
+        # Without the hint, Spark may change its mind at run time and shuffle the facts unsalted.
+        return salted_join(facts, F.broadcast(dimension), keys, NO_HOT_KEYS, how)
+    hot = find_hot_keys(facts if profile is None else profile, keys)
     return salted_join(facts, dimension, keys, hot, how)
 
 

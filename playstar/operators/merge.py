@@ -14,18 +14,21 @@ from playstar.operators.ranking import first_per_group
 def new_rows(incoming: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The least incoming row of each identity that ``stored`` lacks, a null being equal to a null.
 
-    Stored identities enter the same ranking as the incoming rows and always win it. That does the
-    deduplication and the anti join in one shuffle, with copies dropped before it.
+    Stored identities compete with the incoming rows and always win. That does the deduplication
+    and the anti join in one shuffle, with copies dropped before it.
     """
     known = stored.select(*identity, F.lit(True).alias("_is_stored"))
     rivals = incoming.unionByName(known, allowMissingColumns=True)
     others = [column for column in incoming.columns if column not in identity]
-    winners = first_per_group(rivals, identity, ascending("_is_stored", *others))
+    if others:
+        winners = first_per_group(rivals, identity, ascending("_is_stored", *others))
+    else:
+        winners = rivals.groupBy(*identity).agg(F.max("_is_stored").alias("_is_stored"))
     return winners.filter(F.isnull("_is_stored")).select(incoming.columns)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored rows of all other keys. Each side has a key at most once."""
+    """The incoming rows, and the stored rows of all other keys. Neither side may repeat a key."""
     rivals = incoming.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
     return first_per_group(rivals, keys, [F.asc("_age")]).drop("_age")
 

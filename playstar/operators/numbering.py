@@ -5,13 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstar.functions import utc
+from playstar.functions.rows import ascending
+from playstar.operators.frames import shuffle_partitions
+from playstar.operators.joins import MIN_HOT_ROWS
 from playstar.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the row's place in these low bits, its partition above them.
 _PLACE_BITS = 33
+_AFTER_ALL_HOURS = 2**62
 
 
 def number_rows(
@@ -35,3 +41,24 @@ def number_rows(
     offset = F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), partition)
     number = offset + F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
     return placed.select(number.alias(name), *columns)
+
+
+def number_in_time_order(frame: DataFrame, name: str) -> DataFrame:
+    """:func:`number_rows` in ascending order of all columns, the first of which is a time.
+
+    This spares a large table its copy in scratch space. Rows are ranked hour by hour, on top of the
+    count of all earlier hours. Those counts are collected and broadcast, which the calendar bounds
+    at 8,784 a year. If rows pile up in one hour beyond a task's share, the general way is taken.
+    """
+    order = ascending(*frame.columns)
+    hour = F.coalesce(utc.epoch_hour(frame.columns[0]), F.lit(_AFTER_ALL_HOURS))
+    hourly = frame.withColumn("_hour", hour)
+    hours = hourly.groupBy("_hour").count().toArrow().sort_by("_hour")
+    sizes = hours["count"].to_numpy()
+    if sizes.max(initial=0) > max(sizes.sum() / shuffle_partitions(frame), MIN_HOT_ROWS):
+        return number_rows(frame, name, order)
+
+    earlier = pa.table({"_hour": hours["_hour"], "_earlier": sizes.cumsum() - sizes})
+    placed = hourly.join(F.broadcast(frame.sparkSession.createDataFrame(earlier)), "_hour")
+    number = F.col("_earlier") + F.row_number().over(Window.partitionBy("_hour").orderBy(order))
+    return placed.select(number.alias(name), *frame.columns)

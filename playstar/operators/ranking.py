@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def top_per_group(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
+    frame: DataFrame, keys: Sequence[Column | str], order: Sequence[Column], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` from 1.
 
@@ -20,6 +20,8 @@ def top_per_group(
     return frame.withColumn("position", position).filter(F.col("position") <= count)
 
 
-def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_group(
+    frame: DataFrame, keys: Sequence[Column | str], order: Sequence[Column]
+) -> DataFrame:
     """One whole row per group: the first in ``order``."""
     return top_per_group(frame, keys, order, 1).drop("position")

@@ -2,8 +2,8 @@
 
 A plain window sorts each group in a single task. Here a large group is cut into consecutive slices,
 usually hours. The window runs within each slice, and a second window over one summary row per slice
-carries values across the cuts. The result equals that of the plain window, and groups that are left
-whole, marked by a null slice, cost no more than it.
+carries values across the cuts. The result equals that of the plain window. Groups that are left
+whole, marked by a null slice, cost no more than they would there.
 """
 
 from __future__ import annotations
@@ -53,6 +53,16 @@ class Following:
         return F.coalesce(F.lead(self.column).over(rows), carried)
 
 
+@dataclass(frozen=True)
+class NextGreater(Following):
+    """The least value above the row's own, of the whole-numbered column that orders the rows."""
+
+    def value(self, carried: Column, rows: WindowSpec) -> Column:
+        # In descending order the frame only grows, which Spark evaluates in linear time.
+        greater = rows.orderBy(F.desc(self.column)).rangeBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.min(self.column).over(greater), carried)
+
+
 @dataclass(frozen=True)
 class RunningSum:
     """The sum of amounts that are never null, up to and including the row's own."""

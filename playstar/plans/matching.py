@@ -17,7 +17,9 @@ def unmatched_spellings(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each (song, artist) that was played but is not listed, with its ``play_count``."""
     played = log.filter(is_play() & present(*TRACK)).groupBy(TRACK)
     counted = played.agg(F.count("*").alias("play_count"))
-    return counted.join(listings(catalog).distinct(), TRACK, "left_anti")
+    # Spark would move an anti join before the counting, where it meets every play of a hit song.
+    listed = listings(catalog).distinct().withColumn("is_listed", F.lit(True))
+    return counted.join(listed, TRACK, "left").filter(F.isnull("is_listed")).drop("is_listed")
 
 
 def loose_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:

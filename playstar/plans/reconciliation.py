@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.events import event_day, is_play, listener_id
-from playstar.functions.rows import digest, present, sum_or_zero
+from playstar.functions.rows import fingerprint, present, sum_or_zero
 from playstar.operators.frames import union_all
 from playstar.operators.joins import lookup
 from playstar.plans.star import TRACK, listings
@@ -49,9 +49,11 @@ def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def deliveries(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per day of delivery: its rows, repeats, plays, late and unmatched plays, and fact rows."""
+    # 128 bits stand for a row in the shuffle. Even 10^12 rows collide with a chance below 10^-14.
+    content = [fingerprint(*log.columns, seed=seed) for seed in (1, 2)]
     rows = log.groupBy("batch_date").agg(
         F.count("*").alias("log_rows"),
-        (F.count("*") - F.count_distinct(digest(*log.columns))).alias("repeated_rows"),
+        (F.count("*") - F.count_distinct(*content)).alias("repeated_rows"),
     )
     # Counted per day first, a hit song brings only one row per day to the join.
     played = log.filter(is_play()).groupBy("batch_date", *TRACK)
@@ -73,6 +75,20 @@ def deliveries(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.join(outcomes, "batch_date", "left").fillna(0)
 
 
+def lateness(log: DataFrame) -> DataFrame:
+    """How many ``events`` were delivered how many ``days_late``, of those that have a time.
+
+    ``arrived_share`` is the part of them that is no later than that. It tells how long a day's
+    figures keep changing, and what a watermark of that length would lose.
+    """
+    delay = F.datediff("batch_date", event_day()).alias("days_late")
+    delays = log.filter(present("ts")).groupBy(delay).agg(F.count("*").alias("events"))
+    # These windows see one row per day of delay, so the calendar bounds them.
+    arrived = F.sum("events").over(Window.orderBy("days_late"))
+    everything = F.sum("events").over(Window.partitionBy())
+    return delays.withColumn("arrived_share", arrived / everything)
+
+
 def dimension_conflicts(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The keys and columns on which source records disagree, so that one row cannot tell all."""
     return union_all(
@@ -96,5 +112,7 @@ def _conflicts(records: DataFrame, table: Table, columns: Sequence[str]) -> Data
     return findings.filter(F.col("distinct_values") > 1).select(
         F.lit(table.name).alias("table_name"),
         F.col(table.key).alias("key_value"),
-        *["column_name", "distinct_values", "source_rows"],
+        "column_name",
+        "distinct_values",
+        "source_rows",
     )

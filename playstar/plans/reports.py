@@ -1,30 +1,30 @@
 """Reports on the star: which tracks were played most, when and where.
 
 All joins are inner joins: a play with a null or unknown key drops out, and a key that a dimension
-holds twice counts twice. A track is a (title, artist name) pair, whatever its ids. Plays are counted
-per id first, so that only the counts, and not the plays, meet the wide text of the dimensions.
+holds twice counts twice. A track is a (title, artist name) pair, whatever its ids. Where the songs
+are too many to broadcast, plays are counted per id first, and only those counts are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstar.concurrency import map_concurrently
 from playstar.functions import utc
 from playstar.functions.events import listener_id
-from playstar.functions.rows import ascending, present
-from playstar.operators.joins import weighted_lookup
+from playstar.functions.rows import ascending, present, record
+from playstar.operators.joins import fits_broadcast, weighted_lookup
 from playstar.operators.ranking import first_per_group, top_per_group
-from playstar.sources.scratch import materialize
-
-Star = Mapping[str, DataFrame]
+from playstar.schemas import Star
 
+STANDARD_REPORTS = ("day", "week", "month", "total")
 TRACK = ["title", "artist_name"]
 DAY, WEEK, MONTH = ["play_day"], ["week", "year"], ["month", "year"]
 
+_IDS = ["song_id", "artist_id"]
+
 
 def daily_track_plays(star: Star) -> DataFrame:
     """Plays per UTC day and track."""
@@ -33,7 +33,8 @@ def daily_track_plays(star: Star) -> DataFrame:
 
 def total_plays(star: Star) -> DataFrame:
     """Every track with its plays of all time, most played first."""
-    return _ranking(_plays_per_track(star))
+    ranking = _plays_per_track(star).orderBy(_most_played())
+    return ranking.withColumnRenamed("play_count", "total_plays")
 
 
 def top_track_by_day(star: Star) -> DataFrame:
@@ -62,35 +63,42 @@ def top_track_by_month(star: Star) -> DataFrame:
     return _top_track(_plays_per_stored_period(star, MONTH), MONTH, "monthly_plays")
 
 
-def standard_reports(star: Star) -> dict[str, DataFrame]:
-    """The top tracks by 'day', 'week' and 'month' and the 'total' plays, at half the cost.
+def standard_reports(star: Star) -> DataFrame:
+    """The four standard reports as one table, counted together and each in its own order.
 
-    The fact is counted twice instead of four times, and meets the time table only once.
+    The ``report`` 'day', 'week' and 'month' name the top track of each ``period``, such as
+    '2025-03-09', '2025-W07' or '2025-03'. Plays whose period is unknown form one, which is null.
+    The report 'total' ranks all tracks under the period 'all'.
     """
-    daily, stored = map_concurrently(
-        star["songplays"].sparkSession,
-        materialize,
-        [daily_track_plays(star), _plays_per_stored_period(star, ["week", "month", "year"])],
+    period = ["report", "play_day", "year", "part"]
+    report = F.col("report")
+    counts = _count_tracks(_plays_per_report(star), star, period)
+    # Among the totals, each track is a group of its own, and so always comes first.
+    own_group = [F.when(report == "total", F.col(column)) for column in TRACK]
+    leaders = first_per_group(counts, [*period, *own_group], _most_played())
+    label = (
+        F.when(report == "total", "all")
+        .when(report == "day", F.col("play_day").cast("string"))
+        .when(present("year") & (report == "week"), F.format_string("%d-W%02d", "year", "part"))
+        .when(present("year") & (report == "month"), F.format_string("%d-%02d", "year", "part"))
     )
-    return {
-        "day": _top_track(daily, DAY, "play_count"),
-        "week": _top_track(_roll_up(stored, WEEK), WEEK, "weekly_plays"),
-        "month": _top_track(_roll_up(stored, MONTH), MONTH, "monthly_plays"),
-        "total": _ranking(_roll_up(daily, [])),
-    }
+    ordered = leaders.orderBy(*ascending(*period), *_most_played())
+    return ordered.select(report, label.alias("period"), *TRACK, "play_count")
 
 
 def weekly_chart(star: Star, size: int = 10) -> DataFrame:
-    """The top tracks of each Monday-to-Sunday week, with last week's position and weeks charted."""
+    """The top tracks of each Monday-to-Sunday week, with last week's place and weeks charted."""
     counts = _plays_per_track(star, week_start=utc.week_start(utc.date_of("start_time")))
-    chart = top_per_group(counts.filter(present("week_start")), ["week_start"], _most_played(), size)
+    dated = counts.filter(present("week_start"))
+    chart = top_per_group(dated, ["week_start"], _most_played(), size)
     # A track has at most one chart entry per week, so these groups are as small as the calendar.
     career = Window.partitionBy(TRACK).orderBy("week_start")
     charted_last_week = F.lag("week_start").over(career) == F.date_sub("week_start", 7)
-    return chart.select(
-        *["week_start", "position", *TRACK, "play_count"],
-        F.when(charted_last_week, F.lag("position").over(career)).alias("previous_position"),
-        F.row_number().over(career).alias("weeks_on_chart"),
+    return chart.select("week_start", "position", *TRACK, "play_count").withColumns(
+        {
+            "previous_position": F.when(charted_last_week, F.lag("position").over(career)),
+            "weeks_on_chart": F.row_number().over(career),
+        }
     )
 
 
@@ -120,10 +128,8 @@ def top_artists_by_location(star: Star, count: int = 3) -> DataFrame:
     counts = named.groupBy("location", "artist_name").agg(_sum_of_plays())
     totals = counts.groupBy("location").agg(F.sum("play_count").alias("total"))
     top = top_per_group(counts, ["location"], [F.desc("play_count"), F.asc("artist_name")], count)
-    return top.join(totals, "location").select(
-        *["location", "position", "artist_name", "play_count"],
-        (F.col("play_count") / F.col("total")).alias("share"),
-    )
+    shares = top.join(totals, "location").withColumn("share", F.col("play_count") / F.col("total"))
+    return shares.select("location", "position", "artist_name", "play_count", "share")
 
 
 def catalog_long_tail(star: Star) -> DataFrame:
@@ -142,13 +148,31 @@ def catalog_long_tail(star: Star) -> DataFrame:
     return bands.withColumn("cumulative_share", F.try_divide(head, everything))
 
 
+def _plays_per_report(star: Star) -> DataFrame:
+    """Each play once per standard report, with its ``play_day``, or its ``year`` and ``part``."""
+
+    def stored_period(field: str) -> Column:
+        year, part = (F.when(present("year", field), F.col(name)) for name in ("year", field))
+        return record(report=field, year=year, part=part)
+
+    own_periods = F.array(
+        record(report="day", play_day=utc.date_of("start_time")),
+        record(report="total", play_day=F.lit(None).cast("date")),
+    )
+    plays = star["songplays"].select(*_IDS, F.lit(1).alias("play_count"), F.inline(own_periods))
+    timed = _with_stored_fields(star, _IDS, ["week", "month", "year"]).select(
+        *_IDS, "play_count", F.inline(F.array(stored_period("week"), stored_period("month")))
+    )
+    return plays.unionByName(timed, allowMissingColumns=True)
+
+
 def _plays_per_track(star: Star, **periods: Column) -> DataFrame:
     plays = star["songplays"].withColumns({**periods, "play_count": F.lit(1)})
     return _count_tracks(plays, star, list(periods))
 
 
 def _plays_per_stored_period(star: Star, fields: Sequence[str]) -> DataFrame:
-    return _count_tracks(_with_stored_fields(star, ["song_id", "artist_id"], fields), star, fields)
+    return _count_tracks(_with_stored_fields(star, _IDS, fields), star, fields)
 
 
 def _with_stored_fields(star: Star, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -159,10 +183,11 @@ def _with_stored_fields(star: Star, columns: Sequence[str], fields: Sequence[str
 
 
 def _count_tracks(plays: DataFrame, star: Star, periods: Sequence[str]) -> DataFrame:
-    per_id = plays.groupBy(*periods, "song_id", "artist_id").agg(_sum_of_plays())
     titles = star["songs"].select("song_id", "title")
-    titled = weighted_lookup(per_id, titles, "song_id", "play_count", profile=star["songplays"])
-    return _roll_up(_with_artist_names(titled, star), periods)
+    if not fits_broadcast(titles):
+        plays = plays.groupBy(*periods, *_IDS).agg(_sum_of_plays())
+    titled = weighted_lookup(plays, titles, "song_id", "play_count", profile=star["songplays"])
+    return _with_artist_names(titled, star).groupBy(*periods, *TRACK).agg(_sum_of_plays())
 
 
 def _with_artist_names(counts: DataFrame, star: Star) -> DataFrame:
@@ -170,19 +195,11 @@ def _with_artist_names(counts: DataFrame, star: Star) -> DataFrame:
     return weighted_lookup(counts, names, "artist_id", "play_count", profile=star["songplays"])
 
 
-def _roll_up(counts: DataFrame, period: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*period, *TRACK).agg(_sum_of_plays())
-
-
 def _top_track(counts: DataFrame, period: Sequence[str], count_name: str) -> DataFrame:
     winners = first_per_group(counts, period, _most_played()).orderBy(ascending(*reversed(period)))
     return winners.withColumnRenamed("play_count", count_name)
 
 
-def _ranking(counts: DataFrame) -> DataFrame:
-    return counts.orderBy(_most_played()).withColumnRenamed("play_count", "total_plays")
-
-
 def _most_played() -> list[Column]:
     return [F.desc("play_count"), *ascending(*TRACK)]
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.events import event_time, is_listener, is_play
 from playstar.functions.rows import present, sum_or_zero
 from playstar.operators.sequences import (
-    SLICE,
-    Following,
+    NextGreater,
     Previous,
     balanced_slices,
     hour_slices,
@@ -51,14 +50,14 @@ def skip_rates(log: DataFrame, skip_ms: int = 30_000) -> DataFrame:
     The last event of a session has no known end, so a play in that place is not judged.
     """
     played = [F.when(is_play(), F.col(column)).alias(column) for column in TRACK]
-    events = session_events(log)
-    merged = events.groupBy(*SESSION, "ts", *played).count()
-    sliced = hour_slices(merged, event_time(), only=in_large_group(events, SESSION))
-    linked = sliced_window(sliced, SESSION, ["ts"], after=Following("ts"))
-    # Of the events on one instant, only the last sees the next instant. It tells the others.
-    end = F.max("after").over(Window.partitionBy(*SESSION, SLICE, "ts"))
-    timed = linked.withColumn("heard_ms", end - F.col("ts"))
-    judged = timed.filter(present(*TRACK) & (F.col("heard_ms") > 0))
+    events = session_events(log).select(*SESSION, "ts", *played)
+    is_large = in_large_group(events, SESSION)
+    # In a large session, copies are merged first, so that no pile of them overloads a slice.
+    merged = events.filter(F.lit(is_large)).groupBy(events.columns).count()
+    single = events.filter(~F.lit(is_large)).withColumn("count", F.lit(1))
+    sliced = hour_slices(merged.union(single), event_time(), only=is_large)
+    ended = sliced_window(sliced, SESSION, ["ts"], end=NextGreater("ts"))
+    judged = ended.filter(present(*TRACK, "end")).withColumn("heard_ms", F.col("end") - F.col("ts"))
     tracks = judged.groupBy(TRACK).agg(
         F.sum("count").alias("judged_plays"),
         sum_or_zero(F.when(F.col("heard_ms") < skip_ms, F.col("count"))).alias("skips"),
@@ -73,8 +72,9 @@ def session_plays(songplays: DataFrame) -> DataFrame:
 
 
 def transitions(songplays: DataFrame) -> DataFrame:
-    """How many ``transitions`` lead from ``song_id`` straight on to a different ``next_song_id``."""
+    """How many ``transitions`` lead from ``song_id`` straight on to another ``next_song_id``."""
     sliced = balanced_slices(session_plays(songplays), SESSION, PLAY_ORDER)
     steps = sliced_window(sliced, SESSION, PLAY_ORDER, earlier=Previous("song_id"))
     changes = steps.filter(F.col("earlier") != F.col("song_id"))
-    return changes.groupBy("earlier", "song_id").count().toDF("song_id", "next_song_id", "transitions")
+    counted = changes.groupBy("earlier", "song_id").count()
+    return counted.toDF("song_id", "next_song_id", "transitions")

@@ -13,11 +13,13 @@ from playstar.functions import utc
 from playstar.functions.events import event_time, is_play
 from playstar.functions.rows import ascending, present
 from playstar.operators.joins import lookup
-from playstar.operators.numbering import number_rows
+from playstar.operators.numbering import number_in_time_order
 from playstar.operators.ranking import first_per_group
 from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, USERS, Table
 
 TRACK = ["song", "artist"]
+# The columns that a fact row takes over from its event unchanged.
+PLAY_CONTEXT = ["user_id", "level", "session_id", "location", "user_agent"]
 
 
 def build_table(name: str, log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def calendar(rows: DataFrame) -> DataFrame:
 
 def listings(catalog: DataFrame, *columns: str) -> DataFrame:
     """Catalog records under the names that the log uses for a track, with further ``columns``."""
-    return catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), *columns)
+    return catalog.select("title", "artist_name", *columns).toDF(*TRACK, *columns)
 
 
 def matched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -72,11 +74,8 @@ def matched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Neither side is deduplicated, so repeated records multiply plays, and unknown tracks drop out.
     """
-    plays = log.filter(is_play() & present(*TRACK)).select(
-        event_time().alias("start_time"),
-        *["user_id", "level", "session_id", "location", "user_agent"],
-        *TRACK,
-    )
+    plays = log.filter(is_play() & present(*TRACK))
+    plays = plays.select(event_time().alias("start_time"), *PLAY_CONTEXT, *TRACK)
     matched = lookup(plays, listings(catalog, "song_id", "artist_id"), TRACK)
     return matched.select(SONGPLAYS.attributes)
 
@@ -89,8 +88,7 @@ def songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def numbered_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fact with ids 1, 2, 3 and so on in time order, the same on every run."""
-    order = ascending(*SONGPLAYS.attributes)
-    return number_rows(matched_plays(log, catalog), SONGPLAYS.key, order)
+    return number_in_time_order(matched_plays(log, catalog), SONGPLAYS.key)
 
 
 def one_per_key(records: DataFrame, table: Table, *preference: Column) -> DataFrame:

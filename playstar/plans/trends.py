@@ -13,12 +13,15 @@ from playstar.operators.ranking import first_per_group, top_per_group
 from playstar.plans.star import TRACK
 
 
+def track_plays(log: DataFrame) -> DataFrame:
+    """The plays that have a time, a song and an artist."""
+    return log.filter(is_play() & present("ts", *TRACK))
+
+
 def daily_track_counts(log: DataFrame) -> DataFrame:
-    """Plays per UTC day, song and artist, of the plays that name all three."""
-    plays = log.filter(is_play() & present("ts", *TRACK))
-    return plays.groupBy(event_day().alias("play_day"), *TRACK).agg(
-        F.count("*").alias("play_count")
-    )
+    """:func:`track_plays` counted per UTC day, song and artist."""
+    days = track_plays(log).groupBy(event_day().alias("play_day"), *TRACK)
+    return days.agg(F.count("*").alias("play_count"))
 
 
 def trending_tracks(log: DataFrame, count: int = 10, span_days: int = 7) -> DataFrame:

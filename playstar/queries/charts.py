@@ -8,8 +8,7 @@ from playstar.jobs import reporting
 from playstar.plans import charts, trends
 from playstar.queries._sql import LOG_RECORDS, NAMED_PLAYS, PLAYS, TRACK_PLAYS
 from playstar.schemas import LOG_FEED
-from playstar.sources.replay import restore_feed
-from playstar.sources.tables import read_log, working_copy
+from playstar.sources.tables import read_log, unpack_feed, working_copy
 from playstar.sources.warehouse import Warehouse
 
 _SECONDS = r"CASE WHEN regexp_full_match(length, '[0-9]{1,5}(\.[0-9]+)?') THEN length END"
@@ -123,7 +122,7 @@ CHART_DATA_FROM_STAR_SQL = _chart_data_sql(f"""
 
 def chart_data_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart job on an empty warehouse, where it falls back to the JSON log."""
-    return _chart_job(Warehouse.temporary(spark), restore_feed(spark, data_dir, LOG_FEED))
+    return _chart_job(Warehouse.temporary(spark), unpack_feed(spark, data_dir, LOG_FEED))
 
 
 CHART_DATA_FROM_JSON_SQL = _chart_data_sql(

@@ -11,8 +11,7 @@ from playstar.plans import reports
 from playstar.queries._sql import LOG_RECORDS, SONG_RECORDS, judged_lines
 from playstar.schemas import LOG_FEED, SONG_FEED, STAR, Feed
 from playstar.sources import json_lines
-from playstar.sources.replay import restore_feed
-from playstar.sources.tables import read_archived_lines
+from playstar.sources.tables import read_archived_lines, unpack_feed
 from playstar.sources.warehouse import Warehouse
 
 _FEEDS = (SONG_FEED, LOG_FEED)
@@ -104,10 +103,10 @@ JSON_TO_DAILY_TOP_TRACK_SQL = f"""
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return build.ingest_feed(restore_feed(spark, data_dir, feed), feed, Warehouse.temporary(spark))
+    return build.ingest_feed(unpack_feed(spark, data_dir, feed), feed, Warehouse.temporary(spark))
 
 
 def _build(data_dir: str, warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
-    songs, log = map_concurrently(spark, lambda feed: restore_feed(spark, data_dir, feed), _FEEDS)
+    songs, log = map_concurrently(spark, lambda feed: unpack_feed(spark, data_dir, feed), _FEEDS)
     return build.build_star(spark, songs, log, warehouse.root)

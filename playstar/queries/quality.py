@@ -4,17 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstar.plans import matching, quality, reconciliation
-from playstar.queries._sql import PLAYS
+from playstar.plans import consistency, matching, quality, reconciliation
+from playstar.queries._sql import NAMED_PLAYS, PLAYS, STORED_PLAYS
 from playstar.schemas import STAR
-from playstar.sources.tables import (
-    STORED_NAMES,
-    inspect_star,
-    read_catalog,
-    read_log,
-    read_star,
-    read_stored,
-)
+from playstar.sources.tables import STORED_NAMES, inspect_star, read_catalog, read_log, read_star
 
 _FIELDS = [(name, STORED_NAMES[name], field) for name in STAR for field in STAR[name].fields]
 _UNMATCHED = f"(FROM {PLAYS} ANTI JOIN song_data ON song = title AND artist = artist_name)"
@@ -44,7 +37,8 @@ DQ_PRIMARY_KEYS_SQL = " UNION ALL ".join(
         count(id) - count(DISTINCT id) AS surplus_rows,
         count(DISTINCT id) FILTER (variants > 1) AS conflicting_keys
     FROM (
-        SELECT {table.key} AS id, count(*) OVER same AS copies, count(DISTINCT t) OVER same AS variants
+        SELECT {table.key} AS id, count(*) OVER same AS copies,
+            count(DISTINCT t) OVER same AS variants
         FROM {STORED_NAMES[name]} t WINDOW same AS (PARTITION BY {table.key}))"""
     for name, table in STAR.items()
 )
@@ -82,7 +76,8 @@ DQ_FOREIGN_KEYS_SQL = " UNION ALL ".join(
 
 def dq_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text that is longer than its declared limit."""
-    return quality.text_lengths(read_star(spark, data_dir, "artists", "songs", "users", "songplays"))
+    star = read_star(spark, data_dir, "artists", "songs", "users", "songplays")
+    return quality.text_lengths(star)
 
 
 DQ_TEXT_LENGTHS_SQL = " UNION ALL ".join(
@@ -114,7 +109,7 @@ DQ_COLUMN_TYPES_SQL = " UNION ALL ".join(
 
 def dq_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which the time table disagrees with UTC, as after a load under another time zone."""
-    return quality.calendar_fields(read_stored(spark, data_dir, "time_table"))
+    return quality.calendar_fields(read_star(spark, data_dir, "time_table"))
 
 
 DQ_CALENDAR_FIELDS_SQL = """
@@ -129,6 +124,50 @@ DQ_CALENDAR_FIELDS_SQL = """
     GROUP BY ALL HAVING wrong_rows > 0"""
 
 
+def dq_duplicate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which plays are stored more than once under different ids, which no key catches."""
+    return consistency.duplicate_plays(read_star(spark, data_dir, "songplays"))
+
+
+DQ_DUPLICATE_PLAYS_SQL = f"""
+    SELECT play_day, count(*) AS row_count, count(*) FILTER (copy_no = 2) AS repeated_plays,
+        count(*) FILTER (copy_no > 1) AS surplus_rows
+    FROM (
+        SELECT play_day,
+            row_number() OVER (PARTITION BY start_time, user_id, session_id, song_id) AS copy_no
+        FROM {STORED_PLAYS})
+    GROUP BY play_day HAVING surplus_rows > 0"""
+
+
+def dq_artist_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs whose plays are credited to another artist than the song itself is."""
+    return consistency.artist_mismatches(read_star(spark, data_dir, "songplays", "songs"))
+
+
+DQ_ARTIST_MISMATCHES_SQL = """
+    SELECT song_id, p.artist_id, min(s.artist_id) AS song_artist_id,
+        count(DISTINCT songplay_id) AS play_count
+    FROM dwh_songplays p JOIN dwh_songs s USING (song_id)
+    GROUP BY song_id, p.artist_id HAVING bool_and(s.artist_id <> p.artist_id)"""
+
+
+def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the stored plays that the reports drop or count twice because of faulty keys."""
+    star = read_star(spark, data_dir, "songplays", "time_table", "songs", "artists")
+    return consistency.report_coverage(star)
+
+
+REPORT_COVERAGE_SQL = f"""
+    SELECT date_trunc('month', play_day)::DATE AS month_start, count(*) AS stored_plays,
+        count(*) - count(times) AS dropped_plays, count(*) FILTER (times > 1) AS multiplied_plays,
+        coalesce(sum(times), 0)::BIGINT AS reported_plays
+    FROM {STORED_PLAYS} LEFT JOIN (
+        SELECT songplay_id, count(*) AS times
+        FROM {NAMED_PLAYS} JOIN dwh_time USING (start_time) GROUP BY ALL
+    ) USING (songplay_id)
+    GROUP BY ALL"""
+
+
 def natural_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks that the catalog lists more than once, and the surplus fact rows that each causes."""
     return reconciliation.natural_key_fanout(*_feeds(spark, data_dir))
@@ -174,6 +213,20 @@ LOAD_RECONCILIATION_SQL = """
     GROUP BY batch_date"""
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days events take to arrive, and so how long a day's figures keep changing."""
+    return reconciliation.lateness(read_log(spark, data_dir))
+
+
+DELIVERY_LATENESS_SQL = """
+    SELECT days_late, count(*) AS events, max(arrived) AS arrived_share
+    FROM (
+        SELECT (batch_date - epoch_ms(ts)::DATE)::INT AS days_late,
+            cume_dist() OVER (ORDER BY days_late) AS arrived
+        FROM log_data WHERE ts IS NOT NULL)
+    GROUP BY days_late"""
+
+
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists, songs and users whose source records disagree, and on which columns."""
     return reconciliation.dimension_conflicts(*_feeds(spark, data_dir))

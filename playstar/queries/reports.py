@@ -61,7 +61,8 @@ def top_track_by_iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_track_by_iso_week(read_star(spark, data_dir, *_TRACK_TABLES))
 
 
-_ISO_PLAYS = f"(SELECT *, week(play_day)::INT AS week, isoyear(play_day)::INT AS year FROM {NAMED_PLAYS})"
+_ISO_PLAYS = f"""(
+    SELECT *, week(play_day)::INT AS week, isoyear(play_day)::INT AS year FROM {NAMED_PLAYS})"""
 TOP_TRACK_BY_ISO_WEEK_SQL = f"""
     FROM ({_top_track_sql(_ISO_PLAYS, "week, year", "weekly_plays")}) ORDER BY year, week"""
 
@@ -77,17 +78,16 @@ TOP_TRACK_BY_MONTH_SQL = f"""
 
 def analytics_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report job: top track per day, week and month, and all-time plays, as one table."""
-    location = working_copy(spark, data_dir).root
-    return reporting.as_one_table(reporting.standard_reports(spark, location))
+    return reporting.standard_reports(spark, working_copy(spark, data_dir).root)
 
 
+_PLAYS_PER_REPORT = f"""(
+    SELECT 'day' AS report, play_day::VARCHAR AS period, title, artist_name FROM {NAMED_PLAYS}
+    UNION ALL SELECT 'week', printf('%d-W%02d', year, week), title, artist_name FROM {_TIMED_PLAYS}
+    UNION ALL SELECT 'month', printf('%d-%02d', year, month), title, artist_name FROM {_TIMED_PLAYS}
+)"""
 ANALYTICS_REPORTS_SQL = f"""
-    SELECT 'day' AS report, play_day::VARCHAR AS period, title, artist_name, play_count
-    FROM ({TOP_TRACK_BY_DAY_SQL})
-    UNION ALL SELECT 'week', printf('%d-W%02d', year, week), title, artist_name, weekly_plays
-    FROM ({TOP_TRACK_BY_WEEK_SQL})
-    UNION ALL SELECT 'month', printf('%d-%02d', year, month), title, artist_name, monthly_plays
-    FROM ({TOP_TRACK_BY_MONTH_SQL})
+    FROM ({_top_track_sql(_PLAYS_PER_REPORT, "report, period", "play_count")})
     UNION ALL SELECT 'total', 'all', * FROM ({TOTAL_PLAYS_SQL})
     ORDER BY 1, 2, 5 DESC, 3, 4"""
 

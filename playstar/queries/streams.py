@@ -1,26 +1,24 @@
-"""The tables of the streaming jobs, after the archived feeds have been replayed through them."""
+"""The tables of the streaming jobs, once these have worked off all that has been delivered."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.queries._sql import LATEST_PROFILES, LISTENER_PLAYS, LOG_RECORDS, PLAYS, TRACK_PLAYS
 from playstar.schemas import LOG_FEED
-from playstar.sources.tables import read_archived_lines, read_catalog, read_log
+from playstar.sources import json_lines
+from playstar.sources.streams import file_stream
+from playstar.sources.tables import read_catalog, stream_catalog, stream_log, unpack_feed
 from playstar.sources.warehouse import Warehouse
 from playstar.streaming import aggregates, late_catalog, loading, sessions
-from playstar.streaming.backfill import backfill_from_lines, backfill_from_rows
 from playstar.streaming.runner import StreamJob
 
 
 def stream_json_to_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, loaded continuously from JSON log files as they land, each file exactly once."""
-    lines, catalog = read_archived_lines(spark, data_dir, LOG_FEED), read_catalog(spark, data_dir)
-    warehouse = Warehouse.temporary(spark)
-    backfill_from_lines(lambda stream: loading.json_to_songplays(stream, catalog), warehouse, lines)
-    return loading.stored_songplays(warehouse)
+    lines = json_lines.read_lines(file_stream(spark), unpack_feed(spark, data_dir, LOG_FEED))
+    job = loading.json_to_songplays(lines, read_catalog(spark, data_dir))
+    return loading.stored_songplays(_caught_up(job))
 
 
 STREAM_JSON_TO_SONGPLAYS_SQL = f"""
@@ -32,8 +30,8 @@ STREAM_JSON_TO_SONGPLAYS_SQL = f"""
 
 def stream_late_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the plays that found their song at once, within 30 days, or not at all."""
-    catalog = read_catalog(spark, data_dir)
-    return late_catalog.outcomes(_replay(spark, data_dir, late_catalog.late_catalog_match, catalog))
+    events, catalog = stream_log(spark, data_dir), stream_catalog(spark, data_dir)
+    return late_catalog.outcomes(_caught_up(late_catalog.late_catalog_match(events, catalog)))
 
 
 STREAM_LATE_CATALOG_MATCH_SQL = f"""
@@ -48,18 +46,21 @@ STREAM_LATE_CATALOG_MATCH_SQL = f"""
 
 def stream_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table, kept current without a late event ever overwriting a newer profile."""
-    return _replay(spark, data_dir, aggregates.latest_users).read(aggregates.LATEST_USERS)
+    job = aggregates.latest_users(stream_log(spark, data_dir))
+    return _caught_up(job).read(aggregates.LATEST_USERS)
 
 
 STREAM_USERS_LATEST_SQL = f"""
     FROM {LATEST_PROFILES} JOIN (
-        SELECT user_id, max(start_time) AS last_play, count(*) AS play_count FROM {PLAYS} GROUP BY 1
+        SELECT user_id, max(start_time) AS last_play, count(*) AS play_count
+        FROM {PLAYS} GROUP BY user_id
     ) USING (user_id)"""
 
 
 def stream_top_track_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's top track, kept current as plays arrive; late plays correct their own day."""
-    return _replay(spark, data_dir, aggregates.top_track_by_day).read(aggregates.TOP_TRACK_BY_DAY)
+    job = aggregates.top_track_by_day(stream_log(spark, data_dir))
+    return _caught_up(job).read(aggregates.TOP_TRACK_BY_DAY)
 
 
 STREAM_TOP_TRACK_BY_DAY_SQL = f"""
@@ -69,8 +70,7 @@ STREAM_TOP_TRACK_BY_DAY_SQL = f"""
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity event once, although the collector delivers some again days later."""
-    warehouse = _replay(spark, data_dir, loading.unique_events)
-    return warehouse.read(loading.UNIQUE_EVENTS).drop("event_month")
+    return loading.stored_events(_caught_up(loading.unique_events(stream_log(spark, data_dir))))
 
 
 STREAM_DEDUP_EVENTS_SQL = "SELECT DISTINCT * EXCLUDE (batch_date) FROM log_data"
@@ -78,14 +78,16 @@ STREAM_DEDUP_EVENTS_SQL = "SELECT DISTINCT * EXCLUDE (batch_date) FROM log_data"
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's plays, cut into listening sessions at pauses of more than 30 minutes."""
-    return sessions.stored_sessions(_replay(spark, data_dir, sessions.listening_sessions))
+    job = sessions.listening_sessions(stream_log(spark, data_dir))
+    return sessions.stored_sessions(_caught_up(job))
 
 
 STREAM_LISTENING_SESSIONS_SQL = f"""
     SELECT user_id, min(start_time) AS started_at, max(start_time) AS last_play_at,
         count(*) AS play_count
     FROM (
-        SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY user_id ORDER BY ts) AS number
+        SELECT *,
+            count(*) FILTER (pause > 1800000) OVER (PARTITION BY user_id ORDER BY ts) AS number
         FROM (
             SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS pause
             FROM {LISTENER_PLAYS}))
@@ -94,7 +96,8 @@ STREAM_LISTENING_SESSIONS_SQL = f"""
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, plays, errors and incomplete plays over one hour, starting every 15 minutes."""
-    return _replay(spark, data_dir, aggregates.sliding_activity).read(aggregates.SLIDING_ACTIVITY)
+    job = aggregates.sliding_activity(stream_log(spark, data_dir))
+    return _caught_up(job).read(aggregates.SLIDING_ACTIVITY)
 
 
 STREAM_SLIDING_ACTIVITY_SQL = """
@@ -107,9 +110,7 @@ STREAM_SLIDING_ACTIVITY_SQL = """
     FROM (SELECT *, unnest([0, 1, 2, 3]) AS back FROM log_data WHERE ts IS NOT NULL) GROUP BY ALL"""
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, define: Callable[..., StreamJob], *other_feeds: DataFrame
-) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    backfill_from_rows(define, warehouse, read_log(spark, data_dir), *other_feeds)
+def _caught_up(job: StreamJob) -> Warehouse:
+    warehouse = Warehouse.temporary(job.stream.sparkSession)
+    job.catch_up(warehouse)
     return warehouse

@@ -9,6 +9,11 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+# The rows of star tables, by table name.
+Star = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -27,6 +32,10 @@ class Feed:
         """The DDL schema of the feed's typed records."""
         return ", ".join(f"{name} {self.fields[field]}" for field, name in self.columns.items())
 
+    def of_type(self, wanted: str) -> list[str]:
+        """The JSON fields that are declared with this type."""
+        return [field for field, kind in self.fields.items() if kind == wanted]
+
 
 LOG_FEED = Feed(
     "log",
@@ -94,20 +103,29 @@ class Table:
 
     @property
     def key(self) -> str:
+        """The name of the primary key."""
         return self.fields[0].name
 
     @property
     def columns(self) -> list[str]:
+        """All column names, in order."""
         return [field.name for field in self.fields]
 
     @property
     def attributes(self) -> list[str]:
+        """The column names without the key."""
         return self.columns[1:]
 
     @property
     def foreign_keys(self) -> list[Field]:
+        """The fields that refer to another table."""
         return [field for field in self.fields if field.parent]
 
+    @property
+    def parents(self) -> list[str]:
+        """The names of the tables that this one refers to."""
+        return [field.parent for field in self.foreign_keys]
+
     @property
     def stored_schema(self) -> str:
         """The DDL schema in which loads write the table."""

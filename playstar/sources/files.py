@@ -6,11 +6,14 @@ URIs work like local paths.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PUBLISHING = threading.Lock()
+
 
 def child(location: str, *names: str) -> str:
     """A location below another. ``pathlib`` would damage the double slash of a URI."""
@@ -24,6 +27,7 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """True if there is a file or a folder at the location."""
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
 
@@ -33,7 +37,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -46,8 +50,11 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small file that appears whole or not at all, and never replaces another."""
+def publish_text(spark: SparkSession, location: str, text: str) -> bool:
+    """Create a small file that appears whole or not at all. False if the location is taken.
+
+    Between applications this rests on a rename that refuses to overwrite, as that of HDFS does.
+    """
     file_system, path = _resolve(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
@@ -55,9 +62,13 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        file_system.delete(draft, False)
-        raise FileExistsError(location)
+    with _PUBLISHING:
+        if not file_system.exists(path) and file_system.rename(draft, path):
+            return True
+    file_system.delete(draft, False)
+    if not file_system.exists(path):
+        raise OSError(f"{location} could not be created.")
+    return False
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -1,4 +1,4 @@
-"""The star in a relational database, in standard SQL for PostgreSQL 15 or later and Apache Derby."""
+"""The star in a relational database, in standard SQL as PostgreSQL 15 and Apache Derby take it."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from playstar.sources import files, scratch
 URL_SETTING = "spark.playstar.jdbc.url"
 STAGING_ATTEMPTS = 3
 
+_DERBY_CACHE_PAGES = 8_000
 _SQL_TYPES = {
     "int": "INTEGER",
     "bigint": "BIGINT",
@@ -70,11 +71,12 @@ class Database:
         if folder.scheme != "file":
             raise ValueError(f"Set {URL_SETTING}: Derby cannot run on {folder.scheme} storage.")
         settings = spark._jvm.java.lang.System.getProperties()
-        if "derby.stream.error.file" not in settings:
-            settings["derby.stream.error.file"] = files.child(folder.path, "derby.log")
+        settings.putIfAbsent("derby.stream.error.file", files.child(folder.path, "derby.log"))
+        settings.putIfAbsent("derby.storage.pageCacheSize", str(_DERBY_CACHE_PAGES))
         return cls(spark, f"jdbc:derby:{files.child(folder.path, 'star')};create=true")
 
     def create_if_missing(self, table: Table) -> None:
+        """Create the table with its constraints and indexes, unless it is there."""
         if not self.has_table(table.name):
             self.execute(*create_statements(table, self._text_type))
 
@@ -88,13 +90,16 @@ class Database:
             in_utc = f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01')"
             rows = rows.withColumn(name, F.expr(in_utc))
         expected = rows.count()
-        writer = rows.repartition(self.connections, table.key).write
+        # Rows that arrive in the order of their keys are the cheapest for the key's index.
+        shares = rows.repartitionByRange(self.connections, table.key)
+        writer = shares.sortWithinPartitions(table.key).write
         for _ in range(STAGING_ATTEMPTS):
             stage = f"{table.name}_stage_{uuid.uuid4().hex[:12]}"
             try:
                 writer.jdbc(self.url, stage, properties=dict(self.properties))
                 if self.count(stage) == expected:
-                    return self.execute(self._merge_statement(table, stage))
+                    self.execute(self._merge_statement(table, stage))
+                    return
             finally:
                 if self.has_table(stage):
                     self.execute(f"DROP TABLE {stage}")
@@ -107,35 +112,41 @@ class Database:
                 statement.execute(sql)
 
     def count(self, name: str) -> int:
-        with self._transaction() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {name}")
-            result.next()
-            return result.getLong(1)
+        """The number of rows in a table."""
+        return self._first_number(f"SELECT COUNT(*) FROM {name}")
 
     def has_table(self, name: str) -> bool:
+        """True if the connection's schema has a table of this name."""
         with self._transaction() as connection:
             catalog = connection.getMetaData()
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-            with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as found:
-                return found.next()
+            tables = catalog.getTables(None, connection.getSchema(), stored_name, None)
+            with closing(tables):
+                return tables.next()
 
     @property
     def _text_type(self) -> str:
         return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
 
     def _merge_statement(self, table: Table, stage: str) -> str:
-        values = {
-            _quote(field.name): f"CAST(s.{_quote(field.name)} AS {_sql_type(field, self._text_type)})"
-            for field in table.fields
-        }
+        types = {_quote(field.name): _sql_type(field, self._text_type) for field in table.fields}
+        staged = {name: f"CAST(s.{name} AS {sql_type})" for name, sql_type in types.items()}
+        columns, values = ", ".join(staged), ", ".join(staged.values())
+        if self._first_number(f"SELECT 1 FROM {table.name} FETCH FIRST ROW ONLY") is None:
+            return f"INSERT INTO {table.name} ({columns}) SELECT {values} FROM {stage} s"
         key = _quote(table.key)
-        updates = ", ".join(f"{name} = {value}" for name, value in values.items() if name != key)
+        updates = ", ".join(f"{name} = {value}" for name, value in staged.items() if name != key)
         return (
-            f"MERGE INTO {table.name} t USING {stage} s ON t.{key} = {values[key]} "
+            f"MERGE INTO {table.name} t USING {stage} s ON t.{key} = {staged[key]} "
             f"WHEN MATCHED THEN UPDATE SET {updates} "
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(values)}) VALUES ({', '.join(values.values())})"
+            f"WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})"
         )
 
+    def _first_number(self, query: str) -> int | None:
+        with self._transaction() as connection, closing(connection.createStatement()) as statement:
+            result = statement.executeQuery(query)
+            return result.getLong(1) if result.next() else None
+
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java

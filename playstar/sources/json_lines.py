@@ -23,6 +23,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_DECIMAL = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _STRING_TAG = "s"
 _TYPE_BY_INITIAL = {
     _STRING_TAG: "string",
@@ -42,19 +43,23 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """One row per line that is not blank, for :func:`accepted` and :func:`rejected` to split.
 
-    Each line is parsed once, straight into the declared types. Only the lines that fail this are
-    parsed a second time, as text, to find the reason.
+    Each line is parsed once, straight into the declared types. Only doubtful lines are parsed a
+    second time: to find the reason for refusing them, or to keep the spelling of a bare decimal.
     """
-    typed = ", ".join(f"{name}: {kind}" for name, kind in feed.fields.items())
+    fields = ", ".join(f"{name}: {kind}" for name, kind in feed.fields.items())
+    typed = f"struct<{fields}, seal: string>"
     filled = lines.filter(F.col("line").rlike(r"(?U)\S")).select("file_path", "line")
-    parsed = _with_computed(
-        filled, "parsed", _parse_sealed(_quote_decimals(feed), f"struct<{typed}, seal: string>")
-    )
+    parsed = _with_computed(filled, "parsed", _parse_sealed(F.col("line"), typed))
+
     values = F.get("parsed.items", 0)
-    overflows = (_is_infinite(values[name]) for name, kind in feed.fields.items() if kind == "double")
-    suspect = ~_is_clean(F.col("parsed")) | any_of(overflows)
+    overflows = any_of(_is_infinite(values[name]) for name in feed.of_type("double"))
+    respelled = any_of(_was_bare_decimal(values[name], name) for name in feed.of_type("string"))
+    as_spelled = F.get(_parse_sealed(_quote_decimals(feed), typed)["items"], 0)
     judged = parsed.select(
-        "file_path", "line", values.alias("values"), F.when(suspect, _diagnosis(feed)).alias("reason")
+        "file_path",
+        "line",
+        F.when(respelled, as_spelled).otherwise(values).alias("values"),
+        F.when(~_is_clean(F.col("parsed")) | overflows, _diagnosis(feed)).alias("reason"),
     )
     return judged.selectExpr(
         *(f"values.{field} AS {column}" for field, column in feed.columns.items()),
@@ -134,13 +139,16 @@ def _with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def _was_bare_decimal(text: Column, name: str) -> Column:
+    """True if the parser may have printed this text from a double: 12345678.0 as '1.2345678E7'."""
+    looks_printed = (text.between("-", ":") & text.contains(".")) | text.endswith('Infinity"')
+    return looks_printed & F.col("line").rlike(rf'"{name}"\s*:\s*[-\d]')
+
+
 def _quote_decimals(feed: Feed) -> Column:
-    """The line with bare decimals in text fields quoted, lest 12345678.0 become '1.2345678E7'."""
-    names = "|".join(name for name, kind in feed.fields.items() if kind == "string")
-    decimal = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
-    quoted = F.regexp_replace("line", rf'("(?:{names})"\s*:\s*)({decimal})', '$1"$2"')
-    # Looking for any bare decimal first is several times faster than looking for the names.
-    return F.when(F.col("line").rlike(r":\s*+-?\d++[.eE]"), quoted).otherwise(F.col("line"))
+    """The line with the bare decimals in its text fields quoted."""
+    names = "|".join(feed.of_type("string"))
+    return F.regexp_replace("line", rf'("(?:{names})"\s*:\s*)({_JSON_DECIMAL})', '$1"$2"')
 
 
 def _tag_strings() -> Column:

@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``.
+"""The input tables of a data folder, each stored as ``<name>.parquet``, a file or a folder.
 
 ``log_data`` and ``song_data`` hold the feeds as typed rows with their day of delivery,
 ``log_lines`` and ``song_lines`` hold archived JSON files line by line, and the ``dwh_`` tables are
@@ -8,10 +8,12 @@ the star as earlier loads left it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playstar.concurrency import map_concurrently
 from playstar.schemas import LOG_FEED, SONG_FEED, STAR, Feed
-from playstar.sources import files
+from playstar.sources import files, scratch
+from playstar.sources.streams import file_stream
 from playstar.sources.warehouse import Warehouse
 
 LOG_SCHEMA = f"{LOG_FEED.schema}, batch_date date"
@@ -37,11 +39,32 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CATALOG_SCHEMA).parquet(_location(data_dir, "song_data"))
 
 
+def stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity events as a stream: first the files that are there, then those that arrive."""
+    return _stream(spark, data_dir, "log_data", LOG_SCHEMA)
+
+
+def stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog records as a stream."""
+    return _stream(spark, data_dir, "song_data", CATALOG_SCHEMA)
+
+
 def read_archived_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The lines of a feed's archived JSON files."""
     return spark.read.schema(LINES_SCHEMA).parquet(_location(data_dir, f"{feed.name}_lines"))
 
 
+def unpack_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
+    """Unpack a feed's archived lines, unchanged, into a scratch folder of JSON-lines files.
+
+    Lines are independent of each other, so the original split into files is not restored. It would
+    take a shuffle, and bring back both the files of one record and those too large for a task.
+    """
+    folder = scratch.new_folder(spark, f"{feed.name}-feed")
+    read_archived_lines(spark, data_dir, feed).select("line").write.mode("append").text(folder)
+    return folder
+
+
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A star table, in the types that loads write."""
     reader = spark.read.schema(STAR[name].stored_schema)
@@ -69,10 +92,16 @@ def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """
     warehouse = Warehouse.temporary(spark)
     with warehouse.load() as load:
-        for name, table in read_star(spark, data_dir, *names).items():
-            load.adopt(name, [_location(data_dir, STORED_NAMES[name])], table.schema)
+        for name in names or STAR:
+            schema = StructType.fromDDL(STAR[name].stored_schema)
+            load.adopt(name, [_location(data_dir, STORED_NAMES[name])], schema)
     return warehouse
 
 
+def _stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    # A stream takes a folder or a pattern. With the braces, a table may also be a single file.
+    return file_stream(spark).schema(schema).parquet(_location(data_dir, f"{{{name}}}"))
+
+
 def _location(data_dir: str, name: str) -> str:
     return files.child(data_dir, f"{name}.parquet")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import urlparse
@@ -27,6 +27,10 @@ from playstar.operators.frames import empty_frame
 from playstar.sources import files, scratch
 
 
+class LoadConflictError(RuntimeError):
+    """Another load has changed one of this load's tables in the meantime."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A manifest entry. Folders are relative to the root, unless they are full URIs."""
@@ -35,6 +39,11 @@ class StoredTable:
     folders: list[str]
     partition_column: str | None = None
 
+    def folders_of(self, partitions: Iterable[object]) -> list[str]:
+        """The folders of the partitions with these values: dates, numbers or plain words."""
+        wanted = {f"{self.partition_column}={value}" for value in partitions}
+        return [folder for folder in self.folders if _leaf(folder) in wanted]
+
 
 class Snapshot:
     """The tables as one manifest lists them. Later loads do not change what a snapshot reads."""
@@ -43,36 +52,52 @@ class Snapshot:
         self.spark = spark
         self.root = root
         names = files.list_names(spark, files.child(root, "manifests"))
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(versions, default=0)
+        self._versions = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
+        self.version = max(self._versions, default=0)
         manifest = {"tables": {}, "progress": {}}
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest(self.version)))
         self.tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
+        # The last micro-batch that each stream has applied.
         self.progress: dict[str, int] = manifest["progress"]
 
     def has(self, name: str) -> bool:
+        """True if the table has been loaded, or lies there as a plain folder."""
         return name in self.tables or files.exists(self.spark, files.child(self.root, name))
 
     def locations(self, name: str) -> list[str]:
         """The folders that hold the table's rows, for tools that read Parquet themselves."""
         return self._locations(self._entry(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows. A filter on its partition column skips the other folders."""
+    def read(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions without even listing the others' files."""
         table = self._entry(name)
-        schema = StructType.fromJson(table.schema)
-        if not table.folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema)
-        if table.partition_column:
-            reader = reader.option("basePath", files.child(self.root, "data", name))
-        return reader.parquet(*self._locations(table)).select(schema.names)
+        if partitions is not None:
+            table = replace(table, folders=table.folders_of(partitions))
+        return self._read(name, table)
 
     def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
         """The table's rows, or no rows of the given schema before its first load."""
         return self.read(name) if self.has(name) else empty_frame(self.spark, schema)
 
+    def unused_locations(self) -> list[str]:
+        """The folders of replaced rows and of unfinished loads, and the earlier manifests.
+
+        Whoever runs the warehouse can remove them once no older reader and no load is running.
+        """
+        used = {folder for table in self.tables.values() for folder in table.folders}
+
+        def unused_within(folder: str) -> Iterator[str]:
+            for name in files.list_names(self.spark, files.child(self.root, folder)):
+                entry = f"{folder}/{name}"
+                if any(other.startswith(f"{entry}/") for other in used):
+                    yield from unused_within(entry)
+                elif entry not in used and name not in ("_SUCCESS", "manifests"):
+                    yield files.child(self.root, entry)
+
+        earlier = [self._manifest(version) for version in self._versions[:-1]]
+        return [*unused_within("data"), *unused_within("staging"), *earlier]
+
     def _entry(self, name: str) -> StoredTable:
         if name in self.tables:
             return self.tables[name]
@@ -81,6 +106,15 @@ class Snapshot:
         plain = self.spark.read.parquet(files.child(self.root, name))
         return StoredTable(plain.schema.jsonValue(), [name])
 
+    def _read(self, name: str, table: StoredTable) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        if not table.folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema)
+        if table.partition_column:
+            reader = reader.option("basePath", files.child(self.root, "data", name))
+        return reader.parquet(*self._locations(table)).select(schema.names)
+
     def _locations(self, table: StoredTable) -> list[str]:
         return [
             folder if urlparse(folder).scheme else files.child(self.root, folder)
@@ -94,15 +128,21 @@ class Snapshot:
 class Load(Snapshot):
     """Changes on top of a snapshot. The load reads its own changes; others see none of them yet."""
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._initial_tables = dict(self.tables)
+        self._initial_progress = dict(self.progress)
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         self.tables[name] = self._write(name, rows, partition_by)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add ``rows`` to the table, creating it if need be."""
-        kept = self._folders_to_extend(name, rows, partition_by)
-        written = self._write(name, rows, partition_by)
-        self.tables[name] = replace(written, folders=kept + written.folders)
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add ``rows`` to the table, creating it if need be, and return them as written."""
+        stored = self._table_to_extend(name, rows, partition_by)
+        written = self._write(name, rows.select(_column_names(stored)), partition_by)
+        self.tables[name] = replace(written, folders=stored.folders + written.folders)
+        return self._read(name, written)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, emptied: Iterable[object] = ()
@@ -111,11 +151,11 @@ class Load(Snapshot):
 
         The partitions listed in ``emptied`` lose their stored rows even if they get no new ones.
         """
-        stored = self._folders_to_extend(name, rows, partition_by)
-        written = self._write(name, rows, partition_by)
-        outdated = {_leaf(folder) for folder in written.folders}
-        outdated |= {f"{partition_by}={value}" for value in emptied}
-        kept = [folder for folder in stored if _leaf(folder) not in outdated]
+        stored = self._table_to_extend(name, rows, partition_by)
+        written = self._write(name, rows.select(_column_names(stored)), partition_by)
+        rewritten = [_leaf(folder).partition("=")[2] for folder in written.folders]
+        outdated = set(stored.folders_of([*rewritten, *emptied]))
+        kept = [folder for folder in stored.folders if folder not in outdated]
         self.tables[name] = replace(written, folders=kept + written.folders)
 
     def adopt(self, name: str, locations: Iterable[str], schema: StructType) -> None:
@@ -125,10 +165,18 @@ class Load(Snapshot):
         self.tables[name] = StoredTable(schema.jsonValue(), folders)
 
     def commit(self) -> None:
-        """Publish the changes. Raises ``FileExistsError`` if another load has published first."""
-        tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
-        manifest = json.dumps({"tables": tables, "progress": self.progress}, indent=1)
-        files.publish_text(self.spark, self._manifest(self.version + 1), manifest)
+        """Publish the changes, on top of any that other loads have made to other tables."""
+        tables = _changes(self._initial_tables, self.tables)
+        progress = _changes(self._initial_progress, self.progress)
+        while True:
+            current = Snapshot(self.spark, self.root)
+            if clashes := tables.keys() & _changes(self._initial_tables, current.tables):
+                raise LoadConflictError(f"Another load has changed {sorted(clashes)} meanwhile.")
+            entries = {name: asdict(table) for name, table in (current.tables | tables).items()}
+            manifest = {"tables": entries, "progress": current.progress | progress}
+            text = json.dumps(manifest, indent=1, sort_keys=True)
+            if files.publish_text(self.spark, self._manifest(current.version + 1), text):
+                return
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> StoredTable:
         folder = f"data/{name}/load={self.version + 1}-{uuid.uuid4().hex}"
@@ -140,9 +188,9 @@ class Load(Snapshot):
             folders = [f"{folder}/{e}" for e in entries if e.startswith(f"{partition_by}=")]
         return StoredTable(rows.schema.jsonValue(), folders, partition_by)
 
-    def _folders_to_extend(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _table_to_extend(self, name: str, rows: DataFrame, partition_by: str | None) -> StoredTable:
         if not self.has(name):
-            return []
+            return StoredTable(rows.schema.jsonValue(), [], partition_by)
         table = self._entry(name)
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
         if (stored, table.partition_column) != (dict(rows.dtypes), partition_by):
@@ -150,7 +198,7 @@ class Load(Snapshot):
                 f"Table '{name}' holds {stored} partitioned by {table.partition_column}, "
                 f"not {dict(rows.dtypes)} partitioned by {partition_by}."
             )
-        return table.folders
+        return table
 
 
 @dataclass(frozen=True)
@@ -165,10 +213,16 @@ class Warehouse:
         """An empty warehouse in shared scratch space."""
         return cls(spark, scratch.new_folder(spark, "warehouse"))
 
+    def staging(self, name: str) -> Warehouse:
+        """A warehouse inside this one, for tables that a later load is to adopt."""
+        return Warehouse(self.spark, files.child(self.root, "staging", name))
+
     def snapshot(self) -> Snapshot:
+        """The tables as they are now."""
         return Snapshot(self.spark, self.root)
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
         return self.snapshot().read(name)
 
     def read_together(self, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -184,5 +238,13 @@ class Warehouse:
         load.commit()
 
 
+def _changes(before: Mapping[str, object], after: Mapping[str, object]) -> dict:
+    return {name: value for name, value in after.items() if before.get(name) != value}
+
+
+def _column_names(table: StoredTable) -> list[str]:
+    return StructType.fromJson(table.schema).names
+
+
 def _leaf(folder: str) -> str:
     return folder.rpartition("/")[2]

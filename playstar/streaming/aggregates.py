@@ -49,7 +49,7 @@ def top_track_by_day(events: DataFrame) -> StreamJob:
         order = [F.desc("play_count"), *ascending(*TRACK)]
         load.replace(TOP_TRACK_BY_DAY, first_per_group(rivals, ["play_day"], order))
 
-    return StreamJob(TOP_TRACK_BY_DAY, daily_track_counts(events), crown, reads_once=True)
+    return StreamJob(TOP_TRACK_BY_DAY, daily_track_counts(events), crown)
 
 
 def sliding_activity(
@@ -72,4 +72,4 @@ def _mirror(name: str, aggregate: DataFrame, key: str) -> StreamJob:
     def store(changed: DataFrame, load: Load) -> None:
         load.replace(name, upsert(load.read_or_empty(name, changed.schema), changed, [key]))
 
-    return StreamJob(name, aggregate, store, reads_once=True)
+    return StreamJob(name, aggregate, store)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playstar.functions.events import is_play
 from playstar.functions.rows import present
 from playstar.operators.joins import lookup
-from playstar.plans.star import TRACK, listings
+from playstar.plans.star import PLAY_CONTEXT, TRACK, listings
 from playstar.sources.warehouse import Load, Warehouse
 from playstar.streaming.runner import StreamJob
 
@@ -24,7 +24,7 @@ LISTINGS = "track_listings"
 PLAY_JOURNAL = "play_journal"
 HELD, RELEASED = "held", "released"
 
-_PLAY = ["batch_date", "ts", "user_id", "level", "session_id", "location", "user_agent", *TRACK]
+_PLAY = ["batch_date", "ts", *PLAY_CONTEXT, *TRACK]
 
 
 def late_catalog_match(events: DataFrame, catalog: DataFrame) -> StreamJob:
@@ -59,9 +59,10 @@ def _release_or_hold(batch: DataFrame, load: Load) -> None:
     plays = lookup(batch.filter(F.isnull("listed_on")).select(_PLAY), known, TRACK, "left")
     state = F.when(_is_due("listed_on"), RELEASED).otherwise(HELD).alias("state")
     entries = plays.select(*_PLAY, state)
-    held = load.read_or_empty(PLAY_JOURNAL, entries.schema).filter(F.col("state") == HELD)
-    freed = _newly_due(held, known).select(*_PLAY, state)
-    load.append(PLAY_JOURNAL, entries.union(freed), partition_by="state")
+    if load.has(PLAY_JOURNAL):
+        freed = _newly_due(load.read(PLAY_JOURNAL, [HELD]), known)
+        entries = entries.union(freed.select(*_PLAY, state))
+    load.append(PLAY_JOURNAL, entries, partition_by="state")
 
 
 def _update_listings(arrived: DataFrame, load: Load) -> DataFrame:

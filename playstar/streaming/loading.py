@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions import utc
-from playstar.functions.events import event_time
 from playstar.functions.rows import any_of
 from playstar.operators.merge import new_rows
 from playstar.operators.pruning import touched_spans
 from playstar.plans.star import matched_plays
-from playstar.schemas import LOG_FEED
+from playstar.schemas import LOG_FEED, SONGPLAYS
 from playstar.sources import json_lines
 from playstar.sources.warehouse import Load, Warehouse
 from playstar.streaming.runner import StreamJob
@@ -20,25 +19,25 @@ STREAMED_SONGPLAYS = "streamed_songplays"
 STREAMED_REJECTS = "streamed_rejects"
 UNIQUE_EVENTS = "unique_events"
 
-_FACT_SCHEMA = (
-    "start_time timestamp, user_id string, level string, session_id bigint, location string, "
-    "user_agent string, song_id string, artist_id string"
-)
-
 
 def json_to_songplays(lines: DataFrame, catalog: DataFrame) -> StreamJob:
     """Match the plays in a stream of JSON lines to a static catalog, and quarantine bad lines."""
 
     def append(parsed: DataFrame, load: Load) -> None:
-        load.append(STREAMED_SONGPLAYS, matched_plays(json_lines.accepted(parsed), catalog))
-        load.append(STREAMED_REJECTS, json_lines.rejected(parsed, LOG_FEED))
+        parsed.persist()
+        try:
+            load.append(STREAMED_SONGPLAYS, matched_plays(json_lines.accepted(parsed), catalog))
+            load.append(STREAMED_REJECTS, json_lines.rejected(parsed, LOG_FEED))
+        finally:
+            parsed.unpersist()
 
     return StreamJob(STREAMED_SONGPLAYS, json_lines.parse_lines(lines, LOG_FEED), append)
 
 
 def stored_songplays(warehouse: Warehouse) -> DataFrame:
-    """The fact rows streamed so far; none before the first file has arrived."""
-    return warehouse.snapshot().read_or_empty(STREAMED_SONGPLAYS, _FACT_SCHEMA)
+    """The fact rows streamed so far, which have no id; none before the first file has arrived."""
+    stored = warehouse.snapshot().read_or_empty(STREAMED_SONGPLAYS, SONGPLAYS.stored_schema)
+    return stored.select(SONGPLAYS.attributes)
 
 
 def unique_events(events: DataFrame) -> StreamJob:
@@ -47,15 +46,32 @@ def unique_events(events: DataFrame) -> StreamJob:
     Stream state would have to hold every event for ever. Instead the table is its own memory: a
     repeat has the time of its original, so a batch is compared with the stored events of its days.
     """
-    identity = ["ts", *(column for column in LOG_FEED.columns.values() if column != "ts")]
-
-    def append_unseen(batch: DataFrame, load: Load) -> None:
-        ts = F.col("ts")
-        spans = any_of((ts >= start) & (ts < end) for start, end in touched_spans(batch, "ts"))
-        nearby = load.read_or_empty(UNIQUE_EVENTS, batch.schema).filter(ts.isNull() | spans)
-        months = [month for (month,) in batch.select("event_month").distinct().collect()]
-        nearby = nearby.filter(F.col("event_month").isin(months))
-        load.append(UNIQUE_EVENTS, new_rows(batch, nearby, ["event_month", *identity]), "event_month")
-
-    month = utc.month_label(event_time()).alias("event_month")
-    return StreamJob(UNIQUE_EVENTS, events.select(*LOG_FEED.columns.values(), month), append_unseen)
+    labelled = events.select(*LOG_FEED.columns.values(), _month(F.col("ts")).alias("event_month"))
+    return StreamJob(UNIQUE_EVENTS, labelled, _append_unseen)
+
+
+def stored_events(warehouse: Warehouse) -> DataFrame:
+    """The distinct events streamed so far."""
+    return warehouse.snapshot().read_or_empty(UNIQUE_EVENTS, LOG_FEED.schema).drop("event_month")
+
+
+def _append_unseen(batch: DataFrame, load: Load) -> None:
+    stored = load.read_or_empty(UNIQUE_EVENTS, batch.schema)
+    if load.has(UNIQUE_EVENTS):
+        stored = stored.filter(_on_days_of(batch))
+    unseen = new_rows(batch, stored, batch.columns)
+    # Sorted by time, the files let later batches skip the days that they do not touch.
+    load.append(UNIQUE_EVENTS, unseen.sortWithinPartitions("event_month", "ts"), "event_month")
+
+
+def _on_days_of(batch: DataFrame) -> Column:
+    """A filter that skips the folders of other months, and within a month its other days."""
+    ts, month = F.col("ts"), F.col("event_month")
+    return (month == utc.UNKNOWN_MONTH) | any_of(
+        month.between(_month(F.lit(start)), _month(F.lit(end - 1))) & ts.between(start, end - 1)
+        for start, end in touched_spans(batch, "ts")
+    )
+
+
+def _month(epoch_ms: Column) -> Column:
+    return utc.month_label(F.timestamp_millis(epoch_ms))

@@ -8,36 +8,35 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from playstar.sources import files
 from playstar.sources.warehouse import Load, Warehouse
 
-MAX_BATCH_BYTES = 256 * 1024**3
+# Late events count however late they are, so state is never dropped and must not fill the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader for arriving files that works off a backlog in micro-batches of bounded size."""
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming DataFrame, and how to ``apply`` each of its micro-batches to a warehouse load.
 
     The batch's id is published together with its tables. If Spark replays the batch after a crash,
-    it is recognized and skipped. Of an aggregation, a batch holds the rows that changed. The batch
-    is cached for ``apply``, unless that ``reads_once``.
+    it is recognized and skipped. Of an aggregation, a batch holds the rows that changed, and
+    ``apply`` must read it exactly once.
     """
 
     name: str
     stream: DataFrame
     apply: Callable[[DataFrame, Load], None]
-    reads_once: bool = False
 
     def start(self, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint in the warehouse, and look for input every ``interval``.
@@ -67,25 +66,19 @@ class StreamJob:
             # Spark still needs the batch to be computed, to save the state that goes with it.
             batch.write.format("noop").mode("append").save()
             return
-        try:
-            self.apply(batch if self.reads_once else batch.persist(), load)
-        finally:
-            batch.unpersist()
+        self.apply(batch, load)
         load.progress[self.name] = batch_id
         load.commit()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a query with RocksDB state, unless the session has chosen a store itself.
-
-    Late events count however late they are, so state is never dropped and must not fill the heap.
-    """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    """Lend the session those :data:`STATE_SETTINGS` that it lacks. A starting query copies them."""
+    lent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in lent:
+            spark.conf.unset(key)

@@ -7,7 +7,7 @@ merged with the stored sessions near them. A late play can thus extend a session
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions import utc
@@ -30,7 +30,8 @@ def listening_sessions(events: DataFrame) -> StreamJob:
 
 def stored_sessions(warehouse: Warehouse) -> DataFrame:
     """All sessions so far, the still open ones included."""
-    return warehouse.read(LISTENING_SESSIONS).select(
+    sessions = warehouse.snapshot().read_or_empty(LISTENING_SESSIONS, _SCHEMA)
+    return sessions.select(
         "user_id",
         F.timestamp_millis("first_ts").alias("started_at"),
         F.timestamp_millis("last_ts").alias("last_play_at"),
@@ -39,23 +40,32 @@ def stored_sessions(warehouse: Warehouse) -> DataFrame:
 
 
 def _add_plays(plays: DataFrame, load: Load) -> None:
-    # Plays within one stretch as long as the pause always belong to one session.
-    spans = plays.groupBy("user_id", F.floor(F.col("ts") / MAX_PAUSE_MS)).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("play_count")
-    )
-    stored = load.read_or_empty(LISTENING_SESSIONS, _SCHEMA)
+    spans, months = _short_spans(plays), []
+    if load.has(LISTENING_SESSIONS):
+        months = _affected_months(plays, load.read(LISTENING_SESSIONS))
+        spans = spans.unionByName(load.read(LISTENING_SESSIONS, months).drop("start_month"))
+    sessions = _merge_spans(spans).withColumn("start_month", _month("first_ts"))
+    load.replace_partitions(LISTENING_SESSIONS, sessions, "start_month", emptied=months)
+
+
+def _short_spans(plays: DataFrame) -> DataFrame:
+    """Plays within one stretch as long as the pause always belong to one session."""
+    stretches = plays.groupBy("user_id", F.floor(F.col("ts") / MAX_PAUSE_MS).alias("stretch"))
+    return stretches.agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count("*").alias("play_count"),
+    ).drop("stretch")
+
+
+def _affected_months(plays: DataFrame, sessions: DataFrame) -> list[str]:
+    """The months of the plays, and those in which a session began that the plays may touch."""
     is_near = any_of(
         (F.col("last_ts") >= start - MAX_PAUSE_MS) & (F.col("first_ts") < end + MAX_PAUSE_MS)
         for start, end in touched_spans(plays, "ts")
     )
-    play_months = plays.select(utc.month_label(F.timestamp_millis("ts")))
-    affected = stored.filter(is_near).select("start_month").union(play_months).distinct()
-    months = [month for (month,) in affected.collect()]
-
-    reopened = stored.filter(F.col("start_month").isin(months)).drop("start_month")
-    sessions = _merge_spans(reopened.unionByName(spans.select(reopened.columns)))
-    labelled = sessions.withColumn("start_month", utc.month_label(F.timestamp_millis("first_ts")))
-    load.replace_partitions(LISTENING_SESSIONS, labelled, "start_month", emptied=months)
+    months = sessions.filter(is_near).select("start_month").union(plays.select(_month("ts")))
+    return [month for (month,) in months.distinct().collect()]
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -68,3 +78,7 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return assigned.groupBy("user_id", "first_ts").agg(
         F.max("last_ts").alias("last_ts"), F.sum("play_count").alias("play_count")
     )
+
+
+def _month(epoch_ms: str) -> Column:
+    return utc.month_label(F.timestamp_millis(epoch_ms))
