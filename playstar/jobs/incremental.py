@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.events import event_day, is_play
@@ -14,7 +14,7 @@ from playstar.operators.merge import label_changes, new_rows, upsert
 from playstar.operators.pruning import touched_spans
 from playstar.plans import star, trends
 from playstar.schemas import ARTISTS, PLAY_IDENTITY, SONGPLAYS, SONGS, TIME_TABLE, USERS, Table
-from playstar.sources.warehouse import Warehouse
+from playstar.sources.warehouse import Load, Warehouse
 
 DAILY_COUNTS = "daily_track_counts"
 COUNTED_BATCHES = "daily_track_count_batches"
@@ -28,6 +28,8 @@ def update_star(log: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> Non
     upsert_dimension(ARTISTS, star.artists(catalog), warehouse)
     upsert_dimension(SONGS, star.songs(catalog), warehouse)
     upsert_users(log, warehouse)
+    with warehouse.load() as load:
+        _append_instants(star.time_table(log), _on_days_of(log), load)
     append_songplays(log, catalog, warehouse)
 
 
@@ -64,11 +66,7 @@ def append_songplays(log: DataFrame, catalog: DataFrame, warehouse: Warehouse) -
     stored rows of the days that ``log`` touches are compared, so the cost follows the delivery and
     not the history.
     """
-    instant = F.col("start_time")
-    on_touched_days = instant.isNull() | any_of(
-        (instant >= F.timestamp_millis(F.lit(start))) & (instant < F.timestamp_millis(F.lit(end)))
-        for start, end in touched_spans(log.filter(is_play()), "ts")
-    )
+    on_touched_days = _on_days_of(log)
     with warehouse.load() as load:
         fact = load.read_or_empty(SONGPLAYS.name, SONGPLAYS.stored_schema)
         candidates = star.matched_plays(log, catalog)
@@ -76,10 +74,7 @@ def append_songplays(log: DataFrame, catalog: DataFrame, warehouse: Warehouse) -
         last_id = fact.agg(F.max(SONGPLAYS.key)).first()[0] or 0
         new_id = (F.monotonically_increasing_id() + last_id + 1).alias(SONGPLAYS.key)
         appended = load.append(SONGPLAYS.name, unseen.select(new_id, "*"))
-
-        times = load.read_or_empty(TIME_TABLE.name, TIME_TABLE.stored_schema)
-        instants = new_rows(appended.select(instant), times.filter(on_touched_days), ["start_time"])
-        load.append(TIME_TABLE.name, star.calendar(instants))
+        _append_instants(appended, on_touched_days, load)
     return appended
 
 
@@ -110,6 +105,21 @@ def refresh_daily_counts(log: DataFrame, warehouse: Warehouse) -> list[date]:
     return days
 
 
+def _on_days_of(log: DataFrame) -> Column:
+    """A filter on ``start_time`` that keeps every stored row which a play in ``log`` may equal."""
+    instant = F.col("start_time")
+    return instant.isNull() | any_of(
+        (instant >= F.timestamp_millis(F.lit(start))) & (instant < F.timestamp_millis(F.lit(end)))
+        for start, end in touched_spans(log.filter(is_play()), "ts")
+    )
+
+
+def _append_instants(rows: DataFrame, on_touched_days: Column, load: Load) -> None:
+    key = [TIME_TABLE.key]
+    stored = load.read_or_empty(TIME_TABLE.name, TIME_TABLE.stored_schema).filter(on_touched_days)
+    load.append(TIME_TABLE.name, star.calendar(new_rows(rows.select(key), stored, key)))
+
+
 def _add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
     both = added.unionByName(stored, allowMissingColumns=True)
     return both.groupBy("play_day", *star.TRACK).agg(

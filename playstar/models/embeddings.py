@@ -32,7 +32,8 @@ def song_embeddings(
 
     # One column per dimension keeps the sums in generated code; arrays would be interpreted.
     axes = [f"x{axis}" for axis in range(dimensions)]
-    vectors = songs.selectExpr("song_id", *(f"double(xxhash64(song_id, '{x}')) AS {x}" for x in axes))
+    scattered = (f"double(xxhash64(song_id, '{x}')) AS {x}" for x in axes)
+    vectors = songs.selectExpr("song_id", *scattered)
     for _ in range(steps):
         moving = salted_join(links, _unit_length(vectors, axes), ["song_id"], hot)
         vectors = moving.groupBy(F.col("neighbour").alias("song_id")).agg(

@@ -19,7 +19,7 @@ NEIGHBOURS = 20
 
 
 def adjacency(songplays: DataFrame) -> DataFrame:
-    """``song_id``, ``neighbour`` and the ``times`` they were played back to back, in either order."""
+    """``song_id``, ``neighbour`` and the ``times`` they were played back to back either way."""
     song, following = F.col("song_id"), F.col("next_song_id")
     both_ways = F.array(
         record(song_id=song, neighbour=following), record(song_id=following, neighbour=song)

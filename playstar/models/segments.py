@@ -17,7 +17,7 @@ SATURDAY = 6
 
 
 def listener_features(log: DataFrame) -> DataFrame:
-    """Per listener: the logarithm of their plays, and paid plays, artists and weekend plays per play."""
+    """Per listener: the logarithm of their plays; paid and weekend plays and artists per play."""
     plays = F.count("*")
     is_weekend = utc.weekday_order(event_day()) >= SATURDAY
     return (
@@ -40,5 +40,5 @@ def listener_segments(log: DataFrame, segments: int = 6, seed: int = 0) -> DataF
     if not scaled:
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -37,7 +37,7 @@ def bipartite_communities(
 
 
 def _weigh(placed: DataFrame) -> tuple[dict[int, float], float]:
-    """Each community's share of all links, and the modularity. One row per community is collected."""
+    """Each community's share of all links, and the modularity. Collects a row per community."""
     rows = placed.groupBy("community").agg(F.sum("links"), F.sum("surplus")).collect()
     total = sum(links for _, links, _ in rows) or 1
     shares = {community: links / total for community, links, _ in rows}
@@ -45,8 +45,14 @@ def _weigh(placed: DataFrame) -> tuple[dict[int, float], float]:
 
 
 def _move(
-    links: DataFrame, placed: DataFrame, fixed: str, moving: str, sizes: dict[int, float], count: int
+    links: DataFrame,
+    placed: DataFrame,
+    fixed: str,
+    moving: str,
+    sizes: dict[int, float],
+    count: int,
 ) -> DataFrame:
+    """Place each node of the ``moving`` side where it adds most to the modularity."""
     labelled = lookup(links, placed.select(fixed, "community"), [fixed])
     votes = labelled.groupBy(moving, "community").agg(F.count("*").alias("inside"))
     # A node has at most one option per community, however many links it has.

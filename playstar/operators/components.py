@@ -28,7 +28,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _pass_down_higher_neighbours(edges: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, least, ["low"], "left").select("high", F.least("low", "least").alias("low"))
+    joined = lookup(edges, least, ["low"], "left")
+    return joined.select("high", F.least("low", "least").alias("low"))
 
 
 def _gather_lower_neighbours(edges: DataFrame, profile: DataFrame) -> DataFrame:

@@ -20,14 +20,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     """
     links = _damped_links(materialize(edges.toDF("node", "target", "weight")), damping)
     hot = find_hot_keys(links, ["node"])
-    masses = links.filter(F.col("share") == 0).select("node", F.lit(1 / (1 - damping)).alias("mass"))
+    nodes = links.filter(F.col("share") == 0).select("node")
+    masses = nodes.withColumn("mass", F.lit(1 / (1 - damping)))
     while True:
         for _ in range(STEPS_PER_CHECKPOINT - 1):
             masses = _flow(links, masses, hot).select("node", (1 + F.col("inflow")).alias("mass"))
         state = materialize(_flow(links, masses, hot))
 
         jump = F.col("mass") - F.col("inflow")
-        low, high, mean, total = state.agg(F.min(jump), F.max(jump), F.avg(jump), F.sum("mass")).first()
+        measures = state.agg(F.min(jump), F.max(jump), F.avg(jump), F.sum("mass"))
+        low, high, mean, total = measures.first()
         if total is None or high <= low * (1 + tolerance):
             return state.select("node", (F.col("mass") / total).alias("score"))
         # Rescaling removes the error in the total mass, which by itself fades slowest of all.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,19 @@ from playstar.sources.scratch import materialize
 SLICE = "_slice"
 
 
+class SlicedFunction(Protocol):
+    """A window function, split into the part within a slice and the part between slices."""
+
+    def summary(self, order: Column) -> Column:
+        """An aggregate of a slice's rows: all that the other slices need to know of it."""
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        """What a slice takes over from the summaries of its group's other slices."""
+
+    def value(self, carried: Column, rows: WindowSpec) -> Column:
+        """A row's result, from the rows of its slice and what was carried there."""
+
+
 @dataclass(frozen=True)
 class Previous:
     """The value in the row before, of a column that is never null."""
@@ -112,7 +126,7 @@ def sliced_window(
     sliced: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    **columns: Previous | Following | RunningSum,
+    **columns: SlicedFunction,
 ) -> DataFrame:
     """Add the named window columns per group of ``keys``, which like ``order`` are never null."""
     rows = Window.partitionBy(*keys, SLICE).orderBy(*order)

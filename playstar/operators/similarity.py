@@ -103,8 +103,7 @@ def _best(
         .filter(F.col("shared") >= min_shared)
     )
     either = F.col("size") + F.col("other_size") - F.col("shared")
-    scored = overlaps.select(
-        "id", F.col("other_id").alias("other"), "shared", (F.col("shared") / either).alias("similarity")
-    )
+    similarity = (F.col("shared") / either).alias("similarity")
+    scored = overlaps.select("id", F.col("other_id").alias("other"), "shared", similarity)
     best = top_per_group(scored, ["id"], [F.desc("similarity"), F.asc("other")], count)
     return best.select("id", "position", "other", "shared", "similarity")

@@ -61,14 +61,9 @@ def profiles(log: DataFrame) -> DataFrame:
         F.sum("tracks").alias("tracks"),
         F.min(F.struct(-F.col("plays"), "artist"))["artist"].alias("top_artist"),
     )
-    return (
-        habits.join(tastes, "user_id", "left")
-        .fillna(0, "tracks")
-        .select(
-            *["user_id", "play_count", "paid_plays", "tracks", "first_play", "last_play"],
-            *["active_days", "longest_streak", "top_artist"],
-        )
-    )
+    both = habits.join(tastes, "user_id", "left").fillna(0, "tracks")
+    rhythm = ["first_play", "last_play", "active_days", "longest_streak"]
+    return both.select("user_id", "play_count", "paid_plays", "tracks", *rhythm, "top_artist")
 
 
 def active_users(log: DataFrame) -> DataFrame:
@@ -109,7 +104,7 @@ def cohort_retention(songplays: DataFrame) -> DataFrame:
 
 
 def level_history(log: DataFrame) -> DataFrame:
-    """Each listener's subscription level as numbered periods that neither overlap nor leave gaps."""
+    """Each listener's subscription level as numbered periods without overlaps or gaps."""
     user, order = ["user_id"], ["valid_from"]
     plays = listener_plays(log).filter(present("level"))
     instants = plays.groupBy("user_id", event_time().alias("valid_from"))

@@ -5,8 +5,6 @@ A play whose label would need a missing value is left out of that chart, and onl
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from playstar.functions.rows import present
 from playstar.functions.text import full_name, track_label
 from playstar.operators.joins import weighted_lookup
 from playstar.operators.numbering import number_rows
+from playstar.schemas import Star
 
 TOP_TRACKS = 10
 RANKED_CHARTS = ("top_tracks", "user_activity", "artist_popularity")
@@ -25,8 +24,9 @@ CHARTS = (*RANKED_CHARTS, "daily_plays", "plays_by_level", "plays_by_weekday")
 def plays_from_log(log: DataFrame) -> DataFrame:
     """The log's plays with their time, UTC day, weekday name and track label."""
     day = event_day()
+    unchanged = ["user_id", "first_name", "last_name", "level", "session_id", "song", "artist"]
     return log.filter(is_play()).select(
-        *["user_id", "first_name", "last_name", "level", "session_id", "song", "artist"],
+        *unchanged,
         event_time().alias("start_time"),
         day.alias("play_day"),
         utc.weekday_name(utc.weekday_order(day)).alias("weekday"),
@@ -78,7 +78,7 @@ def chart_data_from_log(log: DataFrame, top_n: int = TOP_TRACKS) -> DataFrame:
     return _chart_data(plays_from_log(log).withColumn("play_count", F.lit(1)), top_n)
 
 
-def chart_data_from_star(star: Mapping[str, DataFrame], top_n: int = TOP_TRACKS) -> DataFrame:
+def chart_data_from_star(star: Star, top_n: int = TOP_TRACKS) -> DataFrame:
     """All six charts from the plays whose song, artist, user and time the star knows."""
     fact = star["songplays"]
     dimensions = {

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +9,10 @@ from playstar.functions import utc
 from playstar.functions.rows import ascending
 from playstar.functions.text import track_label
 from playstar.operators.joins import lookup
-from playstar.schemas import TIME_TABLE
+from playstar.schemas import TIME_TABLE, Star
 
 
-def plays_wide(star: Mapping[str, DataFrame]) -> DataFrame:
+def plays_wide(star: Star) -> DataFrame:
     """Each play with all columns of its song, artist, user and time, its UTC day and track label.
 
     A dimension's column whose name is already taken gets the dimension as a suffix.
@@ -31,7 +29,7 @@ def plays_wide(star: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def listening_histories(star: Mapping[str, DataFrame]) -> DataFrame:
+def listening_histories(star: Star) -> DataFrame:
     """Who played what and when, in names rather than ids, ordered by user and time."""
     named = _join_all(
         star["songplays"].select("songplay_id", "user_id", "song_id", "artist_id", "start_time"),

@@ -23,7 +23,7 @@ def heard_pairs(songplays: DataFrame) -> DataFrame:
 
 
 def user_song_matrix(songplays: DataFrame) -> DataFrame:
-    """Plays per listener and song, with gapless indices from 0 for both, in the order of the ids."""
+    """Plays per listener and song, with gapless indices from 0 for both, ordered by id."""
     plays = _known_plays(songplays)
 
     def index(entity: str) -> DataFrame:
@@ -45,10 +45,9 @@ def next_songs(songplays: DataFrame, count: int = 5) -> DataFrame:
     pairs = materialize(sessions.transitions(songplays))
     totals = pairs.groupBy("song_id").agg(F.sum("transitions").alias("total"))
     top = top_per_group(pairs, ["song_id"], [F.desc("transitions"), F.asc("next_song_id")], count)
-    return top.join(totals, "song_id").select(
-        *["song_id", "position", "next_song_id", "transitions"],
-        (F.col("transitions") / F.col("total")).alias("probability"),
-    )
+    probability = (F.col("transitions") / F.col("total")).alias("probability")
+    rated = top.join(totals, "song_id")
+    return rated.select("song_id", "position", "next_song_id", "transitions", probability)
 
 
 def popular_unheard_songs(heard: DataFrame, count: int = 10) -> DataFrame:
@@ -63,9 +62,9 @@ def popular_unheard_songs(heard: DataFrame, count: int = 10) -> DataFrame:
 def _first_unheard_ranks(heard: DataFrame, count: int) -> DataFrame:
     """Each user's ``count`` least ranks from 0 that are not among their heard ones.
 
-    The chart is read in pages. A page that leaves a user fewer than ``count`` ranks is exhausted, and
-    with ``n`` such pages the answer lies in the first ``n + 1``. Nearly everyone needs only the first
-    page, and no group is ever larger than a page.
+    The chart is read in pages. A page that leaves a user fewer than ``count`` ranks is exhausted,
+    and with ``n`` such pages the answer lies in the first ``n + 1``. Nearly everyone needs only the
+    first page, and no group is ever larger than a page.
     """
     size = max(RANKS_PER_PAGE, 2 * count)
     pages = heard.groupBy("user_id", F.floor(F.col("rank") / size).alias("page")).agg(

@@ -16,7 +16,7 @@ from playstar.plans import sessions
 
 
 def artist_identity_groups(catalog: DataFrame) -> DataFrame:
-    """Group the artist ids that chains of shared names connect, under the least id of each group."""
+    """Group the artist ids that chains of shared names connect, under each group's least id."""
     credited = catalog.filter(present("artist_id"))
     names = credited.filter(F.col("artist_name") != "").select("artist_name", "artist_id")
     # Linking each id to the least one of its name connects the same groups as all pairs would.
@@ -56,7 +56,9 @@ def artist_communities(songplays: DataFrame, max_scenes: int = 64) -> DataFrame:
     )
     # There are at most max_scenes rows to broadcast.
     return artists.join(F.broadcast(scenes), "community").select(
-        *["artist_id", "community_id", "community_size"],
+        "artist_id",
+        "community_id",
+        "community_size",
         F.col("links").alias("listeners"),
         (F.col("inside") / F.col("links")).alias("loyalty"),
     )

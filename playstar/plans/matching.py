@@ -35,7 +35,7 @@ def loose_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def typo_suggestions(log: DataFrame, catalog: DataFrame, max_distance: int = 2) -> DataFrame:
-    """For each unmatched title of a known artist, that artist's nearest title within a few edits."""
+    """For each unmatched title of a known artist, their nearest title within a few edits."""
     titles = listings(catalog).filter(present(*TRACK)).distinct()
     spellings = materialize(unmatched_spellings(log, catalog))
     near = nearest_text(spellings, titles, ["artist"], "song", max_distance)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.events import event_day, is_play, listener_id
-from playstar.functions.rows import fingerprint, present, sum_or_zero
+from playstar.functions.rows import fingerprint, present
 from playstar.operators.frames import union_all
 from playstar.operators.joins import lookup
 from playstar.plans.star import TRACK, listings

@@ -39,7 +39,7 @@ def daily_audiences(songplays: DataFrame) -> DataFrame:
 
 
 def audience_rollup(daily: DataFrame) -> DataFrame:
-    """Plays and estimated listeners per day, week, month and all time, from daily audiences alone."""
+    """Plays and estimated listeners per day, week, month and all time, from daily audiences."""
     periods = F.array(
         record(grain="day", start=F.col("day")),
         record(grain="week", start=utc.week_start("day")),

@@ -48,8 +48,8 @@ def trending_tracks(log: DataFrame, count: int = 10, span_days: int = 7) -> Data
 
 def artist_listening_time(log: DataFrame) -> DataFrame:
     """Seconds of music per month and artist, and the artist's share of that month."""
-    plays = log.filter(is_play() & present("ts", "artist")).select(
-        utc.month_start(event_day()).alias("month_start"), "artist", track_seconds().alias("seconds")
+    plays = log.filter(is_play() & present("ts", "artist")).withColumns(
+        {"month_start": utc.month_start(event_day()), "seconds": track_seconds()}
     )
     artists = plays.groupBy("month_start", "artist").agg(
         F.count("*").alias("play_count"),
@@ -58,8 +58,8 @@ def artist_listening_time(log: DataFrame) -> DataFrame:
     )
     # One row per calendar month is broadcast.
     months = F.broadcast(plays.groupBy("month_start").agg(F.sum("seconds").alias("total")))
-    shares = artists.join(months, "month_start").withColumn("share", F.try_divide("seconds", "total"))
-    return shares.drop("total")
+    share = F.try_divide("seconds", "total")
+    return artists.join(months, "month_start").withColumn("share", share).drop("total")
 
 
 def peak_concurrent_plays(log: DataFrame) -> DataFrame:

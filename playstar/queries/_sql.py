@@ -35,7 +35,7 @@ NAMED_PLAYS = f"""(
 
 
 def judged_lines(feed: Feed) -> str:
-    """A feed's lines that are not blank, with the parsed ``doc`` and the ``reason`` to reject it."""
+    """A feed's lines that are not blank, with their ``doc`` and any ``reason`` to reject them."""
     unfit = [
         f"""(json_type(doc, '$.{name}') <> 'NULL' AND (
             json_type(doc, '$.{name}') NOT IN ('BIGINT', 'UBIGINT', '{kind.upper()}')

@@ -84,10 +84,13 @@ COHORT_RETENTION_SQL = f"""
         SELECT user_id, play_day,
             date_trunc('month', min(play_day) OVER (PARTITION BY user_id))::DATE AS cohort_month
         FROM {STORED_PLAYS} WHERE user_id <> '' AND start_time IS NOT NULL),
-    cohorts AS (SELECT cohort_month, count(DISTINCT user_id) AS cohort_users FROM members GROUP BY 1)
+    cohorts AS (
+        SELECT cohort_month, count(DISTINCT user_id) AS cohort_users FROM members GROUP BY ALL)
     SELECT cohort_month, date_diff('month', cohort_month, play_day)::INT AS months_since,
-        count(DISTINCT user_id) AS active_users, cohort_users, active_users / cohort_users AS retention
-    FROM members JOIN cohorts USING (cohort_month) GROUP BY cohort_month, months_since, cohort_users"""
+        count(DISTINCT user_id) AS active_users, cohort_users,
+        active_users / cohort_users AS retention
+    FROM members JOIN cohorts USING (cohort_month)
+    GROUP BY cohort_month, months_since, cohort_users"""
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +121,8 @@ LEVEL_CONVERSIONS_SQL = f"""
         count(DISTINCT user_id) FILTER (step = 'free>paid') AS upgraded_users
     FROM (
         SELECT user_id, play_day,
-            lag(level) OVER (PARTITION BY user_id ORDER BY start_time, songplay_id) || '>' || level AS step
+            lag(level) OVER (PARTITION BY user_id ORDER BY start_time, songplay_id)
+                || '>' || level AS step
         FROM {STORED_PLAYS}
         WHERE user_id <> '' AND start_time IS NOT NULL AND level IN ('free', 'paid'))
     GROUP BY ALL"""
@@ -130,13 +134,14 @@ def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_audience_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an audience sketch per day, and answer weekly, monthly and all-time reach from those."""
+    """Store an audience sketch per day, and answer weekly, monthly and total reach from those."""
     songplays = read_stored(spark, data_dir, "songplays")
-    return sketches.audience_rollup(marts.store_daily_audiences(songplays, Warehouse.temporary(spark)))
+    daily = marts.store_daily_audiences(songplays, Warehouse.temporary(spark))
+    return sketches.audience_rollup(daily)
 
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracks with a thousandth or more of all plays, in memory that ignores the catalog's size."""
+    """The tracks with a thousandth or more of all plays, found in a fixed amount of memory."""
     return sketches.heavy_tracks(read_log(spark, data_dir))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from playstar.sources.tables import read_catalog, read_log, read_stored
 from playstar.sources.warehouse import Warehouse
 
 # Models learn from what lies before these moments, which leaves the rest to judge them by.
-TRAIN_BEFORE = datetime(2025, 8, 1, tzinfo=timezone.utc)
+TRAIN_BEFORE = datetime(2025, 8, 1, tzinfo=UTC)
 CHURN_CUT = date(2026, 1, 4)
 
 
@@ -103,7 +103,8 @@ def popular_unheard_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POPULAR_UNHEARD_SONGS_SQL = """
     WITH heard AS (
-        SELECT DISTINCT user_id, song_id FROM dwh_songplays WHERE user_id <> '' AND song_id NOTNULL),
+        SELECT DISTINCT user_id, song_id FROM dwh_songplays
+        WHERE user_id <> '' AND song_id IS NOT NULL),
     chart AS (
         SELECT song_id, count(*) AS listeners,
             row_number() OVER (ORDER BY count(*) DESC, song_id) AS place
@@ -119,8 +120,9 @@ POPULAR_UNHEARD_SONGS_SQL = """
 def song_recommendations(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Train and store a recommender, and give every user ten personal songs that are new to them."""
-    return train_and_recommend(_songplays(spark, data_dir), train_before, Warehouse.temporary(spark))
+    """Train and store a recommender, and give every user ten songs that are new to them."""
+    songplays = _songplays(spark, data_dir)
+    return train_and_recommend(songplays, train_before, Warehouse.temporary(spark))
 
 
 def song_embeddings(

@@ -93,7 +93,7 @@ ANALYTICS_REPORTS_SQL = f"""
 
 
 def weekly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A top ten for each Monday-to-Sunday week, with last week's position and weeks on the chart."""
+    """A top ten for each Monday-to-Sunday week, with last week's position and weeks charted."""
     return reports.weekly_chart(read_star(spark, data_dir, *_TRACK_TABLES))
 
 
@@ -179,7 +179,7 @@ PLAYS_WIDE_SQL = f"""
 
 
 def recsys_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every play with the names of its user, song and artist, by user and time, for recommenders."""
+    """Every play with its user's, song's and artist's names, by user and time, for recommenders."""
     return extracts.listening_histories(read_star(spark, data_dir, *_TRACK_TABLES, "users"))
 
 
