@@ -1,14 +1,19 @@
-"""Compare Spark results with DuckDB's over the same Parquet tables."""
+"""Compare Spark's results with what DuckDB or plain Python make of the same Parquet tables."""
 
 from __future__ import annotations
 
 import math
 import sys
 from collections.abc import Iterable
+from datetime import UTC, date, datetime
+from functools import cache
+from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace as Record
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from playstar.queries import Query
@@ -28,8 +33,39 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+@cache
+def records_of(data_dir: str, table: str) -> list[Record]:
+    """An input table's rows, with their columns as attributes."""
+    return [Record(**row) for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()]
+
+
+def day_of(epoch_ms: int) -> date:
+    return datetime.fromtimestamp(epoch_ms // 1000, UTC).date()
+
+
+def listener_plays_of(data_dir: str) -> list[Record]:
+    """The log's plays that have a time and a signed-in user."""
+    events = records_of(data_dir, "log_data")
+    return [e for e in events if e.page == "NextSong" and e.user_id and e.ts is not None]
+
+
+def session_plays_of(facts: Iterable[Record]) -> list[Record]:
+    """The complete plays of signed-in users, session by session and in order."""
+    plays = (p for p in facts if p.user_id and None not in (p.start_time, p.session_id, p.song_id))
+    return sorted(plays, key=lambda p: (p.user_id, p.session_id, p.start_time, p.songplay_id))
+
+
+def transitions_of(facts: Iterable[Record]) -> list[tuple[str, str]]:
+    """The two song ids of each step from one song to another within a session."""
+    return [
+        (a.song_id, b.song_id)
+        for a, b in pairwise(session_plays_of(facts))
+        if (a.user_id, a.session_id) == (b.user_id, b.session_id) and a.song_id != b.song_id
+    ]
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """A result's rows in their order, with timestamps as naive UTC."""
+    """A result's rows in their order, with timestamps in UTC."""
     return list(zip(*(column.to_pylist() for column in _plain(result).columns)))
 
 
@@ -60,7 +96,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
+    in_utc = pa.timestamp("us", "UTC")
+    types = [in_utc if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, types)))
 
 

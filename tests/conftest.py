@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -54,6 +55,14 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
     return folders
 
 
+@pytest.fixture(scope="module")
+def side_by_side() -> Iterator[ThreadPoolExecutor]:
+    """Threads for Spark jobs that each leave most cores idle."""
+    pool = ThreadPoolExecutor(7)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, (tmp_path / "warehouse").as_uri())

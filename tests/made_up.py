@@ -47,7 +47,7 @@ def instant(text: str) -> datetime:
 
 
 def epoch_ms(text: str) -> int:
-    return int(instant(text).timestamp() * 1000)
+    return round(instant(text).timestamp() * 1000)
 
 
 def play(at: str | None = "2025-12-01", **fields: object) -> dict:
@@ -74,9 +74,16 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Row]]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, name: str, rows: Iterable[Row]) -> None:
+    """Add a file to a table that is a folder."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(exist_ok=True)
+    pq.write_table(_arrow(SCHEMAS[name], rows), table / f"{len(list(table.iterdir()))}.parquet")
+
+
 def as_line(row: Mapping[str, object], feed: Feed) -> str:
     """A typed row as a line of its JSON feed."""
-    return json.dumps({field: row[column] for field, column in feed.columns.items() if column in row})
+    return json.dumps({field: row[name] for field, name in feed.columns.items() if name in row})
 
 
 def write_lines(file: Path, lines: Iterable[str]) -> None:

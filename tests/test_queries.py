@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from playstar.queries import all_queries, loads, star
@@ -33,17 +31,15 @@ ORDERED = {
 
 
 @pytest.fixture(scope="module")
-def running(request, spark, far_spark, data_dirs):
-    """Start the queries of all selected tests side by side, as each leaves most cores idle."""
+def running(request, spark, far_spark, data_dirs, side_by_side):
+    """Start the queries of all selected tests."""
 
     def run(name: str, data: str):
         return QUERIES[name](far_spark if data == "awkward" else spark, data_dirs[data]).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = dict.fromkeys((i.callspec.params["name"], i.callspec.params["data"]) for i in selected)
-    pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    return {case: side_by_side.submit(run, *case) for case in cases}
 
 
 @pytest.fixture
