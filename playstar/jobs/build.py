@@ -8,6 +8,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.concurrency import map_concurrently
+from playstar.functions.events import is_play
+from playstar.functions.rows import present
 from playstar.operators.frames import union_all
 from playstar.plans import quality, star
 from playstar.schemas import LOG_FEED, SONG_FEED, STAR, Feed
@@ -26,9 +28,9 @@ def build_star(spark: SparkSession, song_folder: str, log_folder: str, output: s
     The five tables and the quarantine of rejected lines replace those of the warehouse at
     ``output`` in one step. Every line is parsed once, however many tables are made from it.
     """
-    songs, events = map_concurrently(
-        spark, lambda feed: _parse(spark, *feed), [(song_folder, SONG_FEED), (log_folder, LOG_FEED)]
-    )
+    events = _parse(spark, log_folder, LOG_FEED).filter(is_play() | present("reason"))
+    feeds = [_parse(spark, song_folder, SONG_FEED), events.drop(*star.UNUSED_EVENT_COLUMNS)]
+    songs, events = map_concurrently(spark, materialize, feeds)
     log, catalog = json_lines.accepted(events), json_lines.accepted(songs)
     rejects = json_lines.rejected(events, LOG_FEED).union(json_lines.rejected(songs, SONG_FEED))
     names = [*STAR, REJECTS]
@@ -44,7 +46,7 @@ def build_star(spark: SparkSession, song_folder: str, log_folder: str, output: s
 
 def ingest_feed(folder: str, feed: Feed, quarantine: Warehouse) -> DataFrame:
     """The typed records of a folder of JSON-lines files. Bad lines go to ``<feed>_rejects``."""
-    parsed = _parse(quarantine.spark, folder, feed)
+    parsed = materialize(_parse(quarantine.spark, folder, feed))
     with quarantine.load() as load:
         load.replace(f"{feed.name}_{REJECTS}", json_lines.rejected(parsed, feed))
     return json_lines.accepted(parsed)
@@ -88,4 +90,4 @@ def refresh_star(
 
 
 def _parse(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    return materialize(json_lines.parse_lines(json_lines.read_lines(spark.read, folder), feed))
+    return json_lines.parse_lines(json_lines.read_lines(spark.read, folder), feed)

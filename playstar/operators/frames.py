@@ -25,3 +25,13 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of tasks that the frame's session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(frame: DataFrame) -> int:
+    """The bytes up to which the frame's session allows a broadcast; negative if it allows none."""
+    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that ``explain('cost')`` shows for the frame, derived from that of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

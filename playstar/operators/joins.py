@@ -15,12 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstar.operators.frames import shuffle_partitions
+from playstar.operators.frames import broadcast_limit, estimated_bytes, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 200
 MIN_HOT_ROWS = 2_000
 SALTS_PER_TASK = 4
+_FAR = 8
 
 
 class HotKeys(NamedTuple):
@@ -49,17 +50,34 @@ def lookup(
     Hot keys are looked for in ``profile``: by default the facts, but better the table that they
     were derived from, if that is cheaper to scan. It affects the balance only, never the rows.
     """
-    if fits_broadcast(dimension):
+    profile = facts if profile is None else profile
+    if _is_worth_a_broadcast(dimension, profile):
         # Without the hint, Spark may change its mind at run time and shuffle the facts unsalted.
-        return salted_join(facts, F.broadcast(dimension), keys, NO_HOT_KEYS, how)
-    hot = find_hot_keys(facts if profile is None else profile, keys)
-    return salted_join(facts, dimension, keys, hot, how)
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return salted_join(facts, dimension, keys, find_hot_keys(profile, keys), how)
+
+
+def weighted_lookup(
+    counts: DataFrame, dimension: DataFrame, key: str, weight: str, profile: DataFrame
+) -> DataFrame:
+    """An inner :func:`lookup` for rows that each stand for ``weight`` facts.
+
+    Equal dimension rows multiply the weight instead of the rows, so sums come out as after a plain
+    join, however often the dimension repeats a row.
+    """
+    if _is_worth_a_broadcast(dimension, profile):
+        joined = counts.join(F.broadcast(_merge_copies(dimension)), key)
+    else:
+        hot = find_hot_keys(profile.select(key).union(dimension.select(key)), [key])
+        # Without hot keys, copies are merged after the join's shuffle and need none of their own.
+        placed = dimension if hot.hashes else dimension.repartition(key)
+        joined = salted_join(counts, _merge_copies(placed).hint("merge"), [key], hot)
+    return joined.withColumn(weight, F.col(weight) * F.col("_copies")).drop("_copies")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """True if Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(frame) <= broadcast_limit(frame)
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -92,14 +110,11 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def weighted_lookup(
-    counts: DataFrame, dimension: DataFrame, key: str, weight: str, profile: DataFrame
-) -> DataFrame:
-    """An inner :func:`lookup` for rows that each stand for ``weight`` facts.
+def _is_worth_a_broadcast(dimension: DataFrame, facts: DataFrame) -> bool:
+    """A broadcast is built by one thread. That pays if it is tiny or far smaller than the facts."""
+    size, limit = estimated_bytes(dimension), broadcast_limit(dimension)
+    return size <= limit / _FAR or size <= min(limit, estimated_bytes(facts) / _FAR)
 
-    Equal dimension rows multiply the weight instead of the rows, so sums come out as after a plain
-    join, however often the dimension repeats a row.
-    """
-    distinct = dimension.groupBy(dimension.columns).agg(F.count("*").alias("_copies"))
-    joined = lookup(counts, distinct, [key], profile=profile)
-    return joined.withColumn(weight, F.col(weight) * F.col("_copies")).drop("_copies")
+
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))

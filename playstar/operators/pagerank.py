@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playstar.functions.rows import record
 from playstar.operators.joins import HotKeys, find_hot_keys, lookup, salted_join
 from playstar.sources.scratch import materialize
 
@@ -18,39 +19,50 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     scale, whose ``mass - inflow`` is the same everywhere; dead ends need no special handling. If
     that difference varies by at most ``tolerance``, so does each score's ratio to its limit.
     """
-    links = _damped_links(materialize(edges.toDF("node", "target", "weight")), damping)
-    hot = find_hot_keys(links, ["node"])
-    nodes = links.filter(F.col("share") == 0).select("node")
-    masses = nodes.withColumn("mass", F.lit(1 / (1 - damping)))
+    edges = materialize(edges.toDF("node", "next_node", "weight"))
+    nodes = _numbered_nodes(edges)
+    links = _damped_links(edges, nodes, damping)
+    hot = find_hot_keys(links, ["id"])
+    masses = nodes.select("id", F.lit(1 / (1 - damping)).alias("mass"))
     while True:
         for _ in range(STEPS_PER_CHECKPOINT - 1):
-            masses = _flow(links, masses, hot).select("node", (1 + F.col("inflow")).alias("mass"))
+            masses = _flow(links, masses, hot).select("id", (1 + F.col("inflow")).alias("mass"))
         state = materialize(_flow(links, masses, hot))
 
         jump = F.col("mass") - F.col("inflow")
         measures = state.agg(F.min(jump), F.max(jump), F.avg(jump), F.sum("mass"))
         low, high, mean, total = measures.first()
         if total is None or high <= low * (1 + tolerance):
-            return state.select("node", (F.col("mass") / total).alias("score"))
+            return state.join(nodes, "id").select("node", (F.col("mass") / total).alias("score"))
         # Rescaling removes the error in the total mass, which by itself fades slowest of all.
-        masses = state.select("node", (1 + F.col("inflow") / mean).alias("mass"))
+        masses = state.select("id", (1 + F.col("inflow") / mean).alias("mass"))
 
 
-def _damped_links(edges: DataFrame, damping: float) -> DataFrame:
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each node with the ``total`` weight leaving it, and an ``id`` that is cheap to shuffle."""
+    ends = F.array(
+        record(node=F.col("node"), weight=F.col("weight")),
+        record(node=F.col("next_node"), weight=0),
+    )
+    totals = edges.select(F.inline(ends)).groupBy("node").agg(F.sum("weight").alias("total"))
+    return materialize(totals.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _damped_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of its mass that a node passes on per edge, and one empty loop per node."""
-    totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
+    targets = nodes.select("node", "id").toDF("next_node", "target")
+    linked = lookup(lookup(edges, nodes, ["node"]), targets, ["next_node"], profile=edges)
     share = damping * F.col("weight") / F.col("total")
-    links = lookup(edges, totals, ["node"]).select("node", "target", share.alias("share"))
     # The loop keeps a node in the result, and brings its own mass along, without a second join.
-    nodes = edges.select(F.explode(F.array("node", "target")).alias("node")).distinct()
-    return materialize(links.union(nodes.select("node", "node", F.lit(0.0))))
+    loops = nodes.select("id", "id", F.lit(0.0))
+    return materialize(linked.select("id", "target", share.alias("share")).union(loops))
 
 
 def _flow(links: DataFrame, masses: DataFrame, hot: HotKeys) -> DataFrame:
     # A hash join spares the links, which far outnumber the nodes, a sort in every step.
-    moving = salted_join(links, masses.hint("shuffle_hash"), ["node"], hot)
+    moving = salted_join(links, masses.hint("shuffle_hash"), ["id"], hot)
     arrived = moving.groupBy("target").agg(
         F.sum(F.col("share") * F.col("mass")).alias("inflow"),
-        F.max(F.when(F.col("node") == F.col("target"), F.col("mass"))).alias("mass"),
+        F.max(F.when(F.col("id") == F.col("target"), F.col("mass"))).alias("mass"),
     )
-    return arrived.withColumnRenamed("target", "node")
+    return arrived.withColumnRenamed("target", "id")

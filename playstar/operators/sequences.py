@@ -94,31 +94,28 @@ class RunningSum:
         return F.coalesce(carried, F.lit(0)) + F.sum(self.amount).over(so_far)
 
 
-def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | bool:
-    """A condition that holds for the groups of ``rows`` that would overload a task."""
-    hot = find_hot_keys(rows, keys)
-    if 0 < len(hot.hashes) < MAX_HOT_KEYS:
-        return hot.include(keys)
-    # Either there are none, or there may be more than could be listed.
-    return bool(hot.hashes)
+def hour_slices(rows: DataFrame, keys: Sequence[str], instant: Column | str) -> DataFrame:
+    """Slice the large groups by hour, and give every row the ``count`` of rows that it stands for.
 
-
-def hour_slices(frame: DataFrame, instant: Column | str, only: Column | bool = True) -> DataFrame:
-    """Slice by hour: enough for rows that were first merged into one per group and instant."""
-    return frame.withColumn(SLICE, F.when(F.lit(only), utc.epoch_hour(instant)))
+    The copies in a large group are merged first, so that no pile of them can overload a slice.
+    """
+    is_large = F.lit(_in_large_group(rows, keys))
+    merged = rows.filter(is_large).groupBy(rows.columns).count()
+    whole = rows.filter(~is_large).withColumns({"count": F.lit(1), SLICE: F.lit(None)})
+    return merged.withColumn(SLICE, utc.epoch_hour(instant)).unionByName(whole)
 
 
-def balanced_slices(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Slice the large groups of rows that may pile up. ``order`` is unique and starts with a time.
 
     Hours serve unless one group crowds into a single hour. Then the slices are the ranges of a
     sort, written out so that every reader sees the same cuts.
     """
-    large = in_large_group(frame, keys)
-    hourly = hour_slices(frame, order[0], only=large)
-    if large is False or in_large_group(hourly, [*keys, SLICE]) is False:
+    large = _in_large_group(rows, keys)
+    hourly = rows.withColumn(SLICE, F.when(F.lit(large), utc.epoch_hour(order[0])))
+    if large is False or _in_large_group(hourly, [*keys, SLICE]) is False:
         return hourly
-    ranges = frame.repartitionByRange(*keys, *order)
+    ranges = rows.repartitionByRange(*keys, *order)
     return materialize(ranges.withColumn(SLICE, F.when(F.lit(large), F.spark_partition_id())))
 
 
@@ -144,3 +141,12 @@ def sliced_window(
     return sliced.join(carried.hint("shuffle_hash"), [*keys, SLICE], "left").withColumns(
         {name: function.value(F.col(name), rows) for name, function in columns.items()}
     )
+
+
+def _in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | bool:
+    """A condition that holds for the groups of ``rows`` that would overload a task."""
+    hot = find_hot_keys(rows, keys)
+    if 0 < len(hot.hashes) < MAX_HOT_KEYS:
+        return hot.include(keys)
+    # Either there are none, or there may be more than could be listed.
+    return bool(hot.hashes)

@@ -13,12 +13,12 @@ from playstar.functions import utc
 from playstar.functions.events import event_day, event_time, is_listener, is_play
 from playstar.functions.rows import present
 from playstar.operators.sequences import (
+    SLICE,
     Following,
     Previous,
     RunningSum,
     balanced_slices,
     hour_slices,
-    in_large_group,
     sliced_window,
 )
 from playstar.plans.sessions import PLAY_ORDER
@@ -107,10 +107,14 @@ def level_history(log: DataFrame) -> DataFrame:
     """Each listener's subscription level as numbered periods without overlaps or gaps."""
     user, order = ["user_id"], ["valid_from"]
     plays = listener_plays(log).filter(present("level"))
-    instants = plays.groupBy("user_id", event_time().alias("valid_from"))
-    instants = instants.agg(F.min("level").alias("level"))
-    sliced = hour_slices(instants, "valid_from", only=in_large_group(plays, user))
-    steps = sliced_window(sliced, user, order, earlier=Previous("level"))
+    plays = plays.select("user_id", event_time().alias("valid_from"), "level")
+    # Of the plays on one instant, which always share a slice, only the least level counts.
+    timeline = Window.partitionBy("user_id", SLICE).orderBy("valid_from", "level")
+    is_tied = F.lag("valid_from").over(timeline).eqNullSafe(F.col("valid_from"))
+    instants = hour_slices(plays, user, "valid_from").withColumn("is_tied", is_tied)
+    instants = instants.filter(~F.col("is_tied")).drop("is_tied", "count")
+
+    steps = sliced_window(instants, user, order, earlier=Previous("level"))
     changes = materialize(steps.filter(~F.col("level").eqNullSafe(F.col("earlier"))))
     periods = sliced_window(
         changes, user, order, version=RunningSum(F.lit(1)), valid_to=Following("valid_from")

@@ -87,7 +87,8 @@ def chart_data_from_star(star: Star, top_n: int = TOP_TRACKS) -> DataFrame:
         "artist_id": star["artists"].select("artist_id", F.col("name").alias("artist")),
         "user_id": star["users"].select("user_id", "first_name", "last_name"),
     }
-    plays = fact.select(*dimensions, "level", F.lit(1).alias("play_count"))
+    # The id lets a salted join spread plays that are otherwise equal. Other joins do not read it.
+    plays = fact.select("songplay_id", *dimensions, "level", F.lit(1).alias("play_count"))
     for key, dimension in dimensions.items():
         plays = weighted_lookup(plays, dimension, key, "play_count", profile=fact)
     labels = {"play_day": utc.date_of("start_time"), "track": track_label("title", "artist")}

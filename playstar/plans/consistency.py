@@ -51,11 +51,11 @@ def report_coverage(star: Star) -> DataFrame:
     """
     fact = star["songplays"]
     parents = {"start_time": "time_table", "song_id": "songs", "artist_id": "artists"}
-    plays = fact.select(*parents, F.lit(1).alias("counted"))
+    plays = fact.select("songplay_id", *parents, F.lit(1).alias("counted"))
     counted = F.col("counted")
     for key, parent in parents.items():
         joined = lookup(plays, star[parent].groupBy(key).count(), [key], "left", profile=fact)
-        plays = joined.select(*parents, (counted * F.coalesce("count", F.lit(0))).alias("counted"))
+        plays = joined.withColumn("counted", counted * F.coalesce("count", F.lit(0))).drop("count")
     return plays.groupBy(utc.month_start(utc.date_of("start_time")).alias("month_start")).agg(
         F.count("*").alias("stored_plays"),
         F.count_if(counted == 0).alias("dropped_plays"),

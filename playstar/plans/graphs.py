@@ -18,10 +18,12 @@ from playstar.plans import sessions
 def artist_identity_groups(catalog: DataFrame) -> DataFrame:
     """Group the artist ids that chains of shared names connect, under each group's least id."""
     credited = catalog.filter(present("artist_id"))
-    names = credited.filter(F.col("artist_name") != "").select("artist_name", "artist_id")
+    names = credited.filter(F.col("artist_name") != "")
+    names = names.select("artist_name", "artist_id").distinct()
     # Linking each id to the least one of its name connects the same groups as all pairs would.
     least = names.groupBy("artist_name").agg(F.min("artist_id").alias("least_id"))
-    roots = component_roots(lookup(names, least, ["artist_name"]).select("artist_id", "least_id"))
+    links = lookup(names, least, ["artist_name"], profile=credited)
+    roots = component_roots(links.select("artist_id", "least_id"))
 
     followers = roots.toDF("artist_id", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

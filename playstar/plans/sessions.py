@@ -12,7 +12,6 @@ from playstar.operators.sequences import (
     Previous,
     balanced_slices,
     hour_slices,
-    in_large_group,
     sliced_window,
 )
 from playstar.plans.star import TRACK
@@ -51,11 +50,7 @@ def skip_rates(log: DataFrame, skip_ms: int = 30_000) -> DataFrame:
     """
     played = [F.when(is_play(), F.col(column)).alias(column) for column in TRACK]
     events = session_events(log).select(*SESSION, "ts", *played)
-    is_large = in_large_group(events, SESSION)
-    # In a large session, copies are merged first, so that no pile of them overloads a slice.
-    merged = events.filter(F.lit(is_large)).groupBy(events.columns).count()
-    single = events.filter(~F.lit(is_large)).withColumn("count", F.lit(1))
-    sliced = hour_slices(merged.union(single), event_time(), only=is_large)
+    sliced = hour_slices(events, SESSION, event_time())
     ended = sliced_window(sliced, SESSION, ["ts"], end=NextGreater("ts"))
     judged = ended.filter(present(*TRACK, "end")).withColumn("heard_ms", F.col("end") - F.col("ts"))
     tracks = judged.groupBy(TRACK).agg(

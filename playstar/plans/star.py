@@ -20,6 +20,8 @@ from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, USERS, Table
 TRACK = ["song", "artist"]
 # The columns that a fact row takes over from its event unchanged.
 PLAY_CONTEXT = ["user_id", "level", "session_id", "location", "user_agent"]
+# The columns of an event that no star table needs.
+UNUSED_EVENT_COLUMNS = ["auth", "item_in_session", "length", "method", "registration", "status"]
 
 
 def build_table(name: str, log: DataFrame, catalog: DataFrame) -> DataFrame:

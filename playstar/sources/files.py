@@ -32,6 +32,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """True if there is a file, and not a folder, at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     file_system, path = _resolve(spark, folder)

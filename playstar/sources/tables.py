@@ -99,8 +99,11 @@ def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    # A stream takes a folder or a pattern. With the braces, a table may also be a single file.
-    return file_stream(spark).schema(schema).parquet(_location(data_dir, f"{{{name}}}"))
+    location = _location(data_dir, name)
+    if files.is_file(spark, location):
+        # A stream takes only a folder or a pattern, so this is a pattern that matches the one file.
+        location = _location(data_dir, f"{{{name}}}")
+    return file_stream(spark).schema(schema).parquet(location)
 
 
 def _location(data_dir: str, name: str) -> str:

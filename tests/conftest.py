@@ -47,10 +47,11 @@ def far_spark(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """The generated data sets by scale, a small 'awkward' one, and one of 'empty' tables."""
+    """The generated data sets by scale, and made-up ones: 'awkward', 'skewed' and 'empty'."""
     generated = Path(os.environ["TEST_DATA_DIR"])
     folders = {scale: str(generated / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
-    for name, tables in {"awkward": made_up.awkward_tables(), "empty": {}}.items():
+    small = {"awkward": made_up.awkward_tables(), "skewed": made_up.skewed_tables(), "empty": {}}
+    for name, tables in small.items():
         folders[name] = made_up.write_tables(tmp_path_factory.mktemp(name), tables)
     return folders
 

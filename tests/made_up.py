@@ -182,6 +182,28 @@ def awkward_tables(seed: int = 7) -> dict[str, list[Row]]:
     }
 
 
+def skewed_tables(copies: int = 9) -> dict[str, list[Row]]:
+    """The awkward tables, swamped by one session that mostly plays one song."""
+    tables = awkward_tables()
+    events, facts = [], []
+    for number, event in enumerate(tables["log_data"] * copies):
+        hit = {"song": "Hit", "artist": "Star"} if number % 4 else {}
+        events.append({**event, "user_id": "57", "session_id": 1, **hit})
+    for number, (_, at, _, level, _, *where, song, artist) in enumerate(
+        tables["dwh_songplays"] * copies
+    ):
+        track = ("hit", "star") if number % 4 else (song, artist)
+        facts.append((-1 - number, at, "57", level, 1, *where, *track))
+
+    tables["log_data"] += events
+    tables["dwh_songplays"] += facts
+    tables["song_data"] += [listing(title="Hit", artist_name="Star")] * 2
+    tables["dwh_songs"] += [("hit", title, "star", 0, 1.0) for title in ("Hit", "Hit", "Hit!")]
+    tables["dwh_artists"] += [("star", "Star", None, None, None)]
+    tables["dwh_users"] += [("57", "Club", "Venue", None, "paid")]
+    return tables
+
+
 def _arrow(schema: str, rows: Iterable[Row]) -> pa.Table:
     columns = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
     records = [dict(zip(columns, row)) if isinstance(row, tuple) else row for row in rows]

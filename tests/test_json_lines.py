@@ -91,7 +91,7 @@ def typed_value(value: object, kind: str) -> object:
     raise ValueError(value)
 
 
-def verdict(line: str, feed: Feed) -> tuple | str:
+def outcome(line: str, feed: Feed) -> tuple | str:
     """The line's record, or the reason to reject it."""
     document = parse_object(line)
     if document is None:
@@ -129,12 +129,12 @@ def lines(spark):
 @pytest.mark.parametrize("feed", [LOG_FEED, SONG_FEED], ids=lambda feed: feed.name)
 def test_every_line_is_blank_accepted_or_rejected(lines, feed):
     parsed = json_lines.parse_lines(lines, feed)
-    verdicts = [(line, verdict(line, feed)) for line in LINES]
+    outcomes = [(line, outcome(line, feed)) for line in LINES]
     assert_rows(
         json_lines.rejected(parsed, feed),
-        [(feed.name, "a.json", line, found) for line, found in verdicts if isinstance(found, str)],
+        [(feed.name, "a.json", line, found) for line, found in outcomes if isinstance(found, str)],
     )
-    assert_rows(json_lines.accepted(parsed), [v for _, v in verdicts if isinstance(v, tuple)])
+    assert_rows(json_lines.accepted(parsed), [o for _, o in outcomes if isinstance(o, tuple)])
 
 
 def test_profile_counts_the_last_value_of_each_top_level_field(lines):

@@ -39,7 +39,7 @@ def contents(warehouse) -> dict[str, list[tuple]]:
 
 
 def assert_sound_keys(tables: dict[str, list[tuple]]) -> None:
-    """Every key is unique and not null, and every reference that is not null has its parent."""
+    """Every key is unique and not null, and every foreign key is null or has its parent."""
     keys = {name: {row[0] for row in tables[name]} - {None} for name in STAR}
     for name, table in STAR.items():
         assert len(keys[name]) == len(tables[name]) > 0
@@ -218,7 +218,7 @@ def test_database_holds_utc_times_whatever_the_zone_of_the_session(far_spark):
     assert_rows(far_spark.read.jdbc(database.url, as_text), [("2025-03-09 05:30:00.25",)])
 
 
-def test_ddl_declares_keys_limits_and_an_index_per_reference():
+def test_ddl_declares_keys_limits_and_an_index_per_foreign_key():
     create, *indexes = create_statements(STAR["songplays"])
     assert '"songplay_id" BIGINT NOT NULL PRIMARY KEY' in create
     assert '"song_id" VARCHAR(64) NOT NULL REFERENCES songs' in create

@@ -1,4 +1,4 @@
-"""Every named query against the SQL statement beside it, on generated, awkward and empty tables."""
+"""Every named query against the SQL statement beside it, on generated and on made-up tables."""
 
 from __future__ import annotations
 
@@ -29,13 +29,34 @@ ORDERED = {
     "total_plays": ["title", "artist_name"],
 }
 
+# The queries whose plans change when they meet a hot key.
+SKEW_AWARE = [
+    "analytics_reports",
+    "chart_data_from_star",
+    "constrained_load",
+    "dq_artist_mismatches",
+    "fact_songplays_numbered",
+    "level_conversions",
+    "popular_unheard_songs",
+    "recsys_extract",
+    "report_coverage",
+    "song_transitions",
+    "stream_late_catalog_match",
+    "top_artists_by_location",
+    "track_skip_rates",
+    "unmatched_plays",
+    "user_level_history",
+    "user_song_matrix",
+]
+
 
 @pytest.fixture(scope="module")
 def running(request, spark, far_spark, data_dirs, side_by_side):
     """Start the queries of all selected tests."""
 
     def run(name: str, data: str):
-        return QUERIES[name](far_spark if data == "awkward" else spark, data_dirs[data]).toArrow()
+        session = far_spark if data in ("awkward", "skewed") else spark
+        return QUERIES[name](session, data_dirs[data]).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = dict.fromkeys((i.callspec.params["name"], i.callspec.params["data"]) for i in selected)
@@ -58,6 +79,12 @@ def test_query_equals_its_sql(result, data_dirs, name, data):
         assert result.num_rows > 0
 
 
+@pytest.mark.parametrize("data", ["skewed"])
+@pytest.mark.parametrize("name", SKEW_AWARE)
+def test_splitting_hot_keys_changes_no_row(result, data_dirs, name, data):
+    assert_same_table(result, run_sql(data_dirs[data], sql_of(QUERIES[name])))
+
+
 @pytest.mark.parametrize("data", ["sf0.001", "awkward"])
 @pytest.mark.parametrize(
     "name, sql",

@@ -111,7 +111,7 @@ def test_sliced_window_equals_a_plain_window(far_spark, hot_second):
 def test_next_greater_skips_ties_and_crosses_slices(spark):
     times = [("a", 0), ("a", 0), ("a", 5), ("a", DAY_MS), ("a", DAY_MS), ("b", 1), ("b", 1)]
     rows = made_up.frame(spark, "key string, ts bigint", times)
-    sliced = sequences.hour_slices(rows, F.timestamp_millis("ts"), only=F.col("key") == "a")
+    sliced = rows.withColumn(sequences.SLICE, F.expr(f"if(key = 'a', ts DIV {DAY_MS}, NULL)"))
     found = sequences.sliced_window(sliced, ["key"], ["ts"], after=sequences.NextGreater("ts"))
     expected = zip(times, [5, 5, DAY_MS, None, None, None, None])
     assert_rows(found.select("key", "ts", "after"), [(*row, after) for row, after in expected])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playstar.queries import streams
 from playstar.sources import json_lines
 from playstar.sources.streams import BATCH_BYTES_SETTING, file_stream
-from playstar.sources.tables import read_catalog, stream_catalog, stream_log
+from playstar.sources.tables import read_catalog, read_log, stream_catalog, stream_log
 from playstar.sources.warehouse import Load, Warehouse
 from playstar.streaming import aggregates, late_catalog, loading, sessions
 from playstar.streaming.runner import StreamJob
@@ -160,6 +160,14 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, warehouse, tm
     assert loading.stored_events(warehouse).count() == 2
 
 
+def test_a_table_with_a_folder_per_delivery_is_streamed(spark, data_dirs, warehouse, tmp_path):
+    log = read_log(spark, data_dirs["awkward"])
+    log.write.parquet(f"{tmp_path}/log_data.parquet", partitionBy="batch_date")
+    events = stream_log(spark, str(tmp_path))
+    StreamJob("copy", events, lambda batch, load: load.append("copy", batch)).catch_up(warehouse)
+    assert_same_table(warehouse.read("copy"), log)
+
+
 def test_a_lost_checkpoint_does_not_load_everything_again(spark, warehouse, tmp_path):
     made_up.deliver(tmp_path, "log_data", [play()])
     job = sessions.listening_sessions(stream_log(spark, str(tmp_path)))
