@@ -35,6 +35,11 @@ def fingerprint(*columns: str, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *columns, *(F.isnull(column) for column in columns))
 
 
+def bit(place: Column) -> Column:
+    """The bigint in which only the bit at ``place``, from 0 to 63, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+
+
 def sum_or_zero(values: Column | str) -> Column:
     """The sum of a group's values, and 0 rather than null if it has none."""
     return F.coalesce(F.sum(values), F.lit(0))

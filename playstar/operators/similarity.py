@@ -2,9 +2,9 @@
 
 Two things keep the pairs down, and neither changes the result:
 
-* A first pass among sets of about the same size gives each set a similarity that its neighbours
-  must at least have. That rules out partners much smaller or larger, and tells how many members
-  the others would have to share.
+* Sets are sorted into bands of sizes from one power of two to the next. A first pass within each
+  band gives a set a floor: a similarity that its neighbours must at least have. That rules out the
+  bands far from its own, and tells how many members a set in the others would have to share.
 * The members of most sets, which would make most pairs, are kept as one bit each in a mask per set,
   and their part of an overlap is a bit count. Such a broad member pairs two sets only if the broad
   members alone could make up the overlap needed. The broadest of all never does.
@@ -18,13 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstar.functions.rows import bit, record
 from playstar.operators.frames import shuffle_partitions
 from playstar.operators.joins import lookup
+from playstar.operators.numbering import number_rows
 from playstar.operators.ranking import top_per_group
 from playstar.sources.scratch import materialize
 
 BROAD_MEMBERS = 63
-_SET = ["id", "size", "mask"]
 # Keeps a partner that ties with the floor from being lost to floating-point error.
 _FLOOR_MARGIN = 1 - 1e-9
 
@@ -36,74 +37,100 @@ def nearest_sets(memberships: DataFrame, count: int, min_shared: int) -> DataFra
     ``min_shared`` members to be neighbours; ties go to the least id.
     """
     entries, sets = _describe(materialize(memberships.toDF("id", "member")), count)
-    ordinary = entries.filter(F.isnull("broad_from_here"))
+    floored = lookup(entries, _floors(entries, count, min_shared), ["set"], "left")
+    last_band = sets.agg(F.max("own_band")).first()[0] or 0
+    best = _best(_pairs_within_reach(floored, last_band, min_shared), count, min_shared)
 
-    peers = _best(ordinary, ordinary, count, min_shared, profile=entries)
-    floors = peers.filter(F.col("position") == count).select("id", "similarity")
-    reach = materialize(_reachable_bands(sets, floors, min_shared))
-
-    probes = lookup(entries.drop("band"), reach, ["id"]).filter(_may_pair(F.col("needed")))
-    index = entries.filter(_may_pair(F.when(F.col("leads_its_mask"), min_shared)))
-    return _best(probes, index, count, min_shared, profile=entries)
+    named = lookup(best, sets.select("set", "id"), ["set"], profile=entries)
+    others = sets.select("set", "id").toDF("other_set", "other")
+    named = lookup(named, others, ["other_set"], profile=_as_partners(entries))
+    return named.select("id", "position", "other", "shared", "similarity")
 
 
 def _describe(memberships: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """The memberships with their set's size, size band and mask; and the sets by themselves."""
+    """The memberships with all that is known of their set, and the sets by themselves.
+
+    From here on a ``set`` is its number in the order of the ids, which keeps the pairs narrow.
+    """
     breadths = memberships.groupBy("member").count().orderBy(F.desc("count"), "member")
     broadest = F.lit([member for member, _ in breadths.take(BROAD_MEMBERS)])
-    place = F.array_position(broadest, F.col("member")).cast("int")
-    bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1))
-    marked = memberships.withColumn("bit", bit)
+    place = F.array_position(broadest, F.col("member"))
+    marked = memberships.withColumn("bit", F.when(place > 0, bit(place - 1)))
 
     sets = marked.groupBy("id").agg(
         F.count("*").alias("size"),
         F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"),
-        (F.length(F.bin(F.count("*"))) - 1).alias("band"),
+        (F.length(F.bin(F.count("*"))) - 1).alias("own_band"),
     )
     # Seen through broad members alone, sets with one mask differ only in size, and smaller is
     # more similar. So only the first few can be anyone's neighbour on that ground.
     leaders = top_per_group(sets, ["mask"], [F.asc("size"), F.asc("id")], count + 1)
     leaders = leaders.select("id", F.lit(True).alias("leads_its_mask"))
-    sets = materialize(sets.join(leaders, "id", "left"))
+    sets = number_rows(sets.join(leaders, "id", "left"), "set", [F.asc("id")])
 
     broader = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    entries = lookup(marked, sets, ["id"]).withColumn("broad_from_here", broader + 1).drop("bit")
-    spread = entries.repartition(shuffle_partitions(entries), "id", "member")
+    entries = lookup(marked, sets, ["id"]).withColumns(
+        {"broad_from_here": broader + 1, "band": F.col("own_band")}
+    )
+    spread = entries.drop("id", "bit").repartition(shuffle_partitions(entries), "set", "member")
     return materialize(spread), sets
 
 
-def _reachable_bands(sets: DataFrame, floors: DataFrame, min_shared: int) -> DataFrame:
-    """Per set, the bands that can hold a neighbour, and the overlap ``needed`` with one there."""
-    last_band = sets.agg(F.max("band")).first()[0] or 0
-    bands = sets.join(floors, "id", "left").withColumn(
-        "band", F.explode(F.sequence(F.lit(0), F.lit(last_band)))
-    )
-    floor, smallest = F.col("similarity") * _FLOOR_MARGIN, F.pow(2, "band")
-    needed = F.greatest(F.ceil((F.col("size") + smallest) * floor / (1 + floor)), F.lit(min_shared))
-    possible = bands.filter(needed <= F.least("size", 2 * smallest - 1))
-    return possible.select("id", "band", needed.alias("needed"))
-
-
-def _may_pair(needed: Column) -> Column:
-    """True for ordinary members, and for a broad one if it and the broader ones are enough."""
-    return F.isnull("broad_from_here") | (F.col("broad_from_here") >= needed)
-
-
-def _best(
-    probes: DataFrame, index: DataFrame, count: int, min_shared: int, profile: DataFrame
-) -> DataFrame:
-    others = [f"other_{column}" for column in _SET]
-    partners = index.select("member", "band", *_SET).toDF("member", "band", *others)
-    pairs = lookup(probes, partners, ["member", "band"], profile=profile)
-    broad_overlap = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-    overlaps = (
-        pairs.filter(F.col("id") != F.col("other_id"))
-        .groupBy(*_SET, *others)
-        .agg((F.count_if(F.isnull("broad_from_here")) + broad_overlap).alias("shared"))
-        .filter(F.col("shared") >= min_shared)
+def _floors(entries: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """The ``floor`` of each set that finds ``count`` neighbours within its own band."""
+    ordinary = entries.filter(_is_ordinary())
+    pairs = lookup(ordinary, _as_partners(ordinary), ["member", "band"])
+    peers = _best(pairs.filter(F.col("set") < F.col("other_set")), count, min_shared)
+    floor = (F.col("similarity") * _FLOOR_MARGIN).alias("floor")
+    return materialize(peers.filter(F.col("position") == count).select("set", floor))
+
+
+def _pairs_within_reach(entries: DataFrame, last_band: int, min_shared: int) -> DataFrame:
+    """The pairs in which one set may be the other's neighbour, once per shared ordinary member."""
+
+    def overlap_needed(size: str, floor: str, band: str) -> Column:
+        """Null if no set of the band can be a neighbour."""
+        smallest, share = bit(F.col(band)), F.col(floor) / (1 + F.col(floor))
+        needed = F.greatest(F.ceil((F.col(size) + smallest) * share), F.lit(min_shared))
+        return F.when(needed <= F.least(size, 2 * smallest - 1), needed)
+
+    def may_pair(needed: Column) -> Column:
+        """True for an ordinary member, and for a broad one if it and the broader are enough."""
+        return _is_ordinary() | (F.col("broad_from_here") >= needed)
+
+    probes = entries.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(last_band))))
+    probes = probes.withColumn("needed", overlap_needed("size", "floor", "band"))
+    probes = probes.filter(F.isnotnull("needed") & may_pair(F.col("needed")))
+    index = entries.filter(may_pair(F.when(F.col("leads_its_mask"), min_shared)))
+    pairs = lookup(probes, _as_partners(index), ["member", "band"], profile=entries)
+
+    # Two sets that reach each other's bands meet twice, and one of the two meetings must go.
+    is_mutual = _is_ordinary() & overlap_needed("other_size", "other_floor", "own_band").isNotNull()
+    own, other = F.col("set"), F.col("other_set")
+    return pairs.filter((own < other) | ((own > other) & ~is_mutual))
+
+
+def _best(pairs: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Each set's best partners, from pairs in either order."""
+    overlaps = pairs.groupBy(
+        F.least("set", "other_set").alias("low"),
+        F.greatest("set", "other_set").alias("high"),
+        (F.col("size") + F.col("other_size")).alias("sizes"),
+        F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).alias("broad"),
+    ).agg(F.count_if(_is_ordinary()).alias("ordinary"))
+    low, high, shared = F.col("low"), F.col("high"), F.col("ordinary") + F.col("broad")
+    scored = overlaps.filter(shared >= min_shared).select(
+        F.inline(F.array(record(set=low, other_set=high), record(set=high, other_set=low))),
+        shared.alias("shared"),
+        (shared / (F.col("sizes") - shared)).alias("similarity"),
     )
-    either = F.col("size") + F.col("other_size") - F.col("shared")
-    similarity = (F.col("shared") / either).alias("similarity")
-    scored = overlaps.select("id", F.col("other_id").alias("other"), "shared", similarity)
-    best = top_per_group(scored, ["id"], [F.desc("similarity"), F.asc("other")], count)
-    return best.select("id", "position", "other", "shared", "similarity")
+    return top_per_group(scored, ["set"], [F.desc("similarity"), F.asc("other_set")], count)
+
+
+def _as_partners(entries: DataFrame) -> DataFrame:
+    details = [column for column in ("set", "size", "mask", "floor") if column in entries.columns]
+    return entries.select("member", "band", *(F.col(c).alias(f"other_{c}") for c in details))
+
+
+def _is_ordinary() -> Column:
+    return F.isnull("broad_from_here")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from playstar.concurrency import map_concurrently
 from playstar.functions.events import is_listener
-from playstar.functions.rows import present
+from playstar.functions.rows import bit, present
 from playstar.operators.joins import lookup
 from playstar.operators.numbering import number_rows
 from playstar.operators.ranking import top_per_group
 from playstar.plans import sessions
 from playstar.sources.scratch import materialize
 
-RANKS_PER_PAGE = 128
+RANKS_PER_PAGE = 64
 
 
 def heard_pairs(songplays: DataFrame) -> DataFrame:
@@ -62,23 +62,24 @@ def popular_unheard_songs(heard: DataFrame, count: int = 10) -> DataFrame:
 def _first_unheard_ranks(heard: DataFrame, count: int) -> DataFrame:
     """Each user's ``count`` least ranks from 0 that are not among their heard ones.
 
-    The chart is read in pages. A page that leaves a user fewer than ``count`` ranks is exhausted,
-    and with ``n`` such pages the answer lies in the first ``n + 1``. Nearly everyone needs only the
-    first page, and no group is ever larger than a page.
+    The chart is read in pages, and what a user has heard of a page is one bit mask. A page is
+    crowded if they have heard more than half of it. Only crowded pages push the answer further
+    down, so nearly everyone needs just the first page, and no group is larger than a page.
     """
-    size = max(RANKS_PER_PAGE, 2 * count)
-    pages = heard.groupBy("user_id", F.floor(F.col("rank") / size).alias("page")).agg(
-        F.collect_list("rank").alias("heard")
+    half = RANKS_PER_PAGE // 2
+    pages = heard.groupBy("user_id", F.floor(F.col("rank") / RANKS_PER_PAGE).alias("page")).agg(
+        F.bit_or(bit(F.col("rank") % RANKS_PER_PAGE)).alias("mask")
     )
-    depths = pages.groupBy("user_id").agg(F.count_if(F.size("heard") > size - count).alias("last"))
+    last_page = F.count_if(F.bit_count("mask") > half) + (count - 1) // half
+    depths = pages.groupBy("user_id").agg(last_page.alias("last"))
     needed = depths.select("user_id", F.explode(F.sequence(F.lit(0), "last")).alias("page"))
+    opened = needed.join(pages, ["user_id", "page"], "left").fillna(0, "mask")
 
-    first_rank = F.col("page") * size
-    ranks = F.sequence(first_rank, first_rank + size - 1)
-    unheard = F.slice(F.coalesce(F.array_except(ranks, "heard"), ranks), 1, count)
-    opened = needed.join(pages, ["user_id", "page"], "left")
-    candidates = opened.select("user_id", F.explode(unheard).alias("rank"))
-    return top_per_group(candidates, ["user_id"], [F.asc("rank")], count)
+    places = F.sequence(F.lit(0), F.lit(RANKS_PER_PAGE - 1))
+    unheard = F.filter(places, lambda place: F.bit_get("mask", place) == 0)
+    offers = opened.withColumn("place", F.explode(F.slice(unheard, 1, count)))
+    rank = (F.col("page") * RANKS_PER_PAGE + F.col("place")).alias("rank")
+    return top_per_group(offers.select("user_id", rank), ["user_id"], [F.asc("rank")], count)
 
 
 def _known_plays(songplays: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from playstar.functions.events import event_day
 from playstar.jobs import recommend
 from playstar.models import churn, segments
+from playstar.plans import feedback
 from playstar.queries import discovery
 from playstar.queries.discovery import CHURN_CUT, TRAIN_BEFORE
 from playstar.sources.tables import read_log, read_stored
@@ -76,6 +77,28 @@ def test_recommendations_are_new_personal_and_later_played(spark, data_dirs, war
         assert hits >= 0.9 * baseline_hits and songs >= 3 * baseline_songs
 
 
+@pytest.mark.parametrize("count", [10, 70])
+def test_popular_songs_are_found_however_far_down_the_chart(spark, count):
+    songs = range(300)
+    heard = {
+        "all": set(songs),
+        "nearly all": set(songs) - {63, 299},
+        "the first half": set(range(150)),
+        "every other": set(songs[::2]),
+        "one": {0},
+    }
+    listeners = Counter(song for own in heard.values() for song in own)
+    chart = sorted(songs, key=lambda song: (-listeners[song], song))
+    expected = [
+        (user, position, song, listeners[song])
+        for user, own in heard.items()
+        for position, song in enumerate([song for song in chart if song not in own][:count], 1)
+    ]
+    pairs = [(user, song) for user, own in heard.items() for song in own]
+    frame = made_up.frame(spark, "user_id string, song_id int", pairs)
+    assert_rows(feedback.popular_unheard_songs(frame, count), expected)
+
+
 @on_both_data_sets
 def test_songs_played_back_to_back_later_have_close_vectors(spark, data_dirs, data):
     plays = session_plays_of(records_of(data_dirs[data], "dwh_songplays"))
