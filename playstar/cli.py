@@ -165,6 +165,12 @@ def run_compact(spark: SparkSession, args: Namespace) -> Results:
     return {}
 
 
+def run_copy(spark: SparkSession, args: Namespace) -> Results:
+    """Copy the star into one plain Parquet folder per table."""
+    maintenance.copy_star(Warehouse(spark, args.warehouse), args.folder)
+    return {}
+
+
 def run_locations(spark: SparkSession, args: Namespace) -> Results:
     """Print the Parquet folders of a table or, without one, all that is no longer in use."""
     snapshot = Warehouse(spark, args.warehouse).snapshot()
@@ -221,6 +227,7 @@ def make_parser() -> argparse.ArgumentParser:
     compact = add("compact", run_compact, "--warehouse")
     compact.add_argument("table")
     compact.add_argument("--order-by", nargs="+", default=(), metavar="column")
+    add("copy", run_copy, "--warehouse").add_argument("folder", help="a new folder")
     add("locations", run_locations, "--warehouse").add_argument("table", nargs="?")
     return parser
 

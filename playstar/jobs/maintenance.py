@@ -10,6 +10,7 @@ from playstar.concurrency import map_concurrently
 from playstar.plans.quality import row_counts
 from playstar.plans.repair import repaired_table
 from playstar.schemas import STAR
+from playstar.sources import files
 from playstar.sources.warehouse import Warehouse
 
 
@@ -26,6 +27,15 @@ def repair_star(warehouse: Warehouse) -> DataFrame:
     return row_counts(before, "rows_before").join(row_counts(after, "rows_after"), "table_name")
 
 
+def copy_star(warehouse: Warehouse, folder: str) -> None:
+    """Write the five tables as plain ``<folder>/<table>`` Parquet, for tools that expect that.
+
+    The copies are of one and the same load. A table folder that exists already is an error.
+    """
+    for name, rows in warehouse.read_together(STAR).items():
+        rows.write.parquet(files.child(folder, name))
+
+
 def compact(warehouse: Warehouse, name: str, order: Sequence[str] = ()) -> None:
     """Rewrite a table that many appends have scattered over small files, with the same rows.
 

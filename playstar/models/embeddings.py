@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.models.recommender import adjacency
-from playstar.operators.joins import find_hot_keys, salted_join
+from playstar.operators.hot_keys import find_hot_keys
+from playstar.operators.joins import salted_join
 from playstar.plans.sessions import session_plays
 from playstar.sources.scratch import materialize
 

@@ -8,34 +8,15 @@ the join key.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.operators.frames import broadcast_limit, estimated_bytes, shuffle_partitions
+from playstar.operators.frames import broadcast_limit, estimated_bytes
+from playstar.operators.hot_keys import HotKeys, find_hot_keys
 
-SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 200
-MIN_HOT_ROWS = 2_000
-SALTS_PER_TASK = 4
-_FAR = 8
-
-
-class HotKeys(NamedTuple):
-    """Hashes of the keys that would overload a task, and how many ways to split each."""
-
-    hashes: list[int]
-    ways: int
-
-    def include(self, keys: Sequence[str]) -> Column:
-        """True for the rows of a hot key."""
-        return F.xxhash64(*keys).isin(self.hashes)
-
-
-NO_HOT_KEYS = HotKeys([], 1)
+_FAR_SMALLER = 1 / 8
 
 
 def lookup(
@@ -70,50 +51,38 @@ def weighted_lookup(
     else:
         hot = find_hot_keys(profile.select(key).union(dimension.select(key)), [key])
         # Without hot keys, copies are merged after the join's shuffle and need none of their own.
-        placed = dimension if hot.hashes else dimension.repartition(key)
+        placed = dimension if hot else dimension.repartition(key)
         joined = salted_join(counts, _merge_copies(placed).hint("merge"), [key], hot)
     return joined.withColumn(weight, F.col(weight) * F.col("_copies")).drop("_copies")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """True if Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= broadcast_limit(frame)
-
-
-def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that would each fill half a task or more, from a fixed-size sketch of a sample."""
-    sample = frame.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    most_frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS))
-    sampled, frequent = sample.agg(F.count("*"), most_frequent).first()
-    task_rows = sampled / shuffle_partitions(frame)
-    threshold = max(task_rows / 2, MIN_HOT_ROWS * SAMPLE_FRACTION)
-    hot = {key: rows for key, rows in frequent or [] if rows >= threshold}
-    if not hot:
-        return NO_HOT_KEYS
-    return HotKeys(list(hot), math.ceil(SALTS_PER_TASK * max(hot.values()) / task_rows))
-
-
 def salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
     """Join with each hot key's facts dealt over several salts, and its dimension rows on all."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A '{how}' join would repeat the salted rows of the dimension.")
-    if not hot.hashes:
+    if not hot:
         return facts.join(dimension, list(keys), how)
-    is_hot = hot.include(keys)
+    salts = hot.parts(keys)
     # The partition id spreads exact copies. Unlike rand(), a retried task deals the same salts.
-    dealt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(hot.ways))
-    last_salt = F.when(is_hot, hot.ways - 1).otherwise(0)
-    salted = facts.withColumn("_salt", F.when(is_hot, dealt).otherwise(0))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    scattered = F.hash(*facts.columns, F.spark_partition_id())
+    salted = facts.withColumn("_salt", F.pmod(scattered, salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """True if Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(frame) <= broadcast_limit(frame)
+
+
 def _is_worth_a_broadcast(dimension: DataFrame, facts: DataFrame) -> bool:
-    """A broadcast is built by one thread. That pays if it is tiny or far smaller than the facts."""
+    """A broadcast is built by one thread. It pays if it is tiny or far smaller than the facts."""
     size, limit = estimated_bytes(dimension), broadcast_limit(dimension)
-    return size <= limit / _FAR or size <= min(limit, estimated_bytes(facts) / _FAR)
+    if size > limit:
+        return False
+    return size <= limit * _FAR_SMALLER or size / _FAR_SMALLER <= estimated_bytes(facts)
 
 
 def _merge_copies(rows: DataFrame) -> DataFrame:

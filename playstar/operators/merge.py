@@ -29,7 +29,7 @@ def new_rows(incoming: DataFrame, stored: DataFrame, identity: Sequence[str]) ->
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows, and the stored rows of all other keys. Neither side may repeat a key."""
-    rivals = incoming.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
+    rivals = stored.withColumn("_age", F.lit(1)).unionByName(incoming.withColumn("_age", F.lit(0)))
     return first_per_group(rivals, keys, [F.asc("_age")]).drop("_age")
 
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from playstar.functions import utc
 from playstar.functions.rows import ascending
 from playstar.operators.frames import shuffle_partitions
-from playstar.operators.joins import MIN_HOT_ROWS
+from playstar.operators.hot_keys import MIN_HOT_ROWS
 from playstar.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the row's place in these low bits, its partition above them.
 _PLACE_BITS = 33
 _AFTER_ALL_HOURS = 2**62
+# With more tasks than this, a table of some months has too few hours to fill them evenly.
+_MAX_TASKS_FOR_HOURS = 1_000
 
 
 def number_rows(
@@ -46,16 +48,19 @@ def number_rows(
 def number_in_time_order(frame: DataFrame, name: str) -> DataFrame:
     """:func:`number_rows` in ascending order of all columns, the first of which is a time.
 
-    This spares a large table its copy in scratch space. Rows are ranked hour by hour, on top of the
+    This spares the table its copy in scratch space. Rows are ranked hour by hour, on top of the
     count of all earlier hours. Those counts are collected and broadcast, which the calendar bounds
-    at 8,784 a year. If rows pile up in one hour beyond a task's share, the general way is taken.
+    at 8,784 a year. Where an hour would hold more than a task's share, the general way is taken.
     """
-    order = ascending(*frame.columns)
+    order, tasks = ascending(*frame.columns), shuffle_partitions(frame)
+    if tasks > _MAX_TASKS_FOR_HOURS:
+        return number_rows(frame, name, order)
+
     hour = F.coalesce(utc.epoch_hour(frame.columns[0]), F.lit(_AFTER_ALL_HOURS))
     hourly = frame.withColumn("_hour", hour)
     hours = hourly.groupBy("_hour").count().toArrow().sort_by("_hour")
     sizes = hours["count"].to_numpy()
-    if sizes.max(initial=0) > max(sizes.sum() / shuffle_partitions(frame), MIN_HOT_ROWS):
+    if sizes.max(initial=0) > max(sizes.sum() / tasks, MIN_HOT_ROWS):
         return number_rows(frame, name, order)
 
     earlier = pa.table({"_hour": hours["_hour"], "_earlier": sizes.cumsum() - sizes})

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.rows import record
-from playstar.operators.joins import HotKeys, find_hot_keys, lookup, salted_join
+from playstar.operators.hot_keys import HotKeys, find_hot_keys
+from playstar.operators.joins import lookup, salted_join
 from playstar.sources.scratch import materialize
 
 STEPS_PER_CHECKPOINT = 5

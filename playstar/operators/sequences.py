@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playstar.functions import utc
-from playstar.operators.joins import MAX_HOT_KEYS, find_hot_keys
+from playstar.operators.hot_keys import MAX_HOT_KEYS, find_hot_keys
 from playstar.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -146,7 +146,7 @@ def sliced_window(
 def _in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | bool:
     """A condition that holds for the groups of ``rows`` that would overload a task."""
     hot = find_hot_keys(rows, keys)
-    if 0 < len(hot.hashes) < MAX_HOT_KEYS:
-        return hot.include(keys)
+    if 0 < len(hot) < MAX_HOT_KEYS:
+        return hot.parts(keys) > 1
     # Either there are none, or there may be more than could be listed.
-    return bool(hot.hashes)
+    return bool(hot)

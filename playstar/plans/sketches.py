@@ -18,6 +18,7 @@ from playstar.plans.star import TRACK
 HLL_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
+MERGING_TASKS = 512
 
 
 def artist_listeners(log: DataFrame) -> DataFrame:
@@ -63,8 +64,18 @@ def heavy_tracks(log: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     plays = log.filter(is_play() & present(*TRACK))
     track = F.to_json(F.struct(*TRACK))
-    frequent = F.call_function("approx_top_k", track, F.lit(2 * one_in), F.lit(16 * one_in))
-    sketched = plays.agg(frequent.alias("frequent"), F.count("*").alias("total_plays"))
+    counters = F.lit(16 * one_in)
+    # Sketches are merged in two steps, lest a single task get one from every part of the input.
+    shares = plays.withColumn("share", F.spark_partition_id() % MERGING_TASKS).groupBy("share")
+    sketches = shares.agg(
+        F.call_function("approx_top_k_accumulate", track, counters).alias("sketch"),
+        F.count("*").alias("plays"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
+    sketched = sketches.groupBy(F.lit("all")).agg(
+        frequent.alias("frequent"), F.sum("plays").alias("total_plays")
+    )
     items = sketched.select(F.inline("frequent"), "total_plays")
     heavy = items.filter(F.col("count") >= 0.75 * F.col("total_plays") / one_in)
     return heavy.withColumn("track", F.from_json("item", "song string, artist string")).select(

@@ -43,10 +43,15 @@ class StreamJob:
 
         Without an interval, the query ends once it has worked off what has arrived.
         """
+        checkpoint = files.child(warehouse.root, "streams", self.name)
+        has_run = self.name in warehouse.snapshot().progress
+        if has_run and not files.exists(warehouse.spark, checkpoint):
+            raise RuntimeError(f"'{self.name}' has loaded rows, but {checkpoint} is gone.")
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", files.child(warehouse.root, "streams", self.name))
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, batch_id: self._apply_once(batch, batch_id, warehouse))
             .trigger(**trigger)
         )

@@ -14,6 +14,9 @@ from playstar.sources.scratch import CHECKPOINT_SETTING
 from playstar.sources.warehouse import Warehouse
 from tests import made_up
 
+# The tests run thousands of tiny jobs, which end before the JVM's optimizing compiler pays off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -24,7 +27,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -160,8 +160,7 @@ def test_extract_is_ordered_by_user_and_time(built, results_of):
 
 
 def test_sql_sees_the_star_even_as_plain_folders(built, warehouse, results_of):
-    for name, rows in built.read_together(STAR).items():
-        rows.write.parquet(f"{warehouse.root}/{name}")
+    main(["copy", warehouse.root, "--warehouse", built.root])
     statement = "SELECT max(play_day) AS day, (SELECT count(*) FROM users) AS n FROM daily_plays"
     result = results_of("sql", statement, "--warehouse", warehouse.root).read("result")
     assert_rows(result, [(date(2025, 12, 30), 2)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.rows import ascending
 from playstar.functions.utc import DAY_MS
-from playstar.operators import joins, numbering, pruning, sequences
+from playstar.operators import hot_keys, joins, numbering, pruning, sequences
 from tests import made_up
 from tests.compare import assert_rows, assert_same_table, rows_of
 
@@ -39,6 +39,15 @@ def dimension(far_spark):
     return far_spark.range(950).selectExpr("nullif(id % 900, 2) AS key", "id AS detail")
 
 
+def test_a_heavier_key_is_split_into_more_parts(far_spark):
+    rows = far_spark.range(300_000).selectExpr(
+        "CASE WHEN id % 10 < 6 THEN -1 WHEN id % 100 < 40 THEN -2 ELSE id END AS key"
+    )
+    parts = hot_keys.find_hot_keys(rows, ["key"]).parts(["key"])
+    found = rows.select(F.least("key", F.lit(0)), parts).distinct()
+    assert_rows(found, [(-1, 16), (-2, 4), (0, 1)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(facts, dimension, how):
     expected = facts.join(dimension, "key", how)

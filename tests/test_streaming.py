@@ -173,5 +173,9 @@ def test_a_lost_checkpoint_does_not_load_everything_again(spark, warehouse, tmp_
     job = sessions.listening_sessions(stream_log(spark, str(tmp_path)))
     with warehouse.load() as load:
         load.progress[job.name] = 5
+    with pytest.raises(RuntimeError, match="is gone"):
+        job.catch_up(warehouse)
+
+    (tmp_path / "warehouse" / "streams" / job.name).mkdir(parents=True)
     with pytest.raises(StreamingQueryException, match="older than its tables"):
         job.catch_up(warehouse)
