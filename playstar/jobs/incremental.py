@@ -69,7 +69,9 @@ def append_songplays(log: DataFrame, catalog: DataFrame, warehouse: Warehouse) -
     on_touched_days = _on_days_of(log)
     with warehouse.load() as load:
         fact = load.read_or_empty(SONGPLAYS.name, SONGPLAYS.stored_schema)
-        candidates = star.matched_plays(log, catalog)
+        # Repeated records would only make copies of a play, which are dropped anyway.
+        records = catalog.select("title", "artist_name", "song_id", "artist_id").distinct()
+        candidates = star.matched_plays(log, records)
         unseen = new_rows(candidates, fact.filter(on_touched_days), PLAY_IDENTITY)
         last_id = fact.agg(F.max(SONGPLAYS.key)).first()[0] or 0
         new_id = (F.monotonically_increasing_id() + last_id + 1).alias(SONGPLAYS.key)

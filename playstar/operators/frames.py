@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,17 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(nulls).limit(0)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute the frame once, which also tells Spark its size, and keep it until the block ends."""
+    frame.persist()
+    try:
+        frame.count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of tasks that the frame's session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions import utc
 from playstar.functions.rows import any_of
+from playstar.operators.frames import cached
+from playstar.operators.joins import lookup
 from playstar.operators.merge import new_rows
 from playstar.operators.pruning import touched_spans
 from playstar.plans.star import matched_plays
@@ -23,13 +27,10 @@ UNIQUE_EVENTS = "unique_events"
 def json_to_songplays(lines: DataFrame, catalog: DataFrame) -> StreamJob:
     """Match the plays in a stream of JSON lines to a static catalog, and quarantine bad lines."""
 
-    def append(parsed: DataFrame, load: Load) -> None:
-        parsed.persist()
-        try:
+    def append(batch: DataFrame, load: Load) -> None:
+        with cached(batch) as parsed:
             load.append(STREAMED_SONGPLAYS, matched_plays(json_lines.accepted(parsed), catalog))
             load.append(STREAMED_REJECTS, json_lines.rejected(parsed, LOG_FEED))
-        finally:
-            parsed.unpersist()
 
     return StreamJob(STREAMED_SONGPLAYS, json_lines.parse_lines(lines, LOG_FEED), append)
 
@@ -57,11 +58,17 @@ def stored_events(warehouse: Warehouse) -> DataFrame:
 
 def _append_unseen(batch: DataFrame, load: Load) -> None:
     stored = load.read_or_empty(UNIQUE_EVENTS, batch.schema)
-    if load.has(UNIQUE_EVENTS):
-        stored = stored.filter(_on_days_of(batch))
-    unseen = new_rows(batch, stored, batch.columns)
-    # Sorted by time, the files let later batches skip the days that they do not touch.
-    load.append(UNIQUE_EVENTS, unseen.sortWithinPartitions("event_month", "ts"), "event_month")
+    with ExitStack() as caches:
+        if load.has(UNIQUE_EVENTS):
+            # Late events touch weeks of stored ones. Of those, only a hash is shuffled, and whole
+            # rows only where the batch has the same hash.
+            key = F.xxhash64("ts", "user_id", "session_id").alias("_key")
+            nearby = stored.filter(_on_days_of(batch)).select("*", key)
+            shared = nearby.select("_key").distinct().join(batch.select(key).distinct(), "_key")
+            stored = lookup(nearby, caches.enter_context(cached(shared)), ["_key"], "left_semi")
+        # Sorted by time, the files let later batches skip the days that they do not touch.
+        unseen = new_rows(batch, stored, batch.columns).sortWithinPartitions("event_month", "ts")
+        load.append(UNIQUE_EVENTS, unseen, "event_month")
 
 
 def _on_days_of(batch: DataFrame) -> Column:
