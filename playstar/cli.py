@@ -14,7 +14,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstar.jobs import build, constrained, incremental, maintenance, recommend, reporting
+from playstar.jobs import build, checks, constrained, incremental, maintenance, recommend, reporting
 from playstar.plans import charts, extracts, quality, reports
 from playstar.queries import all_queries
 from playstar.schemas import LOG_FEED, SONG_FEED, SONGPLAYS, STAR
@@ -106,7 +106,13 @@ def run_charts(spark: SparkSession, args: Namespace) -> Results:
 
 def run_checks(spark: SparkSession, args: Namespace) -> Results:
     """Check the stored star against its declared rules, and for doubled or misplaced plays."""
-    return reporting.all_checks(spark, args.warehouse)
+    findings = checks.all_findings(Warehouse(spark, args.warehouse))
+    if args.strict:
+        findings = {name: rows.persist() for name, rows in findings.items()}
+        if failed := checks.failed_checks(findings):
+            _deliver(spark, findings, args)
+            raise SystemExit(f"These checks found faults: {', '.join(failed)}.")
+    return findings
 
 
 def run_extract(spark: SparkSession, args: Namespace) -> Results:
@@ -209,7 +215,9 @@ def make_parser() -> argparse.ArgumentParser:
     chart.add_argument("--source", choices=reporting.CHART_SOURCES, default="auto")
     chart.add_argument("--log-data", help=_LOCATIONS["--log-data"])
     chart.add_argument("--top-n", type=int, default=charts.TOP_TRACKS, help="tracks to chart")
-    add("checks", run_checks, "--warehouse")
+    add("checks", run_checks, "--warehouse").add_argument(
+        "--strict", action="store_true", help="end with an error if any check finds a fault"
+    )
     add("extract", run_extract, "--warehouse")
     add("recommend", run_recommend, "--warehouse").add_argument(
         "--train-before", required=True, type=date.fromisoformat, help="the first day held out"
@@ -238,13 +246,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playstar").setLevel(logging.INFO)
     spark = open_session()
-    results = args.run(spark, args)
-    if args.save_to:
-        _save(results, Warehouse(spark, args.save_to))
-    else:
-        for name, rows in results.items():
-            print(name)
-            rows.show(args.rows, truncate=False)
+    _deliver(spark, args.run(spark, args), args)
 
 
 def _ingest(args: Namespace, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -258,6 +260,15 @@ def _follow(job: StreamJob, args: Namespace) -> Results:
     return {job.name: warehouse.read(job.name)} if warehouse.snapshot().has(job.name) else {}
 
 
+def _deliver(spark: SparkSession, results: Results, args: Namespace) -> None:
+    if args.save_to:
+        _save(results, Warehouse(spark, args.save_to))
+        return
+    for name, rows in results.items():
+        print(name)
+        rows.show(args.rows, truncate=False)
+
+
 def _save(results: Results, folder: Warehouse) -> None:
     with folder.load() as load:
         for name, rows in results.items():

@@ -10,6 +10,8 @@ import pytest
 from playstar.cli import main
 from playstar.jobs.reporting import CHART_DATA
 from playstar.schemas import LOG_FEED, SONG_FEED, STAR
+from playstar.sources.jdbc import Database
+from playstar.sources.tables import working_copy
 from playstar.sources.warehouse import Warehouse
 from tests import made_up
 from tests.compare import assert_rows, assert_same_table, rows_of
@@ -146,13 +148,30 @@ def test_charts_without_any_source_say_so(warehouse, tmp_path):
 
 
 def test_checks_find_no_fault_in_a_fresh_star(built, results_of):
-    findings = results_of("checks", "--warehouse", built.root)
+    findings = results_of("checks", "--strict", "--warehouse", built.root)
     counts = dict(zip([*STAR, "orphan_songplays"], [1, 2, 2, 5, 5, 0]))
     assert_rows(findings.read("load_summary"), counts.items())
     assert_rows(findings.read("foreign_keys").select("orphan_rows").distinct(), [(0,)])
     assert_rows(findings.read("duplicate_plays"), [])
 
 
+def test_strict_checks_fail_on_the_faults_that_a_repair_leaves(spark, data_dirs):
+    root = working_copy(spark, data_dirs["awkward"]).root
+    main(["repair", "--warehouse", root])
+    with pytest.raises(SystemExit, match="missing_values, text_lengths, column_types") as failure:
+        main(["checks", "--strict", "--warehouse", root])
+    for mended in ("primary_keys", "foreign_keys", "calendar_fields", "duplicate_plays"):
+        assert mended not in str(failure.value)
+
+
+def test_a_second_export_leaves_the_database_as_it_is(spark, built, warehouse, results_of):
+    options = ["--target", warehouse.root, "--jdbc-url", Database.of_session(spark).url]
+    expected = [(name, rows, 0, rows) for name, rows in zip(STAR, [1, 2, 2, 5, 5])]
+    for _ in range(2):
+        results = results_of("export", "--warehouse", built.root, *options)
+        assert_rows(results.read("exported"), expected)
+
+
 def test_extract_is_ordered_by_user_and_time(built, results_of):
     results = results_of("extract", "--warehouse", built.root)
     heard = [("Ada", "Tide"), ("Ada", "Ash"), ("Ada", "Ash"), ("Ben", "Ash"), ("Ben", "Tide")]
