@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.rows import record
 from playstar.operators.joins import lookup
+from playstar.operators.ranking import most_frequent
 from playstar.sources.scratch import materialize
 
 
@@ -20,37 +21,44 @@ def bipartite_communities(
 ) -> DataFrame:
     """For each node of ``side``: its ``community``, its ``links``, and how many stay ``inside``.
 
-    ``links`` holds distinct pairs. Nodes start spread over ``max_communities`` by hash; most of
-    these die out. Turns end once one adds less than ``min_gain`` to the modularity.
+    ``links`` holds distinct pairs. Each of the ``max_communities`` best linked nodes of ``side``
+    founds a community, and most of these die out. Turns end once one adds less than ``min_gain``
+    to the modularity.
     """
     links = materialize(links)
-    start = F.pmod(F.hash(side), F.lit(max_communities))
-    placed = links.groupBy(side).agg(F.count("*").alias("links"), start.alias("community"))
-    sizes, modularity = _weigh(placed.withColumn("surplus", F.lit(0.0)))
-    fixed, moving = side, other_side
+    placed = materialize(_follow_founders(links, side, other_side, max_communities))
+    shares, modularity = _weigh(placed, max_communities)
+    fixed, moving = other_side, side
     while True:
-        placed = materialize(_move(links, placed, fixed, moving, sizes, max_communities))
-        sizes, reached = _weigh(placed)
+        placed = materialize(_move(links, placed, fixed, moving, shares))
+        shares, reached = _weigh(placed, max_communities)
         if moving == side and reached - modularity < min_gain:
             return placed.select(side, "community", "links", "inside")
         fixed, moving, modularity = moving, fixed, reached
 
 
-def _weigh(placed: DataFrame) -> tuple[dict[int, float], float]:
+def _follow_founders(links: DataFrame, side: str, other_side: str, count: int) -> DataFrame:
+    """Start each node of the other side with its least linked founder, the most telling one."""
+    place = F.array_position(most_frequent(links, side, count), F.col(side))
+    anywhere = F.pmod(F.hash(other_side), F.lit(count))
+    return links.groupBy(other_side).agg(
+        F.count("*").alias("links"),
+        F.coalesce(F.max(F.when(place > 0, place - 1)).cast("int"), anywhere).alias("community"),
+        F.lit(0.0).alias("surplus"),
+    )
+
+
+def _weigh(placed: DataFrame, count: int) -> tuple[list[float], float]:
     """Each community's share of all links, and the modularity. Collects a row per community."""
     rows = placed.groupBy("community").agg(F.sum("links"), F.sum("surplus")).collect()
-    total = sum(links for _, links, _ in rows) or 1
-    shares = {community: links / total for community, links, _ in rows}
+    sizes = {community: links for community, links, _ in rows}
+    total = sum(sizes.values()) or 1
+    shares = [sizes.get(community, 0) / total for community in range(count)]
     return shares, sum(surplus for _, _, surplus in rows) / total
 
 
 def _move(
-    links: DataFrame,
-    placed: DataFrame,
-    fixed: str,
-    moving: str,
-    sizes: dict[int, float],
-    count: int,
+    links: DataFrame, placed: DataFrame, fixed: str, moving: str, shares: list[float]
 ) -> DataFrame:
     """Place each node of the ``moving`` side where it adds most to the modularity."""
     labelled = lookup(links, placed.select(fixed, "community"), [fixed])
@@ -60,7 +68,7 @@ def _move(
         F.sum("inside").alias("links"),
         F.collect_list(F.struct("community", "inside")).alias("options"),
     )
-    chance = F.expr(f"array({', '.join(f'{sizes.get(c, 0.0)}D' for c in range(count))})")
+    chance = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
     rated = F.transform(
         "options",
         lambda option: record(

@@ -1,4 +1,4 @@
-"""The best rows of each group."""
+"""The best rows of each group, and the most frequent values of a column."""
 
 from __future__ import annotations
 
@@ -25,3 +25,9 @@ def first_per_group(
 ) -> DataFrame:
     """One whole row per group: the first in ``order``."""
     return top_per_group(frame, keys, order, 1).drop("position")
+
+
+def most_frequent(frame: DataFrame, column: str, count: int) -> Column:
+    """The column's ``count`` most frequent values as a literal array, the most frequent first."""
+    ranked = frame.groupBy(column).count().orderBy(F.desc("count"), column)
+    return F.lit([value for value, _ in ranked.take(count)])

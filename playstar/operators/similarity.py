@@ -22,7 +22,7 @@ from playstar.functions.rows import bit, record
 from playstar.operators.frames import shuffle_partitions
 from playstar.operators.joins import lookup
 from playstar.operators.numbering import number_rows
-from playstar.operators.ranking import top_per_group
+from playstar.operators.ranking import most_frequent, top_per_group
 from playstar.sources.scratch import materialize
 
 BROAD_MEMBERS = 63
@@ -52,9 +52,7 @@ def _describe(memberships: DataFrame, count: int) -> tuple[DataFrame, DataFrame]
 
     From here on a ``set`` is its number in the order of the ids, which keeps the pairs narrow.
     """
-    breadths = memberships.groupBy("member").count().orderBy(F.desc("count"), "member")
-    broadest = F.lit([member for member, _ in breadths.take(BROAD_MEMBERS)])
-    place = F.array_position(broadest, F.col("member"))
+    place = F.array_position(most_frequent(memberships, "member", BROAD_MEMBERS), F.col("member"))
     marked = memberships.withColumn("bit", F.when(place > 0, bit(place - 1)))
 
     sets = marked.groupBy("id").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -15,8 +16,10 @@ from playstar.operators.pagerank import page_rank
 from playstar.operators.similarity import nearest_sets
 from playstar.plans import graphs
 from playstar.queries import discovery, quality
+from playstar.queries.discovery import TRAIN_BEFORE
+from playstar.sources.tables import read_stored
 from tests import made_up
-from tests.compare import assert_rows, records_of, rows_of, transitions_of
+from tests.compare import assert_rows, records_of, rows_of, session_plays_of, transitions_of
 
 
 def exact_page_rank(edges: list[tuple]) -> dict:
@@ -110,6 +113,23 @@ def test_communities_recover_planted_scenes(spark):
     assert sorted(communities.values()) == list(scenes.values())
 
 
+def test_sessions_held_out_stay_within_the_scenes_found_before(spark, data_dirs):
+    songplays = read_stored(spark, data_dirs["sf0.1"], "songplays")
+    scenes = graphs.artist_communities(songplays.filter(songplays.start_time < TRAIN_BEFORE))
+    scene_of = dict(rows_of(scenes.select("artist_id", "community_id")))
+
+    plays = session_plays_of(records_of(data_dirs["sf0.1"], "dwh_songplays"))
+    later = [p for p in plays if p.start_time >= TRAIN_BEFORE and p.artist_id in scene_of]
+    stays = [
+        scene_of[a.artist_id] == scene_of[b.artist_id]
+        for a, b in pairwise(later)
+        if a.session_id == b.session_id and a.artist_id != b.artist_id
+    ]
+    sizes = Counter(scene_of[play.artist_id] for play in later)
+    by_chance = sum((size / len(later)) ** 2 for size in sizes.values())
+    assert np.mean(stays) > 3 * by_chance
+
+
 @pytest.mark.parametrize("max_distance", [1, 2])
 def test_nearest_text_equals_that_from_all_pairs(spark, max_distance):
     random_source = random.Random(6)
