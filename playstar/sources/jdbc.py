@@ -27,11 +27,32 @@ _SQL_TYPES = {
 }
 
 
-def create_statements(table: Table, text_type: str = "TEXT") -> list[str]:
+@dataclass(frozen=True)
+class Dialect:
+    """A database's type for text of any length, and the units that one character may count for."""
+
+    text_type: str
+    units_per_character: int = 1
+
+    def type_of(self, column: Field) -> str:
+        """The SQL type that holds every value which the column allows."""
+        if column.type != "string":
+            return _SQL_TYPES[column.type]
+        if column.max_length is None:
+            return self.text_type
+        return f"VARCHAR({column.max_length * self.units_per_character})"
+
+
+POSTGRESQL = Dialect("TEXT")
+# Derby measures text in UTF-16 units, of which an emoji takes two.
+DERBY = Dialect("CLOB", units_per_character=2)
+
+
+def create_statements(table: Table, dialect: Dialect = POSTGRESQL) -> list[str]:
     """The DDL of a table with its key, limits and foreign keys, and an index on each of those."""
 
     def column(field: Field) -> str:
-        parts = [_quote(field.name), _sql_type(field, text_type)]
+        parts = [_quote(field.name), dialect.type_of(field)]
         if field.required:
             parts.append("NOT NULL")
         if field.name == table.key:
@@ -78,7 +99,7 @@ class Database:
     def create_if_missing(self, table: Table) -> None:
         """Create the table with its constraints and indexes, unless it is there."""
         if not self.has_table(table.name):
-            self.execute(*create_statements(table, self._text_type))
+            self.execute(*create_statements(table, self._dialect))
 
     def merge(self, table: Table, rows: DataFrame) -> None:
         """Insert or update ``rows`` by key, all or none of them. Times are stored as UTC.
@@ -125,11 +146,11 @@ class Database:
                 return tables.next()
 
     @property
-    def _text_type(self) -> str:
-        return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+    def _dialect(self) -> Dialect:
+        return DERBY if self.url.startswith("jdbc:derby:") else POSTGRESQL
 
     def _merge_statement(self, table: Table, stage: str) -> str:
-        types = {_quote(field.name): _sql_type(field, self._text_type) for field in table.fields}
+        types = {_quote(field.name): self._dialect.type_of(field) for field in table.fields}
         staged = {name: f"CAST(s.{name} AS {sql_type})" for name, sql_type in types.items()}
         columns, values = ", ".join(staged), ", ".join(staged.values())
         if self._first_number(f"SELECT 1 FROM {table.name} FETCH FIRST ROW ONLY") is None:
@@ -162,11 +183,5 @@ class Database:
             connection.commit()
 
 
-def _sql_type(field: Field, text_type: str) -> str:
-    if field.type != "string":
-        return _SQL_TYPES[field.type]
-    return f"VARCHAR({field.max_length})" if field.max_length else text_type
-
-
 def _quote(name: str) -> str:
     return f'"{name}"'

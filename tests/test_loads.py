@@ -202,7 +202,7 @@ def test_repair_leaves_no_faulty_key_and_loses_no_play(spark, awkward):
 def test_database_merge_updates_inserts_and_can_be_repeated(far_spark):
     database = Database.of_session(far_spark)
     first = [("1", "Zoë 🎵", None, "F", "free"), ("", None, None, None, None)]
-    second = [("1", "Zoë 🎵", "O'Neil", "F", "paid"), ("2", "Bo", "", "M", "free")]
+    second = [("1", "Zoë 🎵", "O'Neil", "F", "paid"), ("2", "🎵" * 100, "", "🎵", "free")]
     for rows in (first, second, second):
         database.create_if_missing(USERS)
         database.merge(USERS, made_up.frame(far_spark, "dwh_users", rows))
