@@ -67,15 +67,20 @@ def run_update(spark: SparkSession, args: Namespace) -> Results:
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> Results:
-    """Keep a table current from JSON log files as they arrive."""
+    """Keep tables current from JSON log files as they arrive."""
     lines = json_lines.read_lines(file_stream(spark), args.log_data)
-    if args.table in EVENT_STREAMS:
+    if args.job in EVENT_STREAMS:
         events = json_lines.accepted(json_lines.parse_lines(lines, LOG_FEED))
-        return _follow(EVENT_STREAMS[args.table](events), args)
+        return _follow(EVENT_STREAMS[args.job](events), args)
     if not args.song_data:
-        raise SystemExit("Streaming songplays needs --song-data.")
-    catalog = build.ingest_feed(args.song_data, SONG_FEED, Warehouse(spark, args.warehouse))
-    return _follow(loading.json_to_songplays(lines, catalog), args)
+        raise SystemExit(f"The stream '{args.job}' needs --song-data.")
+    warehouse = Warehouse(spark, args.warehouse)
+    catalog = build.ingest_feed(args.song_data, SONG_FEED, warehouse)
+    if args.job == "songplays":
+        return _follow(loading.json_to_songplays(lines, catalog), args)
+    with warehouse.load() as load:
+        incremental.merge_catalog(catalog, load)
+    return _follow(loading.json_to_star(lines, catalog), args)
 
 
 def run_hold(spark: SparkSession, args: Namespace) -> Results:
@@ -205,7 +210,7 @@ def make_parser() -> argparse.ArgumentParser:
     add("update", run_update, *feeds)
 
     stream = add("stream", run_stream, "--log-data", "--warehouse")
-    stream.add_argument("table", choices=["songplays", *EVENT_STREAMS])
+    stream.add_argument("job", choices=["star", "songplays", *EVENT_STREAMS])
     stream.add_argument("--song-data", help=_LOCATIONS["--song-data"])
     for command in (stream, add("hold", run_hold, "--data-dir", "--warehouse")):
         command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

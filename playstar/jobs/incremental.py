@@ -21,16 +21,24 @@ COUNTED_BATCHES = "daily_track_count_batches"
 
 
 def update_star(log: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> None:
-    """Merge new events and one whole, current export of the catalog into all five tables.
-
-    Parents go first, so a reader never meets a new play whose song or user is still to come.
-    """
-    upsert_dimension(ARTISTS, star.artists(catalog), warehouse)
-    upsert_dimension(SONGS, star.songs(catalog), warehouse)
-    upsert_users(log, warehouse)
+    """Merge new events and a whole, current export of the catalog into the star, in one load."""
     with warehouse.load() as load:
-        _append_instants(star.time_table(log), _on_days_of(log), load)
-    append_songplays(log, catalog, warehouse)
+        merge_catalog(catalog, load)
+        merge_events(log, catalog, load)
+
+
+def merge_catalog(catalog: DataFrame, load: Load) -> None:
+    """Bring the artists and songs in line with a whole export of the catalog."""
+    _upsert(ARTISTS, star.artists(catalog), load)
+    _upsert(SONGS, star.songs(catalog), load)
+
+
+def merge_events(log: DataFrame, catalog: DataFrame, load: Load) -> None:
+    """Add what is new in the events to the users, the time table and the fact."""
+    on_touched_days = _on_days_of(log)
+    _upsert(USERS, star.users(log), load)
+    _append_instants(star.time_table(log), on_touched_days, load)
+    _append_plays(log, catalog, on_touched_days, load)
 
 
 def upsert_users(log: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -54,8 +62,7 @@ def upsert_dimension(table: Table, incoming: DataFrame, warehouse: Warehouse) ->
     Stored keys that nothing came in for stay. Repeated and null keys left by earlier loads go.
     """
     with warehouse.load() as load:
-        before = star.one_per_key(load.read_or_empty(table.name, incoming.schema), table)
-        load.replace(table.name, upsert(before, incoming, [table.key]))
+        before = _upsert(table, incoming, load)
     return label_changes(before, load.read(table.name), table.key)
 
 
@@ -68,14 +75,7 @@ def append_songplays(log: DataFrame, catalog: DataFrame, warehouse: Warehouse) -
     """
     on_touched_days = _on_days_of(log)
     with warehouse.load() as load:
-        fact = load.read_or_empty(SONGPLAYS.name, SONGPLAYS.stored_schema)
-        # Repeated records would only make copies of a play, which are dropped anyway.
-        records = catalog.select("title", "artist_name", "song_id", "artist_id").distinct()
-        candidates = star.matched_plays(log, records)
-        unseen = new_rows(candidates, fact.filter(on_touched_days), PLAY_IDENTITY)
-        last_id = fact.agg(F.max(SONGPLAYS.key)).first()[0] or 0
-        new_id = (F.monotonically_increasing_id() + last_id + 1).alias(SONGPLAYS.key)
-        appended = load.append(SONGPLAYS.name, unseen.select(new_id, "*"))
+        appended = _append_plays(log, catalog, on_touched_days, load)
         _append_instants(appended, on_touched_days, load)
     return appended
 
@@ -107,6 +107,25 @@ def refresh_daily_counts(log: DataFrame, warehouse: Warehouse) -> list[date]:
     return days
 
 
+def _upsert(table: Table, incoming: DataFrame, load: Load) -> DataFrame:
+    """Merge the rows into a dimension, and return the row that each key had before."""
+    before = star.one_per_key(load.read_or_empty(table.name, incoming.schema), table)
+    load.replace(table.name, upsert(before, incoming, [table.key]))
+    return before
+
+
+def _append_plays(
+    log: DataFrame, catalog: DataFrame, on_touched_days: Column, load: Load
+) -> DataFrame:
+    fact = load.read_or_empty(SONGPLAYS.name, SONGPLAYS.stored_schema)
+    # Repeated records would only make copies of a play, which are dropped anyway.
+    records = catalog.select("title", "artist_name", "song_id", "artist_id").distinct()
+    unseen = new_rows(star.matched_plays(log, records), fact.filter(on_touched_days), PLAY_IDENTITY)
+    last_id = fact.agg(F.max(SONGPLAYS.key)).first()[0] or 0
+    new_id = (F.monotonically_increasing_id() + last_id + 1).alias(SONGPLAYS.key)
+    return load.append(SONGPLAYS.name, unseen.select(new_id, "*"))
+
+
 def _on_days_of(log: DataFrame) -> Column:
     """A filter on ``start_time`` that keeps every stored row which a play in ``log`` may equal."""
     instant = F.col("start_time")

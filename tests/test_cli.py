@@ -100,9 +100,9 @@ def test_a_second_build_replaces_the_star_by_the_same_rows(built, feeds):
         assert_same_table(rows, before[name])
 
 
-@pytest.mark.parametrize("command", [["update"], ["refresh", "--refresh-id", "1"]], ids=" ".join)
+@pytest.mark.parametrize("command", ["update", "refresh --refresh-id 1", "stream star"])
 def test_other_loads_fill_an_empty_warehouse_like_a_build(built, feeds, warehouse, command):
-    main([*command, *feeds, "--warehouse", warehouse.root])
+    main([*command.split(), *feeds, "--warehouse", warehouse.root])
     for name, rows in warehouse.read_together(STAR).items():
         assert_same_table(rows.drop("songplay_id"), built.read(name).drop("songplay_id"))
 
@@ -186,8 +186,8 @@ def test_sql_sees_the_star_even_as_plain_folders(built, warehouse, results_of):
 
 
 def test_streams_share_a_warehouse(built, feeds, warehouse):
-    for table in ("songplays", "unique-events"):
-        main(["stream", table, *feeds, "--warehouse", warehouse.root])
+    for job in ("songplays", "unique-events"):
+        main(["stream", job, *feeds, "--warehouse", warehouse.root])
     expected = built.read("songplays").drop("songplay_id")
     assert_same_table(warehouse.read("streamed_songplays"), expected)
     assert warehouse.read("unique_events").count() == len(EVENTS)
