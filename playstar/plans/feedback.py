@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.concurrency import map_concurrently
@@ -15,6 +15,7 @@ from playstar.plans import sessions
 from playstar.sources.scratch import materialize
 
 RANKS_PER_PAGE = 64
+_HALF_PAGE = RANKS_PER_PAGE // 2
 
 
 def heard_pairs(songplays: DataFrame) -> DataFrame:
@@ -51,26 +52,39 @@ def next_songs(songplays: DataFrame, count: int = 5) -> DataFrame:
 
 
 def popular_unheard_songs(heard: DataFrame, count: int = 10) -> DataFrame:
-    """For each listener in :func:`heard_pairs`, the most widely heard songs they never played."""
+    """For each listener in :func:`heard_pairs`, the most widely heard songs they never played.
+
+    The chart of all songs is read in pages, and what a user has heard of a page is one bit mask. A
+    page is crowded if they have heard more than half of it. Only crowded pages push their answer
+    further down, so nearly everyone needs just the first page, and no group is larger than a page.
+    """
     songs = heard.groupBy("song_id").agg(F.count("*").alias("listeners"))
     chart = number_rows(songs, "rank", [F.desc("listeners"), F.asc("song_id")], start=0)
-    heard_ranks = lookup(heard, chart.select("song_id", "rank"), ["song_id"])
-    picks = materialize(_first_unheard_ranks(heard_ranks, count))
+    picks = materialize(_first_unheard_ranks(_heard_pages(heard, chart, count), count))
     return lookup(picks, chart, ["rank"]).select("user_id", "position", "song_id", "listeners")
 
 
-def _first_unheard_ranks(heard: DataFrame, count: int) -> DataFrame:
-    """Each user's ``count`` least ranks from 0 that are not among their heard ones.
-
-    The chart is read in pages, and what a user has heard of a page is one bit mask. A page is
-    crowded if they have heard more than half of it. Only crowded pages push the answer further
-    down, so nearly everyone needs just the first page, and no group is larger than a page.
-    """
-    half = RANKS_PER_PAGE // 2
-    pages = heard.groupBy("user_id", F.floor(F.col("rank") / RANKS_PER_PAGE).alias("page")).agg(
-        F.bit_or(bit(F.col("rank") % RANKS_PER_PAGE)).alias("mask")
+def _heard_pages(heard: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """The ``mask`` of everyone's first ``page``, and of all pages for those who need more."""
+    rank, mask = F.col("rank"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask")
+    places = chart.select(
+        "song_id",
+        F.floor(rank / RANKS_PER_PAGE).alias("page"),
+        bit(rank % RANKS_PER_PAGE).alias("bit"),
     )
-    last_page = F.count_if(F.bit_count("mask") > half) + (count - 1) // half
+    # One page of songs is broadcast.
+    on_top = heard.join(F.broadcast(places.filter(rank < RANKS_PER_PAGE)), "song_id", "left")
+    first_pages = materialize(on_top.groupBy("user_id").agg(F.lit(0).alias("page"), mask))
+
+    avid = first_pages.filter(_is_crowded() | F.lit(count > _HALF_PAGE)).select("user_id")
+    theirs = lookup(heard, materialize(avid), ["user_id"], "left_semi")
+    further = lookup(theirs, places.filter(rank >= RANKS_PER_PAGE), ["song_id"], profile=heard)
+    return first_pages.union(further.groupBy("user_id", "page").agg(mask))
+
+
+def _first_unheard_ranks(pages: DataFrame, count: int) -> DataFrame:
+    """Each user's ``count`` least ranks from 0 that are in none of their masks."""
+    last_page = F.count_if(_is_crowded()) + (count - 1) // _HALF_PAGE
     depths = pages.groupBy("user_id").agg(last_page.alias("last"))
     needed = depths.select("user_id", F.explode(F.sequence(F.lit(0), "last")).alias("page"))
     opened = needed.join(pages, ["user_id", "page"], "left").fillna(0, "mask")
@@ -82,5 +96,9 @@ def _first_unheard_ranks(heard: DataFrame, count: int) -> DataFrame:
     return top_per_group(offers.select("user_id", rank), ["user_id"], [F.asc("rank")], count)
 
 
+def _is_crowded() -> Column:
+    return F.bit_count("mask") > _HALF_PAGE
+
+
 def _known_plays(songplays: DataFrame) -> DataFrame:
     return songplays.filter(is_listener() & present("song_id"))

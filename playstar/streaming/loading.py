@@ -61,6 +61,15 @@ def stored_events(warehouse: Warehouse) -> DataFrame:
     return warehouse.snapshot().read_or_empty(UNIQUE_EVENTS, LOG_FEED.schema).drop("event_month")
 
 
+def on_days_of(batch: DataFrame) -> Column:
+    """A filter on stored events that skips other months' folders, and other days within these."""
+    ts, month = F.col("ts"), F.col("event_month")
+    return ((month == utc.UNKNOWN_MONTH) & ts.isNull()) | any_of(
+        month.between(_month(F.lit(start)), _month(F.lit(end - 1))) & ts.between(start, end - 1)
+        for start, end in touched_spans(batch, "ts")
+    )
+
+
 def _with_quarantine(
     name: str, lines: DataFrame, apply: Callable[[DataFrame, Load], None]
 ) -> StreamJob:
@@ -81,7 +90,7 @@ def _append_unseen(batch: DataFrame, load: Load) -> None:
             # Late events touch weeks of stored ones. Of those, only a hash is shuffled, and whole
             # rows only where the batch has the same hash.
             key = F.xxhash64("ts", "user_id", "session_id").alias("_key")
-            nearby = stored.filter(_on_days_of(batch)).select("*", key)
+            nearby = stored.filter(on_days_of(batch)).select("*", key)
             shared = nearby.select("_key").distinct().join(batch.select(key).distinct(), "_key")
             stored = lookup(nearby, caches.enter_context(cached(shared)), ["_key"], "left_semi")
         # Sorted by time, the files let later batches skip the days that they do not touch.
@@ -89,14 +98,5 @@ def _append_unseen(batch: DataFrame, load: Load) -> None:
         load.append(UNIQUE_EVENTS, unseen, "event_month")
 
 
-def _on_days_of(batch: DataFrame) -> Column:
-    """A filter that skips the folders of other months, and within a month its other days."""
-    ts, month = F.col("ts"), F.col("event_month")
-    return (month == utc.UNKNOWN_MONTH) | any_of(
-        month.between(_month(F.lit(start)), _month(F.lit(end - 1))) & ts.between(start, end - 1)
-        for start, end in touched_spans(batch, "ts")
-    )
-
-
 def _month(epoch_ms: Column) -> Column:
     return utc.month_label(F.timestamp_millis(epoch_ms))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playstar.jobs import build, constrained, incremental, maintenance, marts
@@ -209,6 +210,22 @@ def test_database_merge_updates_inserts_and_can_be_repeated(far_spark):
     assert_rows(far_spark.read.jdbc(database.url, USERS.name), second + first[1:])
 
 
+def test_rows_that_a_retried_task_staged_twice_never_reach_the_database(spark, monkeypatch):
+    write, attempts = DataFrameWriter.jdbc, []
+
+    def double_the_first_attempt(writer, url, table, **options):
+        attempts.append(table)
+        for _ in range(2 if len(attempts) == 1 else 1):
+            write(writer, url, table, "append", **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", double_the_first_attempt)
+    database, users = Database.of_session(spark), [("1", "Ada", "Moss", "F", "free")]
+    database.create_if_missing(USERS)
+    database.merge(USERS, made_up.frame(spark, "dwh_users", users))
+    assert_rows(spark.read.jdbc(database.url, USERS.name), users)
+    assert [database.has_table(stage) for stage in attempts] == [False, False]
+
+
 def test_database_holds_utc_times_whatever_the_zone_of_the_session(far_spark):
     database = Database.of_session(far_spark)
     log = made_up.frame(far_spark, "log_data", [play("2025-03-09 05:30:00.250")])

@@ -11,6 +11,8 @@ from playstar.queries import charts, reports, star
 from playstar.schemas import LOG_FEED
 from playstar.sources import json_lines
 from playstar.sources.tables import read_archived_lines, read_catalog, read_log
+from playstar.streaming import loading
+from tests import made_up
 
 
 @pytest.fixture
@@ -64,6 +66,15 @@ def test_plays_are_counted_before_they_meet_the_catalog(spark, data_dir, plan_of
     assert "HashAggregate" not in steps[join:]
 
 
+def test_the_days_of_a_batch_prune_both_folders_and_files(spark, warehouse, plan_of):
+    events = made_up.frame(spark, "ts bigint, event_month string", [(0, "1970-01")])
+    with warehouse.load() as load:
+        load.replace("events", events, "event_month")
+    plan = plan_of(load.read("events").filter(loading.on_days_of(events)))
+    assert re.search("PartitionFilters: .*1970-01", plan)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(ts,86399999\)", plan)
+
+
 def test_a_filter_on_parsed_lines_does_not_move_below_the_parser(spark, data_dir, plan_of):
     parsed = json_lines.parse_lines(read_archived_lines(spark, data_dir, LOG_FEED), LOG_FEED)
     plan = plan_of(json_lines.accepted(parsed).filter("page = 'NextSong'"))

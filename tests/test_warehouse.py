@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -128,6 +129,13 @@ def test_compaction_keeps_the_rows_in_fewer_files(warehouse, rows, partition_by,
     assert warehouse.snapshot().tables["table"].partition_column == partition_by
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_data_lies_in_the_shared_folder(spark, rows):
     shared = urlparse(scratch.shared_folder(spark)).path
     stored = scratch.materialize(rows(("a", 1)))
