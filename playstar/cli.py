@@ -9,12 +9,22 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstar.jobs import build, checks, constrained, incremental, maintenance, recommend, reporting
+from playstar.functions import utc
+from playstar.jobs import (
+    build,
+    checks,
+    constrained,
+    incremental,
+    maintenance,
+    marts,
+    recommend,
+    reporting,
+)
 from playstar.plans import charts, extracts, quality, reports
 from playstar.queries import all_queries
 from playstar.schemas import LOG_FEED, SONG_FEED, SONGPLAYS, STAR
@@ -66,6 +76,20 @@ def run_update(spark: SparkSession, args: Namespace) -> Results:
     return {"row_counts": quality.row_counts(warehouse.read_together(STAR))}
 
 
+def run_store_months(spark: SparkSession, args: Namespace) -> Results:
+    """Store the fact in one folder per month, or replace some of those months."""
+    warehouse = Warehouse(spark, args.warehouse)
+    stored = marts.store_by_month(warehouse.read(SONGPLAYS.name), warehouse, args.only)
+    return {"months": marts.describe_months(stored)}
+
+
+def run_count_days(spark: SparkSession, args: Namespace) -> Results:
+    """Add the log's new batches to the stored plays per day and track."""
+    warehouse = Warehouse(spark, args.warehouse)
+    days = incremental.refresh_daily_counts(tables.read_log(spark, args.data_dir), warehouse)
+    return {"touched_days": warehouse.snapshot().read(incremental.DAILY_COUNTS, days)}
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> Results:
     """Keep tables current from JSON log files as they arrive."""
     lines = json_lines.read_lines(file_stream(spark), args.log_data)
@@ -92,7 +116,7 @@ def run_hold(spark: SparkSession, args: Namespace) -> Results:
 
 def run_reports(spark: SparkSession, args: Namespace) -> Results:
     """Report the top track per day, week and month, and all-time plays."""
-    rows = reporting.standard_reports(spark, args.warehouse).persist()
+    rows = reporting.standard_reports(spark, args.warehouse, args.since, args.before).persist()
     return {
         name: rows.filter(F.col("report") == name).drop("report")
         for name in reports.STANDARD_REPORTS
@@ -129,7 +153,7 @@ def run_extract(spark: SparkSession, args: Namespace) -> Results:
 def run_recommend(spark: SparkSession, args: Namespace) -> Results:
     """Train the recommender, store it with its lists, and judge it on the later plays."""
     warehouse = Warehouse(spark, args.warehouse)
-    train_before = datetime.combine(args.train_before, time.min, UTC)
+    train_before = utc.midnight(args.train_before)
     recommend.train_and_recommend(warehouse.read(SONGPLAYS.name), train_before, warehouse)
     return warehouse.read_together([recommend.RECOMMENDATIONS, recommend.EVALUATION])
 
@@ -208,6 +232,10 @@ def make_parser() -> argparse.ArgumentParser:
     add("build", run_build, *feeds)
     add("refresh", run_refresh, *feeds).add_argument("--refresh-id", required=True)
     add("update", run_update, *feeds)
+    add("store-months", run_store_months, "--warehouse").add_argument(
+        "--only", nargs="+", metavar="month", help="the months to replace, such as 2025-03"
+    )
+    add("count-days", run_count_days, "--data-dir", "--warehouse")
 
     stream = add("stream", run_stream, "--log-data", "--warehouse")
     stream.add_argument("job", choices=["star", "songplays", *EVENT_STREAMS])
@@ -215,7 +243,9 @@ def make_parser() -> argparse.ArgumentParser:
     for command in (stream, add("hold", run_hold, "--data-dir", "--warehouse")):
         command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    add("reports", run_reports, "--warehouse")
+    report = add("reports", run_reports, "--warehouse")
+    report.add_argument("--since", type=date.fromisoformat, help="the first day to count")
+    report.add_argument("--before", type=date.fromisoformat, help="the first day not to count")
     chart = add("charts", run_charts, "--warehouse", "--charts-dir")
     chart.add_argument("--source", choices=reporting.CHART_SOURCES, default="auto")
     chart.add_argument("--log-data", help=_LOCATIONS["--log-data"])

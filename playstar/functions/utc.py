@@ -6,6 +6,8 @@ and hours from the epoch instead, and take all other fields from the date, which
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ UNKNOWN_MONTH = "unknown"
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
+def midnight(day: dt.date) -> dt.datetime:
+    """The instant at which a UTC day begins."""
+    return dt.datetime.combine(day, dt.time.min, dt.UTC)
+
+
 def epoch_hour(instant: Column | str) -> Column:
     """Whole hours between the epoch and a timestamp."""
     return F.floor(F.unix_millis(instant) / HOUR_MS)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions import utc
+from playstar.functions.rows import any_of
 from playstar.plans import sketches
 from playstar.sources.warehouse import Warehouse
 
@@ -29,7 +31,7 @@ def store_by_month(
         if months is None:
             load.replace(MONTHLY_SONGPLAYS, plays.orderBy(layout), "play_month")
         else:
-            chosen = plays.filter(F.col("play_month").isin(*months)).orderBy(layout)
+            chosen = plays.filter(any_of(map(_in_month, months))).orderBy(layout)
             load.replace_partitions(MONTHLY_SONGPLAYS, chosen, "play_month", emptied=months)
     return load.read(MONTHLY_SONGPLAYS)
 
@@ -49,3 +51,13 @@ def store_daily_audiences(songplays: DataFrame, warehouse: Warehouse) -> DataFra
     with warehouse.load() as load:
         load.replace(DAILY_AUDIENCES, sketches.daily_audiences(songplays))
     return load.read(DAILY_AUDIENCES)
+
+
+def _in_month(month: str) -> Column:
+    """A range of times, which unlike a test of the label lets the scan skip other months."""
+    instant = F.col("start_time")
+    if month == utc.UNKNOWN_MONTH:
+        return instant.isNull()
+    first = date.fromisoformat(f"{month}-01")
+    following = (first + timedelta(days=31)).replace(day=1)
+    return (instant >= utc.midnight(first)) & (instant < utc.midnight(following))

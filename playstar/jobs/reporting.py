@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playstar.functions import utc
 from playstar.plans import charts, reports
-from playstar.schemas import LOG_FEED, STAR
+from playstar.schemas import LOG_FEED, SONGPLAYS, STAR, TIME_TABLE
 from playstar.sources import json_lines
 from playstar.sources.warehouse import Warehouse
 
@@ -13,17 +17,30 @@ CHART_SOURCES = ("auto", "parquet", "json")
 CHART_DATA = "chart_data"
 
 
-def open_star(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """Load the five tables, and offer them and ``daily_plays`` to SQL as temporary views."""
+def open_star(
+    spark: SparkSession, location: str, since: date | None = None, before: date | None = None
+) -> dict[str, DataFrame]:
+    """Load the five tables, and offer them and ``daily_plays`` to SQL as temporary views.
+
+    ``since`` and ``before`` narrow the plays to a range of UTC days. The filter is put on the time
+    table as well, so that both large tables skip the files of other days.
+    """
     star = Warehouse(spark, location).read_together(STAR)
+    for name in (SONGPLAYS.name, TIME_TABLE.name):
+        if since:
+            star[name] = star[name].filter(F.col("start_time") >= utc.midnight(since))
+        if before:
+            star[name] = star[name].filter(F.col("start_time") < utc.midnight(before))
     for name, table in {**star, "daily_plays": reports.daily_track_plays(star)}.items():
         table.createOrReplaceTempView(name)
     return star
 
 
-def standard_reports(spark: SparkSession, location: str) -> DataFrame:
+def standard_reports(
+    spark: SparkSession, location: str, since: date | None = None, before: date | None = None
+) -> DataFrame:
     """The four reports on the warehouse at ``location``, each whole and in its own order."""
-    return reports.standard_reports(open_star(spark, location))
+    return reports.standard_reports(open_star(spark, location, since, before))
 
 
 def write_chart_data(
@@ -42,7 +59,7 @@ def write_chart_data(
     if source not in CHART_SOURCES:
         raise ValueError(f"The source must be one of {CHART_SOURCES}, not '{source}'.")
     stored = Warehouse(spark, warehouse)
-    if source == "parquet" or (source == "auto" and stored.snapshot().has("songplays")):
+    if source == "parquet" or (source == "auto" and stored.snapshot().has(SONGPLAYS.name)):
         points = charts.chart_data_from_star(stored.read_together(STAR), top_n)
     elif log_folder:
         lines = json_lines.read_lines(spark.read, log_folder)

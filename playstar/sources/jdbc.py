@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,25 +78,6 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
-        """The database named by ``spark.playstar.jdbc.url``.
-
-        Without that setting, a single-machine session gets a new embedded Derby database in scratch
-        space. No other process could see that one, so a cluster must name its own.
-        """
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
-        if not scratch.is_single_machine(spark):
-            raise ValueError(f"Set {URL_SETTING} to a database that every executor can reach.")
-        folder = urlparse(files.qualified(spark, scratch.new_folder(spark, "database")))
-        if folder.scheme != "file":
-            raise ValueError(f"Set {URL_SETTING}: Derby cannot run on {folder.scheme} storage.")
-        settings = spark._jvm.java.lang.System.getProperties()
-        settings.putIfAbsent("derby.stream.error.file", files.child(folder.path, "derby.log"))
-        settings.putIfAbsent("derby.storage.pageCacheSize", str(_DERBY_CACHE_PAGES))
-        return cls(spark, f"jdbc:derby:{files.child(folder.path, 'star')};create=true")
-
     def create_if_missing(self, table: Table) -> None:
         """Create the table with its constraints and indexes, unless it is there."""
         if not self.has_table(table.name):
@@ -183,5 +165,36 @@ class Database:
             connection.commit()
 
 
+@contextmanager
+def session_database(spark: SparkSession) -> Iterator[Database]:
+    """The database named by ``spark.playstar.jdbc.url``.
+
+    Without that setting, a single-machine session gets an embedded Derby database in scratch space
+    for as long as the block lasts. No other process could see it, so a cluster must name its own.
+    """
+    if url := spark.conf.get(URL_SETTING, None):
+        yield Database(spark, url)
+        return
+    url = _new_embedded_url(spark)
+    try:
+        yield Database(spark, f"{url};create=true")
+    finally:
+        # Derby reports even a successful shutdown with an exception.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
+
+
+def _new_embedded_url(spark: SparkSession) -> str:
+    if not scratch.is_single_machine(spark):
+        raise ValueError(f"Set {URL_SETTING} to a database that every executor can reach.")
+    folder = urlparse(files.qualified(spark, scratch.new_folder(spark, "database")))
+    if folder.scheme != "file":
+        raise ValueError(f"Set {URL_SETTING}: Derby cannot run on {folder.scheme} storage.")
+    settings = spark._jvm.java.lang.System.getProperties()
+    settings.putIfAbsent("derby.stream.error.file", files.child(folder.path, "derby.log"))
+    settings.putIfAbsent("derby.storage.pageCacheSize", str(_DERBY_CACHE_PAGES))
+    return f"jdbc:derby:{files.child(folder.path, 'star')}"
+
+
 def _quote(name: str) -> str:
     return f'"{name}"'

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from playstar.sources.jdbc import Database, session_database
 from playstar.sources.scratch import CHECKPOINT_SETTING
 from playstar.sources.warehouse import Warehouse
 from tests import made_up
@@ -73,3 +74,9 @@ def side_by_side() -> Iterator[ThreadPoolExecutor]:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, (tmp_path / "warehouse").as_uri())
+
+
+@pytest.fixture
+def database(spark) -> Iterator[Database]:
+    with session_database(spark) as embedded:
+        yield embedded

@@ -10,7 +10,6 @@ import pytest
 from playstar.cli import main
 from playstar.jobs.reporting import CHART_DATA
 from playstar.schemas import LOG_FEED, SONG_FEED, STAR
-from playstar.sources.jdbc import Database
 from playstar.sources.tables import working_copy
 from playstar.sources.warehouse import Warehouse
 from tests import made_up
@@ -120,6 +119,25 @@ def test_reports_come_in_their_order(built, results_of):
     assert report("total") == [("all", "Ash", 3), ("all", "Tide", 2)]
 
 
+def test_reports_can_be_narrowed_to_a_range_of_days(built, results_of):
+    days = ["--since", "2025-01-05", "--before", "2025-01-06"]
+    reports = results_of("reports", "--warehouse", built.root, *days)
+    assert_rows(reports.read("total"), [("all", "Tide", "Band", 1)])
+    assert_rows(reports.read("week"), [("2025-W01", "Tide", "Band", 1)])
+
+
+def test_months_can_be_stored_one_by_one(built, results_of):
+    results = results_of("store-months", "--only", "2025-12", "--warehouse", built.root)
+    assert_rows(results.read("months").select("play_month", "row_count"), [("2025-12", 2)])
+
+
+def test_days_are_counted_once(warehouse, results_of, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, {"log_data": EVENTS[4:]})
+    for expected in ([(date(2025, 12, 30), "Ash", "Band", 2, 2)], []):
+        results = results_of("count-days", "--data-dir", data_dir, "--warehouse", warehouse.root)
+        assert_rows(results.read("touched_days"), expected)
+
+
 @pytest.mark.parametrize(
     "source, has_star, weekdays",
     [
@@ -164,8 +182,8 @@ def test_strict_checks_fail_on_the_faults_that_a_repair_leaves(spark, data_dirs)
         assert mended not in str(failure.value)
 
 
-def test_a_second_export_leaves_the_database_as_it_is(spark, built, warehouse, results_of):
-    options = ["--target", warehouse.root, "--jdbc-url", Database.of_session(spark).url]
+def test_a_second_export_leaves_the_database_as_it_is(built, database, warehouse, results_of):
+    options = ["--target", warehouse.root, "--jdbc-url", database.url]
     expected = [(name, rows, 0, rows) for name, rows in zip(STAR, [1, 2, 2, 5, 5])]
     for _ in range(2):
         results = results_of("export", "--warehouse", built.root, *options)

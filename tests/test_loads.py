@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playstar.jobs import build, constrained, incremental, maintenance, marts
 from playstar.plans import consistency, quality, star, trends
 from playstar.schemas import STAR, TIME_TABLE, USERS
-from playstar.sources.jdbc import Database, create_statements
+from playstar.sources.jdbc import create_statements
 from playstar.sources.tables import read_catalog, read_log, read_star, read_stored, working_copy
 from playstar.sources.warehouse import Load
 from tests import made_up
@@ -200,8 +200,7 @@ def test_repair_leaves_no_faulty_key_and_loses_no_play(spark, awkward):
     assert contents(warehouse) == after
 
 
-def test_database_merge_updates_inserts_and_can_be_repeated(far_spark):
-    database = Database.of_session(far_spark)
+def test_database_merge_updates_inserts_and_can_be_repeated(far_spark, database):
     first = [("1", "Zoë 🎵", None, "F", "free"), ("", None, None, None, None)]
     second = [("1", "Zoë 🎵", "O'Neil", "F", "paid"), ("2", "🎵" * 100, "", "🎵", "free")]
     for rows in (first, second, second):
@@ -210,7 +209,7 @@ def test_database_merge_updates_inserts_and_can_be_repeated(far_spark):
     assert_rows(far_spark.read.jdbc(database.url, USERS.name), second + first[1:])
 
 
-def test_rows_that_a_retried_task_staged_twice_never_reach_the_database(spark, monkeypatch):
+def test_rows_that_a_retried_task_staged_twice_are_stored_once(spark, database, monkeypatch):
     write, attempts = DataFrameWriter.jdbc, []
 
     def double_the_first_attempt(writer, url, table, **options):
@@ -219,15 +218,14 @@ def test_rows_that_a_retried_task_staged_twice_never_reach_the_database(spark, m
             write(writer, url, table, "append", **options)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", double_the_first_attempt)
-    database, users = Database.of_session(spark), [("1", "Ada", "Moss", "F", "free")]
+    users = [("1", "Ada", "Moss", "F", "free")]
     database.create_if_missing(USERS)
     database.merge(USERS, made_up.frame(spark, "dwh_users", users))
     assert_rows(spark.read.jdbc(database.url, USERS.name), users)
     assert [database.has_table(stage) for stage in attempts] == [False, False]
 
 
-def test_database_holds_utc_times_whatever_the_zone_of_the_session(far_spark):
-    database = Database.of_session(far_spark)
+def test_database_holds_utc_times_whatever_the_zone_of_the_session(far_spark, database):
     log = made_up.frame(far_spark, "log_data", [play("2025-03-09 05:30:00.250")])
     database.create_if_missing(TIME_TABLE)
     database.merge(TIME_TABLE, star.time_table(log))
