@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 from playstar.operators.frames import empty_frame
 from playstar.sources import files, scratch
 
+_OWN_FOLDERS = ("data", "manifests", "staging", "streams")
+
 
 class LoadConflictError(RuntimeError):
     """Another load has changed one of this load's tables in the meantime."""
@@ -95,8 +97,10 @@ class Snapshot:
                 elif entry not in used and name not in ("_SUCCESS", "manifests"):
                     yield files.child(self.root, entry)
 
+        plain = (files.child(self.root, name) for name in self.tables if name not in used)
+        superseded = [folder for folder in plain if files.exists(self.spark, folder)]
         earlier = [self._manifest(version) for version in self._versions[:-1]]
-        return [*unused_within("data"), *unused_within("staging"), *earlier]
+        return [*unused_within("data"), *unused_within("staging"), *superseded, *earlier]
 
     def _entry(self, name: str) -> StoredTable:
         if name in self.tables:
@@ -179,6 +183,8 @@ class Load(Snapshot):
                 return
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> StoredTable:
+        if name in _OWN_FOLDERS:
+            raise ValueError(f"'{name}' names a folder of the warehouse, so cannot name a table.")
         folder = f"data/{name}/load={self.version + 1}-{uuid.uuid4().hex}"
         location = files.child(self.root, folder)
         rows.write.parquet(location, partitionBy=partition_by)

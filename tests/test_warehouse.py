@@ -96,6 +96,21 @@ def test_a_plain_parquet_folder_is_a_table_that_stays_as_it_is(spark, warehouse,
     assert_rows(spark.read.parquet(f"{warehouse.root}/table"), [("a", 1)])
 
 
+def test_a_plain_folder_is_unused_only_once_it_has_been_replaced(warehouse, rows):
+    plain = f"{warehouse.root}/table"
+    rows(("a", 1)).write.parquet(plain)
+    with warehouse.load() as load:
+        load.append("table", rows(("b", 2)))
+    assert plain not in warehouse.snapshot().unused_locations()
+    compact(warehouse, "table")
+    assert plain in warehouse.snapshot().unused_locations()
+
+
+def test_a_table_cannot_take_the_name_of_a_warehouse_folder(warehouse, rows):
+    with pytest.raises(ValueError, match="cannot name a table"), warehouse.load() as load:
+        load.replace("data", rows())
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(FileNotFoundError, match="songplays"):
         warehouse.read("songplays")
