@@ -13,6 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _PUBLISHING = threading.Lock()
+_TEMPORARY_FOLDERS: set[str] = set()
 
 
 def child(location: str, *names: str) -> str:
@@ -83,9 +84,20 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _TEMPORARY_FOLDERS.add(location)
     return location
 
 
+def remove_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder of :func:`make_temporary_folder` early. Any other location is refused."""
+    if location not in _TEMPORARY_FOLDERS:
+        raise ValueError(f"{location} is not a temporary folder of this application.")
+    _TEMPORARY_FOLDERS.remove(location)
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

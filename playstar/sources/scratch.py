@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from playstar.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -22,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_single_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="playstar-")
+        folder = files.make_temporary_folder(spark, f"file://{tempfile.gettempdir()}", "playstar")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -38,13 +41,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"playstar-{purpose}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute ``frame`` once into scratch Parquet and return a reader of it.
 
     This cuts the lineage, pins values that depend on partitioning, and gives the optimizer the
     true size of the rows. Later readers scan only the columns they use.
     """
     spark = frame.sparkSession
-    location = files.child(new_folder(spark, "stage"), "rows")
-    frame.write.parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+    folder = new_folder(spark, "stage")
+    location = files.child(folder, "rows")
+    frame.write.options(**parquet_options).parquet(location)
+    stored = spark.read.schema(frame.schema).parquet(location)
+    _FOLDER_OF[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the space of frames that :func:`materialize` returned and that nothing reads any more.
+
+    Any other frame is left alone.
+    """
+    for frame in frames:
+        if folder := _FOLDER_OF.pop(frame, None):
+            files.remove_temporary_folder(frame.sparkSession, folder)
