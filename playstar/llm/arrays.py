@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -52,6 +52,70 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def group_by(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A stable order that brings equal labels together, the distinct labels, and their offsets."""
+    fits_radix_sort = labels.min(initial=0) == 0 and labels.max(initial=0) < 2**16
+    order = np.argsort(labels.astype(np.uint16) if fits_radix_sort else labels, kind="stable")
+    firsts = np.flatnonzero(starts_run(labels[order]))
+    return order, labels[order[firsts]], np.append(firsts, len(order))
+
+
+def pack_leading(*tables: Sequence[np.ndarray]) -> tuple[list[np.ndarray], int]:
+    """Fold as many leading unsigned columns as fit into one 64-bit key, alike for all tables.
+
+    Returns the key of each table, and the number of columns by which it orders their rows.
+    """
+    keys, capacity, used = [np.zeros(len(table[0]), np.uint64) for table in tables], 1, 0
+    for columns in zip(*tables):
+        low = min((int(column.min()) for column in columns if len(column)), default=0)
+        width = max(int(column.max(initial=low)) for column in columns) - low + 1
+        if used and capacity * width >= 2**64:
+            break
+        for key, column in zip(keys, columns):
+            key *= np.uint64(width if used else 0)
+            key += column
+            key -= np.uint64(low)
+        capacity, used = capacity * width, used + 1
+    return keys, used
+
+
+def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The lexicographic order of unsigned columns, and where a new value starts in that order.
+
+    After a sort by the leading columns, only ties that the next columns break are sorted again.
+    """
+    (key,), used = pack_leading(columns)
+    order = _argsort(key)
+    is_new = starts_run(key[order])
+    while columns := columns[used:]:
+        (key,), used = pack_leading(columns)
+        values, tie = key[order], np.cumsum(is_new)
+        is_broken = np.zeros(len(order) + 1, bool)
+        is_broken[tie[starts_run(values) & ~is_new]] = True
+        again = np.flatnonzero(is_broken[tie])
+        better = again[np.lexsort((values[again], tie[again]))]
+        order[again], values[again] = order[better], values[better]
+        is_new |= starts_run(values)
+    return order, is_new
+
+
+def dense_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """How many different rows are less than each row."""
+    order, is_new = sort_rows(columns)
+    ranks = np.empty(len(order), np.uint32)
+    ranks[order] = np.cumsum(is_new, dtype=np.uint32) - 1
+    return ranks
+
+
+def comparable(*tables: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """One number per row of each table, ordered as the rows are across all tables."""
+    keys, used = pack_leading(*tables)
+    if used == len(tables[0]):
+        return keys
+    ranks = dense_ranks([np.concatenate(columns) for columns in zip(*tables)])
+    return np.split(ranks, np.cumsum([len(key) for key in keys])[:-1])
+
+
 def positions_in(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The index of each value in ``table``, or -1."""
     return pc.index_in(pa.array(values), value_set=pa.array(table)).fill_null(-1).to_numpy()
@@ -66,3 +130,27 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The values cut into Arrow lists at the offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def blobs_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The raw bytes of the values, cut at the offsets. Spark moves each cut as a single field."""
+    bounds = (offsets * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def from_blobs(blobs: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that :func:`blobs_of` was given."""
+    joined, itemsize = blobs.combine_chunks(), np.dtype(dtype).itemsize
+    offsets = offsets_of(pc.binary_length(joined).to_numpy() // itemsize)
+    return np.frombuffer(joined.buffers()[2], dtype, offsets[-1]), offsets
+
+
+def _argsort(keys: np.ndarray) -> np.ndarray:
+    """Where a key has room for its row number, sorting values is far faster than sorting indices."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 64:
+        return np.argsort(keys)
+    numbered = keys << np.uint64(bits) | np.arange(len(keys), dtype=np.uint64)
+    numbered.sort()
+    return (numbered & np.uint64((1 << bits) - 1)).view(np.int64)

@@ -39,20 +39,26 @@ def attach(docs: DataFrame, findings: DataFrame, **columns: Callable[[Column], C
 
 
 def with_computed(
-    frame: DataFrame, source: str, compute: Callable[[pa.Array], dict], schema: str
+    frame: DataFrame, source: str, compute: Callable[..., dict], schema: str, *others: str
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` makes from pieces of the column ``source``."""
+    """Add the columns of ``schema``, which ``compute`` returns by name.
+
+    It is given bounded pieces of the column ``source`` as Arrow arrays, then those of any others.
+    """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for piece in pieces(values):
-                yield pa.record_batch(compute(values[piece])).to_struct_array()
+        for batch in batches:
+            columns = batch.flatten()
+            for piece in pieces(columns[0]):
+                computed = compute(*(column[piece] for column in columns))
+                yield pa.record_batch(computed).to_struct_array()
 
     # The optimizer would copy a deterministic function into each filter or function that uses it.
     function = F.arrow_udf(run, schema).asNondeterministic()
     result = spare_name(frame, "computed")
     fields = {name: F.col(result)[name] for name in function.returnType.names}
-    return frame.withColumn(result, function(source)).withColumns(fields).drop(result)
+    computed = frame.withColumn(result, function(F.struct(source, *others)))
+    return computed.withColumns(fields).drop(result)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
@@ -79,13 +85,13 @@ def spare_name(frame: DataFrame, stem: str) -> str:
 
 def store(frame: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute ``frame`` into the shared folder, and drop the shuffle files that this makes idle."""
-    with _shuffle_cleanup(frame.sparkSession):
+    with shuffle_cleanup(frame.sparkSession):
         return materialize(frame, **parquet_options)
 
 
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Turn the cleanup on for a while, unless the user or another thread has decided on it."""
+def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files at its end, unless the session says otherwise."""
     with _SETTINGS:
         is_ours = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
         if is_ours:

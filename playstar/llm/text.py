@@ -79,6 +79,18 @@ def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarr
     return np.add.reduceat(mix(values), offsets_of(chunks)[:-1])
 
 
+def hash_windows(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each start."""
+    octets, hashes = eight_bytes_at(data), np.zeros(len(starts), np.uint64)
+    starts = starts.astype(np.intp)
+    for skipped in range(0, length, 8):
+        hashes ^= octets[skipped:][starts] & _FIRST_BYTES[min(length - skipped, 8)]
+        hashes *= GOLDEN
+        hashes ^= hashes >> 32
+        hashes *= GOLDEN
+    return mix(hashes)
+
+
 def pieces(values: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
     """Slices of about ``size`` bytes or list items, which bound a task's working memory."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
