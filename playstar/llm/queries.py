@@ -13,8 +13,11 @@ from playstar.llm import (
     bpe,
     decontamination,
     language_model,
+    line_dedup,
+    minhash,
     quality_rules,
     secret_scan,
+    substring_dedup,
     tables,
     toxicity,
     url_filter,
@@ -30,6 +33,13 @@ URL_RULES = (
 )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by word pairs, and whether it is the one to keep."""
+    docs = tables.read(spark, data_dir, "documents")
+    grouped = minhash.group_near_duplicates(docs, minhash.Settings(shingle_words=2))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, by known patterns and by random-looking tokens."""
     docs = tables.read(spark, data_dir, "documents")
@@ -115,3 +125,23 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one, exactly or nearly."""
+    cleaned = line_dedup.remove_repeated_lines(tables.read(spark, data_dir, "documents"))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return cleaned.select("doc_id", "n_lines", n_removed, "text")
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and what is left."""
+    cleaned = substring_dedup.remove_repeated_substrings(tables.read(spark, data_dir, "documents"))
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
