@@ -1,19 +1,25 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""A Spark session for the command line, and settings that the library lends to any session."""
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Applied only where the cluster or spark-submit has not set them.
 DEFAULT_SETTINGS = {
     # Results never depend on the zone, but this way times are also displayed in UTC.
     "spark.sql.session.timeZone": "UTC",
-    # The older INT96 timestamps have no statistics, so filters on time could skip no file.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_LENDING = threading.Lock()
+_BORROWERS: Counter[tuple[int, str]] = Counter()
+
 
 def open_session(name: str = "playstar") -> SparkSession:
     """Start or join a session, and fill in :data:`DEFAULT_SETTINGS`."""
@@ -22,3 +28,22 @@ def open_session(name: str = "playstar") -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session those settings that it lacks, until the last thread is done with them."""
+    with _LENDING:
+        lent = [key for key in settings if _BORROWERS[id(spark), key] or not spark.conf.get(key, None)]
+        for key in lent:
+            _BORROWERS[id(spark), key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _LENDING:
+            for key in lent:
+                _BORROWERS[id(spark), key] -= 1
+                if not _BORROWERS[id(spark), key]:
+                    del _BORROWERS[id(spark), key]
+                    spark.conf.unset(key)

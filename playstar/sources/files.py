@@ -47,6 +47,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def data_files(spark: SparkSession, location: str) -> dict[str, int]:
+    """The size of each file at or below the location, but for markers and checksums."""
+    file_system, path = _resolve(spark, location)
+    found = {}
+    for entry in file_system.listStatus(path) if file_system.exists(path) else ():
+        below = entry.getPath().toString()
+        if not below.rpartition("/")[2].startswith(("_", ".")):
+            found |= data_files(spark, below) if entry.isDirectory() else {below: entry.getLen()}
+    return found
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small metadata file."""
     file_system, path = _resolve(spark, location)
@@ -57,6 +68,16 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small metadata file. A reader at the same moment may find it incomplete."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, location: str, text: str) -> bool:
     """Create a small file that appears whole or not at all. False if the location is taken.
 
@@ -64,11 +85,7 @@ def publish_text(spark: SparkSession, location: str, text: str) -> bool:
     """
     file_system, path = _resolve(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_text(spark, draft.toString(), text)
     with _PUBLISHING:
         if not file_system.exists(path) and file_system.rename(draft, path):
             return True
@@ -84,18 +101,24 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    _TEMPORARY_FOLDERS.add(location)
+    _TEMPORARY_FOLDERS.add(file_system.makeQualified(path).toString())
     return location
 
 
-def remove_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Remove a folder of :func:`make_temporary_folder` early. Any other location is refused."""
-    if location not in _TEMPORARY_FOLDERS:
-        raise ValueError(f"{location} is not a temporary folder of this application.")
-    _TEMPORARY_FOLDERS.remove(location)
+def is_temporary(spark: SparkSession, location: str) -> bool:
+    """True for a folder that this run made with :func:`make_temporary_folder`, and all inside it."""
+    parts = qualified(spark, location).split("/")
+    return any("/".join(parts[: depth + 1]) in _TEMPORARY_FOLDERS for depth in range(len(parts)))
+
+
+def remove_temporary(spark: SparkSession, location: str) -> None:
+    """Remove what :func:`is_temporary` before the application ends. Anything else is refused."""
+    if not is_temporary(spark, location):
+        raise ValueError(f"{location} is not in a temporary folder of this application.")
     file_system, path = _resolve(spark, location)
     file_system.delete(path, True)
     file_system.cancelDeleteOnExit(path)
+    _TEMPORARY_FOLDERS.discard(file_system.makeQualified(path).toString())
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

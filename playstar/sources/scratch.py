@@ -63,4 +63,4 @@ def release(*frames: DataFrame) -> None:
     """
     for frame in frames:
         if folder := _FOLDER_OF.pop(frame, None):
-            files.remove_temporary_folder(frame.sparkSession, folder)
+            files.remove_temporary(frame.sparkSession, folder)

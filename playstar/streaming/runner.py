@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playstar.session import lent_settings
 from playstar.sources import files
 from playstar.sources.warehouse import Load, Warehouse
 
@@ -22,8 +21,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -31,12 +28,14 @@ class StreamJob:
 
     The batch's id is published together with its tables. If Spark replays the batch after a crash,
     it is recognized and skipped. Of an aggregation, a batch holds the rows that changed, and
-    ``apply`` must read it exactly once.
+    ``apply`` must read it exactly once. If the job's table takes changes as appends, ``merge``
+    makes its content of them.
     """
 
     name: str
     stream: DataFrame
     apply: Callable[[DataFrame, Load], None]
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(self, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint in the warehouse, and look for input every ``interval``.
@@ -55,13 +54,18 @@ class StreamJob:
             .foreachBatch(lambda batch, batch_id: self._apply_once(batch, batch_id, warehouse))
             .trigger(**trigger)
         )
-        with _STARTING, _state_on_disk(self.stream.sparkSession):
+        # A starting query copies the settings of its session.
+        with lent_settings(self.stream.sparkSession, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, warehouse: Warehouse) -> None:
         """Work off all input that has arrived, then stop."""
         self.start(warehouse).awaitTermination()
 
+    def result(self, warehouse: Warehouse) -> DataFrame:
+        """The current content of the table that bears the job's name."""
+        return self.merge(warehouse.read(self.name))
+
     def _apply_once(self, batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
         load = Load(warehouse.spark, warehouse.root)
         applied = load.progress.get(self.name, -1)
@@ -74,16 +78,3 @@ class StreamJob:
         self.apply(batch, load)
         load.progress[self.name] = batch_id
         load.commit()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session those :data:`STATE_SETTINGS` that it lacks. A starting query copies them."""
-    lent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
