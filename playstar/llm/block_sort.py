@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.llm.arrays import blobs_of, comparable, from_blobs, group_by, pack_leading, sort_rows
-from playstar.llm.corpus import shuffle_cleanup
+from playstar.llm.corpus import SHUFFLE_CLEANUP
+from playstar.session import lent_settings
 from playstar.sources import files, scratch
 
 _SAMPLES_PER_RANGE = 100
@@ -68,7 +69,7 @@ class BlockTable:
         """Add rows, as one more file per bucket."""
         location = files.qualified(self.spark, self._folder)
         writer = rows.repartition(self.buckets, "block").write.bucketBy(self.buckets, "block")
-        with shuffle_cleanup(self.spark):
+        with lent_settings(self.spark, SHUFFLE_CLEANUP):
             writer.saveAsTable(self._name, "parquet", "append", path=location, **_COMPRESSION)
 
     def read(self) -> DataFrame:
@@ -78,7 +79,7 @@ class BlockTable:
     def drop(self) -> None:
         """Remove the table and its folder."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self._name}")
-        files.remove_temporary_folder(self.spark, self._folder)
+        files.remove_temporary(self.spark, self._folder)
 
 
 def per_block(sources: Sequence[DataFrame], work: Callable[..., dict], schema: str) -> DataFrame:

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.llm.text import pieces
+from playstar.session import lent_settings
 from playstar.sources.scratch import materialize
 
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SETTINGS = threading.Lock()
+# Has Spark drop the shuffle files of an action when it ends, and not at some later time.
+SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -85,19 +84,5 @@ def spare_name(frame: DataFrame, stem: str) -> str:
 
 def store(frame: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute ``frame`` into the shared folder, and drop the shuffle files that this makes idle."""
-    with shuffle_cleanup(frame.sparkSession):
+    with lent_settings(frame.sparkSession, SHUFFLE_CLEANUP):
         return materialize(frame, **parquet_options)
-
-
-@contextmanager
-def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files at its end, unless the session says otherwise."""
-    with _SETTINGS:
-        is_ours = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
-        if is_ours:
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if is_ours:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
