@@ -6,6 +6,8 @@ columns of a result, that statement follows the query, and the tests hold the tw
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,14 @@ URL_RULES = (
 )
 
 
+def _lower_sql(text: str) -> str:
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+def _words_sql(text: str) -> str:
+    return rf"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates by word pairs, and whether it is the one to keep."""
     docs = tables.read(spark, data_dir, "documents")
@@ -40,6 +50,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+    WITH RECURSIVE sets AS (
+        SELECT doc_id, list_distinct([array_to_string(w[i : i + 1], ' ')
+            FOR i IN range(1, if(len(w) = 1, 2, len(w)))]) AS shingles
+        FROM (SELECT doc_id, {_words_sql(_lower_sql("text"))} AS w FROM documents)),
+    entries AS (SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
+    links AS MATERIALIZED (
+        SELECT a.doc_id AS one, b.doc_id AS other FROM entries a JOIN entries b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))),
+    reach(doc_id, other) AS (
+        SELECT doc_id, doc_id FROM documents
+        UNION SELECT doc_id, links.other FROM reach JOIN links ON reach.other = one)
+    SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+    FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY 1) USING (doc_id)"""
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, by known patterns and by random-looking tokens."""
     docs = tables.read(spark, data_dir, "documents")
@@ -78,6 +104,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# All columns that do not depend on the neural model, given the ids in a table held_out.
+UNIGRAM_SCORES_SQL = f"""
+    WITH tokens AS (
+        SELECT doc_id, doc_id IN (FROM held_out) AS held_out,
+            unnest({_words_sql(_lower_sql("text"))} || ['']) AS token
+        FROM documents),
+    counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+    totals AS (SELECT sum(c)::BIGINT AS n, count(*) AS v FROM counts)
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+        sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+    FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which of :data:`URL_RULES`."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
@@ -86,6 +125,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+# All columns but the verdict.
+FITTING_RULES_SQL = f"""
+    WITH rules(rule_host, rule_path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+    parts AS (
+        SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['h', 'p']) AS u
+        FROM pages),
+    located AS (SELECT page_id, {_lower_sql("u.h")} AS host, u.p AS path FROM parts)
+    SELECT *, (
+        SELECT arg_max(rule_host || rule_path, len(rule_host || rule_path)) FROM rules
+        WHERE ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)) AS rule
+    FROM located"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document gives away benchmark items, as they are or with other values."""
     docs, benchmark = (tables.read(spark, data_dir, name) for name in ("documents", "benchmark"))
