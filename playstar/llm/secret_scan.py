@@ -57,10 +57,14 @@ class RandomnessModel:
 
     log_ratios: tuple[float, ...]
 
-    def evidence(self, token: Column) -> Column:
-        """The token's log-likelihood ratio in nats; positive speaks for a secret."""
+    def evidence(self, tokens: Column) -> Column:
+        """The log-likelihood ratio of each token in an array; positive speaks for a secret."""
         table = F.expr(f"array({', '.join(f'{ratio:.5f}D' for ratio in self.log_ratios)})")
-        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
+
+        def weigh(token: Column, ratios: Column) -> Column:
+            return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + ratios[step])
+
+        return bind(table, lambda ratios: F.transform(tokens, lambda token: weigh(token, ratios)))
 
 
 def train(samples: DataFrame) -> RandomnessModel:
@@ -109,9 +113,12 @@ def scan(
     """
     text = F.coalesce("text", F.lit(""))
 
-    def looks_random(span: Column) -> Column:
+    def if_random(span: Column, evidence: Column) -> Column:
         needed = F.greatest(F.lit(min_evidence), F.length(span["value"]) * min_evidence_per_char)
-        return model.evidence(span["value"]) >= needed
+        return F.when(evidence >= needed, span)
+
+    def random_ones(spans: Column) -> Column:
+        return F.array_compact(F.zip_with(spans, model.evidence(spans["value"]), if_random))
 
     def without_echoes(spans: Column) -> Column:
         def is_new(span: Column, at: Column) -> Column:
@@ -121,7 +128,7 @@ def scan(
 
         return F.filter(spans, is_new)
 
-    found = F.concat(_known_spans(text), F.filter(_spans(text, LONG_TOKEN), looks_random))
+    found = F.concat(_known_spans(text), bind(_spans(text, LONG_TOKEN), random_ones))
     secrets = F.transform(
         bind(F.sort_array(found), without_echoes),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
