@@ -3,6 +3,8 @@
 Text is split into pre-tokens, which are looked up in two tiers. A minimal perfect hash resolves all
 that are in the vocabulary as a whole. The others are merged from their bytes, lowest rank first,
 with a heap over a linked list, in O(n log n) steps however long the pre-token is.
+
+What counts as a letter or number follows the Unicode version of the ``regex`` package.
 """
 
 from __future__ import annotations
