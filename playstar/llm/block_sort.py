@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playstar.llm.arrays import blobs_of, comparable, from_blobs, group_by, pack_leading, sort_rows
 from playstar.llm.corpus import SHUFFLE_CLEANUP
@@ -23,6 +24,8 @@ from playstar.session import lent_settings
 from playstar.sources import files, scratch
 
 _SAMPLES_PER_RANGE = 100
+_SAMPLED_BLOCKS = 12
+_RANGES_PER_SAMPLED_BLOCK = 100
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
@@ -58,10 +61,10 @@ class Entries:
 
 
 class BlockTable:
-    """A scratch table in the shared folder, bucketed by its column ``block``."""
+    """A scratch table in the shared folder, bucketed by its column ``block``, which counts from 0."""
 
-    def __init__(self, spark: SparkSession, buckets: int) -> None:
-        self.spark, self.buckets = spark, buckets
+    def __init__(self, spark: SparkSession, blocks: int, buckets: int) -> None:
+        self.spark, self.blocks, self.buckets = spark, blocks, buckets
         self._name = f"playstar_blocks_{uuid.uuid4().hex}"
         self._folder = scratch.new_folder(spark, "blocks")
 
@@ -92,6 +95,7 @@ def per_block(sources: Sequence[DataFrame], work: Callable[..., dict], schema: s
 
 def sort_in_waves(
     sources: Sequence[DataFrame],
+    blocks: int,
     describe: Callable[..., list[Entries]],
     dtype: np.dtype,
     count: int,
@@ -108,7 +112,7 @@ def sort_in_waves(
     """
     waves = max(1, math.ceil(count * dtype.itemsize / sizing.wave_bytes))
     tasks_per_wave = max(1, math.ceil(count / waves / sizing.range_size))
-    splitters = _draw_splitters(sources, describe, dtype, count, waves * tasks_per_wave)
+    splitters = _draw_splitters(sources, blocks, describe, dtype, count, waves * tasks_per_wave)
 
     def receive(messages: pa.Table) -> pa.Table:
         return pa.table(finish(messages, *from_blobs(messages["records"], dtype)))
@@ -142,24 +146,30 @@ def unpack_offsets(packed: pa.ChunkedArray) -> np.ndarray:
 
 def _draw_splitters(
     sources: Sequence[DataFrame],
+    blocks: int,
     describe: Callable[..., list[Entries]],
     dtype: np.dtype,
     count: int,
     tasks: int,
 ) -> np.ndarray:
-    """One record fewer than there are tasks, evenly spaced in a sample of a fixed size per task."""
+    """One record fewer than there are tasks, evenly spaced in a sample of a fixed size per task.
+
+    Strings are dealt to blocks at random, so the first few blocks stand for all.
+    """
     if tasks == 1:
         return np.zeros(0, dtype)
+    sampled = min(blocks, _SAMPLED_BLOCKS + tasks // _RANGES_PER_SAMPLED_BLOCK)
 
     def sample(*tables: pa.Table) -> dict:
         families = describe(*tables)
         first, random = families[0], np.random.default_rng(tables[0]["block"][0].as_py())
         eligible = np.flatnonzero(np.broadcast_to(first.wanted, len(first.fields["offset"])))
-        rate = min(1.0, len(families) * tasks * _SAMPLES_PER_RANGE / count)
+        rate = min(1.0, len(families) * tasks * _SAMPLES_PER_RANGE * blocks / sampled / count)
         chosen = random.choice(eligible, random.binomial(len(eligible), rate))
         return {"keys": [list(first.keys)], "records": [first.records(chosen, dtype).tobytes()]}
 
-    drawn = per_block(sources, sample, "keys array<string>, records binary").toArrow()
+    few = [source.filter(F.col("block") < sampled) for source in sources]
+    drawn = per_block(few, sample, "keys array<string>, records binary").toArrow()
     records, _ = from_blobs(drawn["records"], dtype)
     order, _ = sort_rows([records[key] for key in drawn["keys"][0].as_py()])
     return records[order[np.arange(1, tasks) * len(order) // tasks]] if len(order) else records

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playstar.llm import suffix_array
 from playstar.llm.arrays import GOLDEN, blobs_of, group_by, starts_run
@@ -22,6 +24,7 @@ from playstar.llm.block_sort import Sizing
 from playstar.llm.corpus import DOCUMENT_KEY, attach, keyed_texts, store, with_computed
 from playstar.llm.shared_keys import shared_records
 from playstar.llm.text import bytes_of, eight_bytes_at, hash_windows, in_pieces
+from playstar.operators.frames import shuffle_partitions
 from playstar.sources.scratch import release
 
 _MIN_WAVE_BYTES = 1 << 28
@@ -30,7 +33,13 @@ _MAX_CHOICES = 100
 # One anchor in so many starts a new passage, so that near copies have many equal passages.
 _ANCHORS_PER_PASSAGE = 32
 _MAX_PASSAGE_WINDOWS = 1 << 16
-_STRETCH = np.dtype([("start", "i4"), ("count", "u1"), ("cuts", "?")])
+_BYTES_PER_SHARD = 1 << 25
+_PRIME = 2**31 - 1
+_STRETCH = np.dtype([("doc_id", "i8"), ("start", "i4"), ("count", "u1"), ("cuts", "?")])
+_PASSAGES_AT_ONCE = 5_000
+_PASSAGE = pa.schema(
+    {"doc_id": "int64", "text_hash": "int64", "at": "int64", "data": "binary", "copied": "int64"}
+)
 
 
 @dataclass(frozen=True)
@@ -58,26 +67,17 @@ def remove_repeated_substrings(docs: DataFrame, settings: Settings = Settings())
     """
     texts = keyed_texts(docs).dropna()
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sizing = Sizing(settings.range_size, int(max(n_bytes, _MIN_WAVE_BYTES) * settings.wave_share))
     passages = _suspect_passages(texts, n_bytes, settings.length)
-    distinct = store(
-        passages.groupBy("digest")
-        .agg(F.min("doc_id").alias("owner"), F.first("data").alias("data"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    places = passages.withColumn("size", F.length("data")).drop("data")
-    places = store(places.join(distinct.drop("data"), "digest").drop("digest"))
+    packed = suffix_array.pack(passages.dropna(subset="data").drop("copied"), "doc_id", sizing)
+    copies = store(passages.filter("copied > 0").select(*packed.labels, F.lit(0), "copied"))
     release(passages)
 
-    sizing = Sizing(settings.range_size, int(max(n_bytes, _MIN_WAVE_BYTES) * settings.wave_share))
-    packed = suffix_array.pack(distinct, sizing)
-    release(distinct)
     repeats = suffix_array.repeated_spans(packed, settings.length, sizing)
-    whole = {"start": F.lit(0), "end": F.col("size")}
-    spans = places.filter("doc_id = owner").join(repeats, "id")
-    spans = spans.unionByName(places.filter("doc_id > owner").withColumns(whole))
     span = F.struct(*((F.col("at") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    findings = store(spans.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans")))
-    release(places, repeats)
+    by_document = repeats.union(copies).groupBy(*DOCUMENT_KEY)
+    findings = store(by_document.agg(F.sort_array(F.collect_list(span)).alias("spans")))
+    release(copies, repeats)
 
     marked = attach(docs, findings, removed_spans=lambda found: found["spans"])
     schema = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
@@ -118,58 +118,82 @@ def _choices(length: int) -> int:
 
 
 def _suspect_passages(texts: DataFrame, n_bytes: int, length: int) -> DataFrame:
-    """``data`` and its place ``at`` in a document, such that all windows with a shared anchor show."""
+    """Passages of ``data`` ``at`` places in documents, which hold all windows with a shared anchor.
+
+    One that repeats a passage of its own shard has only its length, as ``copied``. So no passage
+    occurs more often than there are shards.
+    """
+    shards = max(shuffle_partitions(texts), n_bytes // _BYTES_PER_SHARD)
 
     def extract(batch: pa.RecordBatch) -> Iterator[dict]:
         for piece in in_pieces([batch], size=_ANCHORED_AT_ONCE):
             stretches = anchored_stretches(piece["text"], length)
             yield {"owner": piece["doc_id"].to_numpy()[stretches.pop("row")], **stretches}
 
-    def by_document(found: np.ndarray) -> dict:
-        order, doc_ids, offsets = group_by(np.ascontiguousarray(found["owner"]))
+    def by_shard(found: np.ndarray) -> dict:
+        order, numbers, offsets = group_by((found["owner"] % _PRIME % shards).astype(np.int32))
         cuts = (found["key"] >> 32) % _ANCHORS_PER_PASSAGE == 0
-        stretches = np.rec.fromarrays([found["start"], found["count"], cuts], dtype=_STRETCH)
-        return {"doc_id": doc_ids, "stretches": blobs_of(stretches.take(order), offsets)}
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches):
-            sources = zip(batch["text"].cast(pa.binary()).to_pylist(), batch["stretches"].to_pylist())
-            found = [
-                (row, start, text[start:end])
-                for row, (text, stretches) in enumerate(sources)
-                for start, end in _passage_bounds(b"".join(stretches), length)
-                if start + length <= len(text)
-            ]
-            if found:
-                rows, starts, data = map(pa.array, zip(*found))
-                keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
-                yield pa.record_batch({**keys, "at": starts, "data": data})
+        fields = [found["owner"], found["start"], found["count"], cuts]
+        stretches = np.rec.fromarrays(fields, dtype=_STRETCH).take(order)
+        return {"shard": numbers, "stretches": blobs_of(stretches, offsets)}
 
     shared = shared_records(
         texts.select("doc_id", "text"),
         extract,
         [("key", "u8"), ("owner", "i8"), ("start", "i4"), ("count", "u1")],
         n_bytes * 3 // (2 * _choices(length) + 1),
-        by_document,
-        "doc_id long, stretches binary",
+        by_shard,
+        "shard int, stretches binary",
     )
-    shared = store(shared.groupBy("doc_id").agg(F.collect_list("stretches").alias("stretches")))
-    schema = "doc_id long, text_hash long, at long, data binary"
-    passages = texts.join(shared, "doc_id").mapInArrow(cut, schema)
-    passages = store(passages.withColumn("digest", F.unhex(F.sha2("data", 256))))
+    shared = store(shared)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for piece in in_pieces(batches) for row in piece.to_pylist())
+        for _, own in groupby(rows, key=lambda row: row["shard"]):
+            for found in batched(_cut_shard(own, length), _PASSAGES_AT_ONCE):
+                yield pa.record_batch(list(zip(*found)), _PASSAGE)
+
+    shard = F.pmod(F.pmod("doc_id", _PRIME), shards).cast("int")
+    rows = texts.withColumns({"shard": shard, "text": F.col("text").cast("binary")})
+    rows = rows.unionByName(shared, allowMissingColumns=True).repartitionById(shards, "shard")
+    rows = rows.sortWithinPartitions("shard", *DOCUMENT_KEY)
+    passages = store(rows.mapInArrow(cut, from_arrow_schema(_PASSAGE)))
     release(shared)
     return passages
 
 
-def _passage_bounds(packed: bytes, length: int) -> Iterator[tuple[int, int]]:
-    """Join a document's adjoining stretches of windows into passages of bytes."""
+def _cut_shard(rows: Iterator[dict], length: int) -> Iterator[tuple]:
+    """A shard's rows are first its stretches, and then its documents by id."""
+    first_seen_in: dict[bytes, int] = {}
+    bounds_of: dict[int, list[tuple[int, int]]] = {}
+    for (doc_id, text_hash), same in groupby(rows, key=lambda r: (r["doc_id"], r["text_hash"])):
+        if doc_id is None:
+            bounds_of = _passage_bounds(b"".join(row["stretches"] for row in same), length)
+            continue
+        text = next(same)["text"]
+        for start, end in bounds_of.get(doc_id, ()):
+            if len(data := text[start:end]) >= length:
+                is_copy = first_seen_in.setdefault(data, doc_id) < doc_id
+                yield doc_id, text_hash, start, *((None, len(data)) if is_copy else (data, 0))
+
+
+def _passage_bounds(packed: bytes, length: int) -> dict[int, list[tuple[int, int]]]:
+    """Join each document's adjoining stretches of windows into passages of bytes."""
     stretches = np.frombuffer(packed, _STRETCH)
-    stretches = stretches.take(np.argsort(stretches["start"]))
-    starts = stretches["start"]
-    ends = np.maximum.accumulate(starts + stretches["count"])
-    is_new = starts_run(starts // _MAX_PASSAGE_WINDOWS) | (stretches["cuts"] & starts_run(starts))
+    doc_ids, documents = np.unique(stretches["doc_id"], return_inverse=True)
+    places = documents << 32 | stretches["start"]
+    order = np.argsort(places)
+    starts, ends = places[order], np.maximum.accumulate((places + stretches["count"])[order])
+    is_new = starts_run(starts // _MAX_PASSAGE_WINDOWS)
+    is_new |= stretches["cuts"][order] & starts_run(starts)
     is_new[1:] |= starts[1:] > ends[:-1]
-    return zip(starts[is_new].tolist(), (ends[np.roll(is_new, -1)] + length - 1).tolist())
+    documents, starts = np.divmod(starts[is_new], 1 << 32)
+    ends = ends[np.roll(is_new, -1)] % (1 << 32) + length - 1
+
+    bounds_of: dict[int, list[tuple[int, int]]] = {}
+    for doc_id, start, end in zip(doc_ids[documents].tolist(), starts.tolist(), ends.tolist()):
+        bounds_of.setdefault(doc_id, []).append((start, end))
+    return bounds_of
 
 
 def _cut_out(texts: pa.Array, sorted_spans: pa.Array) -> dict:

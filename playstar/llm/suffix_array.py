@@ -28,6 +28,7 @@ from playstar.llm.arrays import (
     dense_ranks,
     from_blobs,
     offsets_of,
+    places_within,
     sort_rows,
     starts_run,
 )
@@ -45,84 +46,123 @@ from playstar.llm.text import bytes_of, hash_windows
 from playstar.operators.frames import shuffle_partitions
 
 _DIRECT_DEPTH = 6
-_BLOCKS_PER_BUCKET = 8
+_BLOCKS_PER_BUCKET = 16
 _MAX_BUCKETS = 100_000
+_BLOCK_SCHEMA = """
+    block long, n_strings long, n_bytes long, data binary, sizes binary, owners binary, members binary
+"""
 
 
 @dataclass(frozen=True)
 class _Arrays:
-    """One array of numbers below ``bound`` per block: ``read`` makes it of the block's ``rows``."""
+    """An array of numbers below ``bound`` per block, which ``read`` makes of the block's ``rows``."""
 
     table: BlockTable
     rows: DataFrame
     read: Callable[[pa.Table], np.ndarray]
     bound: int
-    count: int
 
     @property
     def dtype(self) -> np.dtype:
         return np.min_scalar_type(self.bound - 1)
 
 
+@dataclass(frozen=True)
+class _Text(_Arrays):
+    """Arrays of symbols. ``read`` also tells which suffixes are needed; both counts are rough."""
+
+    read: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+    n_symbols: int
+    n_needed: int
+
+
 @dataclass(frozen=True)
 class PackedStrings:
     """Byte strings laid end to end in blocks, ready to be sorted."""
 
     blocks: BlockTable
+    labels: list[str]
+    owners: range
     n_strings: int
     n_bytes: int
 
 
-def pack(strings: DataFrame, sizing: Sizing) -> PackedStrings:
-    """Pack rows of ``id`` and ``owner`` (long) and ``data`` (binary), each far smaller than a block."""
-    n_strings, n_bytes = strings.agg(F.count("*"), F.zeroifnull(F.sum(F.length("data")))).first()
-    n_blocks = max(1, math.ceil(n_bytes / sizing.range_size))
-    blocks = _pack_blocks(strings.select("id", "owner", "data"), n_blocks)
-    return PackedStrings(blocks, n_strings, n_bytes)
+def pack(strings: DataFrame, owner: str, sizing: Sizing) -> PackedStrings:
+    """Pack rows of binary ``data``, each far smaller than a block, and of long columns as labels.
+
+    One label is the ``owner``. Equal strings meet in one block, where they are packed once.
+    """
+    labels = [owner, *(name for name in strings.columns if name not in (owner, "data"))]
+    totals = strings.agg(F.sum(F.length("data")), F.min(owner), F.max(owner)).first()
+    n_bytes, least, greatest = (total or 0 for total in totals)
+
+    def join(rows: pa.Table) -> dict:
+        rows = rows.sort_by([(name, "ascending") for name in labels])
+        distinct = rows["data"].combine_chunks().dictionary_encode()
+        data, bounds = bytes_of(distinct.dictionary)
+        members = np.stack([distinct.indices, *(rows[name] for name in labels)])
+        owners = members[1, np.unique(members[0], return_index=True)[1]]
+        arrays = {"sizes": np.diff(bounds), "owners": owners, "members": members}
+        counts = {"n_strings": [len(owners)], "n_bytes": [len(data)]}
+        packed = {name: [values.tobytes()] for name, values in arrays.items()}
+        return {"block": rows["block"][:1], **counts, "data": [data], **packed}
+
+    spark, n_blocks = strings.sparkSession, max(1, math.ceil(n_bytes / sizing.range_size))
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(strings))
+    buckets = cores * math.ceil(n_blocks / _BLOCKS_PER_BUCKET / cores)
+    table = BlockTable(spark, n_blocks, min(buckets, n_blocks, _MAX_BUCKETS))
+    placed = strings.withColumn("block", F.pmod(F.xxhash64("data"), n_blocks))
+    table.append(per_block([placed], join, _BLOCK_SCHEMA))
+    sizes = table.read().agg(F.sum("n_strings"), F.sum("n_bytes")).first()
+    return PackedStrings(table, labels, range(least, greatest + 1), *(size or 0 for size in sizes))
 
 
 def repeated_spans(strings: PackedStrings, length: int, sizing: Sizing) -> DataFrame:
-    """``id``, ``start`` and ``end`` of what each string repeats from one with a smaller owner.
+    """The labels, ``start`` and ``end`` of what each string repeats from one with a smaller owner.
 
     Together the spans, which may overlap, cover every substring of ``length`` bytes that also occurs
     under a smaller owner. No string may be shorter than that. The blocks are used up.
     """
-    blocks, n_strings, n_bytes = strings.blocks, strings.n_strings, strings.n_bytes
-    text = _Arrays(blocks, blocks.read().select("block", "data"), _bytes_of_block, 256, n_bytes)
+    blocks, labels, least_owner = strings.blocks, strings.labels, strings.owners.start
+    owner_type = np.min_scalar_type(strings.owners.stop - 1 - least_owner)
+
+    def read_text(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        sizes = _array(rows, "sizes")
+        runs = np.stack([sizes - length + 1, np.full_like(sizes, length - 1)], axis=1).ravel()
+        return _array(rows, "data", np.uint8), np.repeat(np.tile([True, False], len(sizes)), runs)
+
+    n_windows = strings.n_bytes - strings.n_strings * (length - 1)
+    text_rows = blocks.read().select("block", "data", "sizes", "owners")
+    text = _Text(blocks, text_rows, read_text, 256, strings.n_bytes, n_windows)
     sample = _rank_sample(text, length, sizing)
+    read_sample = sample.read
 
     def describe(rows: pa.Table, sample_rows: pa.Table) -> list[Entries]:
-        sizes, owners = (np.frombuffer(rows[c][0].as_buffer(), np.int64) for c in ("sizes", "owners"))
-        data, owner_at = rows["data"][0].as_py(), np.repeat(owners, sizes)
-        runs = np.stack([sizes - length + 1, np.full_like(sizes, length - 1)], axis=1).ravel()
-        is_long_enough = np.repeat(np.tile([True, False], len(sizes)), runs)
+        owners = (_array(rows, "owners") - least_owner).astype(owner_type)
+        data, owner_at = rows["data"][0].as_py(), np.repeat(owners, _array(rows, "sizes"))
 
         def extras(offsets: np.ndarray) -> dict:
             return {"owner": owner_at[offsets], "prefix": hash_windows(data, offsets, length)}
 
-        families = _merge_entries(_bytes_of_block(rows), read_sample(sample_rows))
-        return [
-            replace(entries, wanted=is_long_enough[residue::3], extras=extras)
-            for residue, entries in enumerate(families)
-        ]
+        families = _merge_entries(*read_text(rows), read_sample(sample_rows), length)
+        return [replace(entries, extras=extras) for entries in families]
 
-    read_sample = sample.read
     waves = sort_in_waves(
-        [blocks.read().drop("ids"), sample.rows],
+        [text.rows, sample.rows],
+        blocks.blocks,
         describe,
-        np.dtype([*_merge_layout(text, sample), ("owner", "i8"), ("prefix", "u8")]),
-        n_bytes - n_strings * (length - 1),
+        np.dtype([("prefix", "u8"), ("owner", owner_type), *_merge_layout(text, sample)]),
+        n_windows,
         sizing,
         _compare_neighbours,
         "block long, offsets binary, prefix long, owner long",
     )
     verdicts = _collect_waves(blocks, waves)
     sample.table.drop()
-    repeats = _settle_borders(verdicts.read())
     spans = per_block(
-        [blocks.read().select("block", "ids", "sizes"), repeats],
-        lambda rows, found: _spans(rows, found, length),
-        "id long, start long, end long",
+        [blocks.read().drop("data"), _settle_borders(verdicts.read())],
+        lambda rows, repeats: _spans(rows, repeats, labels, length),
+        ", ".join(f"{name} long" for name in (*labels, "start", "end")),
     )
     spans = store(spans)
     blocks.drop()
@@ -130,78 +170,105 @@ def repeated_spans(strings: PackedStrings, length: int, sizing: Sizing) -> DataF
     return spans
 
 
-def _rank_suffixes(text: _Arrays, depth: int, sizing: Sizing) -> _Arrays:
-    """For each position, a rank that orders its suffix rightly on the first ``depth`` symbols."""
+def _rank_suffixes(text: _Text, depth: int, sizing: Sizing) -> _Arrays:
+    """For each needed suffix, a rank that orders it rightly on its first ``depth`` symbols."""
+    read_text = text.read
     if depth <= _DIRECT_DEPTH:
-        return _name(text, lambda symbols: _windows(symbols, depth), text.count, sizing)
+
+        def windows(rows: pa.Table) -> Entries:
+            symbols, needed = read_text(rows)
+            padded = np.pad(symbols, (0, depth))
+            columns = [padded[step:][: len(symbols)] for step in range(depth)]
+            return _tuples(columns, np.arange(len(symbols), dtype=np.uint32), needed)
+
+        return _name(text, windows, depth, text.n_needed, sizing)
+
     sample = _rank_sample(text, depth, sizing)
-    read_text, read_sample = text.read, sample.read
+    read_sample = sample.read
+
+    def describe(rows: pa.Table, sample_rows: pa.Table) -> list[Entries]:
+        return _merge_entries(*read_text(rows), read_sample(sample_rows), depth)
 
     def positions(records: np.ndarray) -> np.ndarray:
         ranks = np.empty(len(records), np.uint32)
         ranks[_merge(records)] = np.arange(len(records), dtype=np.uint32)
         return ranks
 
-    ranks = _ranked(
-        [text, sample],
-        lambda rows, sample_rows: _merge_entries(read_text(rows), read_sample(sample_rows)),
-        _merge_layout(text, sample),
-        text.count,
-        sizing,
-        positions,
-    )
+    layout = _merge_layout(text, sample)
+    ranks = _ranked([text, sample], describe, layout, text.n_needed, sizing, positions)
     sample.table.drop()
     return ranks
 
 
-def _rank_sample(text: _Arrays, depth: int, sizing: Sizing) -> _Arrays:
+def _rank_sample(text: _Text, depth: int, sizing: Sizing) -> _Arrays:
     """The ranks of the suffixes at 1 modulo 3, followed by those at 2 modulo 3."""
-    read, count, shallower = text.read, math.ceil(2 * text.count / 3), math.ceil(depth / 3)
+    read_text, shallower = text.read, math.ceil(depth / 3)
+    counts = [math.ceil(2 * count / 3) for count in (text.n_symbols, text.n_needed)]
     if text.bound <= 256:
         # Three bytes read as one number are their own name, in the order that a sort would give.
-        def names_of(rows: pa.Table) -> np.ndarray:
-            first, second, third = _sampled_triples(read(rows), depth)
-            return (first.astype(np.uint32) << 8 | second) << 8 | third
+        def read_numbers(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            (first, second, third), needed = _sampled_triples(*read_text(rows), depth)
+            return (first.astype(np.uint32) << 8 | second) << 8 | third, needed
+
+        reduced = _Text(text.table, text.rows, read_numbers, 1 << 24, *counts)
+        return _rank_suffixes(reduced, shallower, sizing)
+
+    # Each triple has two places for its name. Which one is filled tells whether it is needed.
+    def triples(rows: pa.Table) -> Entries:
+        columns, needed = _sampled_triples(*read_text(rows), depth)
+        return _tuples(columns, np.arange(0, 2 * len(needed), 2, dtype=np.uint32) + needed)
+
+    names = _name(text, triples, 3, counts[0], sizing)
+    read_places = names.read
 
-        return _rank_suffixes(replace(text, read=names_of, bound=1 << 24, count=count), shallower, sizing)
-    names = _name(text, lambda symbols: _sampled_triples(symbols, depth), count, sizing)
-    ranks = _rank_suffixes(names, shallower, sizing)
+    def read_names(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        places = read_places(rows)
+        idle, needed = np.pad(places, (0, len(places) % 2)).reshape(-1, 2).T
+        return idle | needed, needed > 0
+
+    reduced = _Text(names.table, names.rows, read_names, names.bound, *counts)
+    ranks = _rank_suffixes(reduced, shallower, sizing)
     names.table.drop()
     return ranks
 
 
-def _sampled_triples(symbols: np.ndarray, depth: int) -> list[np.ndarray]:
-    """The sample reaches ``depth`` zeros past the end, so no suffix of interest runs off it."""
-    thirds = (len(symbols) + depth) // 3 + 2
-    padded = np.pad(symbols, (0, 3 * thirds + 2 - len(symbols)))
-    return [
-        np.concatenate([padded[residue + step :: 3][:thirds] for residue in (1, 2)])
-        for step in range(3)
-    ]
+def _sample_half(symbols: np.ndarray, depth: int) -> int:
+    """The sample reaches ``depth`` zeros past the end, so that no suffix runs off it."""
+    return (len(symbols) + depth) // 3 + 2
+
+
+def _sampled_triples(
+    symbols: np.ndarray, needed: np.ndarray, depth: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The three columns of the sample's triples, and which lie within two of a needed suffix."""
+    half = _sample_half(symbols, depth)
+
+    def sampled(values: np.ndarray, lead: int) -> list[np.ndarray]:
+        padded = np.pad(values, (lead, 3 * half + 2 - len(values)))
+        return [
+            np.concatenate([padded[residue + step :: 3][:half] for residue in (1, 2)])
+            for step in range(3)
+        ]
+
+    return sampled(symbols, 0), np.logical_or.reduce(sampled(needed, 2))
 
 
-def _windows(symbols: np.ndarray, depth: int) -> list[np.ndarray]:
-    padded = np.pad(symbols, (0, depth))
-    return [padded[step:][: len(symbols)] for step in range(depth)]
+def _tuples(columns: list[np.ndarray], offsets: np.ndarray, wanted: np.ndarray | bool = True) -> Entries:
+    fields = {f"symbol{step}": column for step, column in enumerate(columns)}
+    return Entries(list(fields), {"offset": offsets, **fields}, wanted)
 
 
 def _name(
-    text: _Arrays, tuples: Callable[[np.ndarray], list[np.ndarray]], count: int, sizing: Sizing
+    text: _Text, tuples: Callable[[pa.Table], Entries], width: int, count: int, sizing: Sizing
 ) -> _Arrays:
-    """Sort tuples of symbols, and name each by the number of different ones before it."""
-    read = text.read
-    keys = [f"symbol{step}" for step, _ in enumerate(tuples(np.zeros(0, text.dtype)))]
-
-    def describe(rows: pa.Table) -> list[Entries]:
-        columns = tuples(read(rows))
-        offsets = np.arange(len(columns[0]), dtype=np.uint32)
-        return [Entries(keys, {"offset": offsets, **dict(zip(keys, columns))})]
+    """Sort tuples of ``width`` symbols, and name each by its place among the different ones."""
+    keys = [f"symbol{step}" for step in range(width)]
 
     def names(records: np.ndarray) -> np.ndarray:
         return dense_ranks([np.ascontiguousarray(records[key]) for key in keys])
 
     layout = [("offset", "u4"), *((key, text.dtype) for key in keys)]
-    return _ranked([text], describe, layout, count, sizing, names)
+    return _ranked([text], lambda rows: [tuples(rows)], layout, count, sizing, names)
 
 
 def _ranked(
@@ -212,7 +279,10 @@ def _ranked(
     sizing: Sizing,
     rank: Callable[[np.ndarray], np.ndarray],
 ) -> _Arrays:
-    """Sort entries, and give each its ``rank`` in its range plus the ranks of all ranges before."""
+    """Sort entries, and give each its ``rank`` in its range plus the ranks of all ranges before.
+
+    Ranks count from 1, which leaves 0 for the offsets without an entry.
+    """
 
     def reply(messages: pa.Table, records: np.ndarray, bounds: np.ndarray) -> dict:
         ranks = rank(records)
@@ -225,22 +295,22 @@ def _ranked(
         }
 
     schema = "block long, range long, width long, offsets binary, ranks binary"
-    frames = [source.rows for source in sources]
-    waves = sort_in_waves(frames, describe, np.dtype(layout), count, sizing, reply, schema)
+    frames, blocks = [source.rows for source in sources], sources[0].table.blocks
+    waves = sort_in_waves(frames, blocks, describe, np.dtype(layout), count, sizing, reply, schema)
     table = _collect_waves(sources[0].table, waves)
     widths = table.read().groupBy("range").agg(F.max("width").alias("width")).toArrow()
-    before = offsets_of(np.bincount(*(column.to_numpy() for column in widths.columns)))
-    bound = max(int(before[-1]), 1)
+    before = 1 + offsets_of(np.bincount(*(column.to_numpy() for column in widths.columns)))
+    bound = int(before[-1])
     before = before.astype(np.min_scalar_type(bound - 1))
 
     def read(rows: pa.Table) -> np.ndarray:
         own, bounds = from_blobs(rows["ranks"], np.uint32)
-        ranks = np.empty(len(own), before.dtype)
-        shifted = own + np.repeat(before[rows["range"].to_numpy()], np.diff(bounds))
-        ranks[unpack_offsets(rows["offsets"])] = shifted
+        offsets = unpack_offsets(rows["offsets"])
+        ranks = np.zeros(int(offsets.max()) + 1, before.dtype)
+        ranks[offsets] = own + np.repeat(before[rows["range"].to_numpy()], np.diff(bounds))
         return ranks
 
-    return _Arrays(table, table.read().drop("width"), read, bound, count)
+    return _Arrays(table, table.read().drop("width"), read, bound)
 
 
 def _merge_layout(text: _Arrays, sample: _Arrays) -> list[tuple]:
@@ -248,13 +318,16 @@ def _merge_layout(text: _Arrays, sample: _Arrays) -> list[tuple]:
     return [("offset", "u4"), ("near", sample.dtype), ("far", sample.dtype), *symbols]
 
 
-def _merge_entries(symbols: np.ndarray, sample_ranks: np.ndarray) -> list[Entries]:
+def _merge_entries(
+    symbols: np.ndarray, needed: np.ndarray, sample_ranks: np.ndarray, depth: int
+) -> list[Entries]:
     """The suffixes by residue, each with two symbols and the two sample ranks within its reach.
 
     ``near`` is the rank one position on and ``far`` the rank two on. For a sampled suffix one of
     these is not in the sample, and its field holds the suffix's own rank instead.
     """
-    ones, twos = np.split(sample_ranks, 2)
+    missing = 2 * _sample_half(symbols, depth) - len(sample_ranks)
+    ones, twos = np.split(np.pad(sample_ranks, (0, missing)), 2)
     following = np.append(symbols[1:], symbols.dtype.type(0))
     by_near, by_far = ("first", "near"), ("first", "second", "far")
     families = [(by_near, ones, twos), (by_near, twos, ones), (by_far, twos, ones[1:])]
@@ -263,7 +336,7 @@ def _merge_entries(symbols: np.ndarray, sample_ranks: np.ndarray) -> list[Entrie
         offsets = np.arange(residue, len(symbols), 3, dtype=np.uint32)
         fields = {"offset": offsets, "near": near[: len(offsets)], "far": far[: len(offsets)]}
         first, second = symbols[residue::3].copy(), following[residue::3]
-        return Entries(keys, {**fields, "first": first, "second": second})
+        return Entries(keys, {**fields, "first": first, "second": second}, needed[residue::3])
 
     return [entries(residue, *family) for residue, family in enumerate(families)]
 
@@ -312,7 +385,7 @@ def _compare_neighbours(messages: pa.Table, records: np.ndarray, bounds: np.ndar
         return pa.table(columns, ["block", "offsets", "prefix", "owner"])
 
     borders = [
-        report((run == run[end]) & ~is_repeat, int(prefixes.view(np.int64)[end]), int(least[end]))
+        report((run == run[end]) & ~is_repeat, int(prefixes[end]) - 2**63, int(least[end]) - 2**63)
         for end in (0, -1)
     ]
     reports = pa.concat_tables([report(is_repeat, None, None), *borders])
@@ -327,9 +400,9 @@ def _settle_borders(verdicts: DataFrame) -> DataFrame:
     return repeats.select("block", "offsets")
 
 
-def _spans(rows: pa.Table, repeats: pa.Table, length: int) -> dict:
-    """Turn a block's repeated suffixes into spans of its strings."""
-    ids, sizes = (np.frombuffer(rows[c][0].as_buffer(), np.int64) for c in ("ids", "sizes"))
+def _spans(rows: pa.Table, repeats: pa.Table, labels: list[str], length: int) -> dict:
+    """Turn a block's repeated suffixes into spans. A later copy of a string is one whole span."""
+    sizes = _array(rows, "sizes")
     bounds = offsets_of(sizes)
     is_repeat = np.zeros(bounds[-1], bool)
     if len(repeats):
@@ -339,35 +412,25 @@ def _spans(rows: pa.Table, repeats: pa.Table, length: int) -> dict:
     edges = np.append(np.flatnonzero(is_new), bounds[-1])
     starts, ends = edges[:-1][is_repeat[is_new]], edges[1:][is_repeat[is_new]] + length - 1
     which = np.searchsorted(bounds, starts, side="right") - 1
-    return {"id": ids[which], "start": starts - bounds[which], "end": ends - bounds[which]}
-
+    per_string = np.bincount(which, minlength=len(sizes))
+    starts = np.concatenate([starts - bounds[which], np.zeros_like(sizes)])
+    ends = np.concatenate([ends - bounds[which], sizes])
 
-def _pack_blocks(strings: DataFrame, n_blocks: int) -> BlockTable:
-    """One row per block, with its strings end to end and their ids, owners and sizes as arrays."""
-
-    def join(rows: pa.Table) -> dict:
-        rows = rows.sort_by([("owner", "ascending"), ("id", "ascending")])
-        data, bounds = bytes_of(rows["data"].combine_chunks())
-        arrays = {"ids": rows["id"], "owners": rows["owner"], "sizes": np.diff(bounds)}
-        packed = {name: [np.asarray(values).tobytes()] for name, values in arrays.items()}
-        return {"block": rows["block"][:1], "data": [data], **packed}
-
-    spark = strings.sparkSession
-    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(strings))
-    buckets = cores * math.ceil(n_blocks / _BLOCKS_PER_BUCKET / cores)
-    table = BlockTable(spark, min(buckets, n_blocks, _MAX_BUCKETS))
-    placed = strings.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
-    schema = "block long, data binary, ids binary, owners binary, sizes binary"
-    table.append(per_block([placed], join, schema))
-    return table
+    string, *members = _array(rows, "members").reshape(len(labels) + 1, -1)
+    is_copy = members[0] > _array(rows, "owners")[string]
+    counts = np.where(is_copy, 1, per_string[string])
+    firsts = np.where(is_copy, len(which) + string, offsets_of(per_string)[string])
+    spans = np.repeat(firsts, counts) + places_within(counts)
+    columns = {name: np.repeat(values, counts) for name, values in zip(labels, members)}
+    return {**columns, "start": starts[spans], "end": ends[spans]}
 
 
-def _bytes_of_block(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(rows["data"][0].as_buffer(), np.uint8)
+def _array(rows: pa.Table, column: str, dtype: type = np.int64) -> np.ndarray:
+    return np.frombuffer(rows[column][0].as_buffer(), dtype)
 
 
 def _collect_waves(like: BlockTable, waves: Iterator[DataFrame]) -> BlockTable:
-    table = BlockTable(like.spark, like.buckets)
+    table = BlockTable(like.spark, like.blocks, like.buckets)
     for wave in waves:
         table.append(wave)
     return table
