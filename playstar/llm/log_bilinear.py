@@ -81,11 +81,13 @@ class LogBilinear(NamedTuple):
     ) -> LogBilinear:
         """The model after one pass over counted n-grams, with ``noise`` as the noise distribution.
 
-        Frequent n-grams are dealt into several examples, so that no single one dominates a batch.
+        Frequent n-grams are dealt into several examples, so that no single one dominates a batch
+        and a corpus of few different n-grams still gets enough steps.
         """
         random = np.random.default_rng(seed)
-        copies = np.ceil(counts / (2 * counts.mean())).astype(np.int64)
-        weights = (counts / copies / counts.mean()).astype(np.float32)
+        heaviest = min(2 * counts.mean(), max(1, counts.sum() / _MIN_STEPS / _NOISE_SAMPLES))
+        copies = np.ceil(counts / heaviest).astype(np.int64)
+        weights = (counts / copies / heaviest).astype(np.float32)
         order = random.permutation(np.repeat(np.arange(len(codes)), copies))
         steps = min(max(_MIN_STEPS, len(order) // _MAX_BATCH), 1 + len(order) // _NOISE_SAMPLES)
         log_odds = np.log(_NOISE_SAMPLES * noise).astype(np.float32)
