@@ -7,6 +7,9 @@ that lists the current folders of every table::
     <root>/data/<table>/load=<id>/[<partition column>=<value>/]part-*.parquet
     <root>/manifests/<version>.json
 
+A table with a ``start_time`` can be filed in one folder per UTC month without gaining a column, so
+that a reader of some days opens only their months.
+
 A load that stops early publishes nothing, and nothing is ever deleted. A plain ``<root>/<table>``
 folder, as any Spark job writes it, counts as that table until a load changes it.
 """
@@ -14,19 +17,29 @@ folder, as any Spark job writes it, counts as that table until a load changes it
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playstar.functions import utc
 from playstar.operators.frames import empty_frame
+from playstar.session import lent_settings
 from playstar.sources import files, scratch
 
+# Spark's default INT96 timestamps have no statistics, so filters on time could skip nothing.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _OWN_FOLDERS = ("data", "manifests", "staging", "streams")
+_MONTH = "utc_month"
+
+logger = logging.getLogger(__name__)
 
 
 class LoadConflictError(RuntimeError):
@@ -35,11 +48,15 @@ class LoadConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest entry. Folders are relative to the root, unless they are full URIs."""
+    """A manifest entry. Folders are relative to the root, unless they are full URIs.
+
+    ``notes`` are figures that spare the next load a scan. Any write to the table clears them.
+    """
 
     schema: dict
     folders: list[str]
     partition_column: str | None = None
+    notes: dict[str, int] = field(default_factory=dict)
 
     def folders_of(self, partitions: Iterable[object]) -> list[str]:
         """The folders of the partitions with these values: dates, numbers or plain words."""
@@ -53,9 +70,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        names = files.list_names(spark, files.child(root, "manifests"))
-        self._versions = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
-        self.version = max(self._versions, default=0)
+        self.version = self._latest_version()
         manifest = {"tables": {}, "progress": {}}
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest(self.version)))
@@ -65,7 +80,15 @@ class Snapshot:
 
     def has(self, name: str) -> bool:
         """True if the table has been loaded, or lies there as a plain folder."""
-        return name in self.tables or files.exists(self.spark, files.child(self.root, name))
+        return name in self.tables or self.has_plain_folder(name)
+
+    def has_plain_folder(self, name: str) -> bool:
+        """True if there is a folder ``<root>/<name>``, which other tools may be reading."""
+        return files.exists(self.spark, files.child(self.root, name))
+
+    def notes(self, name: str) -> dict[str, int]:
+        """What the last load of the table noted about it."""
+        return self.tables[name].notes if name in self.tables else {}
 
     def locations(self, name: str) -> list[str]:
         """The folders that hold the table's rows, for tools that read Parquet themselves."""
@@ -78,6 +101,12 @@ class Snapshot:
             table = replace(table, folders=table.folders_of(partitions))
         return self._read(name, table)
 
+    def read_months(self, name: str, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of the wanted UTC months, such as '2025-03', and any not filed by month."""
+        table = self._entry(name)
+        folders = [f for f in table.folders if not month_of(f) or is_wanted(month_of(f))]
+        return self._read(name, replace(table, folders=folders))
+
     def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
         """The table's rows, or no rows of the given schema before its first load."""
         return self.read(name) if self.has(name) else empty_frame(self.spark, schema)
@@ -99,9 +128,30 @@ class Snapshot:
 
         plain = (files.child(self.root, name) for name in self.tables if name not in used)
         superseded = [folder for folder in plain if files.exists(self.spark, folder)]
-        earlier = [self._manifest(version) for version in self._versions[:-1]]
+        earlier = [self._manifest(old) for old in self._versions() if old < self.version]
         return [*unused_within("data"), *unused_within("staging"), *superseded, *earlier]
 
+    def _latest_version(self) -> int:
+        """Start from the hint that the last load left, so that old manifests need no listing."""
+        version = 0
+        if files.exists(self.spark, self._hint):
+            # A hint that is being rewritten may be empty or fail its checksum.
+            with suppress(ValueError, Py4JJavaError):
+                version = int(files.read_text(self.spark, self._hint))
+        if not (version and files.exists(self.spark, self._manifest(version))):
+            return max(self._versions(), default=0)
+        while files.exists(self.spark, self._manifest(version + 1)):
+            version += 1
+        return version
+
+    def _versions(self) -> list[int]:
+        names = files.list_names(self.spark, files.child(self.root, "manifests"))
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
+    @property
+    def _hint(self) -> str:
+        return files.child(self.root, "manifests", "latest")
+
     def _entry(self, name: str) -> StoredTable:
         if name in self.tables:
             return self.tables[name]
@@ -141,13 +191,40 @@ class Load(Snapshot):
         """Make ``rows`` the whole table."""
         self.tables[name] = self._write(name, rows, partition_by)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be, and return them as written."""
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        instead_of: Iterable[str] = (),
+    ) -> DataFrame:
+        """Add ``rows`` to the table, creating it if need be, and return them as written.
+
+        They take the place of the table's locations in ``instead_of``.
+        """
         stored = self._table_to_extend(name, rows, partition_by)
         written = self._write(name, rows.select(_column_names(stored)), partition_by)
-        self.tables[name] = replace(written, folders=stored.folders + written.folders)
+        kept = self._folders_without(stored, instead_of)
+        self.tables[name] = replace(written, folders=kept + written.folders)
         return self._read(name, written)
 
+    def add_by_month(self, name: str, rows: DataFrame, instead_of: Iterable[str] = ()) -> DataFrame:
+        """:meth:`append` in one folder per UTC month, sorted by ``start_time``."""
+        stored = self._table_to_extend(name, rows, None)
+        filed = rows.select(*_column_names(stored), utc.month_label("start_time").alias(_MONTH))
+        added = self._write(name, filed.sortWithinPartitions(_MONTH, "start_time"), _MONTH).folders
+        kept = self._folders_without(stored, instead_of)
+        self.tables[name] = StoredTable(stored.schema, kept + added)
+        return self._read(name, StoredTable(stored.schema, added))
+
+    def clear(self, name: str, schema: StructType) -> None:
+        """Make the table an empty one of this schema."""
+        self.tables[name] = StoredTable(schema.jsonValue(), [])
+
+    def note(self, name: str, **figures: int) -> None:
+        """Keep figures with a table that this load has written."""
+        self.tables[name] = replace(self.tables[name], notes=figures)
+
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, emptied: Iterable[object] = ()
     ) -> None:
@@ -180,20 +257,29 @@ class Load(Snapshot):
             manifest = {"tables": entries, "progress": current.progress | progress}
             text = json.dumps(manifest, indent=1, sort_keys=True)
             if files.publish_text(self.spark, self._manifest(current.version + 1), text):
-                return
+                break
+        files.write_text(self.spark, self._hint, str(current.version + 1))
+        for name, table in tables.items():
+            if table.folders != [name] and self.has_plain_folder(name):
+                logger.warning("The plain folder '%s' in %s lacks this load.", name, self.root)
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> StoredTable:
         if name in _OWN_FOLDERS:
             raise ValueError(f"'{name}' names a folder of the warehouse, so cannot name a table.")
         folder = f"data/{name}/load={self.version + 1}-{uuid.uuid4().hex}"
         location = files.child(self.root, folder)
-        rows.write.parquet(location, partitionBy=partition_by)
+        with lent_settings(rows.sparkSession, PARQUET_SETTINGS):
+            rows.write.parquet(location, partitionBy=partition_by)
         folders = [folder]
         if partition_by:
             entries = files.list_names(self.spark, location)
             folders = [f"{folder}/{e}" for e in entries if e.startswith(f"{partition_by}=")]
         return StoredTable(rows.schema.jsonValue(), folders, partition_by)
 
+    def _folders_without(self, table: StoredTable, locations: Iterable[str]) -> list[str]:
+        outdated = set(locations)
+        return [f for f, at in zip(table.folders, self._locations(table)) if at not in outdated]
+
     def _table_to_extend(self, name: str, rows: DataFrame, partition_by: str | None) -> StoredTable:
         if not self.has(name):
             return StoredTable(rows.schema.jsonValue(), [], partition_by)
@@ -244,6 +330,12 @@ class Warehouse:
         load.commit()
 
 
+def month_of(location: str) -> str | None:
+    """The UTC month of a folder that :meth:`Load.add_by_month` wrote; None for any other."""
+    column, _, month = _leaf(location).partition("=")
+    return month if column == _MONTH else None
+
+
 def _changes(before: Mapping[str, object], after: Mapping[str, object]) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}
 

@@ -10,7 +10,7 @@ import pytest
 
 from playstar.concurrency import map_concurrently
 from playstar.jobs.maintenance import compact
-from playstar.sources import scratch
+from playstar.sources import files, merging, scratch
 from playstar.sources.warehouse import LoadConflictError, Warehouse
 from tests import made_up
 from tests.compare import assert_rows
@@ -144,6 +144,41 @@ def test_compaction_keeps_the_rows_in_fewer_files(warehouse, rows, partition_by,
     assert warehouse.snapshot().tables["table"].partition_column == partition_by
 
 
+def test_the_current_manifest_is_found_without_a_listing(warehouse, rows, tmp_path, monkeypatch):
+    for batch in range(4):
+        with warehouse.load() as load:
+            load.progress["job"] = batch
+    hint = tmp_path / "warehouse" / "manifests" / "latest"
+    hint.write_text("torn")
+    assert warehouse.snapshot().version == 4
+    files.write_text(warehouse.spark, str(hint), "2")
+    monkeypatch.setattr(files, "list_names", None)
+    assert warehouse.snapshot().progress == {"job": 3}
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_part(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_PARTS", 3)
+    table = merging.MergingTable("table", lambda r: r.groupBy("part").max().toDF("part", "number"))
+    with warehouse.load() as load:
+        table.add(load, rows(*((str(number), 0) for number in range(20_000))))
+        [large] = load.locations("table")
+        for number in range(1, 6):
+            table.add(load, rows(("7", number)))
+    assert large in load.locations("table") and len(load.locations("table")) <= 3
+    assert_rows(table.read(load).selectExpr("count(*)", "sum(number)"), [(20_000, 5)])
+
+
+def test_only_this_runs_scratch_space_can_be_released(spark, rows, tmp_path):
+    stored = scratch.materialize(rows(("a", 1)))
+    [file, *_] = stored.inputFiles()
+    scratch.release(stored.select("part"))
+    assert files.exists(spark, file)
+    scratch.release(stored)
+    assert not files.exists(spark, file)
+    with pytest.raises(ValueError, match="not in a temporary folder"):
+        files.remove_temporary(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
