@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.concurrency import map_concurrently
 from playstar.functions import utc
 from playstar.plans import charts, reports
 from playstar.schemas import LOG_FEED, SONGPLAYS, STAR, TIME_TABLE
@@ -14,7 +15,6 @@ from playstar.sources import json_lines
 from playstar.sources.warehouse import Warehouse
 
 CHART_SOURCES = ("auto", "parquet", "json")
-CHART_DATA = "chart_data"
 
 
 def open_star(
@@ -22,16 +22,20 @@ def open_star(
 ) -> dict[str, DataFrame]:
     """Load the five tables, and offer them and ``daily_plays`` to SQL as temporary views.
 
-    ``since`` and ``before`` narrow the plays to a range of UTC days. The filter is put on the time
-    table as well, so that both large tables skip the files of other days.
+    ``since`` and ``before`` narrow the plays and the time table to a range of UTC days. Only the
+    folders of those months are opened. No rows are read until a result is asked for.
     """
-    star = Warehouse(spark, location).read_together(STAR)
+    first = f"{since:%Y-%m}" if since else ""
+    last = f"{before - timedelta(days=1):%Y-%m}" if before else utc.UNKNOWN_MONTH
+    snapshot = Warehouse(spark, location).snapshot()
+    star = {name: snapshot.read_months(name, lambda month: first <= month <= last) for name in STAR}
     for name in (SONGPLAYS.name, TIME_TABLE.name):
         if since:
             star[name] = star[name].filter(F.col("start_time") >= utc.midnight(since))
         if before:
             star[name] = star[name].filter(F.col("start_time") < utc.midnight(before))
-    for name, table in {**star, "daily_plays": reports.daily_track_plays(star)}.items():
+    views = {**star, "daily_plays": reports.daily_track_plays(star, sample=False)}
+    for name, table in views.items():
         table.createOrReplaceTempView(name)
     return star
 
@@ -54,7 +58,7 @@ def write_chart_data(
     """Write one Parquet folder per chart below ``output``, and return their locations by chart.
 
     The ``source`` 'parquet' reads the star at ``warehouse``, 'json' the log in ``log_folder``, and
-    'auto' the star if it has a songplays table. A chart without any point gets no folder.
+    'auto' the star if it has a songplays table. A chart without points gets an empty data set.
     """
     if source not in CHART_SOURCES:
         raise ValueError(f"The source must be one of {CHART_SOURCES}, not '{source}'.")
@@ -69,5 +73,5 @@ def write_chart_data(
         raise ValueError("The charts are to be made from the JSON log, but no log folder is given.")
 
     with Warehouse(spark, output).load() as load:
-        load.replace(CHART_DATA, points, partition_by="chart")
-    return {location.rpartition("=")[2]: location for location in load.locations(CHART_DATA)}
+        map_concurrently(spark, lambda chart: load.replace(chart, points[chart]), points)
+    return {chart: load.locations(chart)[0] for chart in points}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import sys
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -41,9 +43,22 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 def broadcast_limit(frame: DataFrame) -> int:
     """The bytes up to which the frame's session allows a broadcast; negative if it allows none."""
-    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """The size that ``explain('cost')`` shows for the frame, derived from that of its files."""
+    """The size that ``explain('cost')`` shows for the frame, derived from that of its files.
+
+    No public method returns it. Where the plan is out of reach, as on Spark Connect, a frame counts
+    as huge, which leads to the plans that are safe at any size.
+    """
+    if not hasattr(frame, "_jdf"):
+        return sys.maxsize
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """True if Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(frame) <= broadcast_limit(frame)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstar.operators.frames import shuffle_partitions
+from playstar.operators.frames import shuffle_partitions, union_all
 
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 2_000
@@ -43,16 +43,41 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     A key gets parts in proportion to its rows, as a power of two so that there are few sizes.
     """
-    sample = frame.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    # The rollup adds the size of the whole sample, under a null hash.
-    counts = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    return _hot_per_join([_sample(frame, {0: keys})], 1)[0]
+
+
+def find_hot_join_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
+    """:func:`find_hot_keys` on both sides of a fact's joins, by key, in one scan of the fact."""
+    joins = {number: [key] for number, key in enumerate(dimensions)}
+    if not joins:
+        return {}
+    others = [_sample(dimensions[key], {number: [key]}) for number, (key,) in joins.items()]
+    return dict(zip(dimensions, _hot_per_join([_sample(fact, joins), *others], len(joins))))
+
+
+def _sample(frame: DataFrame, joins: Mapping[int, Sequence[str]]) -> DataFrame:
+    """The ``hash`` of the keys of each numbered ``join``, for a sample of the rows."""
+    sample = frame.select(*{key for keys in joins.values() for key in keys})
+    hashes = [part for number, keys in joins.items() for part in (F.lit(number), F.xxhash64(*keys))]
+    entries = F.explode(F.create_map(hashes)).alias("join", "hash")
+    return sample.sample(SAMPLE_FRACTION, seed=0).select(entries)
+
+
+def _hot_per_join(samples: Sequence[DataFrame], joins: int) -> list[HotKeys]:
+    # The second grouping adds the size of each join's whole sample, under a null hash.
+    counts = union_all(samples).groupingSets([["join", "hash"], ["join"]], "join", "hash").count()
     frequent = counts.filter(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
-    heaviest = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    rows_per_task = heaviest.pop(None, 0) / shuffle_partitions(frame)
-    return HotKeys(
-        {
-            key: 2 ** math.ceil(math.log2(PARTS_PER_TASK * rows / rows_per_task))
-            for key, rows in heaviest.items()
-            if rows >= rows_per_task / 2
-        }
-    )
+    heaviest = frequent.orderBy(F.desc("count")).take(joins * (MAX_HOT_KEYS + 1))
+
+    def hot_keys(number: int) -> HotKeys:
+        sizes = {key: rows for join, key, rows in heaviest if join == number}
+        rows_per_task = sizes.pop(None, 0) / shuffle_partitions(counts)
+        return HotKeys(
+            {
+                key: 2 ** math.ceil(math.log2(PARTS_PER_TASK * rows / rows_per_task))
+                for key, rows in sizes.items()
+                if rows >= rows_per_task / 2 > 0
+            }
+        )
+
+    return [hot_keys(number) for number in range(joins)]

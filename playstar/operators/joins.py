@@ -8,13 +8,13 @@ the join key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.operators.frames import broadcast_limit, estimated_bytes
-from playstar.operators.hot_keys import HotKeys, find_hot_keys
+from playstar.operators.frames import broadcast_limit, estimated_bytes, fits_broadcast
+from playstar.operators.hot_keys import HotKeys, find_hot_join_keys, find_hot_keys
 
 _FAR_SMALLER = 1 / 8
 
@@ -35,25 +35,50 @@ def lookup(
     if _is_worth_a_broadcast(dimension, profile):
         # Without the hint, Spark may change its mind at run time and shuffle the facts unsalted.
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, find_hot_keys(profile, keys), how)
+    hot = HotKeys({}) if fits_broadcast(profile) else find_hot_keys(profile, keys)
+    return salted_join(facts, dimension, keys, hot, how)
 
 
-def weighted_lookup(
-    counts: DataFrame, dimension: DataFrame, key: str, weight: str, profile: DataFrame
-) -> DataFrame:
-    """An inner :func:`lookup` for rows that each stand for ``weight`` facts.
+class StarJoins:
+    """Inner joins to several dimensions of one fact, which is sampled once for all of them.
 
-    Equal dimension rows multiply the weight instead of the rows, so sums come out as after a plain
-    join, however often the dimension repeats a row.
+    ``dimensions`` are given by their key. Without ``sample``, and for a fact so small that no key
+    can overload a task, nothing is scanned in advance and skew is left to adaptive execution.
     """
-    if _is_worth_a_broadcast(dimension, profile):
-        joined = counts.join(F.broadcast(_merge_copies(dimension)), key)
-    else:
-        hot = find_hot_keys(profile.select(key).union(dimension.select(key)), [key])
-        # Without hot keys, copies are merged after the join's shuffle and need none of their own.
-        placed = dimension if hot else dimension.repartition(key)
-        joined = salted_join(counts, _merge_copies(placed).hint("merge"), [key], hot)
-    return joined.withColumn(weight, F.col(weight) * F.col("_copies")).drop("_copies")
+
+    def __init__(
+        self, fact: DataFrame, dimensions: Mapping[str, DataFrame], sample: bool = True
+    ) -> None:
+        self.dimensions = dimensions
+        large = {k: rows for k, rows in dimensions.items() if not _is_worth_a_broadcast(rows, fact)}
+        self._hot = dict.fromkeys(large, HotKeys({}))
+        if sample and not fits_broadcast(fact):
+            self._hot = find_hot_join_keys(fact, large)
+
+    def is_broadcast(self, key: str) -> bool:
+        """True if the join on this key needs no shuffle."""
+        return key not in self._hot
+
+    def join(self, facts: DataFrame, key: str) -> DataFrame:
+        """``facts``, which derive from the fact, joined to the key's dimension."""
+        if self.is_broadcast(key):
+            return facts.join(F.broadcast(self.dimensions[key]), key)
+        return salted_join(facts, self.dimensions[key], [key], self._hot[key])
+
+    def weighted_join(self, counts: DataFrame, key: str, weight: str = "play_count") -> DataFrame:
+        """A :meth:`join` for rows that each stand for ``weight`` facts.
+
+        Equal dimension rows multiply the weight instead of the rows, so sums come out as after a
+        plain join, however often the dimension repeats a row.
+        """
+        dimension = self.dimensions[key]
+        if self.is_broadcast(key):
+            joined = counts.join(F.broadcast(_merge_copies(dimension)), key)
+        else:
+            # Without hot keys, copies are merged after the join's shuffle, at no further one.
+            placed = dimension if self._hot[key] else dimension.repartition(key)
+            joined = salted_join(counts, _merge_copies(placed).hint("merge"), [key], self._hot[key])
+        return joined.withColumn(weight, F.col(weight) * F.col("_copies")).drop("_copies")
 
 
 def salted_join(
@@ -72,11 +97,6 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """True if Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= broadcast_limit(frame)
-
-
 def _is_worth_a_broadcast(dimension: DataFrame, facts: DataFrame) -> bool:
     """A broadcast is built by one thread. It pays if it is tiny or far smaller than the facts."""
     size, limit = estimated_bytes(dimension), broadcast_limit(dimension)

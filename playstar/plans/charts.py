@@ -5,20 +5,21 @@ A play whose label would need a missing value is left out of that chart, and onl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions import utc
-from playstar.functions.events import event_day, event_time, is_play
-from playstar.functions.rows import present
+from playstar.functions.events import event_day, event_time, is_listener, is_play
+from playstar.functions.rows import ascending, present
 from playstar.functions.text import full_name, track_label
-from playstar.operators.joins import weighted_lookup
+from playstar.operators.frames import fits_broadcast
+from playstar.operators.joins import StarJoins
 from playstar.operators.numbering import number_rows
+from playstar.operators.ranking import first_per_group
 from playstar.schemas import Star
+from playstar.sources.scratch import materialize
 
 TOP_TRACKS = 10
-RANKED_CHARTS = ("top_tracks", "user_activity", "artist_popularity")
-CHARTS = (*RANKED_CHARTS, "daily_plays", "plays_by_level", "plays_by_weekday")
 
 
 def plays_from_log(log: DataFrame) -> DataFrame:
@@ -50,8 +51,16 @@ def plays_by_user(plays: DataFrame) -> DataFrame:
 
 
 def plays_by_user_id(plays: DataFrame) -> DataFrame:
-    """Plays per account, most active first. Namesakes stay apart and renamed users together."""
-    return _ranking(plays, "user_id")
+    """Plays per account under its latest name, most active first. Guests have no account.
+
+    Namesakes stay apart and renamed users together.
+    """
+    names = plays.filter(is_listener()).groupBy("user_id", _user_name().alias("user_name"))
+    names = names.agg(F.count("*").alias("plays"), F.max("start_time").alias("last_play"))
+    totals = names.withColumn("play_count", F.sum("plays").over(Window.partitionBy("user_id")))
+    latest = [F.isnull("user_name"), F.desc_nulls_last("last_play"), *ascending("user_name")]
+    accounts = first_per_group(totals, ["user_id"], latest)
+    return accounts.select("user_id", "user_name", "play_count").orderBy(_most_played("user_id"))
 
 
 def plays_by_artist(plays: DataFrame) -> DataFrame:
@@ -61,9 +70,10 @@ def plays_by_artist(plays: DataFrame) -> DataFrame:
 
 def plays_by_level(plays: DataFrame) -> DataFrame:
     """Plays per subscription level, largest first, with its place on an alphabetical axis."""
-    numbered = number_rows(_count_by(plays, "level"), "axis_position", [F.asc("level")])
-    levels = numbered.select("level", "play_count", F.col("axis_position").cast("int"))
-    return levels.orderBy(F.desc("play_count"), "level")
+    # A service has a handful of levels, so one task ranks their counts.
+    axis_position = F.row_number().over(Window.orderBy("level"))
+    levels = _count_by(plays, "level").withColumn("axis_position", axis_position)
+    return levels.orderBy(_most_played("level"))
 
 
 def plays_by_weekday(plays: DataFrame) -> DataFrame:
@@ -73,60 +83,58 @@ def plays_by_weekday(plays: DataFrame) -> DataFrame:
     return counts.select(utc.weekday_name(F.col("weekday_order")).alias("weekday"), "*")
 
 
-def chart_data_from_log(log: DataFrame, top_n: int = TOP_TRACKS) -> DataFrame:
-    """All six charts from the activity log: ``chart``, ``label``, ``play_count``, ``position``."""
-    return _chart_data(plays_from_log(log).withColumn("play_count", F.lit(1)), top_n)
+def chart_data_from_log(log: DataFrame, top_n: int = TOP_TRACKS) -> dict[str, DataFrame]:
+    """The six charts by name, from the activity log: ``label``, ``play_count`` and ``position``."""
+    plays = plays_from_log(log).withColumns({"user_name": _user_name(), "play_count": F.lit(1)})
+    return _chart_data(plays, top_n)
 
 
-def chart_data_from_star(star: Star, top_n: int = TOP_TRACKS) -> DataFrame:
-    """All six charts from the plays whose song, artist, user and time the star knows."""
+def chart_data_from_star(star: Star, top_n: int = TOP_TRACKS) -> dict[str, DataFrame]:
+    """The six charts from the plays whose song, artist, user and time the star knows."""
     fact = star["songplays"]
     dimensions = {
         "start_time": star["time_table"].select("start_time"),
         "song_id": star["songs"].select("song_id", "title"),
         "artist_id": star["artists"].select("artist_id", F.col("name").alias("artist")),
-        "user_id": star["users"].select("user_id", "first_name", "last_name"),
+        "user_id": star["users"].select("user_id", _user_name().alias("user_name")),
     }
+    joins, ids = StarJoins(fact, dimensions), ["song_id", "artist_id", "user_id"]
     # The id lets a salted join spread plays that are otherwise equal. Other joins do not read it.
     plays = fact.select("songplay_id", *dimensions, "level", F.lit(1).alias("play_count"))
-    for key, dimension in dimensions.items():
-        plays = weighted_lookup(plays, dimension, key, "play_count", profile=fact)
-    labels = {"play_day": utc.date_of("start_time"), "track": track_label("title", "artist")}
-    return _chart_data(plays.withColumns(labels), top_n)
-
-
-def _chart_data(plays: DataFrame, top_n: int) -> DataFrame:
-    chart, label = F.col("chart"), F.col("label")
-    is_weekday = chart == "plays_by_weekday"
-    drawing_order = [chart, F.when(chart.isin(*RANKED_CHARTS), -F.col("play_count")), label]
-    numbered = number_rows(_count_labels(plays), "number", drawing_order)
-    # One row per chart, so six rows are broadcast.
-    starts = F.broadcast(numbered.groupBy("chart").agg(F.min("number").alias("start")))
-    points = numbered.join(starts, "chart").select(
-        chart,
-        F.when(is_weekday, utc.weekday_name(label.cast("int"))).otherwise(label).alias("label"),
-        "play_count",
-        (F.col("number") - F.col("start") + 1).alias("position"),
-    )
-    return points.filter((chart != "top_tracks") | (F.col("position") <= top_n))
-
-
-def _count_labels(plays: DataFrame) -> DataFrame:
-    """Count for all charts in one pass. Weekdays are still labelled '1' to '7', so they sort."""
-    labelled = plays.select(
-        F.col("track").alias("top_tracks"),
-        _user_name().alias("user_activity"),
-        F.col("artist").alias("artist_popularity"),
-        F.col("play_day").alias("daily_plays"),
-        F.col("level").alias("plays_by_level"),
-        utc.weekday_order("play_day").alias("plays_by_weekday"),
-        "play_count",
-    )
-    counts = labelled.groupingSets([[chart] for chart in CHARTS], *CHARTS).agg(
-        F.sum("play_count").alias("play_count")
-    )
-    as_text = [F.col(chart).cast("string").alias(chart) for chart in CHARTS]
-    return counts.unpivot("play_count", as_text, "chart", "label").filter(present("label"))
+    plays = joins.weighted_join(plays, "start_time").withColumn("play_day", utc.date_of("start_time"))
+    if not all(map(joins.is_broadcast, ids)):
+        plays = plays.groupBy("play_day", "level", *ids).agg(_sum_of_plays())
+    for key in ids:
+        plays = joins.weighted_join(plays, key).drop(key)
+    return _chart_data(plays.withColumn("track", track_label("title", "artist")), top_n)
+
+
+def _chart_data(plays: DataFrame, top_n: int) -> dict[str, DataFrame]:
+    """Count for all charts in one pass, and then order each chart's counts by itself."""
+    axes = ["track", "user_name", "artist", "play_day", "level"]
+    counts = materialize(plays.groupingSets([[axis] for axis in axes], *axes).agg(_sum_of_plays()))
+
+    def points(axis: str) -> DataFrame:
+        return counts.filter(present(axis)).select(F.col(axis).alias("label"), "play_count")
+
+    def placed(few: DataFrame, *order: Column | str) -> DataFrame:
+        return few.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+    def ranked(many: DataFrame) -> DataFrame:
+        if fits_broadcast(counts):
+            return placed(many, *by_plays)
+        return number_rows(many, "position", by_plays).select(*many.columns, "position")
+
+    label, by_plays, days = F.col("label"), _most_played("label"), points("play_day")
+    weekdays = days.groupBy(utc.weekday_order(label).alias("label")).agg(_sum_of_plays())
+    return {
+        "top_tracks": placed(points("track").orderBy(by_plays).limit(top_n), *by_plays),
+        "user_activity": ranked(points("user_name")),
+        "artist_popularity": ranked(points("artist")),
+        "daily_plays": placed(days, label).withColumn("label", label.cast("string")),
+        "plays_by_level": placed(points("level"), label),
+        "plays_by_weekday": placed(weekdays, label).withColumn("label", utc.weekday_name(label)),
+    }
 
 
 def _count_by(plays: DataFrame, column: str) -> DataFrame:
@@ -134,7 +142,15 @@ def _count_by(plays: DataFrame, column: str) -> DataFrame:
 
 
 def _ranking(plays: DataFrame, column: str) -> DataFrame:
-    return _count_by(plays, column).orderBy(F.desc("play_count"), column)
+    return _count_by(plays, column).orderBy(_most_played(column))
+
+
+def _most_played(label: str) -> list[Column]:
+    return [F.desc("play_count"), F.asc(label)]
+
+
+def _sum_of_plays() -> Column:
+    return F.sum("play_count").alias("play_count")
 
 
 def _user_name() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playstar.functions import utc
 from playstar.functions.rows import ascending
 from playstar.functions.text import track_label
-from playstar.operators.joins import lookup
+from playstar.operators.joins import StarJoins, lookup
 from playstar.schemas import TIME_TABLE, Star
 
 
@@ -42,12 +42,26 @@ def listening_histories(star: Star) -> DataFrame:
     return ordered.select("user_id", "first_name", "last_name", "song", "artist", "start_time")
 
 
+def described_plays(star: Star) -> DataFrame:
+    """Every play with its ``title``, its artist's ``name`` and its user's level now, where known."""
+    columns = ["start_time", "user_id", "session_id", "level", "song_id", "artist_id"]
+    details = [
+        star["songs"].select("song_id", "title"),
+        star["artists"].select("artist_id", "name"),
+        star["users"].select("user_id", F.col("level").alias("level_user")),
+    ]
+    described = plays = star["songplays"].select(columns)
+    for detail in details:
+        described = lookup(described, detail, detail.columns[:1], "left", profile=plays)
+    return described.select(*columns, "title", "name", "level_user")
+
+
 def _join_all(plays: DataFrame, **dimension_by_key: DataFrame) -> DataFrame:
     # The time table is as large as the fact, so that join is sure to shuffle. It goes first, before
     # the other dimensions have made the rows wide.
-    joined = plays
+    joined, joins = plays, StarJoins(plays, dimension_by_key)
     for key in sorted(dimension_by_key, key=lambda key: key != TIME_TABLE.key):
-        joined = lookup(joined, dimension_by_key[key], [key], profile=plays)
+        joined = joins.join(joined, key)
     added = [
         column
         for key, dimension in dimension_by_key.items()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playstar.functions import utc
 from playstar.functions.events import listener_id
 from playstar.functions.rows import ascending, present, record
-from playstar.operators.joins import fits_broadcast, weighted_lookup
+from playstar.operators.joins import StarJoins
 from playstar.operators.ranking import first_per_group, top_per_group
 from playstar.schemas import Star
 
@@ -26,9 +26,9 @@ DAY, WEEK, MONTH = ["play_day"], ["week", "year"], ["month", "year"]
 _IDS = ["song_id", "artist_id"]
 
 
-def daily_track_plays(star: Star) -> DataFrame:
-    """Plays per UTC day and track."""
-    return _plays_per_track(star, play_day=utc.date_of("start_time"))
+def daily_track_plays(star: Star, sample: bool = True) -> DataFrame:
+    """Plays per UTC day and track. Without ``sample``, defining them scans nothing."""
+    return _plays_per_track(star, sample, play_day=utc.date_of("start_time"))
 
 
 def total_plays(star: Star) -> DataFrame:
@@ -72,7 +72,8 @@ def standard_reports(star: Star) -> DataFrame:
     """
     period = ["report", "play_day", "year", "part"]
     report = F.col("report")
-    counts = _count_tracks(_plays_per_report(star), star, period)
+    joins = _track_joins(star, ["week", "month", "year"])
+    counts = _count_tracks(_plays_per_report(star, joins), joins, period)
     # Among the totals, each track is a group of its own, and so always comes first.
     own_group = [F.when(report == "total", F.col(column)) for column in TRACK]
     leaders = first_per_group(counts, [*period, *own_group], _most_played())
@@ -109,7 +110,8 @@ def plays_cube(star: Star) -> DataFrame:
     subtotal from a stored null.
     """
     axes = ["level", "weekday", "hour"]
-    plays = _with_stored_fields(star, ["level", "user_id"], ["weekday", "hour"])
+    joins = StarJoins(star["songplays"], _times(star, ["weekday", "hour"]))
+    plays = _with_stored_fields(star, ["level", "user_id"], joins)
     # The cube copies each row eight times, so it is fed one row per listener and cell.
     cells = plays.groupBy(*axes, listener_id().alias("listener")).agg(_sum_of_plays())
     cube = cells.cube(*axes).agg(
@@ -124,7 +126,8 @@ def top_artists_by_location(star: Star, count: int = 3) -> DataFrame:
     """The most played artists where listeners are, with their share of that location's plays."""
     plays = star["songplays"].filter(present("location"))
     per_id = plays.groupBy("location", "artist_id").agg(F.count("*").alias("play_count"))
-    named = _with_artist_names(per_id, star).filter(present("artist_name"))
+    joins = StarJoins(star["songplays"], _artist_names(star))
+    named = joins.weighted_join(per_id, "artist_id").filter(present("artist_name"))
     counts = named.groupBy("location", "artist_name").agg(_sum_of_plays())
     totals = counts.groupBy("location").agg(F.sum("play_count").alias("total"))
     top = top_per_group(counts, ["location"], [F.desc("play_count"), F.asc("artist_name")], count)
@@ -148,7 +151,7 @@ def catalog_long_tail(star: Star) -> DataFrame:
     return bands.withColumn("cumulative_share", F.try_divide(head, everything))
 
 
-def _plays_per_report(star: Star) -> DataFrame:
+def _plays_per_report(star: Star, joins: StarJoins) -> DataFrame:
     """Each play once per standard report, with its ``play_day``, or its ``year`` and ``part``."""
 
     def stored_period(field: str) -> Column:
@@ -160,39 +163,47 @@ def _plays_per_report(star: Star) -> DataFrame:
         record(report="total", play_day=F.lit(None).cast("date")),
     )
     plays = star["songplays"].select(*_IDS, F.lit(1).alias("play_count"), F.inline(own_periods))
-    timed = _with_stored_fields(star, _IDS, ["week", "month", "year"]).select(
+    timed = _with_stored_fields(star, _IDS, joins).select(
         *_IDS, "play_count", F.inline(F.array(stored_period("week"), stored_period("month")))
     )
     return plays.unionByName(timed, allowMissingColumns=True)
 
 
-def _plays_per_track(star: Star, **periods: Column) -> DataFrame:
+def _plays_per_track(star: Star, sample: bool = True, **periods: Column) -> DataFrame:
     plays = star["songplays"].withColumns({**periods, "play_count": F.lit(1)})
-    return _count_tracks(plays, star, list(periods))
+    return _count_tracks(plays, _track_joins(star, sample=sample), list(periods))
 
 
 def _plays_per_stored_period(star: Star, fields: Sequence[str]) -> DataFrame:
-    return _count_tracks(_with_stored_fields(star, _IDS, fields), star, fields)
+    joins = _track_joins(star, fields)
+    return _count_tracks(_with_stored_fields(star, _IDS, joins), joins, fields)
 
 
-def _with_stored_fields(star: Star, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    fact = star["songplays"]
-    plays = fact.select("start_time", *columns, F.lit(1).alias("play_count"))
-    times = star["time_table"].select("start_time", *fields)
-    return weighted_lookup(plays, times, "start_time", "play_count", profile=fact)
+def _track_joins(star: Star, time_fields: Sequence[str] = (), sample: bool = True) -> StarJoins:
+    dimensions = {"song_id": star["songs"].select("song_id", "title"), **_artist_names(star)}
+    if time_fields:
+        dimensions |= _times(star, time_fields)
+    return StarJoins(star["songplays"], dimensions, sample)
 
 
-def _count_tracks(plays: DataFrame, star: Star, periods: Sequence[str]) -> DataFrame:
-    titles = star["songs"].select("song_id", "title")
-    if not fits_broadcast(titles):
-        plays = plays.groupBy(*periods, *_IDS).agg(_sum_of_plays())
-    titled = weighted_lookup(plays, titles, "song_id", "play_count", profile=star["songplays"])
-    return _with_artist_names(titled, star).groupBy(*periods, *TRACK).agg(_sum_of_plays())
+def _artist_names(star: Star) -> dict[str, DataFrame]:
+    return {"artist_id": star["artists"].select("artist_id", F.col("name").alias("artist_name"))}
+
+
+def _times(star: Star, fields: Sequence[str]) -> dict[str, DataFrame]:
+    return {"start_time": star["time_table"].select("start_time", *fields)}
 
 
-def _with_artist_names(counts: DataFrame, star: Star) -> DataFrame:
-    names = star["artists"].select("artist_id", F.col("name").alias("artist_name"))
-    return weighted_lookup(counts, names, "artist_id", "play_count", profile=star["songplays"])
+def _with_stored_fields(star: Star, columns: Sequence[str], joins: StarJoins) -> DataFrame:
+    plays = star["songplays"].select("start_time", *columns, F.lit(1).alias("play_count"))
+    return joins.weighted_join(plays, "start_time")
+
+
+def _count_tracks(plays: DataFrame, joins: StarJoins, periods: Sequence[str]) -> DataFrame:
+    if not joins.is_broadcast("song_id"):
+        plays = plays.groupBy(*periods, *_IDS).agg(_sum_of_plays())
+    named = joins.weighted_join(joins.weighted_join(plays, "song_id"), "artist_id")
+    return named.groupBy(*periods, *TRACK).agg(_sum_of_plays())
 
 
 def _top_track(counts: DataFrame, period: Sequence[str], count_name: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playstar.jobs import reporting
+from playstar.operators.frames import union_all
 from playstar.plans import charts, trends
 from playstar.queries._sql import LOG_RECORDS, NAMED_PLAYS, PLAYS, TRACK_PLAYS
 from playstar.schemas import LOG_FEED
@@ -74,11 +76,15 @@ PLAYS_BY_USER_SQL = _ranking_sql("first_name || ' ' || last_name", "user_name")
 
 
 def plays_by_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays per account, which unlike the count by name keeps namesakes apart."""
+    """Plays per account under its latest name, which keeps namesakes apart. Guests are left out."""
     return charts.plays_by_user_id(plays_from_log(spark, data_dir))
 
 
-PLAYS_BY_USER_ID_SQL = _ranking_sql("user_id", "user_id")
+PLAYS_BY_USER_ID_SQL = f"""
+    SELECT user_id, first(name ORDER BY name IS NULL, ts DESC NULLS LAST, name) AS user_name,
+        count(*) AS play_count
+    FROM (SELECT *, first_name || ' ' || last_name AS name FROM {PLAYS} WHERE user_id <> '')
+    GROUP BY user_id ORDER BY play_count DESC, user_id"""
 
 
 def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +183,7 @@ PEAK_CONCURRENT_PLAYS_SQL = f"""
 
 
 def _chart_job(warehouse: Warehouse, log_folder: str | None) -> DataFrame:
-    output = Warehouse.temporary(warehouse.spark)
-    reporting.write_chart_data(warehouse.spark, "auto", warehouse.root, output.root, log_folder)
-    return output.read(reporting.CHART_DATA)
+    spark, output = warehouse.spark, Warehouse.temporary(warehouse.spark)
+    written = reporting.write_chart_data(spark, "auto", warehouse.root, output.root, log_folder)
+    stored = output.read_together(written)
+    return union_all(rows.select(F.lit(name).alias("chart"), "*") for name, rows in stored.items())
