@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from playstar.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the row's place in these low bits, its partition above them.
 _PLACE_BITS = 33
-_AFTER_ALL_HOURS = 2**62
-# With more tasks than this, a table of some months has too few hours to fill them evenly.
-_MAX_TASKS_FOR_HOURS = 1_000
+_UNKNOWN_TIME = 2**62
+_TASKS_PER_SLICE_OF_AN_HOUR = 100
+_MAX_SLICES = 1_000_000
+_MIN_ROWS_PER_TASK = 50_000
 
 
 def number_rows(
@@ -48,22 +50,34 @@ def number_rows(
 def number_in_time_order(frame: DataFrame, name: str) -> DataFrame:
     """:func:`number_rows` in ascending order of all columns, the first of which is a time.
 
-    This spares the table its copy in scratch space. Rows are ranked hour by hour, on top of the
-    count of all earlier hours. Those counts are collected and broadcast, which the calendar bounds
-    at 8,784 a year. Where an hour would hold more than a task's share, the general way is taken.
+    This spares the table its copy in scratch space: it is shuffled once, and comes out in time
+    order. Rows are counted per slice of time, the shorter the more tasks there are, and each task
+    ranks a run of slices on top of the count of all earlier ones. Those counts are collected and
+    broadcast. If they are too many, or one slice would overload a task, the general way is taken.
     """
-    order, tasks = ascending(*frame.columns), shuffle_partitions(frame)
-    if tasks > _MAX_TASKS_FOR_HOURS:
+    time, order, tasks = frame.columns[0], ascending(*frame.columns), shuffle_partitions(frame)
+    slice_ms = utc.HOUR_MS // (1 + tasks // _TASKS_PER_SLICE_OF_AN_HOUR)
+    time_slice = F.coalesce(F.floor(F.unix_millis(time) / slice_ms), F.lit(_UNKNOWN_TIME))
+    sliced = frame.withColumn("_slice", time_slice)
+    slices = sliced.groupBy("_slice").count().orderBy("_slice").limit(_MAX_SLICES + 1).toArrow()
+    sizes, is_timed = slices["count"].to_numpy(), slices["_slice"].to_numpy() != _UNKNOWN_TIME
+    share = max(sizes.sum() // tasks + 1, MIN_HOT_ROWS)
+    if len(slices) > _MAX_SLICES or sizes[is_timed].max(initial=0) > share:
         return number_rows(frame, name, order)
 
-    hour = F.coalesce(utc.epoch_hour(frame.columns[0]), F.lit(_AFTER_ALL_HOURS))
-    hourly = frame.withColumn("_hour", hour)
-    hours = hourly.groupBy("_hour").count().toArrow().sort_by("_hour")
-    sizes = hours["count"].to_numpy()
-    if sizes.max(initial=0) > max(sizes.sum() / tasks, MIN_HOT_ROWS):
-        return number_rows(frame, name, order)
+    earlier = sizes.cumsum() - sizes
+    _, firsts, task = np.unique(
+        earlier // max(share, _MIN_ROWS_PER_TASK), return_index=True, return_inverse=True
+    )
+    plan = {"_slice": slices["_slice"], "_task": task.astype("i4"), "_earlier": earlier[firsts][task]}
+    placed = sliced.join(F.broadcast(frame.sparkSession.createDataFrame(pa.table(plan))), "_slice")
+    number = F.col("_earlier") + F.row_number().over(Window.partitionBy("_task").orderBy(order))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        dealt = rows.repartitionById(max(len(firsts), 1), "_task")
+        return dealt.select(number.alias(name), *frame.columns)
 
-    earlier = pa.table({"_hour": hours["_hour"], "_earlier": sizes.cumsum() - sizes})
-    placed = hourly.join(F.broadcast(frame.sparkSession.createDataFrame(earlier)), "_hour")
-    number = F.col("_earlier") + F.row_number().over(Window.partitionBy("_hour").orderBy(order))
-    return placed.select(number.alias(name), *frame.columns)
+    if sizes[~is_timed].sum() <= share:
+        return numbered(placed)
+    untimed = number_rows(frame.filter(F.isnull(time)), name, order, int(sizes[is_timed].sum()) + 1)
+    return numbered(placed.filter(F.isnotnull(time))).union(untimed)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.rows import ascending
 from playstar.functions.utc import DAY_MS
-from playstar.operators import hot_keys, joins, numbering, pruning, sequences
+from playstar.operators import frames, hot_keys, joins, numbering, pruning, sequences
 from tests import made_up
 from tests.compare import assert_rows, assert_same_table, rows_of
 
@@ -65,13 +67,23 @@ def test_lookup_refuses_joins_that_salting_would_falsify(facts, dimension):
 
 
 def test_only_a_frame_within_the_limit_fits_a_broadcast(spark):
-    assert joins.fits_broadcast(spark.range(1_000))
-    assert not joins.fits_broadcast(spark.range(100_000_000))
+    assert frames.fits_broadcast(spark.range(1_000))
+    assert not frames.fits_broadcast(spark.range(100_000_000))
+
+
+@pytest.mark.parametrize("setting, limit", [("-1", -1), ("256k", 2**18), ("2MB", 2**21), ("7b", 7)])
+def test_sizes_are_judged_without_a_handle_on_the_jvm(setting, limit):
+    remote = SimpleNamespace(
+        sparkSession=SimpleNamespace(conf={"spark.sql.autoBroadcastJoinThreshold": setting})
+    )
+    assert frames.broadcast_limit(remote) == limit and not frames.fits_broadcast(remote)
 
 
 def test_copies_on_both_sides_multiply_weights_and_not_rows(far_spark):
     counts = far_spark.range(100_000).selectExpr("7 AS key", "1L AS weight")
-    joined = joins.weighted_lookup(counts, counts.select("key"), "key", "weight", profile=counts)
+    joined = joins.StarJoins(counts, {"key": counts.select("key")}).weighted_join(
+        counts, "key", "weight"
+    )
     assert_rows(joined.agg(F.count("*"), F.sum("weight")), [(10**5, 10**10)])
 
 
@@ -86,6 +98,15 @@ def test_numbers_equal_those_of_a_single_sort(far_spark, hot_second):
     assert_same_table(numbering.number_in_time_order(rows, "number"), expected)
 
 
+def test_many_tasks_number_rows_without_a_copy_in_scratch_space(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    monkeypatch.setattr(numbering, "materialize", None)
+    rows = session.range(160_000).selectExpr("timestamp_millis(id * 100) AS at", "id")
+    numbered = numbering.number_in_time_order(rows, "number")
+    assert_rows(numbered.selectExpr("count(*)", "count_if(number = id + 1)"), [(160_000, 160_000)])
+
+
 def test_numbers_without_an_order_have_no_gaps_despite_empty_partitions(spark):
     rows = spark.range(1000, numPartitions=10).filter("id BETWEEN 250 AND 349 OR id > 949")
     numbers = numbering.number_rows(rows, "number", start=5).select("number")
