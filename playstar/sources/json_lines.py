@@ -23,7 +23,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_JSON_DECIMAL = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_JSON_DECIMAL = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0(?!\d)"
+_ARCHIVED_AS = "archived_as"
+_MAX_NAME_BYTES = 180
 _STRING_TAG = "s"
 _TYPE_BY_INITIAL = {
     _STRING_TAG: "string",
@@ -35,9 +37,29 @@ _TYPE_BY_INITIAL = {
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``file_path`` and ``line`` of every file below ``folder``, as a batch or as a stream."""
+    """``file_path`` and ``line`` of every file below ``folder``, as a batch or as a stream.
+
+    Lines that :func:`write_lines` unpacked have the name of their original file.
+    """
+    path = F.col("_metadata.file_path")
+    label = F.substring_index(F.substring_index(path, f"/{_ARCHIVED_AS}=f", -1), "/", 1)
+    archived = F.make_valid_utf8(F.unbase64(F.translate(label, "-_", "+/")).cast("string"))
+    name = F.when(path.contains(f"/{_ARCHIVED_AS}=f"), archived).otherwise(path)
     lines = reader.text(folder, recursiveFileLookup=True)
-    return lines.select(F.col("_metadata.file_path"), F.col("value").alias("line"))
+    return lines.select(name.alias("file_path"), F.col("value").alias("line"))
+
+
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Unpack rows of ``file_path`` and ``line`` into JSON-lines files, without a shuffle.
+
+    Each original file becomes a folder, so that several tasks can write a large one. The folder's
+    name holds the file's in URL-safe base64; of a name beyond 180 bytes, the end.
+    """
+    name = F.col("file_path").cast("binary")
+    kept = name.substr(F.greatest(F.length(name) - _MAX_NAME_BYTES, F.lit(0)) + 1, F.length(name))
+    label = F.concat(F.lit("f"), F.translate(F.base64(kept), "+/=\r\n", "-_"))
+    writer = lines.select("line", label.alias(_ARCHIVED_AS)).write.partitionBy(_ARCHIVED_AS)
+    writer.mode("append").text(folder)
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -140,17 +162,23 @@ def _with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _was_bare_decimal(text: Column, name: str) -> Column:
-    """True if the parser may have printed this text from a double: 12345678.0 as '1.2345678E7'."""
-    looks_printed = (text.between("-", ":") & text.contains(".")) | text.endswith('Infinity"')
-    return looks_printed & F.col("line").rlike(rf'"{name}"\s*:\s*[-\d]')
+    """True if the parser may have respelled a number: 12345678.0 as '1.2345678E7', -0 as '0'."""
+    is_decimal = text.between("-", ":") & text.contains(".")
+    looks_printed = is_decimal | text.endswith('Infinity"') | (text == "0")
+    return looks_printed & F.col("line").rlike(rf'"{_any_spelling(name)}"\s*:\s*[-\d]')
 
 
 def _quote_decimals(feed: Feed) -> Column:
     """The line with the bare decimals in its text fields quoted."""
-    names = "|".join(feed.of_type("string"))
+    names = "|".join(map(_any_spelling, feed.of_type("string")))
     return F.regexp_replace("line", rf'("(?:{names})"\s*:\s*)({_JSON_DECIMAL})', '$1"$2"')
 
 
+def _any_spelling(name: str) -> str:
+    """A pattern for a field's name, in which any letter may be written as an escape."""
+    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+
 def _tag_strings() -> Column:
     """The line with a letter put before every string, so that "7" read as text differs from 7."""
     return F.regexp_replace("line", _JSON_STRING, f'"{_STRING_TAG}$1"')

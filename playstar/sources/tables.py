@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from playstar.concurrency import map_concurrently
 from playstar.schemas import LOG_FEED, SONG_FEED, STAR, Feed
-from playstar.sources import files, scratch
+from playstar.sources import files, json_lines, scratch
 from playstar.sources.streams import file_stream
 from playstar.sources.warehouse import Warehouse
 
@@ -55,13 +55,9 @@ def read_archived_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataF
 
 
 def unpack_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
-    """Unpack a feed's archived lines, unchanged, into a scratch folder of JSON-lines files.
-
-    Lines are independent of each other, so the original split into files is not restored. It would
-    take a shuffle, and bring back both the files of one record and those too large for a task.
-    """
+    """Unpack a feed's archived lines, unchanged, into a scratch folder of JSON-lines files."""
     folder = scratch.new_folder(spark, f"{feed.name}-feed")
-    read_archived_lines(spark, data_dir, feed).select("line").write.mode("append").text(folder)
+    json_lines.write_lines(read_archived_lines(spark, data_dir, feed), folder)
     return folder
 
 

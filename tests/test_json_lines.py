@@ -35,6 +35,8 @@ ODD_LINES = [
     '{"length": 231.40, "title": 12345678.0}',
     '{"length": 1e999, "title": -1E-7}',
     '{"length": 2.50, "title": 2.50, "extra": {"length": 3.5, "title": 3.5}}',
+    '{"userId": -0, "title": -0, "song_id": 0, "length": -0.0}',
+    '{"\\u006Ce\\u006egth": 1.50, "t\\u0069tle": 1.50}',
     '{"song": true, "title": false}',
     '{"song": "first", "song": "last", "title": "first", "title": null}',
     '{"ts": "bad", "ts": 7, "song": "kept", "year": 1.5, "year": 7, "title": "kept"}',
@@ -158,3 +160,10 @@ def test_nested_and_compressed_files_are_read_and_named(spark, tmp_path):
     assert_rows(json_lines.accepted(parsed).select("ts"), [(1,), (2,), (3,)])
     [(_, file_path, line, _)] = rows_of(json_lines.rejected(parsed, LOG_FEED))
     assert file_path.endswith("/2025/12/a.json") and line == "cut {"
+
+
+def test_unpacked_lines_keep_the_names_of_their_files(spark, tmp_path):
+    names = ["a.json", "2025/11/ü 🎵%20=?.json", "", "_hidden", "x" * 180]
+    rows = [(name, f"line {number}") for name in names for number in range(3)]
+    json_lines.write_lines(made_up.frame(spark, "file_path string, line string", rows), str(tmp_path))
+    assert_rows(json_lines.read_lines(spark.read, str(tmp_path)), rows)
