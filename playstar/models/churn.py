@@ -10,9 +10,10 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstar.functions import utc
 from playstar.functions.events import event_day
 from playstar.plans.audience import PAID, listener_plays
 from playstar.sources.scratch import materialize
@@ -23,7 +24,8 @@ REGULARIZATION = 0.01
 
 def predict_churn(log: DataFrame, cut: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """For each listener of the last horizon: ``recent_plays`` and ``churn_probability``."""
-    past = listener_plays(log).filter(event_day() < cut)
+    # Features look back two horizons, and those to learn from are one horizon old.
+    past = listener_plays(log).filter(_on_days(cut - timedelta(3 * horizon_days), cut))
     days = past.groupBy("user_id", event_day().alias("day")).agg(
         F.count("*").alias("plays"), F.count_if(F.col("level") == PAID).alias("paid")
     )
@@ -43,13 +45,19 @@ def predict_churn(log: DataFrame, cut: date, horizon_days: int = HORIZON_DAYS) -
 
 def backtest_churn(log: DataFrame, cut: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """:func:`predict_churn` at a past cut, beside whether each listener then really ``churned``."""
-    in_horizon = F.datediff(event_day(), F.lit(cut)).between(0, horizon_days - 1)
+    in_horizon = _on_days(cut, cut + timedelta(horizon_days))
     stayed = listener_plays(log).filter(in_horizon).groupBy("user_id").count()
     judged = predict_churn(log, cut, horizon_days).join(stayed, "user_id", "left")
     churned = F.isnull("count").alias("churned")
     return judged.select("user_id", "recent_plays", churned, "churn_probability")
 
 
+def _on_days(since: date, before: date) -> Column:
+    """A range of UTC days as bounds on the raw time, which reach the Parquet scan."""
+    start, end = (int(utc.midnight(day).timestamp()) * 1000 for day in (since, before))
+    return (F.col("ts") >= start) & (F.col("ts") < end)
+
+
 def _features(days: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
     """The listeners of the horizon before ``as_of``. ``label`` is 1 if no later day is known."""
     age = F.datediff(F.lit(as_of), "day")

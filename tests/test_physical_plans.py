@@ -6,11 +6,14 @@ import re
 
 import pytest
 
+from playstar.jobs import reporting
+from playstar.models import churn
+from playstar.operators import hot_keys
 from playstar.plans import matching
-from playstar.queries import charts, reports, star
+from playstar.queries import charts, discovery, reports, star
 from playstar.schemas import LOG_FEED
 from playstar.sources import json_lines
-from playstar.sources.tables import read_archived_lines, read_catalog, read_log
+from playstar.sources.tables import read_archived_lines, read_catalog, read_log, working_copy
 from playstar.streaming import loading
 from tests import made_up
 
@@ -79,3 +82,30 @@ def test_a_filter_on_parsed_lines_does_not_move_below_the_parser(spark, data_dir
     parsed = json_lines.parse_lines(read_archived_lines(spark, data_dir, LOG_FEED), LOG_FEED)
     plan = plan_of(json_lines.accepted(parsed).filter("page = 'NextSong'"))
     assert "from_json" not in plan.partition(") Generate")[0]
+
+
+def test_the_fact_is_sampled_once_per_report_and_not_for_a_view(far_spark, data_dir, monkeypatch):
+    sampled, sample = [], hot_keys._sample
+
+    def noting(frame, joins):
+        sampled.extend(file for file in frame.inputFiles() if "songplays" in file)
+        return sample(frame, joins)
+
+    monkeypatch.setattr(hot_keys, "_sample", noting)
+    reporting.open_star(far_spark, working_copy(far_spark, data_dir).root)
+    assert not sampled
+    for query in (reports.analytics_reports, reports.plays_wide, charts.chart_data_from_star):
+        sampled.clear()
+        query(far_spark, data_dir)
+        assert len(sampled) == 1
+
+
+def test_levels_are_ranked_straight_from_the_log(spark, data_dir):
+    assert charts.plays_by_level(spark, data_dir).inputFiles() == read_log(spark, data_dir).inputFiles()
+
+
+def test_churn_reads_only_the_days_that_it_needs(spark, data_dirs, plan_of, monkeypatch):
+    monkeypatch.setattr(churn, "materialize", lambda frame: frame)
+    plan = plan_of(discovery.churn_prediction(spark, data_dirs["empty"]))
+    pushed = re.findall("PushedFilters: .*", plan)
+    assert len(pushed) == 2 and all("GreaterThanOrEqual(ts," in filters for filters in pushed)
