@@ -13,15 +13,18 @@ from playstar.functions.rows import ascending
 from playstar.operators.frames import union_all
 from playstar.operators.ranking import first_per_group
 from playstar.plans.star import calendar, one_per_key
-from playstar.schemas import PLAY_IDENTITY, SONGPLAYS, STAR, TIME_TABLE, Star
+from playstar.schemas import PLAY_IDENTITY, SONGPLAYS, SONGS, STAR, TIME_TABLE, Star
+
+UNKNOWN = "(unknown)"
 
 
 def repaired_table(name: str, star: Star) -> DataFrame:
     """The named table without repeated or missing keys.
 
     Of a play stored several times, the row with the least id stays. The time table is derived
-    anew in UTC. The other dimensions keep the least row of each key, and get a placeholder of nulls
-    for each key that is only referred to, which a later merge of the feeds fills in.
+    anew in UTC. The other dimensions keep the least row of each key, and get a placeholder for each
+    key that is only referred to, which a later merge of the feeds fills in. Its name or title is
+    '(unknown)', and a song's artist is the one that most of its plays name.
     """
     table = STAR[name]
     if table is SONGPLAYS:
@@ -31,6 +34,16 @@ def repaired_table(name: str, star: Star) -> DataFrame:
     referred_to = union_all(star[child.name].select(table.key) for child in children)
     if table is TIME_TABLE:
         return calendar(star[name].select(table.key).union(referred_to))
-    placeholders = referred_to.distinct().withColumn("is_placeholder", F.lit(True))
+    placeholders = _credited_songs(star) if table is SONGS else referred_to.distinct()
+    unnamed = [f.name for f in table.fields if f.required and f.name not in placeholders.columns]
+    placeholders = placeholders.withColumns(
+        {"is_placeholder": F.lit(True), **dict.fromkeys(unnamed, F.lit(UNKNOWN))}
+    )
     candidates = star[name].unionByName(placeholders, allowMissingColumns=True)
     return one_per_key(candidates, table, F.asc_nulls_first("is_placeholder"))
+
+
+def _credited_songs(star: Star) -> DataFrame:
+    credits = star[SONGPLAYS.name].groupBy("song_id", "artist_id").count()
+    order = [F.isnull("artist_id"), F.desc("count"), F.asc("artist_id")]
+    return first_per_group(credits, ["song_id"], order).drop("count")
