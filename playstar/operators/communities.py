@@ -1,8 +1,9 @@
 """Communities of a two-sided graph, found without ever pairing the nodes of one side.
 
-The sides take turns: each node moves to the community that holds most of its links beyond what
-chance would give. No turn lowers the modularity, so the process settles. See Barber, "Modularity
-and community detection in bipartite networks", Physical Review E 76, 2007.
+Every node of one side starts as a community of its own. The sides then take turns: each node moves
+to the community that holds most of its links beyond what chance would give. Between turns, small
+communities merge into larger ones, which no move of a single node could bring about. See Liu and
+Murata, "An Efficient Algorithm for Optimizing Bipartite Modularity in Bipartite Networks", 2010.
 """
 
 from __future__ import annotations
@@ -12,69 +13,75 @@ from pyspark.sql import functions as F
 
 from playstar.functions.rows import record
 from playstar.operators.joins import lookup
-from playstar.operators.ranking import most_frequent
-from playstar.sources.scratch import materialize
+from playstar.operators.ranking import first_per_group
+from playstar.sources.scratch import materialize, release
 
 
 def bipartite_communities(
-    links: DataFrame, side: str, other_side: str, max_communities: int, min_gain: float = 0.005
+    links: DataFrame, side: str, other_side: str, min_gain: float = 0.005
 ) -> DataFrame:
     """For each node of ``side``: its ``community``, its ``links``, and how many stay ``inside``.
 
-    ``links`` holds distinct pairs. Each of the ``max_communities`` best linked nodes of ``side``
-    founds a community, and most of these die out. Turns end once one adds less than ``min_gain``
-    to the modularity.
+    ``links`` holds distinct pairs. There may be any number of communities. Turns end once one adds
+    less than ``min_gain`` to the modularity, the only figure that is collected.
     """
     links = materialize(links)
-    placed = materialize(_follow_founders(links, side, other_side, max_communities))
-    shares, modularity = _weigh(placed, max_communities)
-    fixed, moving = other_side, side
+    total = links.count() or 1
+    own, others = (
+        materialize(links.groupBy(name).agg(F.count("*").alias("links")))
+        for name in (side, other_side)
+    )
+    placed, modularity = own.withColumn("community", F.col(side)), -1.0
     while True:
-        placed = materialize(_move(links, placed, fixed, moving, shares))
-        shares, reached = _weigh(placed, max_communities)
-        if moving == side and reached - modularity < min_gain:
-            return placed.select(side, "community", "links", "inside")
-        fixed, moving, modularity = moving, fixed, reached
+        followers = materialize(_move(links, placed, others, total))
+        moved = materialize(_move(links, followers, own, total))
+        reached = (moved.agg(F.sum("surplus")).first()[0] or 0) / total
+        if reached - modularity < min_gain:
+            release(links, own, others, placed, followers)
+            return moved.select(side, "community", "links", "inside")
+        merged = _merge(links, moved, followers, total)
+        release(placed, followers, moved)
+        placed, modularity = merged, reached
 
 
-def _follow_founders(links: DataFrame, side: str, other_side: str, count: int) -> DataFrame:
-    """Start each node of the other side with its least linked founder, the most telling one."""
-    place = F.array_position(most_frequent(links, side, count), F.col(side))
-    anywhere = F.pmod(F.hash(other_side), F.lit(count))
-    return links.groupBy(other_side).agg(
-        F.count("*").alias("links"),
-        F.coalesce(F.max(F.when(place > 0, place - 1)).cast("int"), anywhere).alias("community"),
-        F.lit(0.0).alias("surplus"),
-    )
+def _move(links: DataFrame, placed: DataFrame, movers: DataFrame, total: int) -> DataFrame:
+    """Put each mover where it adds most. Both frames of nodes have the node as first column."""
+    fixed, moving = placed.columns[0], movers.columns[0]
+    labelled = lookup(links, placed.select(fixed, "community"), [fixed])
+    votes = labelled.groupBy(moving, "community").agg(F.count("*").alias("inside"))
+    options = lookup(votes, _shares(placed, total), ["community"], profile=placed)
+    options = lookup(options, movers, [moving], profile=links)
+    rated = options.withColumn("surplus", F.col("inside") - F.col("links") * F.col("share"))
+    best = first_per_group(rated, [moving], [F.desc("surplus"), F.asc("community")])
+    return best.select(moving, "community", "links", "inside", "surplus")
 
 
-def _weigh(placed: DataFrame, count: int) -> tuple[list[float], float]:
-    """Each community's share of all links, and the modularity. Collects a row per community."""
-    rows = placed.groupBy("community").agg(F.sum("links"), F.sum("surplus")).collect()
-    sizes = {community: links for community, links, _ in rows}
-    total = sum(sizes.values()) or 1
-    shares = [sizes.get(community, 0) / total for community in range(count)]
-    return shares, sum(surplus for _, _, surplus in rows) / total
+def _merge(links: DataFrame, placed: DataFrame, followers: DataFrame, total: int) -> DataFrame:
+    """Hand each community's nodes to its most gainful partner, if that is the larger of the two."""
+    ends = links
+    for nodes, name in ((placed, "one"), (followers, "other")):
+        labels = nodes.select(nodes.columns[0], F.col("community").alias(name))
+        ends = lookup(ends, labels, nodes.columns[:1], profile=links)
+    one, other = F.col("one"), F.col("other")
+    both_ways = F.array(record(community=one, partner=other), record(community=other, partner=one))
+    between = ends.filter(one != other).select(F.inline(both_ways))
+    pairs = between.groupBy("community", "partner").count()
 
+    pulls = _shares(followers, total).withColumnRenamed("share", "pull")
+    sizes = materialize(_shares(placed, total).join(pulls, "community", "full").fillna(0.0))
+    pairs = pairs.join(sizes, "community").join(sizes.toDF("partner", "its_share", "its_pull"), "partner")
+    gain = F.col("count") / total - F.expr("share * its_pull + pull * its_share")
+    best = first_per_group(pairs.filter(gain > 0), ["community"], [gain.desc(), F.asc("partner")])
+    lead = F.expr("(its_share + its_pull) - (share + pull)")
+    mergers = best.filter((lead > 0) | ((lead == 0) & (F.col("partner") < F.col("community"))))
+    mergers = materialize(mergers.select("community", "partner"))
+    handed = lookup(placed, mergers, ["community"], "left")
+    community = F.coalesce("partner", "community").alias("community")
+    merged = materialize(handed.select(placed.columns[0], community, "links"))
+    release(sizes, mergers)
+    return merged
 
-def _move(
-    links: DataFrame, placed: DataFrame, fixed: str, moving: str, shares: list[float]
-) -> DataFrame:
-    """Place each node of the ``moving`` side where it adds most to the modularity."""
-    labelled = lookup(links, placed.select(fixed, "community"), [fixed])
-    votes = labelled.groupBy(moving, "community").agg(F.count("*").alias("inside"))
-    # A node has at most one option per community, however many links it has.
-    nodes = votes.groupBy(moving).agg(
-        F.sum("inside").alias("links"),
-        F.collect_list(F.struct("community", "inside")).alias("options"),
-    )
-    chance = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
-    rated = F.transform(
-        "options",
-        lambda option: record(
-            surplus=option.inside - F.col("links") * F.get(chance, option.community),
-            community=option.community,
-            inside=option.inside,
-        ),
-    )
-    return nodes.select(moving, "links", F.inline(F.array(F.array_max(rated))))
+
+def _shares(placed: DataFrame, total: int) -> DataFrame:
+    """Each community's ``share`` of all links, on the side of the placed nodes."""
+    return placed.groupBy("community").agg((F.sum("links") / total).alias("share"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.operators.joins import lookup
-from playstar.sources.scratch import materialize
+from playstar.sources.scratch import materialize, release
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     ends = [F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")]
     edges = materialize(links.select(ends).filter(F.col("high") != F.col("low")).distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_gather_lower_neighbours(_pass_down_higher_neighbours(edges), edges))
+        rewired = materialize(_gather_lower_neighbours(_pass_down_higher_neighbours(edges), edges))
+        release(edges)
+        edges = rewired
     return edges.toDF("node", "root")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playstar.functions.rows import record
 from playstar.operators.hot_keys import HotKeys, find_hot_keys
 from playstar.operators.joins import lookup, salted_join
-from playstar.sources.scratch import materialize
+from playstar.sources.scratch import materialize, release
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -23,12 +23,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     edges = materialize(edges.toDF("node", "next_node", "weight"))
     nodes = _numbered_nodes(edges)
     links = _damped_links(edges, nodes, damping)
+    release(edges)
     hot = find_hot_keys(links, ["id"])
-    masses = nodes.select("id", F.lit(1 / (1 - damping)).alias("mass"))
+    state = masses = nodes.select("id", F.lit(1 / (1 - damping)).alias("mass"))
     while True:
         for _ in range(STEPS_PER_CHECKPOINT - 1):
             masses = _flow(links, masses, hot).select("id", (1 + F.col("inflow")).alias("mass"))
-        state = materialize(_flow(links, masses, hot))
+        earlier, state = state, materialize(_flow(links, masses, hot))
+        release(earlier)
 
         jump = F.col("mass") - F.col("inflow")
         measures = state.agg(F.min(jump), F.max(jump), F.avg(jump), F.sum("mass"))

@@ -45,19 +45,18 @@ def similar_artists(songplays: DataFrame, count: int = 10, min_shared: int = 2)
     )
 
 
-def artist_communities(songplays: DataFrame, max_scenes: int = 64) -> DataFrame:
+def artist_communities(songplays: DataFrame) -> DataFrame:
     """Group artists into scenes that share their listeners.
 
     A scene's ``community_id`` is its artist with most listeners. ``loyalty`` is the share of an
     artist's listeners who belong to the same scene: low for artists that everybody plays.
     """
-    artists = bipartite_communities(_audiences(songplays), "artist_id", "user_id", max_scenes)
+    artists = bipartite_communities(_audiences(songplays), "artist_id", "user_id")
     scenes = artists.groupBy("community").agg(
         F.min(F.struct(-F.col("links"), "artist_id"))["artist_id"].alias("community_id"),
         F.count("*").alias("community_size"),
     )
-    # There are at most max_scenes rows to broadcast.
-    return artists.join(F.broadcast(scenes), "community").select(
+    return lookup(artists, scenes, ["community"]).select(
         "artist_id",
         "community_id",
         "community_size",
