@@ -1,7 +1,8 @@
 """An item-to-item recommender: songs that sessions put next to the ones a listener has heard.
 
-The model is a table of each song's strongest neighbours. Scoring is a join and a sum, so its cost
-grows with the listeners' histories and not with listeners times songs.
+The model is a table of all neighbours of each song, and a score is the sum over all of them. A hit
+is next to nearly every song, so joining all its neighbours would pair all listeners with all songs.
+Its weak neighbours are therefore read only where a bound shows that they can change a list.
 """
 
 from __future__ import annotations
@@ -10,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.rows import record
+from playstar.operators.frames import union_all
 from playstar.operators.joins import lookup
 from playstar.operators.ranking import top_per_group
 from playstar.plans import sessions
 from playstar.sources.scratch import materialize
 
-NEIGHBOURS = 20
+STRONG_NEIGHBOURS = 128
+
+_DIGITS = 9
 
 
 def adjacency(songplays: DataFrame) -> DataFrame:
@@ -28,7 +32,7 @@ def adjacency(songplays: DataFrame) -> DataFrame:
     return pairs.groupBy("song_id", "neighbour").agg(F.sum("transitions").alias("times"))
 
 
-def train(songplays: DataFrame, heard: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+def train(songplays: DataFrame, heard: DataFrame) -> DataFrame:
     """The model, from plays and their distinct (user_id, song_id) pairs.
 
     A neighbour's ``weight`` is its share of the song's adjacent plays, times the root of its
@@ -37,28 +41,52 @@ def train(songplays: DataFrame, heard: DataFrame, neighbours: int = NEIGHBOURS)
     pairs = materialize(adjacency(songplays))
     totals = pairs.groupBy("song_id").agg(F.sum("times").alias("total"))
     audiences = heard.groupBy(F.col("song_id").alias("neighbour")).count()
-    rated = lookup(pairs, audiences, ["neighbour"]).withColumn(
-        "strength", F.col("times") * F.sqrt("count")
-    )
-    order = [F.desc("strength"), F.asc("neighbour")]
-    strongest = top_per_group(rated, ["song_id"], order, neighbours).join(totals, "song_id")
-    weight = F.col("strength") / F.col("total")
-    return strongest.select("song_id", "neighbour", weight.alias("weight"))
+    rated = lookup(lookup(pairs, audiences, ["neighbour"]), totals, ["song_id"], profile=pairs)
+    weight = F.col("times") * F.sqrt("count") / F.col("total")
+    return rated.select("song_id", "neighbour", weight.alias("weight"))
 
 
-def recommend(model: DataFrame, heard: DataFrame, fallback: DataFrame, count: int) -> DataFrame:
+def recommend(
+    model: DataFrame,
+    heard: DataFrame,
+    fallback: DataFrame,
+    count: int,
+    strong_neighbours: int = STRONG_NEIGHBOURS,
+) -> DataFrame:
     """Each listener's best unheard songs: ``user_id``, ``position``, ``song_id`` and ``score``.
 
     A song's score is the sum of its weights from the heard songs. The ranked ``fallback`` songs get
-    negative scores, so they only fill lists that the model leaves short.
+    negative scores, so they only fill lists that the model leaves short. ``strong_neighbours`` is
+    how many neighbours of a song are always read. It affects the cost only, never a list or score.
     """
-    votes = lookup(heard, model, ["song_id"]).select("user_id", "neighbour", "weight")
+    strong, weak, ceilings = _split_by_strength(model, strong_neighbours)
+    votes = lookup(heard, strong, ["song_id"]).select("user_id", "neighbour", "weight")
     # Heard songs vote against themselves, which saves a join to remove them.
-    vetoes = heard.select("user_id", "song_id", F.lit(float("-inf")).alias("weight"))
+    vetoes = heard.select("user_id", "song_id", F.lit(float("-inf")))
+    partial = materialize(
+        votes.union(vetoes).groupBy("user_id", "neighbour").agg(F.sum("weight").alias("weight"))
+    )
+    hits = materialize(lookup(heard, ceilings, ["song_id"]))
+    bars = materialize(_bars(partial, hits, heard, count))
+
+    # Above a positive bar, only songs with a strong vote are in the running. Otherwise any song is.
+    judged, bar = lookup(partial, bars, ["user_id"]), F.col("bar")
+    running = materialize(judged.filter((bar <= 0) | (F.col("weight") >= bar)))
+    asked = lookup(running.filter(bar > 0).select("user_id", "neighbour"), hits, ["user_id"])
+    open_ended = lookup(hits, bars.filter(bar <= 0), ["user_id"], "left_semi")
+    all_votes = union_all(
+        rows.select("user_id", F.col("neighbour").alias("song_id"), "weight")
+        for rows in (
+            running,
+            asked.join(weak, ["song_id", "neighbour"]),
+            lookup(open_ended, weak, ["song_id"], profile=hits),
+        )
+    )
+
     reserves = fallback.select("user_id", "song_id", "position")
-    candidates = vetoes.union(votes).unionByName(reserves, allowMissingColumns=True)
+    candidates = all_votes.unionByName(reserves, allowMissingColumns=True)
     scored = candidates.groupBy("user_id", "song_id").agg(
-        F.coalesce(F.round(F.sum("weight"), 9), -F.min("position")).alias("score")
+        F.coalesce(F.round(F.sum("weight"), _DIGITS), -F.min("position")).alias("score")
     )
     unheard = scored.filter(F.col("score") > float("-inf"))
     best = top_per_group(unheard, ["user_id"], [F.desc("score"), F.asc("song_id")], count)
@@ -74,3 +102,25 @@ def evaluate(name: str, lists: DataFrame, heard_later: DataFrame) -> DataFrame:
         F.count_distinct("hit").alias("hits"),
         F.count_distinct("song_id").alias("songs"),
     )
+
+
+def _split_by_strength(model: DataFrame, strong: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The strong and the weak neighbours, and the ``ceiling`` of each song's weak weights."""
+    leading = top_per_group(model, ["song_id"], [F.desc("weight")], strong + 1)
+    first_weak = leading.filter(F.col("position") > strong)
+    ceilings = materialize(first_weak.select("song_id", F.col("weight").alias("ceiling")))
+    marked = lookup(model, ceilings, ["song_id"], "left")
+    is_weak = F.coalesce(F.col("weight") <= F.col("ceiling"), F.lit(False))
+    return marked.filter(~is_weak).drop("ceiling"), marked.filter(is_weak).drop("ceiling"), ceilings
+
+
+def _bars(partial: DataFrame, hits: DataFrame, heard: DataFrame, count: int) -> DataFrame:
+    """The partial score that a song needs for a chance at each user's list.
+
+    That is the partial score of the last song on the list so far, less all that weak votes can add.
+    """
+    best = top_per_group(partial.filter("weight > 0"), ["user_id"], [F.desc("weight")], count)
+    last = best.filter(F.col("position") == count).select("user_id", "weight")
+    rounding = heard.select("user_id", F.lit(-(10.0**-_DIGITS)))
+    terms = last.union(hits.select("user_id", -F.col("ceiling"))).union(rounding)
+    return terms.groupBy("user_id").agg(F.sum("weight").alias("bar"))

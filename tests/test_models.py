@@ -12,7 +12,7 @@ import pytest
 
 from playstar.functions.events import event_day
 from playstar.jobs import recommend
-from playstar.models import churn, segments
+from playstar.models import churn, recommender, segments
 from playstar.plans import feedback
 from playstar.queries import discovery
 from playstar.queries.discovery import CHURN_CUT, TRAIN_BEFORE
@@ -77,6 +77,32 @@ def test_recommendations_are_new_personal_and_later_played(spark, data_dirs, war
         assert hits >= 0.9 * baseline_hits and songs >= 3 * baseline_songs
 
 
+@pytest.mark.parametrize("strong_neighbours", [1, 12])
+def test_pruning_weak_neighbours_changes_no_list_and_no_score(spark, strong_neighbours):
+    random_source = random.Random(3)
+    weights = {
+        (song, neighbour): random_source.choice([1, 2, 3]) / 2**rank
+        for song in range(60)
+        for rank, neighbour in zip([0, 1, 2, *[3] * 5, *[7] * 60], random_source.sample(range(60), 60 - song))
+    }
+    heard = {user: random_source.sample(range(60), 1 + user) for user in range(50)}
+    expected = []
+    for user, own in heard.items():
+        scores = {new: sum(weights.get((song, new), 0) for song in own) for new in range(60)}
+        ranked = sorted((-score, new) for new, score in scores.items() if score and new not in own)
+        expected += [(user, place, new, -score) for place, (score, new) in enumerate(ranked[:5], 1)]
+
+    model = [(*pair, weight) for pair, weight in weights.items()]
+    found = recommender.recommend(
+        made_up.frame(spark, "song_id int, neighbour int, weight double", model),
+        made_up.frame(spark, "user_id int, song_id int", [(u, s) for u in heard for s in heard[u]]),
+        made_up.frame(spark, "user_id int, song_id int, position int", []),
+        5,
+        strong_neighbours,
+    )
+    assert_rows(found, expected)
+
+
 @pytest.mark.parametrize("count", [10, 70])
 def test_popular_songs_are_found_however_far_down_the_chart(spark, count):
     songs = range(300)
