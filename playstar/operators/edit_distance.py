@@ -1,8 +1,11 @@
 """Find the nearest text by edit distance without comparing all pairs.
 
-A text cut into ``d + 1`` segments keeps at least one of them intact through ``d`` edits. So texts
+Of any ``d + 1`` separate segments of a text, at least one stays intact through ``d`` edits. So texts
 are joined on equal segments, and only those pairs are measured; none within reach is missed. See
 Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins", VLDB 2012.
+
+Many texts may share a segment, as numbered titles do. Their bucket is split again: with the segment
+taken out, the rests are as near as the texts were, and are cut where the known ones differ.
 """
 
 from __future__ import annotations
@@ -12,8 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstar.operators.frames import union_all
 from playstar.operators.joins import lookup
 from playstar.operators.ranking import first_per_group
+from playstar.sources.scratch import materialize
+
+CROWDED = 32
 
 
 def nearest_text(
@@ -24,38 +31,70 @@ def nearest_text(
     Both frames hold distinct, non-null (keys, text) pairs. Ties go to the least text; rows with
     nothing within ``max_distance`` drop out.
     """
-    parts = max_distance + 1
-    known = known.select(*keys, F.col(text).alias("nearest"))
-    index = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max_distance)))).select(
-        *known.columns, _segment("nearest", parts, F.length("nearest"), F.lit(0))
-    )
-    probes = sought.select("*", F.inline(_alignments(max_distance))).select(
-        *sought.columns, _segment(text, parts, F.length(text) - F.col("growth"), F.col("shift"))
-    )
-    pairs = lookup(probes, index, [*keys, "segment"])
+    pairs = candidate_pairs(sought, known, keys, text, max_distance)
     measured = pairs.withColumn("distance", F.levenshtein(text, "nearest", max_distance))
-    near = measured.filter(F.col("distance") >= 0).select(*sought.columns, "nearest", "distance")
+    near = measured.filter(F.col("distance") >= 0)
     return first_per_group(near, [*keys, text], [F.asc("distance"), F.asc("nearest")])
 
 
-def _segment(text: str, parts: int, known_length: Column, shift: Column) -> Column:
-    """A hash of what ``text`` holds ``shift`` after where a known text has its segment ``part``."""
-    start = F.floor(F.col("part") * known_length / parts)
-    end = F.floor((F.col("part") + 1) * known_length / parts)
-    content = F.substr(text, (start + shift + 1).cast("int"), (end - start).cast("int"))
-    return F.xxhash64(known_length, "part", content).alias("segment")
+def candidate_pairs(
+    sought: DataFrame, known: DataFrame, keys: Sequence[str], text: str, max_distance: int
+) -> DataFrame:
+    """The rows of ``sought``, each with every known text, as ``nearest``, that may be in reach."""
+    start = {"rest": F.col(text), "bucket": F.lit(0), "head": F.lit(0), "tail": F.lit(0)}
+    index = known.select(*keys, text).withColumns(start).withColumnRenamed(text, "nearest")
+    growth = F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance)))
+    probes = sought.withColumns(start).withColumn("growth", growth)
+    bucket, pairs = [*keys, "bucket"], []
+    while True:
+        index = _split(index, max_distance, growth=None)
+        probes = _split(probes, max_distance, growth=F.col("growth"))
+        crowded = _crowded_buckets(index, bucket, max_distance)
+        if crowded.isEmpty():
+            pairs.append(lookup(probes, index.drop("rest"), bucket))
+            return union_all(found.select(*sought.columns, "nearest") for found in pairs)
+        crowded = materialize(crowded)
+        pairs.append(lookup(probes, lookup(index, crowded, bucket, "left_anti").drop("rest"), bucket))
+        index, probes = (materialize(lookup(r, crowded, bucket).distinct()) for r in (index, probes))
 
 
-def _alignments(max_distance: int) -> Column:
-    """Every (part, shift, growth) at which an intact segment must be looked for.
+def _split(rows: DataFrame, max_distance: int, growth: Column | None) -> DataFrame:
+    """Cut each ``rest`` between its ``head`` and ``tail``, and move one segment into the ``bucket``.
 
-    Some intact segment ``i`` always has at most ``i`` edits before it, which bound its shift, and
-    at most ``max_distance - i`` after it, which bound the rest of the text's growth.
+    A sought rest is cut like a known one that is ``growth`` shorter. Some intact segment ``i`` has
+    at most ``i`` edits before it, which bound its shift, and at most ``max_distance - i`` after it.
     """
-    alignments = [
-        f"named_struct('part', {part}, 'shift', {shift}, 'growth', {shift + after})"
-        for part in range(max_distance + 1)
-        for shift in range(-part, part + 1)
-        for after in range(part - max_distance, max_distance - part + 1)
-    ]
-    return F.expr(f"array({', '.join(alignments)})")
+    part, shift, head = F.col("part"), F.col("shift"), F.col("head")
+    rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
+    if growth is None:
+        rows, length = rows.withColumn("shift", F.lit(0)), F.length("rest")
+    else:
+        rows = rows.withColumn("shift", F.explode(F.sequence(-part, part)))
+        rows = rows.filter(F.abs(growth - shift) <= max_distance - part)
+        length = F.length("rest") - growth
+    width = length - head - F.col("tail")
+    start, end = (head + shift + F.floor(p * width / (max_distance + 1)) for p in (part, part + 1))
+    segment = F.substr("rest", (start + 1).cast("int"), (end - start).cast("int"))
+    rest = F.concat(F.left("rest", start.cast("int")), F.substr("rest", (end + 1).cast("int")))
+    cut = rows.withColumns({"bucket": F.xxhash64("bucket", length, part, segment), "rest": rest})
+    return cut.drop("part", "shift", "head", "tail")
+
+
+def _crowded_buckets(index: DataFrame, bucket: Sequence[str], max_distance: int) -> DataFrame:
+    """The buckets worth splitting, with the ``head`` and ``tail`` that all their rests share.
+
+    Where the rests differ in no more places than ``max_distance``, they are all within reach.
+    """
+
+    def shared_length(text: Column) -> Column:
+        least, greatest = F.split(F.min(text), ""), F.split(F.max(text), "")
+        return F.array_position(F.zip_with(least, greatest, lambda a, b: a == b), False) - 1
+
+    buckets = index.groupBy(*bucket).agg(
+        F.count("*").alias("size"),
+        shared_length(F.col("rest")).alias("head"),
+        shared_length(F.reverse("rest")).alias("tail"),
+        F.max(F.length("rest")).alias("length"),
+    )
+    is_worth_it = (F.col("size") > CROWDED) & (F.expr("length - head - tail") > max_distance)
+    return buckets.filter(is_worth_it).select(*bucket, "head", "tail")

@@ -4,10 +4,11 @@ Two things keep the pairs down, and neither changes the result:
 
 * Sets are sorted into bands of sizes from one power of two to the next. A first pass within each
   band gives a set a floor: a similarity that its neighbours must at least have. That rules out the
-  bands far from its own, and tells how many members a set in the others would have to share.
+  bands far from its own, and tells how many members a set in the others would have to share. The
+  overlaps of the first pass are kept, so no member pairs two sets twice.
 * The members of most sets, which would make most pairs, are kept as one bit each in a mask per set,
   and their part of an overlap is a bit count. Such a broad member pairs two sets only if the broad
-  members alone could make up the overlap needed. The broadest of all never does.
+  members alone make up the overlap needed, and then only the least broad of them does.
 
 For these size and prefix filters see Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity
 Search", WWW 2007.
@@ -37,9 +38,10 @@ def nearest_sets(memberships: DataFrame, count: int, min_shared: int) -> DataFra
     ``min_shared`` members to be neighbours; ties go to the least id.
     """
     entries, sets = _describe(materialize(memberships.toDF("id", "member")), count)
-    floored = lookup(entries, _floors(entries, count, min_shared), ["set"], "left")
+    peers = materialize(_overlaps(pairs_within_bands(entries), min_shared))
+    floored = lookup(entries, _floors(peers, count), ["set"], "left")
     last_band = sets.agg(F.max("own_band")).first()[0] or 0
-    best = _best(_pairs_within_reach(floored, last_band, min_shared), count, min_shared)
+    best = _best(_overlaps(further_pairs(floored, last_band, min_shared).union(peers), min_shared), count)
 
     named = lookup(best, sets.select("set", "id"), ["set"], profile=entries)
     others = sets.select("set", "id").toDF("other_set", "other")
@@ -70,21 +72,25 @@ def _describe(memberships: DataFrame, count: int) -> tuple[DataFrame, DataFrame]
     entries = lookup(marked, sets, ["id"]).withColumns(
         {"broad_from_here": broader + 1, "band": F.col("own_band")}
     )
-    spread = entries.drop("id", "bit").repartition(shuffle_partitions(entries), "set", "member")
+    spread = entries.drop("id").repartition(shuffle_partitions(entries), "set", "member")
     return materialize(spread), sets
 
 
-def _floors(entries: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """The ``floor`` of each set that finds ``count`` neighbours within its own band."""
+def pairs_within_bands(entries: DataFrame) -> DataFrame:
+    """The pairs of sets in one band, once per shared ordinary member."""
     ordinary = entries.filter(_is_ordinary())
     pairs = lookup(ordinary, _as_partners(ordinary), ["member", "band"])
-    peers = _best(pairs.filter(F.col("set") < F.col("other_set")), count, min_shared)
+    return _as_overlaps(pairs.filter(F.col("set") < F.col("other_set")))
+
+
+def _floors(peers: DataFrame, count: int) -> DataFrame:
+    """The ``floor`` of each set that finds ``count`` neighbours within its own band."""
     floor = (F.col("similarity") * _FLOOR_MARGIN).alias("floor")
-    return materialize(peers.filter(F.col("position") == count).select("set", floor))
+    return materialize(_best(peers, count).filter(F.col("position") == count).select("set", floor))
 
 
-def _pairs_within_reach(entries: DataFrame, last_band: int, min_shared: int) -> DataFrame:
-    """The pairs in which one set may be the other's neighbour, once per shared ordinary member."""
+def further_pairs(entries: DataFrame, last_band: int, min_shared: int) -> DataFrame:
+    """The other pairs in which one set may be the other's neighbour."""
 
     def overlap_needed(size: str, floor: str, band: str) -> Column:
         """Null if no set of the band can be a neighbour."""
@@ -98,26 +104,49 @@ def _pairs_within_reach(entries: DataFrame, last_band: int, min_shared: int) ->
 
     probes = entries.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(last_band))))
     probes = probes.withColumn("needed", overlap_needed("size", "floor", "band"))
-    probes = probes.filter(F.isnotnull("needed") & may_pair(F.col("needed")))
+    is_done = _is_ordinary() & (F.col("band") == F.col("own_band"))
+    probes = probes.filter(F.isnotnull("needed") & may_pair(F.col("needed")) & ~is_done)
     index = entries.filter(may_pair(F.when(F.col("leads_its_mask"), min_shared)))
     pairs = lookup(probes, _as_partners(index), ["member", "band"], profile=entries)
 
     # Two sets that reach each other's bands meet twice, and one of the two meetings must go.
     is_mutual = _is_ordinary() & overlap_needed("other_size", "other_floor", "own_band").isNotNull()
     own, other = F.col("set"), F.col("other_set")
-    return pairs.filter((own < other) | ((own > other) & ~is_mutual))
+    is_first_meeting = (own < other) | ((own > other) & ~is_mutual)
+    both = F.col("mask").bitwiseAND(F.col("other_mask"))
+    speaks_for_all = (F.shiftright(both, 1) < F.col("bit")) & (F.bit_count(both) >= F.col("needed"))
+    pairs = pairs.filter(is_first_meeting & (_is_ordinary() | speaks_for_all))
+    return _as_overlaps(pairs.filter(_may_reach_a_floor(min_shared)))
+
+
+def _may_reach_a_floor(min_shared: int) -> Column:
+    """Two sets share their common broad members, and at best all ordinary ones of either."""
+    ordinary = F.expr("least(size - bit_count(mask), other_size - bit_count(other_mask))")
+    most = F.expr("bit_count(mask & other_mask)") + ordinary
+    floor = F.least(F.zeroifnull("floor"), F.zeroifnull("other_floor"))
+    return (most >= min_shared) & (most >= floor * (F.col("size") + F.col("other_size") - most))
 
 
-def _best(pairs: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Each set's best partners, from pairs in either order."""
-    overlaps = pairs.groupBy(
+def _as_overlaps(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
         F.least("set", "other_set").alias("low"),
         F.greatest("set", "other_set").alias("high"),
         (F.col("size") + F.col("other_size")).alias("sizes"),
         F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).alias("broad"),
-    ).agg(F.count_if(_is_ordinary()).alias("ordinary"))
+        _is_ordinary().cast("bigint").alias("ordinary"),
+    )
+
+
+def _overlaps(pairs: DataFrame, min_shared: int) -> DataFrame:
+    """One row per pair of sets that shares enough ``broad`` and ``ordinary`` members."""
+    sums = pairs.groupBy("low", "high", "sizes", "broad").agg(F.sum("ordinary").alias("ordinary"))
+    return sums.filter(F.col("ordinary") + F.col("broad") >= min_shared)
+
+
+def _best(overlaps: DataFrame, count: int) -> DataFrame:
+    """Each set's best partners."""
     low, high, shared = F.col("low"), F.col("high"), F.col("ordinary") + F.col("broad")
-    scored = overlaps.filter(shared >= min_shared).select(
+    scored = overlaps.select(
         F.inline(F.array(record(set=low, other_set=high), record(set=high, other_set=low))),
         shared.alias("shared"),
         (shared / (F.col("sizes") - shared)).alias("similarity"),

@@ -10,8 +10,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from playstar.operators import similarity
 from playstar.operators.components import component_roots
-from playstar.operators.edit_distance import nearest_text
+from playstar.operators.edit_distance import candidate_pairs, nearest_text
 from playstar.operators.pagerank import page_rank
 from playstar.operators.similarity import nearest_sets
 from playstar.plans import graphs
@@ -84,13 +85,49 @@ def test_nearest_sets_equal_those_from_all_pairs(spark):
             for other, theirs in enumerate(sets)
             if other != one and len(own & theirs) >= 2
         )
-        for position, (similarity, other, shared) in enumerate(ranked[:4], 1):
-            expected.append((one, position, other, shared, float(-similarity)))
+        for position, (closeness, other, shared) in enumerate(ranked[:4], 1):
+            expected.append((one, position, other, shared, float(-closeness)))
     memberships = [(one, member) for one, own in enumerate(sets) for member in own]
     found = nearest_sets(made_up.frame(spark, "id int, member int", memberships), 4, min_shared=2)
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("data, share", [("sf0.1", 0.65), ("broad listeners", 0.8)])
+def test_similar_artists_make_fewer_pairs_than_a_plain_join(spark, data_dirs, monkeypatch, data, share):
+    made = []
+
+    def counting(pairing):
+        def run(*arguments):
+            pairs = pairing(*arguments)
+            made.append(pairs.count())
+            return pairs
+
+        return run
+
+    for name in ("pairs_within_bands", "further_pairs"):
+        monkeypatch.setattr(similarity, name, counting(getattr(similarity, name)))
+    plays = spark.range(200 * 60).selectExpr("string(id % 200) AS user_id", "id DIV 200 AS artist_id")
+    if data != "broad listeners":
+        plays = read_stored(spark, data_dirs[data], "songplays")
+    graphs.similar_artists(plays)
+    heard = plays.filter("user_id <> ''").select("user_id", "artist_id").dropna().distinct()
+    plain = sum(size * (size - 1) // 2 for _, size in rows_of(heard.groupBy("user_id").count()))
+    assert sum(made) <= share * plain
+
+
+def test_any_number_of_separate_scenes_stay_apart(spark):
+    random_source = random.Random(8)
+    heard = [
+        (f"{scene}-fan{fan}", f"{scene}-{artist}")
+        for scene in range(200)
+        for fan in range(20)
+        for artist in random_source.sample(range(8), 6)
+    ]
+    found = graphs.artist_communities(made_up.frame(spark, "user_id string, artist_id string", heard))
+    scenes = {(artist.split("-")[0], community) for artist, community, *_ in rows_of(found)}
+    assert len(scenes) == len({community for _, community in scenes}) == 200
+
+
 def test_communities_recover_planted_scenes(spark):
     random_source = random.Random(5)
     scenes = {scene: [f"{scene}{number}" for number in range(8)] for scene in "abc"}
@@ -149,6 +186,32 @@ def test_nearest_text_equals_that_from_all_pairs(spark, max_distance):
     assert_rows(nearest_text(*frames, ["key"], "text", max_distance), expected)
 
 
+def test_titles_of_one_pattern_are_searched_exactly(spark):
+    random_source = random.Random(7)
+
+    def misspelt(title: str) -> str:
+        for _ in range(random_source.randint(1, 3)):
+            at, width = random_source.randrange(len(title)), random_source.randrange(2)
+            title = title[:at] + random_source.choice(["", "7", "🎵"]) + title[at + width :]
+        return title
+
+    known = [f"Opus 🎵 {number} in C" for number in random_source.sample(range(1000, 4000), 400)]
+    sought = sorted({misspelt(title) for title in known[:120]})
+    nearest = {text: min((edit_distance(text, title), title) for title in known) for text in sought}
+    expected = [(text, title, distance) for text, (distance, title) in nearest.items() if distance <= 2]
+    frames = [made_up.frame(spark, "text string", zip(texts)) for texts in (sought, known)]
+    assert_rows(nearest_text(*frames, [], "text", 2), expected)
+
+
+def test_pairs_of_titles_with_one_prefix_grow_about_linearly(spark):
+    def pairs(count: int) -> int:
+        titles = spark.range(count).selectExpr("concat('Symphony No. ', left(md5(string(id)), 9)) AS text")
+        return candidate_pairs(titles, titles, [], "text", 2).count()
+
+    few, many = pairs(1_000), pairs(2_000)
+    assert few < 30 * 1_000 and many < 3 * few
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "awkward"])
 def test_typo_suggestions_equal_those_from_all_titles_of_the_artist(spark, data_dirs, data):
     titles = defaultdict(set)
