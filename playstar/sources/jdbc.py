@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from contextlib import closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -13,12 +15,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.concurrency import map_concurrently
 from playstar.schemas import Field, Table
 from playstar.sources import files, scratch
 
 URL_SETTING = "spark.playstar.jdbc.url"
 STAGING_ATTEMPTS = 3
+MIN_RANGE_ROWS = 10_000
+MAX_RANGE_ROWS = 5_000_000
 
+_DROPPING = threading.Lock()
 _DERBY_CACHE_PAGES = 8_000
 _SQL_TYPES = {
     "int": "INTEGER",
@@ -30,10 +36,14 @@ _SQL_TYPES = {
 
 @dataclass(frozen=True)
 class Dialect:
-    """A database's type for text of any length, and the units that one character may count for."""
+    """A database's type for text of any length, and the units that one character may count for.
+
+    If it ``locks_to_read``, two merges into one table can deadlock even on different keys.
+    """
 
     text_type: str
     units_per_character: int = 1
+    locks_to_read: bool = False
 
     def type_of(self, column: Field) -> str:
         """The SQL type that holds every value which the column allows."""
@@ -46,7 +56,7 @@ class Dialect:
 
 POSTGRESQL = Dialect("TEXT")
 # Derby measures text in UTF-16 units, of which an emoji takes two.
-DERBY = Dialect("CLOB", units_per_character=2)
+DERBY = Dialect("CLOB", units_per_character=2, locks_to_read=True)
 
 
 def create_statements(table: Table, dialect: Dialect = POSTGRESQL) -> list[str]:
@@ -84,29 +94,29 @@ class Database:
             self.execute(*create_statements(table, self._dialect))
 
     def merge(self, table: Table, rows: DataFrame) -> None:
-        """Insert or update ``rows`` by key, all or none of them. Times are stored as UTC.
+        """Insert or update ``rows`` by key. Times are stored as UTC.
 
-        Tasks fill a staging table in parallel, and one statement merges it. A task that is retried
-        after its commit would double its rows, so a staging table with a wrong count is given up.
+        The rows are cut into key ranges, which are staged and merged side by side, each in its own
+        transaction. A merge can be repeated, so a run that stopped halfway is simply run again.
         """
         for name in (field.name for field in table.fields if field.type == "timestamp"):
             in_utc = f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01')"
             rows = rows.withColumn(name, F.expr(in_utc))
-        expected = rows.count()
+        total = rows.count()
+        ranges = max(math.ceil(total / MAX_RANGE_ROWS), min(self.connections, total // MIN_RANGE_ROWS), 1)
         # Rows that arrive in the order of their keys are the cheapest for the key's index.
-        shares = rows.repartitionByRange(self.connections, table.key)
-        writer = shares.sortWithinPartitions(table.key).write
-        for _ in range(STAGING_ATTEMPTS):
-            stage = f"{table.name}_stage_{uuid.uuid4().hex[:12]}"
-            try:
-                writer.jdbc(self.url, stage, properties=dict(self.properties))
-                if self.count(stage) == expected:
-                    self.execute(self._merge_statement(table, stage))
-                    return
-            finally:
-                if self.has_table(stage):
-                    self.execute(f"DROP TABLE {stage}")
-        raise RuntimeError(f"Staging '{table.name}' gave a wrong count {STAGING_ATTEMPTS} times.")
+        cut = rows.repartitionByRange(ranges, table.key).sortWithinPartitions(table.key)
+        cut = scratch.materialize(cut.withColumn("_range", F.spark_partition_id()))
+        is_new = self._first_number(f"SELECT 1 FROM {table.name} FETCH FIRST ROW ONLY") is None
+        turn = threading.Lock() if self._dialect.locks_to_read and not is_new else nullcontext()
+
+        def merge_range(number: int) -> None:
+            with self._staged(table, cut.filter(F.col("_range") == number).drop("_range")) as stage:
+                with turn:
+                    self.execute(self._merge_statement(table, stage, is_new))
+
+        map_concurrently(self.spark, merge_range, range(ranges), self.connections)
+        scratch.release(cut)
 
     def execute(self, *statements: str) -> None:
         """Run the statements as one transaction."""
@@ -131,11 +141,31 @@ class Database:
     def _dialect(self) -> Dialect:
         return DERBY if self.url.startswith("jdbc:derby:") else POSTGRESQL
 
-    def _merge_statement(self, table: Table, stage: str) -> str:
+    @contextmanager
+    def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
+        """A new table with exactly these rows, for as long as the block lasts.
+
+        A task that is retried after its commit doubles its rows, so a wrong count is given up.
+        """
+        expected = rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            stage = f"{table.name}_stage_{uuid.uuid4().hex[:12]}"
+            try:
+                rows.write.jdbc(self.url, stage, properties=dict(self.properties))
+                if self.count(stage) == expected:
+                    yield stage
+                    return
+            finally:
+                # A write that failed early has left no table.
+                with _DROPPING, suppress(Py4JJavaError):
+                    self.execute(f"DROP TABLE {stage}")
+        raise RuntimeError(f"Staging '{table.name}' gave a wrong count {STAGING_ATTEMPTS} times.")
+
+    def _merge_statement(self, table: Table, stage: str, is_new: bool) -> str:
         types = {_quote(field.name): self._dialect.type_of(field) for field in table.fields}
         staged = {name: f"CAST(s.{name} AS {sql_type})" for name, sql_type in types.items()}
         columns, values = ", ".join(staged), ", ".join(staged.values())
-        if self._first_number(f"SELECT 1 FROM {table.name} FETCH FIRST ROW ONLY") is None:
+        if is_new:
             return f"INSERT INTO {table.name} ({columns}) SELECT {values} FROM {stage} s"
         key = _quote(table.key)
         updates = ", ".join(f"{name} = {value}" for name, value in staged.items() if name != key)
