@@ -10,38 +10,82 @@ from pyspark.sql import DataFrame, SparkSession
 from playstar.concurrency import map_concurrently
 from playstar.functions.events import is_play
 from playstar.functions.rows import present
+from playstar.jobs import layout
 from playstar.operators.frames import union_all
 from playstar.plans import quality, star
-from playstar.schemas import LOG_FEED, SONG_FEED, STAR, Feed
-from playstar.sources import json_lines
-from playstar.sources.scratch import materialize
-from playstar.sources.warehouse import Warehouse
+from playstar.schemas import LOG_FEED, SONG_FEED, STAR, TIME_TABLE, Feed
+from playstar.session import lent_settings
+from playstar.sources import files, json_lines
+from playstar.sources.scratch import materialize, release
+from playstar.sources.warehouse import PARQUET_SETTINGS, Warehouse
 
 REJECTS = "rejects"
 
+_FULL_LOAD = (*STAR, layout.DATED_PROFILES.name)
+
 logger = logging.getLogger(__name__)
 
 
-def build_star(spark: SparkSession, song_folder: str, log_folder: str, output: str) -> DataFrame:
+def build_star(
+    spark: SparkSession, song_folder: str, log_folder: str, output: str, plain: bool = False
+) -> DataFrame:
     """Build the star from two folders of JSON-lines files, and report the rows of each table.
 
     The five tables and the quarantine of rejected lines replace those of the warehouse at
-    ``output`` in one step. Every line is parsed once, however many tables are made from it.
+    ``output`` in one step. With ``plain``, or if plain table folders lie there, they are written as
+    by :func:`write_plain` instead. Every line is parsed once, however many tables are made from it.
     """
     events = _parse(spark, log_folder, LOG_FEED).filter(is_play() | present("reason"))
     feeds = [_parse(spark, song_folder, SONG_FEED), events.drop(*star.UNUSED_EVENT_COLUMNS)]
     songs, events = map_concurrently(spark, materialize, feeds)
     log, catalog = json_lines.accepted(events), json_lines.accepted(songs)
     rejects = json_lines.rejected(events, LOG_FEED).union(json_lines.rejected(songs, SONG_FEED))
-    names = [*STAR, REJECTS]
 
-    with Warehouse(spark, output).load() as load:
+    def rows_of(name: str) -> DataFrame:
+        return rejects if name == REJECTS else _built(name, log, catalog)
+
+    warehouse, names = Warehouse(spark, output), [*STAR, REJECTS]
+    if plain or any(map(warehouse.snapshot().has_plain_folder, STAR)):
+        write_plain({name: rows_of(name) for name in names}, warehouse)
+    else:
+        with warehouse.load() as load:
+
+            def write(name: str) -> None:
+                layout.replace_table(load, name, rows_of(name))
+
+            map_concurrently(spark, write, [*_FULL_LOAD, REJECTS])
+    release(songs, events)
+    return quality.row_counts(warehouse.read_together(names))
+
+
+def publish_star(log: DataFrame, catalog: DataFrame, output: str) -> None:
+    """Build the star from typed events and records into five plain folders below ``output``."""
+    tables = {name: star.build_table(name, log, catalog) for name in STAR}
+    write_plain(tables, Warehouse(log.sparkSession, output))
 
-        def write(name: str) -> None:
-            load.replace(name, rejects if name == REJECTS else star.build_table(name, log, catalog))
 
-        map_concurrently(spark, write, names)
-    return quality.row_counts({name: load.read(name) for name in names})
+def write_plain(tables: Mapping[str, DataFrame], target: Warehouse) -> None:
+    """Write each table over ``<root>/<name>``, where any Parquet reader finds exactly its rows.
+
+    This is Spark's overwrite mode, so the tables do not change in one step, and a stopped run must
+    be repeated. Timed rows are sorted, so that readers can skip other days by the files' statistics.
+    """
+    spark = target.spark
+
+    def write(name: str) -> None:
+        rows = tables[name]
+        if name == TIME_TABLE.name:
+            rows = rows.orderBy(TIME_TABLE.key)
+        rows.write.parquet(files.child(target.root, name), mode="overwrite")
+
+    with lent_settings(spark, PARQUET_SETTINGS):
+        map_concurrently(spark, write, tables)
+    if target.snapshot().version:
+        # Earlier loads must not hide the new folders, nor date the new users.
+        with target.load() as load:
+            for name, rows in tables.items():
+                load.adopt(name, [files.child(target.root, name)], rows.schema)
+            load.replace(layout.DATED_PROFILES.name, layout.profiles_dated_by_fact(load))
 
 
 def ingest_feed(folder: str, feed: Feed, quarantine: Warehouse) -> DataFrame:
@@ -74,19 +118,27 @@ def refresh_star(
 
     The tables are staged one by one, and ``on_staged`` hears of each. Readers keep seeing the old
     five until all new ones are there. A run under the same ``refresh_id``, which must have the same
-    input, keeps what is already staged.
+    input, keeps what is already staged. Plain table folders cannot change so, and are refused.
     """
+    if any(map(warehouse.snapshot().has_plain_folder, STAR)):
+        raise ValueError(f"A refresh would leave the plain tables in {warehouse.root} stale.")
     staging = warehouse.staging(refresh_id)
-    for name in STAR:
+    for name in _FULL_LOAD:
         if not staging.snapshot().has(name):
             with staging.load() as load:
-                load.replace(name, star.build_table(name, log, catalog))
-            on_staged(name)
+                layout.replace_table(load, name, _built(name, log, catalog))
+            if name in STAR:
+                on_staged(name)
 
     staged = staging.snapshot()
     with warehouse.load() as load:
-        for name in STAR:
+        for name in _FULL_LOAD:
             load.adopt(name, staged.locations(name), staged.read(name).schema)
+            load.note(name, **staged.notes(name))
+
+
+def _built(name: str, log: DataFrame, catalog: DataFrame) -> DataFrame:
+    return star.build_table(name, log, catalog) if name in STAR else star.dated_profiles(log)
 
 
 def _parse(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.functions.events import event_day, is_play
+from playstar.functions import utc
+from playstar.functions.events import event_day
 from playstar.functions.rows import any_of, sum_or_zero
-from playstar.operators.frames import shuffle_partitions
+from playstar.jobs import layout
+from playstar.operators.frames import empty_frame, shuffle_partitions
 from playstar.operators.merge import label_changes, new_rows, upsert
 from playstar.operators.pruning import touched_spans
 from playstar.plans import star, trends
@@ -24,7 +26,9 @@ def update_star(log: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> Non
     """Merge new events and a whole, current export of the catalog into the star, in one load."""
     with warehouse.load() as load:
         merge_catalog(catalog, load)
-        merge_events(log, catalog, load)
+        merge_users(log, load)
+        append_instants(star.time_table(log), load)
+        append_unseen_plays(_matched_once(log, catalog), load)
 
 
 def merge_catalog(catalog: DataFrame, load: Load) -> None:
@@ -33,12 +37,30 @@ def merge_catalog(catalog: DataFrame, load: Load) -> None:
     _upsert(SONGS, star.songs(catalog), load)
 
 
-def merge_events(log: DataFrame, catalog: DataFrame, load: Load) -> None:
-    """Add what is new in the events to the users, the time table and the fact."""
-    on_touched_days = _on_days_of(log)
-    _upsert(USERS, star.users(log), load)
-    _append_instants(star.time_table(log), on_touched_days, load)
-    _append_plays(log, catalog, on_touched_days, load)
+def merge_users(log: DataFrame, load: Load) -> None:
+    """Give users the profile of their latest play so far, so that a late delivery undoes nothing.
+
+    The dimension is rewritten only if a user is new or has changed.
+    """
+    profiles, has_users = layout.DATED_PROFILES, load.has(USERS.name)
+    if has_users and not load.has(profiles.name):
+        profiles.add(load, layout.profiles_dated_by_fact(load))
+    players = profiles.add(load, star.dated_profiles(log)).select(USERS.key)
+    current = profiles.read(load, only=players).select(USERS.columns)
+    if not (has_users and current.subtract(load.read(USERS.name).select(USERS.columns)).isEmpty()):
+        _upsert(USERS, current, load)
+
+
+def append_unseen_plays(plays: DataFrame, load: Load) -> DataFrame:
+    """Add each matched play that the fact lacks once, and return those with their ids."""
+    stored = _stored_on_days_of(plays, SONGPLAYS, load)
+    return layout.append_plays(load, new_rows(plays, stored, PLAY_IDENTITY))
+
+
+def append_instants(rows: DataFrame, load: Load) -> None:
+    """Add each ``start_time`` of the rows that the time table lacks."""
+    key, stored = [TIME_TABLE.key], _stored_on_days_of(rows, TIME_TABLE, load)
+    load.add_by_month(TIME_TABLE.name, star.calendar(new_rows(rows.select(key), stored, key)))
 
 
 def upsert_users(log: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -73,10 +95,9 @@ def append_songplays(log: DataFrame, catalog: DataFrame, warehouse: Warehouse) -
     stored rows of the days that ``log`` touches are compared, so the cost follows the delivery and
     not the history.
     """
-    on_touched_days = _on_days_of(log)
     with warehouse.load() as load:
-        appended = _append_plays(log, catalog, on_touched_days, load)
-        _append_instants(appended, on_touched_days, load)
+        appended = append_unseen_plays(_matched_once(log, catalog), load)
+        append_instants(appended, load)
     return appended
 
 
@@ -114,31 +135,30 @@ def _upsert(table: Table, incoming: DataFrame, load: Load) -> DataFrame:
     return before
 
 
-def _append_plays(
-    log: DataFrame, catalog: DataFrame, on_touched_days: Column, load: Load
-) -> DataFrame:
-    fact = load.read_or_empty(SONGPLAYS.name, SONGPLAYS.stored_schema)
-    # Repeated records would only make copies of a play, which are dropped anyway.
+def _matched_once(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Repeated records would only make copies of a play, which are dropped anyway."""
     records = catalog.select("title", "artist_name", "song_id", "artist_id").distinct()
-    unseen = new_rows(star.matched_plays(log, records), fact.filter(on_touched_days), PLAY_IDENTITY)
-    last_id = fact.agg(F.max(SONGPLAYS.key)).first()[0] or 0
-    new_id = (F.monotonically_increasing_id() + last_id + 1).alias(SONGPLAYS.key)
-    return load.append(SONGPLAYS.name, unseen.select(new_id, "*"))
+    return star.matched_plays(log, records)
 
 
-def _on_days_of(log: DataFrame) -> Column:
-    """A filter on ``start_time`` that keeps every stored row which a play in ``log`` may equal."""
+def _stored_on_days_of(rows: DataFrame, table: Table, load: Load) -> DataFrame:
+    """Every stored row whose ``start_time`` one of ``rows`` may have, from those months' folders."""
+    if not load.has(table.name):
+        return empty_frame(load.spark, table.stored_schema)
     instant = F.col("start_time")
-    return instant.isNull() | any_of(
+    spans = touched_spans(rows.select(F.unix_millis(instant).alias("ts")), "ts")
+    months = [(_month_at(start), _month_at(end - 1)) for start, end in spans]
+    months.append((utc.UNKNOWN_MONTH, utc.UNKNOWN_MONTH))
+    stored = load.read_months(table.name, lambda m: any(first <= m <= last for first, last in months))
+    on_those_days = any_of(
         (instant >= F.timestamp_millis(F.lit(start))) & (instant < F.timestamp_millis(F.lit(end)))
-        for start, end in touched_spans(log.filter(is_play()), "ts")
+        for start, end in spans
     )
+    return stored.filter(instant.isNull() | on_those_days)
 
 
-def _append_instants(rows: DataFrame, on_touched_days: Column, load: Load) -> None:
-    key = [TIME_TABLE.key]
-    stored = load.read_or_empty(TIME_TABLE.name, TIME_TABLE.stored_schema).filter(on_touched_days)
-    load.append(TIME_TABLE.name, star.calendar(new_rows(rows.select(key), stored, key)))
+def _month_at(epoch_ms: int) -> str:
+    return f"{datetime.fromtimestamp(epoch_ms // 1000, UTC):%Y-%m}"
 
 
 def _add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playstar.concurrency import map_concurrently
+from playstar.jobs import layout
+from playstar.jobs.build import write_plain
 from playstar.plans.quality import row_counts
 from playstar.plans.repair import repaired_table
 from playstar.schemas import STAR
 from playstar.sources import files
-from playstar.sources.warehouse import Warehouse
+from playstar.sources.warehouse import Snapshot, Warehouse, month_of
+
+TARGET_FILE_BYTES = 128 * 1024**2
+SMALL_FILE_BYTES = 32 * 1024**2
+
+logger = logging.getLogger(__name__)
 
 
 def repair_star(warehouse: Warehouse) -> DataFrame:
@@ -20,7 +29,7 @@ def repair_star(warehouse: Warehouse) -> DataFrame:
         before = {name: load.read(name) for name in STAR}
 
         def repair(name: str) -> None:
-            load.replace(name, repaired_table(name, before))
+            layout.replace_table(load, name, repaired_table(name, before))
 
         map_concurrently(warehouse.spark, repair, STAR)
     after = {name: load.read(name) for name in STAR}
@@ -30,10 +39,43 @@ def repair_star(warehouse: Warehouse) -> DataFrame:
 def copy_star(warehouse: Warehouse, folder: str) -> None:
     """Write the five tables as plain ``<folder>/<table>`` Parquet, for tools that expect that.
 
-    The copies are of one and the same load. A table folder that exists already is an error.
+    The copies are of one and the same load, and replace any earlier ones there.
     """
-    for name, rows in warehouse.read_together(STAR).items():
-        rows.write.parquet(files.child(folder, name))
+    spark = warehouse.spark
+    if files.qualified(spark, folder) == files.qualified(spark, warehouse.root):
+        raise ValueError("A warehouse cannot be copied onto itself.")
+    write_plain(warehouse.read_together(STAR), Warehouse(spark, folder))
+
+
+def compact_star(warehouse: Warehouse) -> DataFrame:
+    """Merge the small files of the five tables, and leave every month alone that has none.
+
+    Each merge is a load of its own, so a stop at any point leaves every row there once, and a second
+    run finds nothing to do. Replaced files are deleted if the warehouse is a temporary one of this
+    run. Elsewhere they are logged and stay, for :meth:`Snapshot.unused_locations` to list.
+
+    Returns each table's ``row_count``, ``files_before``, ``files_after`` and ``bytes_after``, with
+    all its files in storage counted, used or not.
+    """
+    spark = warehouse.spark
+
+    def stored_files(name: str) -> dict[str, int]:
+        places = [files.child(warehouse.root, "data", name), files.child(warehouse.root, name)]
+        places += [at for at in warehouse.snapshot().locations(name) if not at.startswith(places[0])]
+        return {file: size for at in places for file, size in files.data_files(spark, at).items()}
+
+    def tidy(name: str) -> list[int]:
+        before = stored_files(name)
+        while scattered := _scattered_folders(warehouse.snapshot(), name):
+            _merge_folders(warehouse, name, scattered)
+        after = stored_files(name)
+        return [len(before), len(after), sum(after.values())]
+
+    figures = F.array(*map(F.lit, map_concurrently(spark, tidy, STAR))).cast("array<array<long>>")
+    own = F.map_from_arrays(F.lit(list(STAR)), figures)[F.col("table_name")]
+    names = ["files_before", "files_after", "bytes_after"]
+    counts = row_counts(warehouse.read_together(STAR))
+    return counts.withColumns({name: own[place] for place, name in enumerate(names)})
 
 
 def compact(warehouse: Warehouse, name: str, order: Sequence[str] = ()) -> None:
@@ -46,4 +88,41 @@ def compact(warehouse: Warehouse, name: str, order: Sequence[str] = ()) -> None:
         partition_by = load.tables[name].partition_column if name in load.tables else None
         folders = [partition_by] if partition_by else []
         arranged = rows.orderBy(*folders, *order) if order else rows.hint("rebalance", *folders)
-        load.replace(name, arranged, partition_by)
+        if name in layout.BY_MONTH:
+            layout.replace_table(load, name, arranged)
+        else:
+            load.replace(name, arranged, partition_by)
+
+
+def _scattered_folders(snapshot: Snapshot, name: str) -> dict[str, int]:
+    """The bytes of each folder to merge; none once a month has one small file on average at most."""
+    sizes = {at: list(files.data_files(snapshot.spark, at).values()) for at in snapshot.locations(name)}
+    by_month: dict[str | None, list[int]] = {}
+    for location, own in sizes.items():
+        by_month.setdefault(month_of(location), []).extend(own)
+    every = [size for own in sizes.values() for size in own]
+    if len(every) <= max(1, sum(every) // SMALL_FILE_BYTES + len(by_month.keys() - {None})):
+        return {}
+
+    def is_scattered(month: str | None) -> bool:
+        own = by_month[month]
+        return month is None or len(own) > max(1, sum(own) / SMALL_FILE_BYTES)
+
+    return {at: sum(own) for at, own in sizes.items() if is_scattered(month_of(at))}
+
+
+def _merge_folders(warehouse: Warehouse, name: str, sizes: dict[str, int]) -> None:
+    spark, parts = warehouse.spark, max(1, sum(sizes.values()) // TARGET_FILE_BYTES)
+    with warehouse.load() as load:
+        rows, notes = spark.read.schema(load.read(name).schema).parquet(*sizes), load.notes(name)
+        if name in layout.BY_MONTH:
+            ranges = rows.repartitionByRange(parts, "start_time", STAR[name].key)
+            load.add_by_month(name, ranges, instead_of=sizes)
+        else:
+            load.append(name, rows.repartition(parts), instead_of=sizes)
+        load.note(name, **notes)
+    for location in sizes:
+        if files.is_temporary(spark, location):
+            files.remove_temporary(spark, location)
+        else:
+            logger.info("No longer in use: %s", location)

@@ -50,9 +50,19 @@ def songs(catalog: DataFrame, *preference: Column) -> DataFrame:
 
 def users(log: DataFrame) -> DataFrame:
     """One row per user id that played anything, with the profile of the latest play."""
+    return dated_profiles(log).drop("ts")
+
+
+def dated_profiles(log: DataFrame) -> DataFrame:
+    """:func:`users` with the ``ts`` of each user's latest play."""
     # Hash aggregation shrinks the plays to a few profiles per user before anything is sorted.
-    profiles = log.filter(is_play()).groupBy(USERS.columns).agg(F.max("ts").alias("ts"))
-    return one_per_key(profiles, USERS, F.desc_nulls_last("ts"))
+    return latest_profiles(log.filter(is_play()).groupBy(USERS.columns).agg(F.max("ts").alias("ts")))
+
+
+def latest_profiles(profiles: DataFrame) -> DataFrame:
+    """Of each user's profiles the one with the greatest ``ts``, and then the least."""
+    order = [F.desc_nulls_last("ts"), *ascending(*USERS.attributes)]
+    return first_per_group(profiles.filter(present(USERS.key)), [USERS.key], order)
 
 
 def time_table(log: DataFrame) -> DataFrame:

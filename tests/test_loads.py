@@ -6,15 +6,17 @@ from contextlib import contextmanager
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from playstar.jobs import build, constrained, incremental, maintenance, marts
-from playstar.plans import consistency, quality, star, trends
+from playstar.jobs import build, constrained, incremental, layout, maintenance, marts
+from playstar.plans import consistency, quality, repair, star, trends
+from playstar.queries import ingest
 from playstar.schemas import STAR, TIME_TABLE, USERS
+from playstar.sources import jdbc
 from playstar.sources.jdbc import create_statements
 from playstar.sources.tables import read_catalog, read_log, read_star, read_stored, working_copy
-from playstar.sources.warehouse import Load
+from playstar.sources.warehouse import Load, Warehouse
 from tests import made_up
 from tests.compare import assert_rows, assert_same_table, in_any_order, rows_of
 from tests.made_up import listing, play
@@ -128,6 +130,83 @@ def test_new_plays_are_appended_once_with_their_instants(spark, awkward):
     assert contents(warehouse) == after
 
 
+def test_deliveries_in_any_order_give_the_users_of_one_build(spark, awkward, warehouse):
+    log, catalog = read_log(spark, awkward), read_catalog(spark, awkward)
+    turn = F.coalesce(F.when(F.col("ts") > 4e12, 0), F.when(F.col("ts") > 1.76e12, 1), F.lit(2))
+    build.refresh_star(log.filter(turn == 0), catalog, warehouse, "first")
+    for later in (2, 1):
+        incremental.update_star(log.filter(turn == later), catalog, warehouse)
+    assert_same_table(warehouse.read("users"), star.users(log))
+
+
+def test_a_late_play_changes_no_user_of_a_star_without_dated_profiles(spark, warehouse):
+    paid, free = play("2025-12-20", level="paid"), play("2025-12-01", level="free")
+    catalog = made_up.frame(spark, "song_data", [listing()])
+    build.publish_star(made_up.frame(spark, "log_data", [paid]), catalog, warehouse.root)
+    incremental.update_star(made_up.frame(spark, "log_data", [free]), catalog, warehouse)
+    assert_rows(warehouse.read("users").select("level"), [("paid",)])
+
+
+def test_an_append_opens_only_the_months_that_it_touches(spark, warehouse, monkeypatch):
+    log = made_up.frame(spark, "log_data", [play("2025-10-05"), play("2025-12-01")])
+    catalog = made_up.frame(spark, "song_data", [listing()])
+    build.refresh_star(log, catalog, warehouse, "first")
+    opened, read = [], DataFrameReader.parquet
+
+    def noting(reader, *locations):
+        opened.extend(locations)
+        return read(reader, *locations)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting)
+    news = made_up.frame(spark, "log_data", [play("2025-12-01"), play("2025-12-31 23:59")])
+    assert_rows(incremental.append_songplays(news, catalog, warehouse).select("songplay_id"), [(3,)])
+    assert {location.rpartition("=")[2] for location in opened} == {"2025-12"}
+
+
+@pytest.mark.parametrize(
+    "query, table",
+    [(ingest.star_build, "rejects"), (ingest.song_json_ingest, "song_rejects"), (ingest.log_json_ingest, "log_rejects")],
+)
+def test_quarantines_name_the_archived_files(spark, awkward, warehouse, monkeypatch, query, table):
+    expected = rows_of(ingest.json_rejects(spark, awkward))
+    monkeypatch.setattr(Warehouse, "temporary", lambda session: warehouse)
+    query(spark, awkward)
+    own = [row for row in expected if table in ("rejects", f"{row[0]}_rejects")]
+    assert own
+    assert_rows(warehouse.read(table), own)
+
+
+def test_compaction_survives_a_stop_frees_files_and_then_finds_nothing(spark, awkward):
+    warehouse = Warehouse.temporary(spark)
+    with warehouse.load() as load:
+        for name, rows in read_star(spark, awkward).items():
+            load.replace(name, rows.repartition(3))
+            if name in layout.BY_MONTH:
+                load.add_by_month(name, rows.repartition(2))
+    before = contents(warehouse)
+    with stopped_before_publishing():
+        maintenance.compact_star(warehouse)
+    assert contents(warehouse) == before
+
+    first = rows_of(maintenance.compact_star(warehouse))
+    assert contents(warehouse) == before
+    for name, row_count, files_before, files_after, _ in first:
+        in_use = warehouse.snapshot().locations(name)
+        assert len(warehouse.read(name).inputFiles()) == len({at.split("=")[-1] for at in in_use})
+        assert row_count == len(before[name]) and files_after < files_before
+    version = warehouse.snapshot().version
+    maintenance.compact_star(warehouse)
+    assert warehouse.snapshot().version == version
+
+
+def test_compaction_deletes_nothing_in_a_warehouse_that_it_was_given(spark, awkward, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    build.write_plain({n: rows.repartition(2) for n, rows in read_star(spark, awkward).items()}, warehouse)
+    given = set(tmp_path.rglob("*.parquet"))
+    maintenance.compact_star(warehouse)
+    assert given < set(tmp_path.rglob("*.parquet")) and len(warehouse.read("users").inputFiles()) == 1
+
+
 def test_daily_counts_are_rewritten_only_for_touched_days(spark, warehouse):
     def batch(day: int, *plays: dict):
         delivered = [{**row, "batch_date": date(2025, 12, day)} for row in plays]
@@ -191,7 +270,12 @@ def test_repair_leaves_no_faulty_key_and_loses_no_play(spark, awkward):
     for name in ("artists", "songs", "users"):
         known = {row[0] for row in before[name]}
         for row in after[name]:
-            assert row in before[name] if row[0] in known else set(row[1:]) == {None}
+            assert row in before[name] or row[0] not in known
+    credits = {(row[-2], row[-1]) for row in before["songplays"] if row[-1] is not None}
+    added_songs = set(after["songs"]) - set(before["songs"])
+    assert added_songs and all((row[0], row[2]) in credits for row in added_songs)
+    added = added_songs | (set(after["artists"]) - set(before["artists"]))
+    assert {row[1] for row in added} == {repair.UNKNOWN}
     repaired = warehouse.read_together(STAR)
     assert_rows(quality.calendar_fields(repaired), [])
     assert_rows(consistency.duplicate_plays(repaired), [])
@@ -209,6 +293,25 @@ def test_database_merge_updates_inserts_and_can_be_repeated(far_spark, database)
     assert_rows(far_spark.read.jdbc(database.url, USERS.name), second + first[1:])
 
 
+def test_a_merge_that_stops_between_key_ranges_is_completed_by_the_next(spark, database, monkeypatch):
+    monkeypatch.setattr(jdbc, "MIN_RANGE_ROWS", 50)
+    users = [(str(number), "Ada", "Moss", "F", "free") for number in range(200)]
+    execute, turns = jdbc.Database.execute, iter(range(4))
+
+    def stop_the_last_range(self, *statements: str) -> None:
+        if statements[0].startswith("INSERT") and next(turns) == 3:
+            raise Stop
+        execute(self, *statements)
+
+    monkeypatch.setattr(jdbc.Database, "execute", stop_the_last_range)
+    database.create_if_missing(USERS)
+    with pytest.raises(Stop):
+        database.merge(USERS, made_up.frame(spark, "dwh_users", users))
+    assert 0 < database.count(USERS.name) < len(users)
+    database.merge(USERS, made_up.frame(spark, "dwh_users", users))
+    assert_rows(spark.read.jdbc(database.url, USERS.name), users)
+
+
 def test_rows_that_a_retried_task_staged_twice_are_stored_once(spark, database, monkeypatch):
     write, attempts = DataFrameWriter.jdbc, []
 
