@@ -9,6 +9,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from playstar.sources import json_lines, tables
 from playstar.sources.jdbc import Database, create_statements
 from playstar.sources.streams import file_stream
 from playstar.sources.warehouse import Warehouse
-from playstar.streaming import aggregates, late_catalog, loading, sessions
+from playstar.streaming import aggregates, late_catalog, live_star, loading, sessions
 from playstar.streaming.runner import StreamJob
 
 Results = dict[str, DataFrame]
@@ -54,12 +55,14 @@ _LOCATIONS = {
     "--target": "warehouse for the rows that keep the rules, and for the quarantine",
     "--data-dir": "folder of Parquet input tables",
     "--charts-dir": "folder for the charts' data",
+    "--save-to": "store the whole results in this folder",
 }
 
 
 def run_build(spark: SparkSession, args: Namespace) -> Results:
     """Build the star from both JSON feeds, in place of the stored one."""
-    return {"row_counts": build.build_star(spark, args.song_data, args.log_data, args.warehouse)}
+    counts = build.build_star(spark, args.song_data, args.log_data, args.warehouse, args.plain)
+    return {"row_counts": counts}
 
 
 def run_refresh(spark: SparkSession, args: Namespace) -> Results:
@@ -95,23 +98,22 @@ def run_stream(spark: SparkSession, args: Namespace) -> Results:
     lines = json_lines.read_lines(file_stream(spark), args.log_data)
     if args.job in EVENT_STREAMS:
         events = json_lines.accepted(json_lines.parse_lines(lines, LOG_FEED))
-        return _follow(EVENT_STREAMS[args.job](events), args)
+        job = EVENT_STREAMS[args.job](events)
+        return _follow(args, job, loading.quarantine_for(job, lines))
     if not args.song_data:
         raise SystemExit(f"The stream '{args.job}' needs --song-data.")
-    warehouse = Warehouse(spark, args.warehouse)
-    catalog = build.ingest_feed(args.song_data, SONG_FEED, warehouse)
-    if args.job == "songplays":
-        return _follow(loading.json_to_songplays(lines, catalog), args)
-    with warehouse.load() as load:
-        incremental.merge_catalog(catalog, load)
-    return _follow(loading.json_to_star(lines, catalog), args)
+    if args.job == "star":
+        song_lines = json_lines.read_lines(file_stream(spark), args.song_data)
+        return _follow(args, live_star.live_star(lines, song_lines, args.keep_repeats))
+    catalog = build.ingest_feed(args.song_data, SONG_FEED, Warehouse(spark, args.warehouse))
+    return _follow(args, loading.json_to_songplays(lines, catalog))
 
 
 def run_hold(spark: SparkSession, args: Namespace) -> Results:
     """Follow both feeds' tables, and hold back plays until the catalog lists their track."""
     events = tables.stream_log(spark, args.data_dir)
     catalog = tables.stream_catalog(spark, args.data_dir)
-    return _follow(late_catalog.late_catalog_match(events, catalog), args)
+    return _follow(args, late_catalog.late_catalog_match(events, catalog))
 
 
 def run_reports(spark: SparkSession, args: Namespace) -> Results:
@@ -195,8 +197,11 @@ def run_repair(spark: SparkSession, args: Namespace) -> Results:
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> Results:
-    """Rewrite a table that appends have scattered over many small files."""
-    maintenance.compact(Warehouse(spark, args.warehouse), args.table, args.order_by)
+    """Merge the small files of the star, or rewrite one table whole."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not args.table:
+        return {"files": maintenance.compact_star(warehouse)}
+    maintenance.compact(warehouse, args.table, args.order_by)
     return {}
 
 
@@ -224,12 +229,15 @@ def make_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for flag in locations:
             command.add_argument(flag, required=True, help=_LOCATIONS[flag])
-        command.add_argument("--save-to", help="store the whole results in this folder")
+        if "--save-to" not in locations:
+            command.add_argument("--save-to", help=_LOCATIONS["--save-to"])
         command.add_argument("--rows", type=int, default=20, help="rows to show of each result")
         return command
 
     feeds = ("--song-data", "--log-data", "--warehouse")
-    add("build", run_build, *feeds)
+    add("build", run_build, *feeds).add_argument(
+        "--plain", action="store_true", help="overwrite one plain Parquet folder per table"
+    )
     add("refresh", run_refresh, *feeds).add_argument("--refresh-id", required=True)
     add("update", run_update, *feeds)
     add("store-months", run_store_months, "--warehouse").add_argument(
@@ -240,6 +248,9 @@ def make_parser() -> argparse.ArgumentParser:
     stream = add("stream", run_stream, "--log-data", "--warehouse")
     stream.add_argument("job", choices=["star", "songplays", *EVENT_STREAMS])
     stream.add_argument("--song-data", help=_LOCATIONS["--song-data"])
+    stream.add_argument(
+        "--keep-repeats", action="store_true", help="let 'star' store repeated plays, like a build"
+    )
     for command in (stream, add("hold", run_hold, "--data-dir", "--warehouse")):
         command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
@@ -253,7 +264,7 @@ def make_parser() -> argparse.ArgumentParser:
     add("checks", run_checks, "--warehouse").add_argument(
         "--strict", action="store_true", help="end with an error if any check finds a fault"
     )
-    add("extract", run_extract, "--warehouse")
+    add("extract", run_extract, "--warehouse", "--save-to")
     add("recommend", run_recommend, "--warehouse").add_argument(
         "--train-before", required=True, type=date.fromisoformat, help="the first day held out"
     )
@@ -268,7 +279,7 @@ def make_parser() -> argparse.ArgumentParser:
 
     add("repair", run_repair, "--warehouse")
     compact = add("compact", run_compact, "--warehouse")
-    compact.add_argument("table")
+    compact.add_argument("table", nargs="?")
     compact.add_argument("--order-by", nargs="+", default=(), metavar="column")
     add("copy", run_copy, "--warehouse").add_argument("folder", help="a new folder")
     add("locations", run_locations, "--warehouse").add_argument("table", nargs="?")
@@ -289,10 +300,18 @@ def _ingest(args: Namespace, warehouse: Warehouse) -> tuple[DataFrame, DataFrame
     return log, build.ingest_feed(args.song_data, SONG_FEED, warehouse)
 
 
-def _follow(job: StreamJob, args: Namespace) -> Results:
-    warehouse = Warehouse(job.stream.sparkSession, args.warehouse)
-    job.start(warehouse, args.every).awaitTermination()
-    return {job.name: warehouse.read(job.name)} if warehouse.snapshot().has(job.name) else {}
+def _follow(args: Namespace, *jobs: StreamJob) -> Results:
+    """Run the jobs side by side until all have ended or one fails."""
+    warehouse = Warehouse(jobs[0].stream.sparkSession, args.warehouse)
+    with ExitStack() as running:
+        queries = []
+        for job in jobs:
+            queries.append(job.start(warehouse, args.every))
+            running.callback(queries[-1].stop)
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+    stored = warehouse.snapshot()
+    return {job.name: job.result(warehouse) for job in jobs if stored.has(job.name)}
 
 
 def _deliver(spark: SparkSession, results: Results, args: Namespace) -> None:

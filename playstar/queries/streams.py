@@ -4,16 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstar.queries._sql import LATEST_PROFILES, LISTENER_PLAYS, LOG_RECORDS, PLAYS, TRACK_PLAYS
-from playstar.schemas import LOG_FEED
+from playstar.plans import extracts
+from playstar.queries._sql import (
+    LATEST_PROFILES,
+    LISTENER_PLAYS,
+    LOG_RECORDS,
+    PLAYS,
+    SONG_RECORDS,
+    TRACK_PLAYS,
+)
+from playstar.schemas import LOG_FEED, SONG_FEED, STAR
 from playstar.sources import json_lines
 from playstar.sources.streams import file_stream
 from playstar.sources.tables import read_catalog, stream_catalog, stream_log, unpack_feed
 from playstar.sources.warehouse import Warehouse
-from playstar.streaming import aggregates, late_catalog, loading, sessions
+from playstar.streaming import aggregates, late_catalog, live_star, loading, sessions
 from playstar.streaming.runner import StreamJob
 
 
+def stream_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star, kept current from both JSON feeds; its plays with title, artist and user's level."""
+    log_lines, song_lines = (
+        json_lines.read_lines(file_stream(spark), unpack_feed(spark, data_dir, feed))
+        for feed in (LOG_FEED, SONG_FEED)
+    )
+    stored = _caught_up(live_star.live_star(log_lines, song_lines, keep_repeats=True)).snapshot()
+    star = {name: stored.read_or_empty(name, table.stored_schema) for name, table in STAR.items()}
+    return extracts.described_plays(star)
+
+
+STREAM_STAR_SQL = f"""
+    WITH records AS {SONG_RECORDS}, plays AS (FROM {LOG_RECORDS} WHERE page = 'NextSong'),
+    titles AS (SELECT song_id, min(title) AS title FROM records GROUP BY ALL),
+    credits AS (
+        SELECT DISTINCT ON (artist_id) artist_id, artist_name AS name
+        FROM records ORDER BY song_id, artist_name),
+    levels AS (
+        SELECT DISTINCT ON (user_id) user_id, level AS level_user
+        FROM plays ORDER BY ts DESC NULLS LAST, first_name, last_name, gender, level),
+    facts AS (
+        SELECT epoch_ms(ts) AS start_time, user_id, session_id, level, song_id, artist_id
+        FROM plays JOIN records ON song = title AND artist = artist_name)
+    SELECT facts.*, title, name, level_user
+    FROM facts LEFT JOIN titles USING (song_id) LEFT JOIN credits USING (artist_id)
+        LEFT JOIN levels USING (user_id)"""
+
+
 def stream_json_to_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, loaded continuously from JSON log files as they land, each file exactly once."""
     lines = json_lines.read_lines(file_stream(spark), unpack_feed(spark, data_dir, LOG_FEED))
@@ -47,7 +83,7 @@ STREAM_LATE_CATALOG_MATCH_SQL = f"""
 def stream_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table, kept current without a late event ever overwriting a newer profile."""
     job = aggregates.latest_users(stream_log(spark, data_dir))
-    return _caught_up(job).read(aggregates.LATEST_USERS)
+    return job.result(_caught_up(job))
 
 
 STREAM_USERS_LATEST_SQL = f"""
@@ -60,7 +96,7 @@ STREAM_USERS_LATEST_SQL = f"""
 def stream_top_track_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's top track, kept current as plays arrive; late plays correct their own day."""
     job = aggregates.top_track_by_day(stream_log(spark, data_dir))
-    return _caught_up(job).read(aggregates.TOP_TRACK_BY_DAY)
+    return job.result(_caught_up(job))
 
 
 STREAM_TOP_TRACK_BY_DAY_SQL = f"""
@@ -97,7 +133,7 @@ STREAM_LISTENING_SESSIONS_SQL = f"""
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, plays, errors and incomplete plays over one hour, starting every 15 minutes."""
     job = aggregates.sliding_activity(stream_log(spark, data_dir))
-    return _caught_up(job).read(aggregates.SLIDING_ACTIVITY)
+    return job.result(_caught_up(job))
 
 
 STREAM_SLIDING_ACTIVITY_SQL = """

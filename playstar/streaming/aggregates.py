@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from playstar.functions.events import event_time, is_play
 from playstar.functions.rows import ascending, present
-from playstar.operators.merge import upsert
 from playstar.operators.ranking import first_per_group
 from playstar.plans.star import TRACK
 from playstar.plans.trends import daily_track_counts
 from playstar.schemas import USERS
+from playstar.sources.merging import MergingTable
 from playstar.sources.warehouse import Load
 from playstar.streaming.runner import StreamJob
 
@@ -37,7 +37,7 @@ def latest_users(events: DataFrame) -> StreamJob:
         F.max(event_time()).alias("last_play"),
         F.count("*").alias("play_count"),
     )
-    return _mirror(LATEST_USERS, users, "user_id")
+    return _mirror(LATEST_USERS, users, "user_id", "play_count")
 
 
 def top_track_by_day(events: DataFrame) -> StreamJob:
@@ -65,11 +65,10 @@ def sliding_activity(
         F.count_if(F.col("status") >= FIRST_ERROR_STATUS).alias("error_count"),
         F.count_if(is_incomplete).alias("incomplete_plays"),
     )
-    return _mirror(SLIDING_ACTIVITY, counts, "window_start")
+    return _mirror(SLIDING_ACTIVITY, counts, "window_start", "event_count")
 
 
-def _mirror(name: str, aggregate: DataFrame, key: str) -> StreamJob:
-    def store(changed: DataFrame, load: Load) -> None:
-        load.replace(name, upsert(load.read_or_empty(name, changed.schema), changed, [key]))
-
-    return StreamJob(name, aggregate, store)
+def _mirror(name: str, aggregate: DataFrame, key: str, count: str) -> StreamJob:
+    """A batch appends only the rows that it changed. A key's current row has the greatest count."""
+    table = MergingTable(name, lambda rows: first_per_group(rows, [key], [F.desc(count)]))
+    return StreamJob(name, aggregate, lambda changed, load: table.add(load, changed), table.merge)

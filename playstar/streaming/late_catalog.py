@@ -15,12 +15,16 @@ from playstar.functions.events import is_play
 from playstar.functions.rows import present
 from playstar.operators.joins import lookup
 from playstar.plans.star import PLAY_CONTEXT, TRACK, listings
+from playstar.sources.merging import MergingTable
+from playstar.sources.scratch import materialize, release
 from playstar.sources.warehouse import Load, Warehouse
 from playstar.streaming.runner import StreamJob
 
 PATIENCE_DAYS = 30
 
-LISTINGS = "track_listings"
+LISTINGS = MergingTable(
+    "track_listings", lambda days: days.groupBy(TRACK).agg(F.min("listed_on").alias("listed_on"))
+)
 PLAY_JOURNAL = "play_journal"
 HELD, RELEASED = "held", "released"
 
@@ -42,7 +46,8 @@ def released_plays(warehouse: Warehouse) -> DataFrame:
 
 def outcomes(warehouse: Warehouse) -> DataFrame:
     """Per day of delivery, the plays that were 'ready', 'recovered', or are still 'unmatched'."""
-    journal, known = warehouse.read_together([PLAY_JOURNAL, LISTINGS]).values()
+    snapshot = warehouse.snapshot()
+    journal, known = snapshot.read(PLAY_JOURNAL), LISTINGS.read(snapshot)
     entries = journal.groupBy("state", "batch_date", *TRACK).count().join(known, TRACK, "left")
     is_held = F.col("state") == HELD
     outcome = (
@@ -55,29 +60,32 @@ def outcomes(warehouse: Warehouse) -> DataFrame:
 
 
 def _release_or_hold(batch: DataFrame, load: Load) -> None:
-    known = _update_listings(batch.filter(present("listed_on")).select(*TRACK, "listed_on"), load)
-    plays = lookup(batch.filter(F.isnull("listed_on")).select(_PLAY), known, TRACK, "left")
+    advanced = materialize(_advanced_listings(batch.filter(present("listed_on")), load))
+    has_news = not advanced.isEmpty()
+    if has_news or not load.has(LISTINGS.name):
+        LISTINGS.add(load, advanced.drop("was_listed_on"))
+
+    plays = batch.filter(F.isnull("listed_on")).select(_PLAY)
+    plays = lookup(plays, LISTINGS.read(load, only=plays.select(TRACK).distinct()), TRACK, "left")
     state = F.when(_is_due("listed_on"), RELEASED).otherwise(HELD).alias("state")
     entries = plays.select(*_PLAY, state)
-    if load.has(PLAY_JOURNAL):
-        freed = _newly_due(load.read(PLAY_JOURNAL, [HELD]), known)
+    if has_news and load.has(PLAY_JOURNAL):
+        freed = _newly_due(load.read(PLAY_JOURNAL, [HELD]), advanced)
         entries = entries.union(freed.select(*_PLAY, state))
     load.append(PLAY_JOURNAL, entries, partition_by="state")
+    release(advanced)
 
 
-def _update_listings(arrived: DataFrame, load: Load) -> DataFrame:
-    """Store each track's earliest listing day, and what that day was before this batch."""
-    stored = load.read_or_empty(LISTINGS, arrived.schema)
-    days = stored.withColumn("was_listed_on", F.col("listed_on")).unionByName(
-        arrived, allowMissingColumns=True
-    )
-    earliest = [F.min(column).alias(column) for column in ("listed_on", "was_listed_on")]
-    load.replace(LISTINGS, days.groupBy(TRACK).agg(*earliest))
-    return load.read(LISTINGS)
+def _advanced_listings(arrived: DataFrame, load: Load) -> DataFrame:
+    """The tracks that are listed for the first time or earlier than known, with the day before."""
+    arrived = LISTINGS.merge(arrived)
+    stored = load.read_or_empty(LISTINGS.name, arrived.schema).toDF(*TRACK, "was_listed_on")
+    compared = arrived.join(stored, TRACK, "left").groupBy(*TRACK, "listed_on")
+    compared = compared.agg(F.min("was_listed_on").alias("was_listed_on"))
+    return compared.filter("was_listed_on IS NULL OR listed_on < was_listed_on")
 
 
-def _newly_due(held: DataFrame, known: DataFrame) -> DataFrame:
-    advanced = known.filter(~F.col("listed_on").eqNullSafe(F.col("was_listed_on")))
+def _newly_due(held: DataFrame, advanced: DataFrame) -> DataFrame:
     earliest = F.lit(advanced.agg(F.min("listed_on")).first()[0]).cast("date")
     # This filter reaches the scan, so plays that were given up long ago are not read again.
     recent = held.filter(F.col("batch_date") >= F.date_sub(earliest, PATIENCE_DAYS))

@@ -1,8 +1,7 @@
-"""Load arriving events: into the star, as bare fact rows, or once each into a cleaned table."""
+"""Load arriving events as bare fact rows or once each into a cleaned table, and keep bad lines."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from playstar.functions import utc
 from playstar.functions.rows import any_of
-from playstar.jobs.incremental import merge_events
 from playstar.operators.frames import cached
 from playstar.operators.joins import lookup
 from playstar.operators.merge import new_rows
@@ -29,15 +27,19 @@ UNIQUE_EVENTS = "unique_events"
 def json_to_songplays(lines: DataFrame, catalog: DataFrame) -> StreamJob:
     """Match the plays in a stream of JSON lines to a static catalog, and append them all."""
 
-    def append(events: DataFrame, load: Load) -> None:
-        load.append(STREAMED_SONGPLAYS, matched_plays(events, catalog))
+    def append(batch: DataFrame, load: Load) -> None:
+        with cached(batch) as parsed:
+            load.append(STREAMED_SONGPLAYS, matched_plays(json_lines.accepted(parsed), catalog))
+            load.append(STREAMED_REJECTS, json_lines.rejected(parsed, LOG_FEED))
 
-    return _with_quarantine(STREAMED_SONGPLAYS, lines, append)
+    return StreamJob(STREAMED_SONGPLAYS, json_lines.parse_lines(lines, LOG_FEED), append)
 
 
-def json_to_star(lines: DataFrame, catalog: DataFrame) -> StreamJob:
-    """Merge a stream of JSON lines into the star's users, time table and fact, each play once."""
-    return _with_quarantine("star", lines, lambda events, load: merge_events(events, catalog, load))
+def quarantine_for(job: StreamJob, lines: DataFrame) -> StreamJob:
+    """A companion that stores the log's bad lines as ``<job>_rejects``, which the job never sees."""
+    name = f"{job.name}_rejects"
+    rejects = json_lines.rejected(json_lines.parse_lines(lines, LOG_FEED), LOG_FEED)
+    return StreamJob(name, rejects, lambda batch, load: load.append(name, batch))
 
 
 def stored_songplays(warehouse: Warehouse) -> DataFrame:
@@ -70,19 +72,6 @@ def on_days_of(batch: DataFrame) -> Column:
     )
 
 
-def _with_quarantine(
-    name: str, lines: DataFrame, apply: Callable[[DataFrame, Load], None]
-) -> StreamJob:
-    """A job that hands the accepted events of each batch to ``apply``, and stores its bad lines."""
-
-    def split(batch: DataFrame, load: Load) -> None:
-        with cached(batch) as parsed:
-            apply(json_lines.accepted(parsed), load)
-            load.append(STREAMED_REJECTS, json_lines.rejected(parsed, LOG_FEED))
-
-    return StreamJob(name, json_lines.parse_lines(lines, LOG_FEED), split)
-
-
 def _append_unseen(batch: DataFrame, load: Load) -> None:
     stored = load.read_or_empty(UNIQUE_EVENTS, batch.schema)
     with ExitStack() as caches:

@@ -1,36 +1,39 @@
 """Cut each listener's plays into sessions at long pauses, in whatever order the plays arrive.
 
 Spark's ``session_window`` needs a watermark, which drops late plays, and it gathers all plays of a
-user in one task. Here a batch is first reduced to one span per user and half hour, and these are
-merged with the stored sessions near them. A late play can thus extend a session or join two.
+user in one task. Here a batch appends the sessions among its own plays, and stored sessions that
+touch are merged when they are read or compacted. A late play can thus extend one or join two.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstar.functions import utc
-from playstar.functions.rows import any_of
-from playstar.operators.pruning import touched_spans
 from playstar.plans.audience import listener_plays
+from playstar.sources.merging import MergingTable
 from playstar.sources.warehouse import Load, Warehouse
 from playstar.streaming.runner import StreamJob
 
 MAX_PAUSE_MS = 30 * 60 * 1000
 
 LISTENING_SESSIONS = "listening_sessions"
-_SCHEMA = "user_id string, first_ts bigint, last_ts bigint, play_count bigint, start_month string"
+_SCHEMA = "user_id string, first_ts bigint, last_ts bigint, play_count bigint"
 
 
 def listening_sessions(events: DataFrame) -> StreamJob:
-    """Keep a table of sessions, rewriting only the months in which a batch can change one."""
-    return StreamJob(LISTENING_SESSIONS, listener_plays(events).select("user_id", "ts"), _add_plays)
+    """Keep a table of sessions, to which each batch writes no more than it brings."""
+    table = MergingTable(LISTENING_SESSIONS, _merge_spans)
+
+    def add(plays: DataFrame, load: Load) -> None:
+        table.add(load, _merge_spans(_short_spans(plays)))
+
+    return StreamJob(table.name, listener_plays(events).select("user_id", "ts"), add, table.merge)
 
 
 def stored_sessions(warehouse: Warehouse) -> DataFrame:
     """All sessions so far, the still open ones included."""
-    sessions = warehouse.snapshot().read_or_empty(LISTENING_SESSIONS, _SCHEMA)
+    sessions = _merge_spans(warehouse.snapshot().read_or_empty(LISTENING_SESSIONS, _SCHEMA))
     return sessions.select(
         "user_id",
         F.timestamp_millis("first_ts").alias("started_at"),
@@ -39,15 +42,6 @@ def stored_sessions(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _add_plays(plays: DataFrame, load: Load) -> None:
-    spans, months = _short_spans(plays), []
-    if load.has(LISTENING_SESSIONS):
-        months = _affected_months(plays, load.read(LISTENING_SESSIONS))
-        spans = spans.unionByName(load.read(LISTENING_SESSIONS, months).drop("start_month"))
-    sessions = _merge_spans(spans).withColumn("start_month", _month("first_ts"))
-    load.replace_partitions(LISTENING_SESSIONS, sessions, "start_month", emptied=months)
-
-
 def _short_spans(plays: DataFrame) -> DataFrame:
     """Plays within one stretch as long as the pause always belong to one session."""
     stretches = plays.groupBy("user_id", F.floor(F.col("ts") / MAX_PAUSE_MS).alias("stretch"))
@@ -58,16 +52,6 @@ def _short_spans(plays: DataFrame) -> DataFrame:
     ).drop("stretch")
 
 
-def _affected_months(plays: DataFrame, sessions: DataFrame) -> list[str]:
-    """The months of the plays, and those in which a session began that the plays may touch."""
-    is_near = any_of(
-        (F.col("last_ts") >= start - MAX_PAUSE_MS) & (F.col("first_ts") < end + MAX_PAUSE_MS)
-        for start, end in touched_spans(plays, "ts")
-    )
-    months = sessions.filter(is_near).select("start_month").union(plays.select(_month("ts")))
-    return [month for (month,) in months.distinct().collect()]
-
-
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Join the spans that are at most a pause apart. A user has two per half hour at most."""
     timeline = Window.partitionBy("user_id").orderBy("first_ts")
@@ -78,7 +62,3 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return assigned.groupBy("user_id", "first_ts").agg(
         F.max("last_ts").alias("last_ts"), F.sum("play_count").alias("play_count")
     )
-
-
-def _month(epoch_ms: str) -> Column:
-    return utc.month_label(F.timestamp_millis(epoch_ms))

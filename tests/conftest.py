@@ -19,11 +19,21 @@ from tests import made_up
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
+class DataFolders(dict):
+    """Data folders by name. The generated ones are looked for only when a test asks for them."""
+
+    def __missing__(self, scale: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds {scale}.")
+        return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -55,8 +65,7 @@ def far_spark(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """The generated data sets by scale, and made-up ones: 'awkward', 'skewed' and 'empty'."""
-    generated = Path(os.environ["TEST_DATA_DIR"])
-    folders = {scale: str(generated / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
+    folders = DataFolders()
     small = {"awkward": made_up.awkward_tables(), "skewed": made_up.skewed_tables(), "empty": {}}
     for name, tables in small.items():
         folders[name] = made_up.write_tables(tmp_path_factory.mktemp(name), tables)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playstar.cli import main
-from playstar.jobs.reporting import CHART_DATA
+from playstar.jobs import reporting
 from playstar.schemas import LOG_FEED, SONG_FEED, STAR
 from playstar.sources.tables import working_copy
 from playstar.sources.warehouse import Warehouse
@@ -88,7 +88,8 @@ def test_build_writes_the_star_and_the_quarantine(built):
             (5, "1", "paid", "S2"),
         ],
     )
-    assert_rows(built.read("rejects").drop("file_path"), [("log", '{"ts": "7"}', "bad_number")])
+    [(feed, file, line, reason)] = rows_of(built.read("rejects"))
+    assert (feed, line, reason) == ("log", '{"ts": "7"}', "bad_number") and file.endswith("/a.json")
 
 
 def test_a_second_build_replaces_the_star_by_the_same_rows(built, feeds):
@@ -99,6 +100,25 @@ def test_a_second_build_replaces_the_star_by_the_same_rows(built, feeds):
         assert_same_table(rows, before[name])
 
 
+def test_a_plain_star_is_replaced_in_place_also_after_an_update(spark, built, feeds, warehouse):
+    for command in (["build", "--plain"], ["update"], ["build"]):
+        main([*command, *feeds, "--warehouse", warehouse.root])
+    for name, rows in built.read_together(STAR).items():
+        assert_same_table(spark.read.parquet(f"{warehouse.root}/{name}"), rows)
+        assert_same_table(warehouse.read(name), rows)
+    with pytest.raises(ValueError, match="stale"):
+        main(["refresh", "--refresh-id", "1", *feeds, "--warehouse", warehouse.root])
+
+
+def test_a_one_day_report_opens_only_that_months_files(spark, built):
+    star = reporting.open_star(spark, built.root, date(2025, 1, 31), date(2025, 2, 1))
+    for name in ("songplays", "time_table"):
+        [file] = star[name].inputFiles()
+        assert "=2025-01/" in file
+        stored = pq.read_metadata(file).schema
+        assert stored.column(stored.names.index("start_time")).physical_type == "INT64"
+
+
 @pytest.mark.parametrize("command", ["update", "refresh --refresh-id 1", "stream star"])
 def test_other_loads_fill_an_empty_warehouse_like_a_build(built, feeds, warehouse, command):
     main([*command.split(), *feeds, "--warehouse", warehouse.root])
@@ -156,10 +176,19 @@ def test_charts_come_from_the_star_if_there_is_one(
     locations = dict(line.split(": ") for line in capsys.readouterr().out.splitlines())
     assert len(locations) == 6
     assert_rows(spark.read.parquet(locations["top_tracks"]), [("Ash — Band", 3, 1)])
-    by_weekday = Warehouse(spark, output).snapshot().read(CHART_DATA, ["plays_by_weekday"])
+    by_weekday = spark.read.parquet(locations["plays_by_weekday"])
     assert_rows(by_weekday.select("position", "label"), enumerate(weekdays, 1))
 
 
+@pytest.mark.parametrize("events", [[], [play(level="free")]], ids=["empty", "nameless"])
+def test_every_chart_gets_a_data_set_even_without_points(spark, warehouse, tmp_path, events):
+    made_up.write_lines(tmp_path / "log" / "a.json", [made_up.as_line(e, LOG_FEED) for e in events])
+    output, log = str(tmp_path / "charts"), str(tmp_path / "log")
+    locations = reporting.write_chart_data(spark, "json", warehouse.root, output, log)
+    sizes = {chart: spark.read.parquet(location).count() for chart, location in locations.items()}
+    assert sizes.pop("user_activity") == 0 and list(sizes.values()) == [len(events)] * 5
+
+
 def test_charts_without_any_source_say_so(warehouse, tmp_path):
     with pytest.raises(ValueError, match="no log folder"):
         main(["charts", "--warehouse", warehouse.root, "--charts-dir", str(tmp_path)])
@@ -196,8 +225,14 @@ def test_extract_is_ordered_by_user_and_time(built, results_of):
     assert in_file_order(results, "listening_histories", "first_name", "song") == heard
 
 
+def test_extract_needs_a_destination(built):
+    with pytest.raises(SystemExit):
+        main(["extract", "--warehouse", built.root])
+
+
 def test_sql_sees_the_star_even_as_plain_folders(built, warehouse, results_of):
-    main(["copy", warehouse.root, "--warehouse", built.root])
+    for _ in range(2):
+        main(["copy", warehouse.root, "--warehouse", built.root])
     statement = "SELECT max(play_day) AS day, (SELECT count(*) FROM users) AS n FROM daily_plays"
     result = results_of("sql", statement, "--warehouse", warehouse.root).read("result")
     assert_rows(result, [(date(2025, 12, 30), 2)])
@@ -209,6 +244,8 @@ def test_streams_share_a_warehouse(built, feeds, warehouse):
     expected = built.read("songplays").drop("songplay_id")
     assert_same_table(warehouse.read("streamed_songplays"), expected)
     assert warehouse.read("unique_events").count() == len(EVENTS)
+    for name in ("streamed_rejects", "unique_events_rejects"):
+        assert_same_table(warehouse.read(name), built.read("rejects"))
 
 
 def test_locations_can_be_read_by_other_tools(spark, built, capsys):

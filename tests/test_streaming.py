@@ -8,16 +8,19 @@ from dataclasses import replace
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from playstar.plans import extracts, quality
 from playstar.queries import streams
+from playstar.schemas import STAR
 from playstar.sources import json_lines
 from playstar.sources.streams import BATCH_BYTES_SETTING, file_stream
 from playstar.sources.tables import read_catalog, read_log, stream_catalog, stream_log
 from playstar.sources.warehouse import Load, Warehouse
-from playstar.streaming import aggregates, late_catalog, loading, sessions
+from playstar.streaming import aggregates, late_catalog, live_star, loading, sessions
 from playstar.streaming.runner import StreamJob
 from tests import made_up
 from tests.compare import assert_rows, assert_same_table, run_sql
@@ -38,8 +41,17 @@ def on_log(define: Callable[[DataFrame], StreamJob]) -> Callable:
     return lambda spark, inbox, data_dir: define(stream_log(spark, inbox))
 
 
-def table(name: str) -> Callable:
-    return lambda warehouse: warehouse.read(name)
+def result_of(define: Callable[[DataFrame], StreamJob]) -> Callable:
+    return lambda warehouse: define(made_up.frame(warehouse.spark, "log_data", [])).result(warehouse)
+
+
+def star_job(spark: SparkSession, inbox: str, data_dir: str) -> StreamJob:
+    feeds = (json_lines.read_lines(file_stream(spark), f"{inbox}/{at}") for at in ("json", "songs"))
+    return live_star.live_star(*feeds, keep_repeats=True)
+
+
+def star_plays(warehouse: Warehouse) -> DataFrame:
+    return extracts.described_plays(warehouse.read_together(STAR))
 
 
 def json_job(spark: SparkSession, inbox: str, data_dir: str) -> StreamJob:
@@ -52,6 +64,7 @@ def catalog_job(spark: SparkSession, inbox: str, data_dir: str) -> StreamJob:
 
 
 CASES = {
+    "star": Case(star_job, star_plays, streams.STREAM_STAR_SQL),
     "songplays": Case(json_job, loading.stored_songplays, streams.STREAM_JSON_TO_SONGPLAYS_SQL),
     "late_catalog": Case(catalog_job, late_catalog.outcomes, streams.STREAM_LATE_CATALOG_MATCH_SQL),
     "unique_events": Case(
@@ -64,17 +77,17 @@ CASES = {
     ),
     "users": Case(
         on_log(aggregates.latest_users),
-        table(aggregates.LATEST_USERS),
+        result_of(aggregates.latest_users),
         streams.STREAM_USERS_LATEST_SQL,
     ),
     "top_track": Case(
         on_log(aggregates.top_track_by_day),
-        table(aggregates.TOP_TRACK_BY_DAY),
+        result_of(aggregates.top_track_by_day),
         streams.STREAM_TOP_TRACK_BY_DAY_SQL,
     ),
     "activity": Case(
         on_log(aggregates.sliding_activity),
-        table(aggregates.SLIDING_ACTIVITY),
+        result_of(aggregates.sliding_activity),
         streams.STREAM_SLIDING_ACTIVITY_SQL,
     ),
 }
@@ -107,8 +120,9 @@ def run_with_crashes(spark: SparkSession, case: Case, data_dir: str, inbox: Path
         share = {name: rows[delivery::DELIVERIES] for name, rows in tables.items()}
         for name in ("log_data", "song_data"):
             made_up.deliver(inbox, name, share[name])
-        lines = [line for *_, line in share["log_lines"]]
-        made_up.write_lines(inbox / "json" / f"{delivery}.json", lines)
+        for name, folder in (("log_lines", "json"), ("song_lines", "songs")):
+            lines = [line for *_, line in share[name]]
+            made_up.write_lines(inbox / folder / f"{delivery}.json", lines)
         job = case.define(spark, str(inbox), data_dir)
         if delivery == 1:
             crash(job, warehouse, after_publishing=False)
@@ -134,6 +148,25 @@ def test_crashes_lose_and_double_nothing(finished, data_dirs, name):
     assert_same_table(case.read(warehouse), run_sql(data_dirs["awkward"], case.sql))
 
 
+def test_the_live_star_has_unique_ids_and_no_orphans(finished):
+    star = finished["star"].result().read_together(STAR)
+    assert star["songplays"].select("songplay_id").distinct().count() == star["songplays"].count()
+    assert_rows(quality.foreign_keys(star).select("orphan_rows").distinct(), [(0,)])
+
+
+@pytest.mark.parametrize("name", ["sessions", "users", "late_catalog"])
+def test_a_batch_of_one_play_writes_one_row(spark, warehouse, tmp_path, name):
+    def run_and_list() -> set[Path]:
+        CASES[name].define(spark, str(tmp_path), "").catch_up(warehouse)
+        return set((tmp_path / "warehouse" / "data").rglob("*.parquet"))
+
+    for feed in ("log_data", "song_data"):
+        made_up.deliver(tmp_path, feed, made_up.awkward_tables()[feed])
+    before = run_and_list()
+    made_up.deliver(tmp_path, "log_data", [play()])
+    assert sum(pq.read_metadata(file).num_rows for file in run_and_list() - before) == 1
+
+
 def test_each_matched_play_is_released_once(finished):
     warehouse = finished["late_catalog"].result()
     matched = late_catalog.outcomes(warehouse).filter("outcome <> 'unmatched'")
