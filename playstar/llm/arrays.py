@@ -135,7 +135,8 @@ def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 def blobs_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The raw bytes of the values, cut at the offsets. Spark moves each cut as a single field."""
     bounds = (offsets * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))]
+    data = np.ascontiguousarray(values).view(np.uint8)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
@@ -147,7 +148,7 @@ def from_blobs(blobs: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.
 
 
 def _argsort(keys: np.ndarray) -> np.ndarray:
-    """Where a key has room for its row number, sorting values is far faster than sorting indices."""
+    """Where a key has room for its row number, a plain sort is far faster than an argsort."""
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + bits > 64:
         return np.argsort(keys)

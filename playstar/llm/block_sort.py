@@ -1,9 +1,9 @@
 """Sort the positions of long arrays that are spread over a cluster in blocks.
 
 This is the sample sort under :mod:`playstar.llm.suffix_array`. A row per position would cost many
-times the few bytes that describe it, so each block sends each key range one packed array. Ranges are
-worked off in waves, which bounds the shuffle files that exist at a time. Results are bucketed by
-block, so that the next step finds them beside their block without a shuffle.
+times the few bytes that describe it, so each block sends each key range one packed array. Ranges
+are worked off in waves, which bounds the shuffle files that exist at a time. Results are bucketed
+by block, so that the next step finds them beside their block without a shuffle.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ class Entries:
 
 
 class BlockTable:
-    """A scratch table in the shared folder, bucketed by its column ``block``, which counts from 0."""
+    """A scratch table in the shared folder, bucketed by a column ``block`` that counts from 0."""
 
     def __init__(self, spark: SparkSession, blocks: int, buckets: int) -> None:
         self.spark, self.blocks, self.buckets = spark, blocks, buckets
@@ -107,8 +107,8 @@ def sort_in_waves(
 
     ``describe`` gives a block's entries; splitters are drawn from the first of them. ``finish`` is
     given a range's messages (``block`` and ``range``), its records, and each message's offsets in
-    those. Ranges are numbered in key order. An odd one holds only keys that equal a splitter, and is
-    divided among as many tasks as there are such splitters, so no key is too frequent.
+    those. Ranges are numbered in key order. An odd one holds only keys that equal a splitter, and
+    is divided among as many tasks as there are such splitters, so no key is too frequent.
     """
     waves = max(1, math.ceil(count * dtype.itemsize / sizing.wave_bytes))
     tasks_per_wave = max(1, math.ceil(count / waves / sizing.range_size))

@@ -36,7 +36,7 @@ _MERGED_AWAY = -1
 
 
 class Tokenizer:
-    """A vocabulary with its lookup tables. A token's rank is its id; there are no special tokens."""
+    """A vocabulary with its lookup tables. A token's rank is its id, and no token is special."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):

@@ -56,7 +56,9 @@ def unsettled(members: DataFrame) -> DataFrame:
     members = store(members)
     buckets = members.groupBy("bucket", "root").count().groupBy("bucket")
     buckets = buckets.agg(
-        F.sum("count").alias("size"), F.max("count").alias("most"), F.max_by("root", "count").alias("main")
+        F.sum("count").alias("size"),
+        F.max("count").alias("most"),
+        F.max_by("root", "count").alias("main"),
     )
     mixed = store(buckets.filter("most < size").drop("most"))
     contested = store(members.join(mixed, "bucket"))
@@ -101,7 +103,7 @@ def roots_of(links: DataFrame) -> DataFrame:
 def _leader_pairs(members: DataFrame) -> DataFrame:
     """Each node with the leader of its largest bucket: the member whose buckets hold the most."""
     leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("weight", "node")).alias("b"))
-    homes = members.groupBy(F.col("node").alias("a")).agg(F.max_by("bucket", "count").alias("bucket"))
+    homes = members.groupBy("node").agg(F.max_by("bucket", "count")).toDF("a", "bucket")
     return homes.join(store(leaders), "bucket").filter("a != b").select("a", "b")
 
 

@@ -24,7 +24,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id, F.xxhash64("text").alias("text_hash"), F.col("text").alias("text"))
 
 
-def attach(docs: DataFrame, findings: DataFrame, **columns: Callable[[Column], Column]) -> DataFrame:
+def attach(
+    docs: DataFrame, findings: DataFrame, **columns: Callable[[Column], Column]
+) -> DataFrame:
     """Add columns to ``docs`` from ``findings``, which has at most one row per document key.
 
     Each column is a function of the document's finding: a struct, or null if there is none.

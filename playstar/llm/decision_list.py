@@ -42,7 +42,7 @@ class Rule:
         return " AND ".join(map(str, self.conditions))
 
     def fires[Values: (np.ndarray, Column)](self, values_of: Callable[[str], Values]) -> Values:
-        """Evaluate the rule on numpy arrays or on Spark columns, which ``values_of`` gives by name."""
+        """Evaluate the rule on the numpy arrays or Spark columns that ``values_of`` names."""
         tests = (
             _COMPARISONS[test.comparison](values_of(test.statistic), test.threshold)
             for test in self.conditions
@@ -85,8 +85,9 @@ def learn(
             break
         rule = _prune(grown, _subset(statistics, held_out), is_target[held_out])
         fired = rule.fires(statistics.get)
-        outcomes = is_target[fired], is_target[fired & held_out]
-        if outcomes[0].sum() < min_support or any(o.sum() < min_precision * len(o) for o in outcomes):
+        caught, tested = is_target[fired], is_target[fired & held_out]
+        is_precise = all(hits.sum() >= min_precision * len(hits) for hits in (caught, tested))
+        if caught.sum() < min_support or not is_precise:
             break
         rules.append(rule)
         statistics, is_target = _subset(statistics, ~fired), is_target[~fired]
@@ -113,7 +114,7 @@ def _grow(statistics: Statistics, is_target: np.ndarray, limit: int) -> list[Con
 def _best_split(
     name: str, comparison: str, values: np.ndarray, is_target: np.ndarray
 ) -> tuple[float, float, Condition | None]:
-    """The highest gain, the width of the gap at its threshold (to break ties), and the condition."""
+    """The highest gain, the gap at its threshold (to break ties), and the condition."""
     levels, level_of = np.unique(values, return_inverse=True)
     if len(levels) < 2:
         return 0.0, 0.0, None
@@ -124,7 +125,8 @@ def _best_split(
     gains = targets * np.log2(np.maximum(targets, 1) / covered / is_target.mean())
     best = gains.argmax()
     low, high = levels[best], levels[best + 1]
-    return gains[best], (high - low) / values.std(), Condition(name, comparison, _between(low, high))
+    condition = Condition(name, comparison, _between(low, high))
+    return gains[best], (high - low) / values.std(), condition
 
 
 def _between(low: float, high: float) -> float:

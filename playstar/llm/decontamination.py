@@ -33,9 +33,10 @@ MAX_BROADCAST_WINDOWS = 200_000
 
 # A number, a word, one kana or ideograph, or a sign that stands for a unit.
 _TOKEN = (
-    r"[\p{L}\p{M}&&[^぀-鿿]]++|[0-9]++(?:[.,][0-9]++)*+|[぀-鿿%$€£¥]"
+    r"[\p{L}\p{M}&&[^\x{3040}-\x{9fff}]]++|[0-9]++(?:[.,][0-9]++)*+|[\x{3040}-\x{9fff}%$€£¥]"
 )
 _WORD, _NUMBER, _UNIT, _NAME = range(4)
+_DOCUMENT_AND_WORDING = [*DOCUMENT_KEY, "item_id", "wording", "n_tokens", "width"]
 
 
 def find_leaks(
@@ -73,7 +74,7 @@ def find_leaks(
         return F.size(F.array_distinct(F.flatten(spans)))
 
     needed = F.least("n_tokens", F.lit(min_covered))
-    by_wording = _alignments(matches).groupBy(*DOCUMENT_KEY, "item_id", "wording", "n_tokens", "width")
+    by_wording = _alignments(matches).groupBy(_DOCUMENT_AND_WORDING)
     cover = by_wording.agg(covered("counted").alias("tokens"), covered("verbatim").alias("literal"))
     leaks = store(
         cover.filter(F.col("tokens") >= needed)
@@ -113,8 +114,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
 def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
     """Names are told by their capital, so a second wording without any finds copies in one case."""
     wordings = F.explode(F.array("text", F.lower("text"))).alias("text")
-    items = benchmark.select("item_id", wordings).distinct().withColumn("wording", F.xxhash64("text"))
-    items = _templates(items).withColumn("n_tokens", F.size("words"))
+    items = benchmark.select("item_id", wordings).distinct()
+    items = _templates(items.withColumn("wording", F.xxhash64("text")))
+    items = items.withColumn("n_tokens", F.size("words"))
     items = items.filter(F.col("n_tokens") >= min_item_tokens)
     return _windows(items.withColumn("width", F.least("n_tokens", F.lit(window))))
 
@@ -163,7 +165,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
     """
     fills = F.filter(F.arrays_zip("kinds", "words", "found"), lambda fill: fill["kinds"] != _WORD)
     offset = F.col("found_at") - F.col("start")
-    aligned = matches.groupBy(*DOCUMENT_KEY, "item_id", "wording", "n_tokens", "width", offset).agg(
+    aligned = matches.groupBy(*_DOCUMENT_AND_WORDING, offset).agg(
         F.collect_set("start").alias("starts"),
         F.collect_set(F.when(F.col("words") == F.col("found"), F.col("start"))).alias("verbatim"),
         F.flatten(F.collect_set(fills)).alias("fills"),

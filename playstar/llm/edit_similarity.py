@@ -30,7 +30,7 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def _cost_by_words(a: str, b: str) -> int:
-    """An upper bound in linear time: after each mismatch, rewrite up to the next two equal words."""
+    """An upper bound in linear time: after a mismatch, rewrite up to the next two equal words."""
     left, right = a.split(" "), b.split(" ")
     i = j = cost = 0
     while i < len(left) and j < len(right):

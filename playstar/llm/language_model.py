@@ -6,8 +6,8 @@ The commonest tokens are classes of their own, and all others are classed by the
     P(token | context) = P(class | classes of the context) * P(token | class)
 
 The first factor is a :mod:`log-bilinear model <playstar.llm.log_bilinear>`. The second comes from
-add-one counts of the whole vocabulary, which stays in a table, so the model is normalised over every
-word of the corpus, and an unknown word per class, without any task holding them all.
+add-one counts of the whole vocabulary, which stays in a table, so the model is normalised over
+every word of the corpus, and an unknown word per class, without any task holding them all.
 """
 
 from __future__ import annotations
@@ -78,7 +78,8 @@ class Classes:
         classes = np.where(rank >= 0, self.endings + rank, endings).astype(np.int64)
         codes, places = classes.copy(), places_within(sizes)
         for back in range(1, context + 1):
-            codes += np.where(places >= back, np.roll(classes, back), self.endings) * len(self) ** back
+            earlier = np.where(places >= back, np.roll(classes, back), self.endings)
+            codes += earlier * len(self) ** back
         return tokens, codes, sizes
 
 
@@ -150,7 +151,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _score_common_tokens(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Both scores without the log10(count + 1) of the tokens in ``rare``, whose counts are unsent."""
+    """Both scores without the log10(count + 1) of the tokens in ``rare``, which a join adds."""
     classes, network, log_masses = model.classes, model.network, np.log10(model.class_masses)
     common = model.commonest["token"].to_numpy()
     log_counts = np.append(np.log10(model.commonest["count"].to_numpy() + 1), 0.0)
@@ -170,8 +171,8 @@ def _score_common_tokens(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "rare": lists_of(tokens[rank < 0], offsets_of(sizes - n_common)),
         }
 
-    schema = "n_tokens long, n_common long, common_mass double, partial_score double, rare array<long>"
-    return with_computed(docs, "text", compute, schema)
+    sums = "n_tokens long, n_common long, common_mass double, partial_score double"
+    return with_computed(docs, "text", compute, f"{sums}, rare array<long>")
 
 
 def _count_tokens(texts: DataFrame, ending_classes: int) -> DataFrame:
@@ -182,7 +183,7 @@ def _count_tokens(texts: DataFrame, ending_classes: int) -> DataFrame:
             yield pa.record_batch({"token": distinct, "ending": endings[first], "count": counts})
 
     partial = texts.mapInArrow(count, "token long, ending int, count long")
-    return partial.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
+    return partial.groupBy("token").agg(F.min("ending"), F.sum("count")).toDF(*partial.columns)
 
 
 def _fit_network(
@@ -210,7 +211,9 @@ def _train_epoch(
     def train_shard(rows: pa.Table) -> pa.Table:
         shard, rows = rows["shard"][0].as_py(), rows.sort_by("code")
         codes, counts = rows["code"].to_numpy(), rows["count"].to_numpy()
-        trained = network.trained(codes, counts, noise, _STEP_SIZE / 2**epoch, epoch * shards + shard)
+        trained = network.trained(
+            codes, counts, noise, _STEP_SIZE / 2**epoch, epoch * shards + shard
+        )
         return pa.table({"shard": [shard], "parameters": [trained.flat().tobytes()]})
 
     dealt = ngrams.withColumn("shard", F.pmod(F.xxhash64("code"), shards).cast("int"))

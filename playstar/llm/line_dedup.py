@@ -65,7 +65,8 @@ def remove_repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> D
     # Equal lines are one node from here on, however many they are.
     nodes = store(
         lines.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("simhash").alias("simhash"))
+        .agg(F.min(place), F.count("*"), F.first("simhash"))
+        .toDF("digest", "first", "n", "simhash")
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = store(_shared_blocks(nodes, settings))
@@ -95,7 +96,7 @@ def remove_repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> D
 
 
 def simhashes(lines: pa.Array, blocks: int) -> np.ndarray:
-    """A row of 32-bit blocks per non-empty line. Each bit is the majority of its distinct words'."""
+    """A row of 32-bit blocks per non-empty line. Its distinct words vote on each bit."""
     words = split_words(lines)
     tagged = np.sort(words.rows.astype(np.uint64) << _WORD_BITS | words.hashes() >> _WORD_BITS)
     tagged = tagged[starts_run(tagged)]
@@ -197,7 +198,8 @@ def _verify(pairs: DataFrame, candidates: DataFrame, settings: Settings) -> Data
         both = zip(a.to_pylist(), b.to_pylist())
         return {"is_link": [is_similar(*lines, settings.percent) for lines in both]}
 
-    close = clusters.with_both_ends(pairs, candidates).filter(_is_close("a_head", "b_head", settings))
+    ends = clusters.with_both_ends(pairs, candidates)
+    close = ends.filter(_is_close("a_head", "b_head", settings))
     judged = with_computed(close, "a_line", compute, "is_link boolean", "b_line")
     return judged.filter("is_link").select("a", "b")
 

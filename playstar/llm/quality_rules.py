@@ -84,8 +84,8 @@ def judge(
     """Add the columns of :func:`with_counts`, and ``base_failed``, ``rule`` and ``kept``.
 
     ``base_failed`` marks texts that are too short, null and empty ones included, or too repetitive.
-    ``rule`` is the first learned rule that fires. A document is kept if neither objects. Each row is
-    judged alone, in one pass without a shuffle.
+    ``rule`` is the first learned rule that fires. A document is kept if neither objects. Each row
+    is judged alone, in one pass without a shuffle.
     """
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words

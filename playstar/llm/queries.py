@@ -1,7 +1,8 @@
 """Each corpus operator, ready to run on a data folder: ``query(spark, data_dir) -> DataFrame``.
 
 The folder's tables are described in :mod:`playstar.llm.tables`. Where DuckDB SQL can state some
-columns of a result, that statement follows the query, and the tests hold the two against each other.
+columns of a result, that statement follows the query, and the tests hold the two against each
+other.
 """
 
 from __future__ import annotations
@@ -63,7 +64,8 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
         SELECT doc_id, doc_id FROM documents
         UNION SELECT doc_id, links.other FROM reach JOIN links ON reach.other = one)
     SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-    FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY 1) USING (doc_id)"""
+    FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY doc_id)
+        USING (doc_id)"""
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

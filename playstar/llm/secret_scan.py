@@ -104,7 +104,7 @@ def scan(
     min_evidence: float = 10.0,
     min_evidence_per_char: float = 0.4,
 ) -> DataFrame:
-    """Add ``secrets``: an array of ``kind``, ``start`` and ``end``, by start and then :data:`KINDS`.
+    """Add ``secrets``: an array of ``kind``, ``start`` and ``end``, by start and then by kind.
 
     Positions count code points from 0, and the end is exclusive. Matches of one kind are leftmost
     and do not overlap. The kind ``random`` marks long tokens with enough evidence, unless a known

@@ -50,7 +50,9 @@ def shared_records(
         places = records["key"].astype(np.uint64)
         places[is_settled] += mix(np.flatnonzero(is_settled))
         order, receivers, offsets = group_by((places % tasks).astype(np.int32))
-        return pa.record_batch({"task": receivers, "records": blobs_of(records.take(order), offsets)})
+        return pa.record_batch(
+            {"task": receivers, "records": blobs_of(records.take(order), offsets)}
+        )
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0

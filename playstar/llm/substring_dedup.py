@@ -1,9 +1,10 @@
 """Remove every long byte string from a document that an earlier document has too.
 
 A :mod:`suffix array <playstar.llm.suffix_array>` finds the repeats. Two steps shrink its input
-without changing the result. Each window of bytes picks an anchor by its own content (a mod-minimizer;
-Groot Koerkamp and Pibiri, WABI 2024), so a window whose anchor no other document has is no repeat
-and is left out. And of passages that are equal as a whole, only the earliest is sorted.
+without changing the result. Each window of bytes picks an anchor by its own content (a
+mod-minimizer; Groot Koerkamp and Pibiri, WABI 2024), so a window whose anchor no other document has
+is no repeat and is left out. And of passages that are equal as a whole, only the earliest is
+sorted.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def remove_repeated_substrings(docs: DataFrame, settings: Settings = Settings())
 
 
 def anchored_stretches(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
-    """The stretches of neighbouring windows that pick one anchor, with the anchor's hash as ``key``.
+    """The stretches of neighbouring windows that pick one anchor, with its hash as ``key``.
 
     A window finds the least hash among the eight-byte strings at its first ``2 * choices`` offsets.
     That offset modulo ``choices`` is where its anchor starts, which keeps anchors long and few.
@@ -107,7 +108,8 @@ def anchored_stretches(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
     is_new[bounds[bounds < len(windows)]] = True
     starts = np.flatnonzero(is_new)
     rows = np.searchsorted(bounds, starts, side="right") - 1
-    counts = np.minimum(np.diff(starts, append=len(windows)), bounds[rows + 1] - length + 1 - starts)
+    ends = np.append(starts[1:], len(windows))
+    counts = np.minimum(ends, bounds[rows + 1] - length + 1) - starts
     starts, rows, counts = starts[counts > 0], rows[counts > 0], counts[counts > 0]
     keys = hash_windows(data, anchors[starts], length - choices + 1)
     return {"key": keys, "row": rows, "start": starts - bounds[rows], "count": counts}

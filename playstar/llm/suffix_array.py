@@ -1,14 +1,14 @@
 """One suffix array over many byte strings, by a distributed difference-cover algorithm.
 
 The triples at positions 1 and 2 modulo 3 are sorted and named. The suffixes of the string of names
-are ranked by recursion. Any two suffixes then compare by at most two symbols and one of those ranks,
-so the remaining third is merged in. See Kärkkäinen, Sanders and Burkhardt, "Linear Work Suffix Array
-Construction", JACM 53, 2006, and Kulla and Sanders, "Scalable Parallel Suffix Array Construction",
-Parallel Computing 33, 2007. Every sort and merge spans the cluster.
-
-To find repeats, suffixes need to be in order only as deep as a repeat is long. So the recursion ends
-once a few names reach that far, strings need no separators, and suffixes that agree to that depth
-may come in any order.
+are ranked by recursion. Any two suffixes then compare by at most two symbols and one of those
+ranks, so the remaining third is merged in. See Kärkkäinen, Sanders and Burkhardt, "Linear Work
+Suffix Array Construction", JACM 53, 2006, and Kulla and Sanders, "Scalable Parallel Suffix Array
+Construction", Parallel Computing 33, 2007. Every sort and merge spans the cluster.
+
+To find repeats, suffixes need to be in order only as deep as a repeat is long. So the recursion
+ends once a few names reach that far, strings need no separators, and suffixes that agree to that
+depth may come in any order.
 """
 
 from __future__ import annotations
@@ -49,13 +49,14 @@ _DIRECT_DEPTH = 6
 _BLOCKS_PER_BUCKET = 16
 _MAX_BUCKETS = 100_000
 _BLOCK_SCHEMA = """
-    block long, n_strings long, n_bytes long, data binary, sizes binary, owners binary, members binary
+    block long, n_strings long, n_bytes long,
+    data binary, sizes binary, owners binary, members binary
 """
 
 
 @dataclass(frozen=True)
 class _Arrays:
-    """An array of numbers below ``bound`` per block, which ``read`` makes of the block's ``rows``."""
+    """An array of numbers below ``bound`` per block, which ``read`` makes of its ``rows``."""
 
     table: BlockTable
     rows: DataFrame
@@ -120,8 +121,8 @@ def pack(strings: DataFrame, owner: str, sizing: Sizing) -> PackedStrings:
 def repeated_spans(strings: PackedStrings, length: int, sizing: Sizing) -> DataFrame:
     """The labels, ``start`` and ``end`` of what each string repeats from one with a smaller owner.
 
-    Together the spans, which may overlap, cover every substring of ``length`` bytes that also occurs
-    under a smaller owner. No string may be shorter than that. The blocks are used up.
+    Together the spans, which may overlap, cover every substring of ``length`` bytes that also
+    occurs under a smaller owner. No string may be shorter than that. The blocks are used up.
     """
     blocks, labels, least_owner = strings.blocks, strings.labels, strings.owners.start
     owner_type = np.min_scalar_type(strings.owners.stop - 1 - least_owner)
@@ -253,7 +254,9 @@ def _sampled_triples(
     return sampled(symbols, 0), np.logical_or.reduce(sampled(needed, 2))
 
 
-def _tuples(columns: list[np.ndarray], offsets: np.ndarray, wanted: np.ndarray | bool = True) -> Entries:
+def _tuples(
+    columns: list[np.ndarray], offsets: np.ndarray, wanted: np.ndarray | bool = True
+) -> Entries:
     fields = {f"symbol{step}": column for step, column in enumerate(columns)}
     return Entries(list(fields), {"offset": offsets, **fields}, wanted)
 
@@ -349,8 +352,9 @@ def _merge(records: np.ndarray) -> np.ndarray:
     sampled = sampled[sort_rows([np.where(residues == 1, far, near)[sampled]])[0]]
     others = others[sort_rows([first[others], near[others]])[0]]
 
-    is_one, places = residues[sampled] == 1, 0
-    for rivals, keys in ((sampled[is_one], (first, near)), (sampled[~is_one], (first, second, far))):
+    places = 0
+    for residue, keys in ((1, (first, near)), (2, (first, second, far))):
+        rivals = sampled[residues[sampled] == residue]
         own, theirs = comparable([key[others] for key in keys], [key[rivals] for key in keys])
         # Beyond the depth, keys and ranks may disagree. Running maxima settle such ties.
         places += np.searchsorted(np.maximum.accumulate(theirs), own)

@@ -1,7 +1,7 @@
 """The corpus tables of a data folder, each stored as ``<name>.parquet``.
 
-``documents`` has ``doc_id`` and ``text``; ``labels`` has ``quality`` and ``toxic`` (0 or 1) for some
-``doc_id``; ``benchmark`` has ``item_id`` and ``text``; ``pages`` has ``page_id`` and ``url``.
+``documents`` has ``doc_id`` and ``text``; ``labels`` has ``quality`` and ``toxic`` (0 or 1) for
+some ``doc_id``; ``benchmark`` has ``item_id`` and ``text``; ``pages`` has ``page_id`` and ``url``.
 """
 
 from __future__ import annotations

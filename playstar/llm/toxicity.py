@@ -134,7 +134,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
         return F.when(observed > 0, 2 * observed * F.ln(observed / expected)).otherwise(0.0)
 
     counts = sample.mapInArrow(_documents_per_term, "term long, toxic long, clean long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = counts.groupBy("term").sum("toxic", "clean").toDF(*counts.columns)
     statistic = surprise(F.col("toxic"), toxic_share) + surprise(F.col("clean"), 1 - toxic_share)
     leans_toxic = F.col("toxic") * sizes[False] > F.col("clean") * sizes[True]
     telling = counts.filter(leans_toxic & (statistic >= _SIGNIFICANT))

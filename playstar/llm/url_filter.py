@@ -29,8 +29,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """Add ``host``, ``path``, ``rule`` and ``verdict`` for the column ``url``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
-    URL's path starts with the rule's. The longest rule wins, then the one with the longer host, then
-    the one that blocks. Rules without a host or verdict are ignored, and a null path fits all.
+    URL's path starts with the rule's. The longest rule wins, then the one with the longer host,
+    then the one that blocks. Rules without a host or verdict are ignored, and a null path fits all.
 
     If no rule fits, ``rule`` is null. The host is then tried without user, port and final dot, so
     that those cannot dodge a block, and failing that the verdict is ``default``. A URL that is null

@@ -15,7 +15,9 @@ _SYLLABLES = "ba do fe gi ku la mo ni pe ra su ti vo wa ze lön qué".split()
 def prose(seed: object, words: int) -> str:
     """Lower-case words that share next to nothing with those of another seed."""
     source = random.Random(str(seed))
-    return " ".join("".join(source.choices(_SYLLABLES, k=source.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(source.choices(_SYLLABLES, k=source.randint(2, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: object, edits: int) -> str:

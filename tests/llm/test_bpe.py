@@ -77,6 +77,8 @@ def test_query_digests_ids_and_decoded_bytes(spark, data_dirs):
     encode, expected = library_encoder(), []
     for doc in records_of(data_dirs["sf0.001"], "documents"):
         ids = encode(doc.text)
-        digests = (hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), doc.text))
+        digests = (
+            hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), doc.text)
+        )
         expected.append((doc.doc_id, len(ids), *digests))
     assert_rows(queries.token_round_trip(spark, data_dirs["sf0.001"]), expected)

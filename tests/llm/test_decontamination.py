@@ -47,20 +47,26 @@ def test_leaks_are_told_from_look_alikes(far_spark, monkeypatch, broadcast_limit
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_limit)
     rows = [(n, f"{prose(n, 30)} {case[0]} {prose(-n, 30)}") for n, case in enumerate(PASSAGES)]
     expected = [(n, bool(items), items, other) for n, (_, items, other) in enumerate(PASSAGES)]
-    rows += [*made_up.odd_rows(), (None, ORIGINAL), (9003, ORIGINAL), *[(50, prose("item", 20))] * 2]
+    rows += [
+        *made_up.odd_rows(), (None, ORIGINAL), (9003, ORIGINAL), *[(50, prose("item", 20))] * 2
+    ]
     expected += [(doc_id, False, [], False) for doc_id, _ in made_up.odd_rows()]
     expected += [(None, True, [1], False), (9003, True, [1], False), *[(50, True, [], False)] * 2]
 
     docs, extras = made_up.with_clashing_columns(documents(far_spark, rows), "contaminated")
     benchmark = frame(far_spark, "item_id bigint, text string", BENCHMARK)
-    result = decontamination.flag_contaminated(docs, benchmark.selectExpr("*", "1 AS key")).toArrow()
+    result = decontamination.flag_contaminated(
+        docs, benchmark.selectExpr("*", "1 AS key")
+    ).toArrow()
     assert_rows(result.select(["doc_id", "contaminated", "item_ids", "reparameterised"]), expected)
     made_up.assert_untouched(result, extras)
 
 
 def test_an_empty_benchmark_flags_nothing_and_no_documents_give_no_rows(spark):
     benchmark = frame(spark, "item_id bigint, text string", BENCHMARK)
-    flagged = decontamination.flag_contaminated(documents(spark, [(1, ORIGINAL)]), benchmark.limit(0))
+    flagged = decontamination.flag_contaminated(
+        documents(spark, [(1, ORIGINAL)]), benchmark.limit(0)
+    )
     assert_rows(flagged.select("contaminated", "coverage"), [(False, 0.0)])
     assert decontamination.flag_contaminated(documents(spark, []), benchmark).count() == 0
 

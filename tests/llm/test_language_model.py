@@ -67,7 +67,9 @@ def test_word_order_matters_to_the_model_and_not_to_the_base(far_spark, model):
     words = COUNTING * 10
     texts = [" ".join(words), " ".join(random.Random(2).sample(words, len(words)))]
     scored = language_model.score(documents(far_spark, enumerate(texts)), model)
-    (_, base, ordered), (_, same_base, shuffled) = sorted(rows_of(scored["doc_id", "base_score", "score"]))
+    (_, base, ordered), (_, same_base, shuffled) = sorted(
+        rows_of(scored["doc_id", "base_score", "score"])
+    )
     assert base == pytest.approx(same_base) and shuffled < base < ordered / 0.5
 
 
@@ -98,6 +100,8 @@ def test_query_equals_its_sql_and_beats_it_on_held_out_documents(spark, data_dir
     held_out = [doc_id for doc_id in ids if zlib.crc32(str(doc_id).encode()) % 7 == 2]
     sql = f"WITH held_out AS (SELECT unnest({held_out})) FROM ({queries.UNIGRAM_SCORES_SQL})"
     result = queries.language_model_scores(spark, data_dirs["sf0.01"]).toArrow()
-    assert_same_table(result.drop_columns(["score", "perplexity"]), run_sql(data_dirs["sf0.01"], sql))
+    assert_same_table(
+        result.drop_columns(["score", "perplexity"]), run_sql(data_dirs["sf0.01"], sql)
+    )
     unseen = result.filter(result["held_out"])
     assert np.mean(unseen["score"].to_numpy() > unseen["base_score"].to_numpy()) > 0.9

@@ -72,7 +72,9 @@ def running(spark, far_spark, data_dirs, side_by_side):
     frames = {"hard": documents(far_spark, hard_rows()), "odd": odd, "empty": documents(spark, [])}
     runs = {name: lambda d=d: line_dedup.remove_repeated_lines(d) for name, d in frames.items()}
     runs["query"] = lambda: queries.deduplicated_lines(spark, data_dirs["sf0.001"])
-    return {name: side_by_side.submit(lambda run=run: run().toArrow()) for name, run in runs.items()}
+    return {
+        name: side_by_side.submit(lambda run=run: run().toArrow()) for name, run in runs.items()
+    }
 
 
 def test_texts_equal_those_from_all_pairs(running):
@@ -120,4 +122,6 @@ def test_edit_similarity_is_exact():
         b = "".join(c if source.random() < 0.8 else source.choice(["", "b", c + " a"]) for c in a)
         distance, percent = levenshtein(a, b), source.choice([50, 80, 90, 100])
         assert edit_distance(a, b) == distance
-        assert is_similar(a, b, percent) == (100 * distance <= (100 - percent) * max(len(a), len(b)))
+        assert is_similar(a, b, percent) == (
+            100 * distance <= (100 - percent) * max(len(a), len(b))
+        )

@@ -35,7 +35,9 @@ def groups_from_all_pairs(rows: list[tuple], width: int) -> list[tuple]:
 
 def hard_rows() -> list[tuple]:
     """A cloud around the threshold, a chain, pages of one template, and sets at exactly 80%."""
-    base, template, ladder = prose("cloud", 120), prose("template", 100), prose("ladder", 60).split()
+    base, template, ladder = prose("cloud", 120), prose(
+        "template", 100
+    ), prose("ladder", 60).split()
     texts = [edited(base, copy, copy % 11) for copy in range(150)]
     texts += [" ".join(prose("chain", 400).split()[step * 8 :][:100]) for step in range(25)]
     texts += [f"{template} {prose(page, 22)}" for page in range(60)]
@@ -48,7 +50,9 @@ def running(spark, far_spark, data_dirs, side_by_side):
     def grouped(docs, **settings):
         return minhash.group_near_duplicates(docs, minhash.Settings(**settings)).toArrow()
 
-    odd, _ = made_up.with_clashing_columns(documents(spark, made_up.odd_rows()), "kept", "N_SHINGLES")
+    odd, _ = made_up.with_clashing_columns(
+        documents(spark, made_up.odd_rows()), "kept", "N_SHINGLES"
+    )
     runs = {
         "hard": lambda: grouped(documents(far_spark, hard_rows()), shingle_words=2),
         "odd": lambda: grouped(odd),

@@ -27,7 +27,9 @@ def by_definition(doc_id: int, text: str | None) -> tuple:
         any(windows[tuple(words[start : start + 3])] > 1 for start in range(max(at - 2, 0), at + 1))
         for at in range(len(words))
     )
-    doubled = sum(bool(re.search(word, line)) and line in lines[:at] for at, line in enumerate(lines))
+    doubled = sum(
+        bool(re.search(word, line)) and line in lines[:at] for at, line in enumerate(lines)
+    )
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
     return doc_id, len(words), sum(map(len, words)), symbols, doubled, repeated, failed
@@ -35,7 +37,9 @@ def by_definition(doc_id: int, text: str | None) -> tuple:
 
 def test_counts_equal_their_definitions(spark):
     source = random.Random(1)
-    bits = ["a ", "A ", "b ", "é🎵 ", "<#> ", "\n", "\r\n", "\x0b", "\x1c", "\u00a0", "\x85", "a a a "]
+    bits = [
+        "a ", "A ", "b ", "é🎵 ", "<#> ", "\n", "\r\n", "\x0b", "\x1c", "\u00a0", "\x85", "a a a "
+    ]
     rows = [(n, "".join(source.choices(bits, k=n))) for n in range(150)] + made_up.odd_rows()
     docs, extras = made_up.with_clashing_columns(documents(spark, rows), "n_words", "kept", "rule")
     result = quality_rules.judge(docs, DecisionList(())).toArrow()
@@ -61,7 +65,9 @@ def test_conjunctions_are_learned_despite_noise_and_run_alike_in_spark(spark):
 
 
 def test_labels_of_held_out_documents_are_predicted(spark, data_dirs):
-    docs, labels = (tables.read(spark, data_dirs["sf0.1"], name) for name in ("documents", "labels"))
+    docs, labels = (
+        tables.read(spark, data_dirs["sf0.1"], name) for name in ("documents", "labels")
+    )
     rules = quality_rules.train(docs, labels.filter("doc_id % 4 != 0"))
     judged = quality_rules.judge(docs.join(labels.filter("doc_id % 4 = 0"), "doc_id"), rules)
     quality, passes = np.array(rows_of(judged.selectExpr("quality", "rule IS NULL"))).T

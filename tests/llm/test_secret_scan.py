@@ -15,10 +15,16 @@ from tests.llm import made_up
 from tests.llm.made_up import documents
 from tests.made_up import frame
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
-NAME_PARTS = """get set user account balance read file buffer size config parse request handler
-    default max item list value server client cache update create message event queue index""".split()
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PATTERNS = [
+    ("assign", ASSIGN, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
+NAME_PARTS = """
+    get set user account balance read file buffer size config parse request handler
+    default max item list value server client cache update create message event queue index
+""".split()
 
 
 def known_spans(text: str | None) -> list[tuple]:
@@ -33,7 +39,9 @@ def known_spans(text: str | None) -> list[tuple]:
 
 def labelled_samples(seed: int, count: int) -> list[tuple[str, int]]:
     source = random.Random(seed)
-    styles = ["_".join, "-".join, lambda p: "".join(map(str.title, p)), lambda p: "_".join(p).upper()]
+    styles = [
+        "_".join, "-".join, lambda p: "".join(map(str.title, p)), lambda p: "_".join(p).upper()
+    ]
     encodings = [base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode]
     names = [source.choice(styles)(source.sample(NAME_PARTS, 5)) for _ in range(count)]
     keys = [source.choice(encodings)(source.randbytes(30)).decode() for _ in range(count)]
@@ -53,7 +61,9 @@ def spans_of(secrets: list[dict], *without: str) -> list[tuple]:
 
 def test_known_patterns_equal_python_on_awkward_texts(spark, model):
     source = random.Random(2)
-    bits = ["token", "API_KEY", "Secret", "to\u212aen", "=", " : ", "'", '"', "AKIA", "ABCDEFG", "\n"]
+    bits = [
+        "token", "API_KEY", "Secret", "to\u212aen", "=", " : ", "'", '"', "AKIA", "ABCDEFG", "\n"
+    ]
     bits += ["0123abcd", "deadbeef", "🎵", "é", " ", "x/y.z", "passwd=", "secret:"]
     rows = [(n, "".join(source.choices(bits, k=40))) for n in range(400)] + made_up.odd_rows()
     rows.append((500, "🎵 0123456789abcdef" * 20_000))

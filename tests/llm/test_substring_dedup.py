@@ -46,7 +46,9 @@ def prose_rows() -> list[tuple]:
     texts = [edited(base, copy, copy % 9) for copy in range(40)]
     texts += [f"{prose(n, 5)} {passage[n % 7 :]} {prose(-n, 5)}" for n in range(1, 200)]
     texts += [unit * size for unit in ("a", "ab", "日", "\0") for size in (20, 60, 900, 1500)]
-    texts += [f"<{ruler}>", f"({ruler[:49]})", f"[{ruler[:50]}]", ruler[1:52], ruler[:25], ruler[25:]]
+    texts += [
+        f"<{ruler}>", f"({ruler[:49]})", f"[{ruler[:50]}]", ruler[1:52], ruler[:25], ruler[25:]
+    ]
     return [(number * 37 % 1009, text) for number, text in enumerate(texts)]
 
 

@@ -26,7 +26,9 @@ def graded_rows(numbers: range) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    grades = [(number, number % 3) for number in range(300)] + [(0, None), (None, 2), (1, 0), (-5, 0)]
+    grades = [
+        (number, number % 3) for number in range(300)
+    ] + [(0, None), (None, 2), (1, 0), (-5, 0)]
     docs = documents(spark, graded_rows(range(300)) * 2 + made_up.odd_rows())
     return toxicity.train(docs, frame(spark, "doc_id bigint, grade int", grades))
 
@@ -65,9 +67,13 @@ def test_without_toxic_examples_nothing_is_toxic(spark, flags):
 
 
 def test_flags_of_held_out_documents_are_predicted(spark, data_dirs):
-    docs, labels = (tables.read(spark, data_dirs["sf0.1"], name) for name in ("documents", "labels"))
+    docs, labels = (
+        tables.read(spark, data_dirs["sf0.1"], name) for name in ("documents", "labels")
+    )
     model = toxicity.train_on_flags(docs, labels.filter("doc_id % 4 != 0"))
-    held_out = docs.join(labels.filter("doc_id % 4 = 0").withColumnRenamed("toxic", "flag"), "doc_id")
+    held_out = docs.join(
+        labels.filter("doc_id % 4 = 0").withColumnRenamed("toxic", "flag"), "doc_id"
+    )
     flag, verdict = np.array(rows_of(toxicity.score(held_out, model).select("flag", "toxic"))).T
     assert verdict[flag == 1].mean() > 0.93 and verdict[flag == 0].mean() < 0.01
     assert len(model.regression.thresholds) == 2

@@ -38,7 +38,9 @@ def test_verdicts_equal_those_from_every_rule(far_spark):
 
     rules = [(host(), path(), source.choice(["allow", "block"])) for _ in range(600)]
     urls = [f"http://{host()}{path()}{source.choice(['', '?q=://x', '#a'])}" for _ in range(1500)]
-    urls += [None, "", "a/b", "://", "x://A.B", "x://a?b/", "x://a/\nb", "x://a/" + "b" * 200_000] * 2
+    urls += [
+        None, "", "a/b", "://", "x://A.B", "x://a?b/", "x://a/\nb", "x://a/" + "b" * 200_000
+    ] * 2
     pages, extras = made_up.with_clashing_columns(frame(far_spark, "url string", zip(urls)), "rule")
     result = url_filter.judge_urls(pages, frame(far_spark, RULE_SCHEMA, rules)).toArrow()
     expected = [judged_by_every_rule(url, rules) for url in urls]
