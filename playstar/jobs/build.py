@@ -68,7 +68,8 @@ def write_plain(tables: Mapping[str, DataFrame], target: Warehouse) -> None:
     """Write each table over ``<root>/<name>``, where any Parquet reader finds exactly its rows.
 
     This is Spark's overwrite mode, so the tables do not change in one step, and a stopped run must
-    be repeated. Timed rows are sorted, so that readers can skip other days by the files' statistics.
+    be repeated. Timed rows are sorted, so that readers can skip other days by the files'
+    statistics.
     """
     spark = target.spark
 

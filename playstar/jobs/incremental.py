@@ -142,14 +142,14 @@ def _matched_once(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _stored_on_days_of(rows: DataFrame, table: Table, load: Load) -> DataFrame:
-    """Every stored row whose ``start_time`` one of ``rows`` may have, from those months' folders."""
+    """Every stored row whose ``start_time`` one of ``rows`` may have, read month by month."""
     if not load.has(table.name):
         return empty_frame(load.spark, table.stored_schema)
     instant = F.col("start_time")
     spans = touched_spans(rows.select(F.unix_millis(instant).alias("ts")), "ts")
     months = [(_month_at(start), _month_at(end - 1)) for start, end in spans]
     months.append((utc.UNKNOWN_MONTH, utc.UNKNOWN_MONTH))
-    stored = load.read_months(table.name, lambda m: any(first <= m <= last for first, last in months))
+    stored = load.read_months(table.name, lambda month: any(a <= month <= b for a, b in months))
     on_those_days = any_of(
         (instant >= F.timestamp_millis(F.lit(start))) & (instant < F.timestamp_millis(F.lit(end)))
         for start, end in spans

@@ -1,4 +1,4 @@
-"""How the star lies in a warehouse: the two large tables by month, and what updates need beside it."""
+"""How the star lies in a warehouse: the large tables by month, and what updates need beside it."""
 
 from __future__ import annotations
 

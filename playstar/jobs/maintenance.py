@@ -50,9 +50,9 @@ def copy_star(warehouse: Warehouse, folder: str) -> None:
 def compact_star(warehouse: Warehouse) -> DataFrame:
     """Merge the small files of the five tables, and leave every month alone that has none.
 
-    Each merge is a load of its own, so a stop at any point leaves every row there once, and a second
-    run finds nothing to do. Replaced files are deleted if the warehouse is a temporary one of this
-    run. Elsewhere they are logged and stay, for :meth:`Snapshot.unused_locations` to list.
+    Each merge is a load of its own, so a stop at any point leaves every row there once, and a
+    second run finds nothing to do. Replaced files are deleted if the warehouse is a temporary one
+    of this run. Elsewhere they are logged and stay, for :meth:`Snapshot.unused_locations` to list.
 
     Returns each table's ``row_count``, ``files_before``, ``files_after`` and ``bytes_after``, with
     all its files in storage counted, used or not.
@@ -60,8 +60,9 @@ def compact_star(warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
 
     def stored_files(name: str) -> dict[str, int]:
-        places = [files.child(warehouse.root, "data", name), files.child(warehouse.root, name)]
-        places += [at for at in warehouse.snapshot().locations(name) if not at.startswith(places[0])]
+        loaded, plain = files.child(warehouse.root, "data", name), files.child(warehouse.root, name)
+        in_use = warehouse.snapshot().locations(name)
+        places = {loaded, plain, *(at for at in in_use if not at.startswith(loaded))}
         return {file: size for at in places for file, size in files.data_files(spark, at).items()}
 
     def tidy(name: str) -> list[int]:
@@ -95,8 +96,10 @@ def compact(warehouse: Warehouse, name: str, order: Sequence[str] = ()) -> None:
 
 
 def _scattered_folders(snapshot: Snapshot, name: str) -> dict[str, int]:
-    """The bytes of each folder to merge; none once a month has one small file on average at most."""
-    sizes = {at: list(files.data_files(snapshot.spark, at).values()) for at in snapshot.locations(name)}
+    """The bytes of each folder to merge; none if the small files are no more than the months."""
+    sizes = {
+        at: list(files.data_files(snapshot.spark, at).values()) for at in snapshot.locations(name)
+    }
     by_month: dict[str | None, list[int]] = {}
     for location, own in sizes.items():
         by_month.setdefault(month_of(location), []).extend(own)

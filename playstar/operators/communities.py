@@ -69,7 +69,8 @@ def _merge(links: DataFrame, placed: DataFrame, followers: DataFrame, total: int
 
     pulls = _shares(followers, total).withColumnRenamed("share", "pull")
     sizes = materialize(_shares(placed, total).join(pulls, "community", "full").fillna(0.0))
-    pairs = pairs.join(sizes, "community").join(sizes.toDF("partner", "its_share", "its_pull"), "partner")
+    pairs = pairs.join(sizes, "community")
+    pairs = pairs.join(sizes.toDF("partner", "its_share", "its_pull"), "partner")
     gain = F.col("count") / total - F.expr("share * its_pull + pull * its_share")
     best = first_per_group(pairs.filter(gain > 0), ["community"], [gain.desc(), F.asc("partner")])
     lead = F.expr("(its_share + its_pull) - (share + pull)")

@@ -1,8 +1,8 @@
 """Find the nearest text by edit distance without comparing all pairs.
 
-Of any ``d + 1`` separate segments of a text, at least one stays intact through ``d`` edits. So texts
-are joined on equal segments, and only those pairs are measured; none within reach is missed. See
-Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins", VLDB 2012.
+Of any ``d + 1`` separate segments of a text, at least one stays intact through ``d`` edits. So
+texts are joined on equal segments, and only those pairs are measured; none within reach is missed.
+See Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins", VLDB 2012.
 
 Many texts may share a segment, as numbered titles do. Their bucket is split again: with the segment
 taken out, the rests are as near as the texts were, and are cut where the known ones differ.
@@ -54,12 +54,14 @@ def candidate_pairs(
             pairs.append(lookup(probes, index.drop("rest"), bucket))
             return union_all(found.select(*sought.columns, "nearest") for found in pairs)
         crowded = materialize(crowded)
-        pairs.append(lookup(probes, lookup(index, crowded, bucket, "left_anti").drop("rest"), bucket))
-        index, probes = (materialize(lookup(r, crowded, bucket).distinct()) for r in (index, probes))
+        settled = lookup(index, crowded, bucket, "left_anti")
+        pairs.append(lookup(probes, settled.drop("rest"), bucket))
+        index = materialize(lookup(index, crowded, bucket))
+        probes = materialize(lookup(probes, crowded, bucket).distinct())
 
 
 def _split(rows: DataFrame, max_distance: int, growth: Column | None) -> DataFrame:
-    """Cut each ``rest`` between its ``head`` and ``tail``, and move one segment into the ``bucket``.
+    """Cut each ``rest`` between its ``head`` and ``tail``, and move a segment into the ``bucket``.
 
     A sought rest is cut like a known one that is ``growth`` shorter. Some intact segment ``i`` has
     at most ``i`` edits before it, which bound its shift, and at most ``max_distance - i`` after it.

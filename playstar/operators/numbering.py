@@ -69,7 +69,9 @@ def number_in_time_order(frame: DataFrame, name: str) -> DataFrame:
     _, firsts, task = np.unique(
         earlier // max(share, _MIN_ROWS_PER_TASK), return_index=True, return_inverse=True
     )
-    plan = {"_slice": slices["_slice"], "_task": task.astype("i4"), "_earlier": earlier[firsts][task]}
+    plan = {
+        "_slice": slices["_slice"], "_task": task.astype("i4"), "_earlier": earlier[firsts][task]
+    }
     placed = sliced.join(F.broadcast(frame.sparkSession.createDataFrame(pa.table(plan))), "_slice")
     number = F.col("_earlier") + F.row_number().over(Window.partitionBy("_task").orderBy(order))
 

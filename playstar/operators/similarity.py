@@ -41,7 +41,8 @@ def nearest_sets(memberships: DataFrame, count: int, min_shared: int) -> DataFra
     peers = materialize(_overlaps(pairs_within_bands(entries), min_shared))
     floored = lookup(entries, _floors(peers, count), ["set"], "left")
     last_band = sets.agg(F.max("own_band")).first()[0] or 0
-    best = _best(_overlaps(further_pairs(floored, last_band, min_shared).union(peers), min_shared), count)
+    pairs = further_pairs(floored, last_band, min_shared).union(peers)
+    best = _best(_overlaps(pairs, min_shared), count)
 
     named = lookup(best, sets.select("set", "id"), ["set"], profile=entries)
     others = sets.select("set", "id").toDF("other_set", "other")

@@ -101,7 +101,8 @@ def chart_data_from_star(star: Star, top_n: int = TOP_TRACKS) -> dict[str, DataF
     joins, ids = StarJoins(fact, dimensions), ["song_id", "artist_id", "user_id"]
     # The id lets a salted join spread plays that are otherwise equal. Other joins do not read it.
     plays = fact.select("songplay_id", *dimensions, "level", F.lit(1).alias("play_count"))
-    plays = joins.weighted_join(plays, "start_time").withColumn("play_day", utc.date_of("start_time"))
+    plays = joins.weighted_join(plays, "start_time")
+    plays = plays.withColumn("play_day", utc.date_of("start_time"))
     if not all(map(joins.is_broadcast, ids)):
         plays = plays.groupBy("play_day", "level", *ids).agg(_sum_of_plays())
     for key in ids:

@@ -43,7 +43,7 @@ def listening_histories(star: Star) -> DataFrame:
 
 
 def described_plays(star: Star) -> DataFrame:
-    """Every play with its ``title``, its artist's ``name`` and its user's level now, where known."""
+    """Every play with its ``title``, its artist's ``name`` and its user's level now, if known."""
     columns = ["start_time", "user_id", "session_id", "level", "song_id", "artist_id"]
     details = [
         star["songs"].select("song_id", "title"),

@@ -56,7 +56,8 @@ def users(log: DataFrame) -> DataFrame:
 def dated_profiles(log: DataFrame) -> DataFrame:
     """:func:`users` with the ``ts`` of each user's latest play."""
     # Hash aggregation shrinks the plays to a few profiles per user before anything is sorted.
-    return latest_profiles(log.filter(is_play()).groupBy(USERS.columns).agg(F.max("ts").alias("ts")))
+    profiles = log.filter(is_play()).groupBy(USERS.columns).agg(F.max("ts").alias("ts"))
+    return latest_profiles(profiles)
 
 
 def latest_profiles(profiles: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from playstar.streaming.runner import StreamJob
 
 
 def stream_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The star, kept current from both JSON feeds; its plays with title, artist and user's level."""
+    """The star, kept current from both JSON feeds; its plays with title, artist and user level."""
     log_lines, song_lines = (
         json_lines.read_lines(file_stream(spark), unpack_feed(spark, data_dir, feed))
         for feed in (LOG_FEED, SONG_FEED)

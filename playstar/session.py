@@ -34,7 +34,9 @@ def open_session(name: str = "playstar") -> SparkSession:
 def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give the session those settings that it lacks, until the last thread is done with them."""
     with _LENDING:
-        lent = [key for key in settings if _BORROWERS[id(spark), key] or not spark.conf.get(key, None)]
+        lent = [
+            key for key in settings if _BORROWERS[id(spark), key] or not spark.conf.get(key, None)
+        ]
         for key in lent:
             _BORROWERS[id(spark), key] += 1
             spark.conf.set(key, settings[key])

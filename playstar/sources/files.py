@@ -106,7 +106,7 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def is_temporary(spark: SparkSession, location: str) -> bool:
-    """True for a folder that this run made with :func:`make_temporary_folder`, and all inside it."""
+    """True for a folder that this run made with :func:`make_temporary_folder`, and all in it."""
     parts = qualified(spark, location).split("/")
     return any("/".join(parts[: depth + 1]) in _TEMPORARY_FOLDERS for depth in range(len(parts)))
 

@@ -103,7 +103,8 @@ class Database:
             in_utc = f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01')"
             rows = rows.withColumn(name, F.expr(in_utc))
         total = rows.count()
-        ranges = max(math.ceil(total / MAX_RANGE_ROWS), min(self.connections, total // MIN_RANGE_ROWS), 1)
+        worthwhile = min(self.connections, total // MIN_RANGE_ROWS)
+        ranges = max(1, worthwhile, math.ceil(total / MAX_RANGE_ROWS))
         # Rows that arrive in the order of their keys are the cheapest for the key's index.
         cut = rows.repartitionByRange(ranges, table.key).sortWithinPartitions(table.key)
         cut = scratch.materialize(cut.withColumn("_range", F.spark_partition_id()))

@@ -35,7 +35,8 @@ def live_star(log_lines: DataFrame, song_lines: DataFrame, keep_repeats: bool =
 
     def apply(batch: DataFrame, load: Load) -> None:
         def parse(feed: Feed) -> DataFrame:
-            return materialize(json_lines.parse_lines(batch.filter(F.col("feed") == feed.name), feed))
+            lines = batch.filter(F.col("feed") == feed.name)
+            return materialize(json_lines.parse_lines(lines, feed))
 
         events, songs = map_concurrently(load.spark, parse, [LOG_FEED, SONG_FEED])
         plays, records = json_lines.accepted(events).filter(is_play()), json_lines.accepted(songs)
@@ -50,7 +51,8 @@ def live_star(log_lines: DataFrame, song_lines: DataFrame, keep_repeats: bool =
         release(events, songs)
 
     log_lines = log_lines.withColumn("feed", F.lit(LOG_FEED.name))
-    return StreamJob("star", log_lines.union(song_lines.withColumn("feed", F.lit(SONG_FEED.name))), apply)
+    song_lines = song_lines.withColumn("feed", F.lit(SONG_FEED.name))
+    return StreamJob("star", log_lines.union(song_lines), apply)
 
 
 def _match(plays: DataFrame, records: DataFrame, load: Load, keep_repeats: bool) -> None:

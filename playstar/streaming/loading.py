@@ -36,7 +36,7 @@ def json_to_songplays(lines: DataFrame, catalog: DataFrame) -> StreamJob:
 
 
 def quarantine_for(job: StreamJob, lines: DataFrame) -> StreamJob:
-    """A companion that stores the log's bad lines as ``<job>_rejects``, which the job never sees."""
+    """A companion that stores the bad lines, which the job never sees, as ``<job>_rejects``."""
     name = f"{job.name}_rejects"
     rejects = json_lines.rejected(json_lines.parse_lines(lines, LOG_FEED), LOG_FEED)
     return StreamJob(name, rejects, lambda batch, load: load.append(name, batch))

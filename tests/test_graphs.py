@@ -93,7 +93,9 @@ def test_nearest_sets_equal_those_from_all_pairs(spark):
 
 
 @pytest.mark.parametrize("data, share", [("sf0.1", 0.65), ("broad listeners", 0.8)])
-def test_similar_artists_make_fewer_pairs_than_a_plain_join(spark, data_dirs, monkeypatch, data, share):
+def test_similar_artists_make_fewer_pairs_than_a_plain_join(
+    spark, data_dirs, monkeypatch, data, share
+):
     made = []
 
     def counting(pairing):
@@ -106,7 +108,9 @@ def test_similar_artists_make_fewer_pairs_than_a_plain_join(spark, data_dirs, mo
 
     for name in ("pairs_within_bands", "further_pairs"):
         monkeypatch.setattr(similarity, name, counting(getattr(similarity, name)))
-    plays = spark.range(200 * 60).selectExpr("string(id % 200) AS user_id", "id DIV 200 AS artist_id")
+    plays = spark.range(200 * 60).selectExpr(
+        "string(id % 200) AS user_id", "id DIV 200 AS artist_id"
+    )
     if data != "broad listeners":
         plays = read_stored(spark, data_dirs[data], "songplays")
     graphs.similar_artists(plays)
@@ -123,7 +127,9 @@ def test_any_number_of_separate_scenes_stay_apart(spark):
         for fan in range(20)
         for artist in random_source.sample(range(8), 6)
     ]
-    found = graphs.artist_communities(made_up.frame(spark, "user_id string, artist_id string", heard))
+    found = graphs.artist_communities(
+        made_up.frame(spark, "user_id string, artist_id string", heard)
+    )
     scenes = {(artist.split("-")[0], community) for artist, community, *_ in rows_of(found)}
     assert len(scenes) == len({community for _, community in scenes}) == 200
 
@@ -198,14 +204,18 @@ def test_titles_of_one_pattern_are_searched_exactly(spark):
     known = [f"Opus 🎵 {number} in C" for number in random_source.sample(range(1000, 4000), 400)]
     sought = sorted({misspelt(title) for title in known[:120]})
     nearest = {text: min((edit_distance(text, title), title) for title in known) for text in sought}
-    expected = [(text, title, distance) for text, (distance, title) in nearest.items() if distance <= 2]
+    expected = [
+        (text, title, distance) for text, (distance, title) in nearest.items() if distance <= 2
+    ]
     frames = [made_up.frame(spark, "text string", zip(texts)) for texts in (sought, known)]
     assert_rows(nearest_text(*frames, [], "text", 2), expected)
 
 
 def test_pairs_of_titles_with_one_prefix_grow_about_linearly(spark):
     def pairs(count: int) -> int:
-        titles = spark.range(count).selectExpr("concat('Symphony No. ', left(md5(string(id)), 9)) AS text")
+        titles = spark.range(count).selectExpr(
+            "concat('Symphony No. ', left(md5(string(id)), 9)) AS text"
+        )
         return candidate_pairs(titles, titles, [], "text", 2).count()
 
     few, many = pairs(1_000), pairs(2_000)

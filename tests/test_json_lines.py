@@ -165,5 +165,7 @@ def test_nested_and_compressed_files_are_read_and_named(spark, tmp_path):
 def test_unpacked_lines_keep_the_names_of_their_files(spark, tmp_path):
     names = ["a.json", "2025/11/ü 🎵%20=?.json", "", "_hidden", "x" * 180]
     rows = [(name, f"line {number}") for name in names for number in range(3)]
-    json_lines.write_lines(made_up.frame(spark, "file_path string, line string", rows), str(tmp_path))
+    json_lines.write_lines(
+        made_up.frame(spark, "file_path string, line string", rows), str(tmp_path)
+    )
     assert_rows(json_lines.read_lines(spark.read, str(tmp_path)), rows)

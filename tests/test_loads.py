@@ -159,13 +159,19 @@ def test_an_append_opens_only_the_months_that_it_touches(spark, warehouse, monke
 
     monkeypatch.setattr(DataFrameReader, "parquet", noting)
     news = made_up.frame(spark, "log_data", [play("2025-12-01"), play("2025-12-31 23:59")])
-    assert_rows(incremental.append_songplays(news, catalog, warehouse).select("songplay_id"), [(3,)])
+    assert_rows(
+        incremental.append_songplays(news, catalog, warehouse).select("songplay_id"), [(3,)]
+    )
     assert {location.rpartition("=")[2] for location in opened} == {"2025-12"}
 
 
 @pytest.mark.parametrize(
     "query, table",
-    [(ingest.star_build, "rejects"), (ingest.song_json_ingest, "song_rejects"), (ingest.log_json_ingest, "log_rejects")],
+    [
+        (ingest.star_build, "rejects"),
+        (ingest.song_json_ingest, "song_rejects"),
+        (ingest.log_json_ingest, "log_rejects"),
+    ],
 )
 def test_quarantines_name_the_archived_files(spark, awkward, warehouse, monkeypatch, query, table):
     expected = rows_of(ingest.json_rejects(spark, awkward))
@@ -201,10 +207,14 @@ def test_compaction_survives_a_stop_frees_files_and_then_finds_nothing(spark, aw
 
 def test_compaction_deletes_nothing_in_a_warehouse_that_it_was_given(spark, awkward, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    build.write_plain({n: rows.repartition(2) for n, rows in read_star(spark, awkward).items()}, warehouse)
+    build.write_plain(
+        {n: rows.repartition(2) for n, rows in read_star(spark, awkward).items()}, warehouse
+    )
     given = set(tmp_path.rglob("*.parquet"))
     maintenance.compact_star(warehouse)
-    assert given < set(tmp_path.rglob("*.parquet")) and len(warehouse.read("users").inputFiles()) == 1
+    assert given < set(tmp_path.rglob("*.parquet")) and len(
+        warehouse.read("users").inputFiles()
+    ) == 1
 
 
 def test_daily_counts_are_rewritten_only_for_touched_days(spark, warehouse):
@@ -293,7 +303,9 @@ def test_database_merge_updates_inserts_and_can_be_repeated(far_spark, database)
     assert_rows(far_spark.read.jdbc(database.url, USERS.name), second + first[1:])
 
 
-def test_a_merge_that_stops_between_key_ranges_is_completed_by_the_next(spark, database, monkeypatch):
+def test_a_merge_that_stops_between_key_ranges_is_completed_by_the_next(
+    spark, database, monkeypatch
+):
     monkeypatch.setattr(jdbc, "MIN_RANGE_ROWS", 50)
     users = [(str(number), "Ada", "Moss", "F", "free") for number in range(200)]
     execute, turns = jdbc.Database.execute, iter(range(4))

@@ -83,7 +83,9 @@ def test_pruning_weak_neighbours_changes_no_list_and_no_score(spark, strong_neig
     weights = {
         (song, neighbour): random_source.choice([1, 2, 3]) / 2**rank
         for song in range(60)
-        for rank, neighbour in zip([0, 1, 2, *[3] * 5, *[7] * 60], random_source.sample(range(60), 60 - song))
+        for rank, neighbour in zip(
+            [0, 1, 2, *[3] * 5, *[7] * 60], random_source.sample(range(60), 60 - song)
+        )
     }
     heard = {user: random_source.sample(range(60), 1 + user) for user in range(50)}
     expected = []

@@ -101,7 +101,9 @@ def test_the_fact_is_sampled_once_per_report_and_not_for_a_view(far_spark, data_
 
 
 def test_levels_are_ranked_straight_from_the_log(spark, data_dir):
-    assert charts.plays_by_level(spark, data_dir).inputFiles() == read_log(spark, data_dir).inputFiles()
+    assert charts.plays_by_level(
+        spark, data_dir
+    ).inputFiles() == read_log(spark, data_dir).inputFiles()
 
 
 def test_churn_reads_only_the_days_that_it_needs(spark, data_dirs, plan_of, monkeypatch):

@@ -42,7 +42,9 @@ def on_log(define: Callable[[DataFrame], StreamJob]) -> Callable:
 
 
 def result_of(define: Callable[[DataFrame], StreamJob]) -> Callable:
-    return lambda warehouse: define(made_up.frame(warehouse.spark, "log_data", [])).result(warehouse)
+    return lambda warehouse: define(
+        made_up.frame(warehouse.spark, "log_data", [])
+    ).result(warehouse)
 
 
 def star_job(spark: SparkSession, inbox: str, data_dir: str) -> StreamJob:
