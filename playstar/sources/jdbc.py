@@ -24,7 +24,8 @@ STAGING_ATTEMPTS = 3
 MIN_RANGE_ROWS = 10_000
 MAX_RANGE_ROWS = 5_000_000
 
-_DROPPING = threading.Lock()
+# Statements that change the schema lock system tables, and can deadlock if they overlap.
+_CHANGING_SCHEMA = threading.Lock()
 _DERBY_CACHE_PAGES = 8_000
 _SQL_TYPES = {
     "int": "INTEGER",
@@ -148,17 +149,21 @@ class Database:
 
         A task that is retried after its commit doubles its rows, so a wrong count is given up.
         """
-        expected = rows.count()
+        expected, text = rows.count(), self._dialect.text_type
+        columns = ", ".join(
+            f"{_quote(field.name)} {_SQL_TYPES.get(field.type, text)}" for field in table.fields
+        )
         for _ in range(STAGING_ATTEMPTS):
             stage = f"{table.name}_stage_{uuid.uuid4().hex[:12]}"
+            with _CHANGING_SCHEMA:
+                self.execute(f"CREATE TABLE {stage} ({columns})")
             try:
-                rows.write.jdbc(self.url, stage, properties=dict(self.properties))
+                rows.write.mode("append").jdbc(self.url, stage, properties=dict(self.properties))
                 if self.count(stage) == expected:
                     yield stage
                     return
             finally:
-                # A write that failed early has left no table.
-                with _DROPPING, suppress(Py4JJavaError):
+                with _CHANGING_SCHEMA:
                     self.execute(f"DROP TABLE {stage}")
         raise RuntimeError(f"Staging '{table.name}' gave a wrong count {STAGING_ATTEMPTS} times.")
 
