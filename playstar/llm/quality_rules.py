@@ -22,7 +22,6 @@ _CHARACTER_CLASSES = {
     "n_punctuation": string.punctuation.encode(),
 }
 _SPACE_OR_CONTINUATION = string.whitespace.encode() + bytes(range(0x80, 0xC0))
-_SENTENCE_ENDS = (b".", b"!", b"?", b'"')
 
 COUNTS = (
     "n_words",
@@ -30,7 +29,6 @@ COUNTS = (
     "n_repeat_words",
     "n_lines",
     "n_dup_lines",
-    "n_unended_lines",
     *_CHARACTER_CLASSES,
 )
 # The statistics that rules may test, each as a count and the count it is divided by.
@@ -41,7 +39,6 @@ RATIOS = {
     "punctuation_share": ("n_punctuation", "word_chars"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
     "repeated_line_share": ("n_dup_lines", "n_lines"),
-    "unended_line_share": ("n_unended_lines", "n_lines"),
     "word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
 }
@@ -113,7 +110,6 @@ def _count(text: bytes) -> dict[str, int]:
         "n_repeat_words": _repeated_words(words),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_unended_lines": sum(not line.rstrip().endswith(_SENTENCE_ENDS) for line in lines),
     }
     for name, members in _CHARACTER_CLASSES.items():
         counts[name] = len(text) - len(text.translate(None, members))
