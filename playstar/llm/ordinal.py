@@ -47,7 +47,7 @@ class OrdinalModel:
         return sigmoid(features.times(self.weights)[:, None] - self.thresholds)
 
 
-def fit(features: SparseRows, grades: np.ndarray, sparsity: float = 0.1) -> OrdinalModel:
+def fit(features: SparseRows, grades: np.ndarray, sparsity: float = 0.02) -> OrdinalModel:
     """Maximise the likelihood of grades 0, 1, 2, ... less ``sparsity`` times the weights' sum.
 
     Weights stay at zero or above, so padding a text with harmless words cannot cancel evidence.

@@ -115,8 +115,8 @@ def _examples(
     release(sample)
     features = SparseRows(
         pc.list_parent_indices(table["columns"]).to_numpy(),
-        pc.list_flatten(table["columns"]).to_numpy(),
-        pc.list_flatten(table["values"]).to_numpy(),
+        pc.list_flatten(table["columns"]).to_numpy().astype(np.intp),
+        pc.list_flatten(table["values"]).to_numpy().astype(float),
         (len(table), len(terms)),
     )
     return terms, features, table["label"].to_numpy()
