@@ -82,8 +82,11 @@ def compact_star(warehouse: Warehouse) -> DataFrame:
 def compact(warehouse: Warehouse, name: str, order: Sequence[str] = ()) -> None:
     """Rewrite a table that many appends have scattered over small files, with the same rows.
 
-    Given an ``order``, filters on its first column can afterwards skip most files.
+    Given an ``order``, filters on its first column can afterwards skip most files. The fact and
+    the time table are filed by month, and ordered by time unless told otherwise.
     """
+    if name in layout.BY_MONTH and not order:
+        order = ["start_time"]
     with warehouse.load() as load:
         rows = load.read(name)
         partition_by = load.tables[name].partition_column if name in load.tables else None
