@@ -1,9 +1,10 @@
 """Group near-duplicate documents by MinHash with tensored banding.
 
 Plain banding needs fresh minhashes for each of its tables. Here a document has two collections of
-half keys, and every pair of a left and a right half keys one table, so 576 tables of eight minhashes
-cost 192 hashes instead of 4,608. See Andoni and Indyk, "Efficient Algorithms for Substring Near
-Neighbor Problem", SODA 2006. Every candidate is verified on the full sets of shingles.
+half keys, and every pair of a left and a right half keys one table, so 576 tables of eight
+minhashes cost 192 hashes instead of 4,608. See Andoni and Indyk, "Efficient Algorithms for
+Substring Near Neighbor Problem", SODA 2006. Every candidate is verified on the full sets of
+shingles.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from playstar.llm.shared_keys import shared_records
 from playstar.llm.text import split_words
 from playstar.sources.scratch import release
 
+_SHINGLES_PER_PARITY_WORD = 24
+_MAX_PARITY_WORDS = 128
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -143,7 +147,7 @@ def _sketch(texts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _shared_halves(nodes: DataFrame, settings: Settings) -> DataFrame:
-    """Each node's ``left`` and ``right`` half keys that another node has too. No other can match."""
+    """Each node's ``left`` and ``right`` half keys that another node has too; no others match."""
 
     def extract(batch: pa.RecordBatch) -> Iterator[dict]:
         yield {
@@ -203,20 +207,25 @@ def _prefix_filtered_pairs(crowd: DataFrame, settings: Settings) -> DataFrame:
 
     With shingles ordered rarest first, two sets overlap by no more than what is ``left`` of either
     from their first common shingle on. So only rare shingles can start a link, and boilerplate that
-    a whole crowd shares pairs nobody.
+    a whole crowd shares pairs nobody. Parity bitmaps rule out most pairs that share one by chance.
     """
 
     def compute(texts: pa.Array) -> dict:
         sets = shingle_sets(texts, settings.shingle_words)
         sizes = np.array([len(members) for members in sets])
-        return {"n": sizes, "set": lists_of(np.concatenate(sets).view(np.int64), offsets_of(sizes))}
+        return {
+            "n": sizes,
+            "set": lists_of(np.concatenate(sets).view(np.int64), offsets_of(sizes)),
+            "parity": [_parity_bitmap(members) for members in sets],
+        }
 
     def is_enough(overlap: Column, size: str, other_size: str) -> Column:
         sizes = F.col(size) + F.col(other_size)
         return overlap * (100 + settings.percent) >= settings.percent * sizes
 
-    sets = with_computed(crowd, "text", compute, "n long, set array<long>")
-    shingles = store(sets.select("node", "root", "n", F.explode("set").alias("bucket")))
+    schema = "n long, set array<long>, parity array<long>"
+    sets = store(with_computed(crowd, "text", compute, schema).drop("text"))
+    shingles = sets.select("node", "root", "n", F.explode("set").alias("bucket"))
     usage = shingles.groupBy("bucket").agg(F.count("*").alias("users"), F.min("n").alias("least_n"))
     usage = store(usage.filter("users > 1"))
     from_the_end = Window.partitionBy("node").orderBy(F.desc("users"), "bucket")
@@ -227,7 +236,34 @@ def _prefix_filtered_pairs(crowd: DataFrame, settings: Settings) -> DataFrame:
         .filter((100 * left >= settings.percent * F.col("n")) & is_enough(left, "n", "least_n"))
     )
     contested = clusters.unsettled(prefixes.drop("users", "least_n"))
-    release(shingles, usage)
+    described = store(contested.join(sets.select("node", "parity"), "node"))
+    release(sets, usage, contested)
+    can_overlap = is_enough(F.least("x.left", "y.left"), "x.n", "y.n")
+    most_shared = (F.col("x.n") + F.col("y.n") - _least_difference("x.parity", "y.parity")) / 2
     return clusters.pairs_across_groups(
-        contested, is_enough(F.least("x.left", "y.left"), "x.n", "y.n")
+        described, can_overlap & is_enough(most_shared, "x.n", "y.n")
     )
+
+
+def _parity_bitmap(members: np.ndarray) -> np.ndarray:
+    """For each of a power of two of bins, whether it holds an odd number of the set's members."""
+    words = min(1 << (len(members) // _SHINGLES_PER_PARITY_WORD).bit_length(), _MAX_PARITY_WORDS)
+    counts = np.bincount((members % (64 * words)).astype(np.intp), minlength=64 * words)
+    return np.packbits(counts % 2).view(np.int64)
+
+
+def _least_difference(one: str, other: str) -> Column:
+    """Every bit in which two parity bitmaps differ takes a shingle that only one of the sets has.
+
+    A bitmap that is twice as long as the other is folded in half (Sandes et al., Inf. Syst. 2020).
+    """
+    words = F.least(F.size(one), F.size(other))
+
+    def folded(bitmap: str, at: Column) -> Column:
+        return F.get(bitmap, at).bitwiseXOR(F.zeroifnull(F.get(bitmap, at + words)))
+
+    def add_word(total: Column, at: Column) -> Column:
+        return total + F.bit_count(folded(one, at).bitwiseXOR(folded(other, at)))
+
+    differing = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), add_word)
+    return F.when(F.size(one) + F.size(other) <= 3 * words, differing).otherwise(0)
