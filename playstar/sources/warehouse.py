@@ -258,7 +258,9 @@ class Load(Snapshot):
             text = json.dumps(manifest, indent=1, sort_keys=True)
             if files.publish_text(self.spark, self._manifest(current.version + 1), text):
                 break
-        files.write_text(self.spark, self._hint, str(current.version + 1))
+        # The load is published, and readers can do without the hint.
+        with suppress(Py4JJavaError):
+            files.write_text(self.spark, self._hint, str(current.version + 1))
         for name, table in tables.items():
             if table.folders != [name] and self.has_plain_folder(name):
                 logger.warning("The plain folder '%s' in %s lacks this load.", name, self.root)
