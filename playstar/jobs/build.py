@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,15 @@ def build_star(
     ``output`` in one step. With ``plain``, or if plain table folders lie there, they are written as
     by :func:`write_plain` instead. Every line is parsed once, however many tables are made from it.
     """
-    events = _parse(spark, log_folder, LOG_FEED).filter(is_play() | present("reason"))
-    feeds = [_parse(spark, song_folder, SONG_FEED), events.drop(*star.UNUSED_EVENT_COLUMNS)]
-    songs, events = map_concurrently(spark, materialize, feeds)
+
+    def parse_songs() -> DataFrame:
+        return materialize(_parse(spark, song_folder, SONG_FEED))
+
+    def parse_events() -> DataFrame:
+        relevant = _parse(spark, log_folder, LOG_FEED).filter(is_play() | present("reason"))
+        return materialize(relevant.drop(*star.UNUSED_EVENT_COLUMNS))
+
+    songs, events = map_concurrently(spark, operator.call, [parse_songs, parse_events])
     log, catalog = json_lines.accepted(events), json_lines.accepted(songs)
     rejects = json_lines.rejected(events, LOG_FEED).union(json_lines.rejected(songs, SONG_FEED))
 

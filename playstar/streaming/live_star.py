@@ -7,6 +7,8 @@ exactly once, however long a play has to wait for its song.
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def live_star(log_lines: DataFrame, song_lines: DataFrame, keep_repeats: bool =
             lambda: incremental.append_instants(star.time_table(plays), load),
             lambda: load.append(REJECTS, rejects),
         ]
-        map_concurrently(load.spark, lambda step: step(), steps)
+        map_concurrently(load.spark, operator.call, steps)
         release(events, songs)
 
     log_lines = log_lines.withColumn("feed", F.lit(LOG_FEED.name))
