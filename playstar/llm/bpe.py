@@ -144,6 +144,16 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python process per task instead of two."""
+
+    def compute(texts: pa.Array) -> dict:
+        ids = tokenizer.encode(texts)
+        return {"token_ids": ids, "decoded": tokenizer.decode(ids)}
+
+    return with_computed(docs, "text", compute, "token_ids array<int>, decoded binary")
+
+
 def _hashes(values: pa.Array) -> np.ndarray:
     data, offsets = bytes_of(values)
     return hash_spans(data, offsets[:-1], np.diff(offsets))

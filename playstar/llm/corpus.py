@@ -53,6 +53,8 @@ def with_computed(
             for piece in pieces(columns[0]):
                 computed = compute(*(column[piece] for column in columns))
                 yield pa.record_batch(computed).to_struct_array()
+        # Workers outlive their tasks, and Arrow would hold on to the most it has ever needed.
+        pa.default_memory_pool().release_unused()
 
     # The optimizer would copy a deterministic function into each filter or function that uses it.
     function = F.arrow_udf(run, schema).asNondeterministic()

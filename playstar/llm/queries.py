@@ -170,10 +170,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of their decoded bytes."""
-    tokenizer = bpe.load_tokenizer()
-    encoded = bpe.encode(tables.read(spark, data_dir, "documents"), tokenizer)
+    docs = tables.read(spark, data_dir, "documents")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(docs, bpe.load_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
