@@ -93,7 +93,8 @@ def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         is_broken = np.zeros(len(order) + 1, bool)
         is_broken[tie[starts_run(values) & ~is_new]] = True
         again = np.flatnonzero(is_broken[tie])
-        better = again[np.lexsort((values[again], tie[again]))]
+        (both,), fitting = pack_leading([tie[again].view(np.uint64), values[again]])
+        better = again[_argsort(both) if fitting == 2 else np.lexsort((values[again], both))]
         order[again], values[again] = order[better], values[better]
         is_new |= starts_run(values)
     return order, is_new

@@ -26,7 +26,11 @@ from playstar.sources import files, scratch
 _SAMPLES_PER_RANGE = 100
 _SAMPLED_BLOCKS = 12
 _RANGES_PER_SAMPLED_BLOCK = 100
-_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ class Entries:
         records = np.empty(len(chosen), dtype)
         for name, values in self.fields.items():
             records[name] = values[chosen]
-        for name, values in self.extras(records["offset"]).items():
+        for name, values in self.extras(records["offset"].astype(np.intp)).items():
             records[name] = values
         return records
 
@@ -73,7 +77,7 @@ class BlockTable:
         location = files.qualified(self.spark, self._folder)
         writer = rows.repartition(self.buckets, "block").write.bucketBy(self.buckets, "block")
         with lent_settings(self.spark, SHUFFLE_CLEANUP):
-            writer.saveAsTable(self._name, "parquet", "append", path=location, **_COMPRESSION)
+            writer.saveAsTable(self._name, "parquet", "append", path=location, **_PARQUET)
 
     def read(self) -> DataFrame:
         """All rows so far."""
@@ -170,9 +174,11 @@ def _draw_splitters(
 
     few = [source.filter(F.col("block") < sampled) for source in sources]
     drawn = per_block(few, sample, "keys array<string>, records binary").toArrow()
-    records, _ = from_blobs(drawn["records"], dtype)
+    records = np.frombuffer(b"".join(drawn["records"].to_pylist()), dtype)
+    if len(records) == 0:
+        return records
     order, _ = sort_rows([records[key] for key in drawn["keys"][0].as_py()])
-    return records[order[np.arange(1, tasks) * len(order) // tasks]] if len(order) else records
+    return records[order[np.arange(1, tasks) * len(order) // tasks]]
 
 
 def _messages(block: int, families: list[Entries], splitters: np.ndarray, tasks: range) -> dict:

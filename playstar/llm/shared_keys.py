@@ -13,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playstar.llm.arrays import blobs_of, from_blobs, group_by, mix, starts_run
+from playstar.llm.arrays import blobs_of, from_blobs, group_by, mix, sort_rows, starts_run
 from playstar.operators.frames import shuffle_partitions
 
 _RECORDS_PER_TASK = 1_000_000
 _RECORDS_SENT_AT_ONCE = 250_000
 _CROWD = 16
+_TIE_BREAKING_BITS = 24
 
 
 def shared_records(
@@ -74,11 +75,10 @@ def shared_records(
 
 def _sharing(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which records have a key that is shared as far as these show, and one record of each key."""
-    keys = np.ascontiguousarray(records["key"])
-    order = np.argsort(keys)
-    is_first = starts_run(keys[order])
+    keys, owners = records["key"].astype(np.uint64), records["owner"].copy()
+    order, is_first = sort_rows([keys >> _TIE_BREAKING_BITS, keys])
     group = np.cumsum(is_first) - 1
-    proves_it = records["is_shared"][order] | (starts_run(records["owner"][order]) & ~is_first)
+    proves_it = records["is_shared"][order] | (starts_run(owners[order]) & ~is_first)
     is_group_shared = np.bincount(group) >= _CROWD
     is_group_shared[group[proves_it]] = True
     is_shared, is_envoy = np.empty((2, len(records)), bool)

@@ -46,7 +46,8 @@ from playstar.llm.text import bytes_of, hash_windows
 from playstar.operators.frames import shuffle_partitions
 
 _DIRECT_DEPTH = 6
-_BLOCKS_PER_BUCKET = 16
+_RANGES_PER_BLOCK = 3
+_BLOCKS_PER_BUCKET = 6
 _MAX_BUCKETS = 100_000
 _BLOCK_SCHEMA = """
     block long, n_strings long, n_bytes long,
@@ -108,7 +109,8 @@ def pack(strings: DataFrame, owner: str, sizing: Sizing) -> PackedStrings:
         packed = {name: [values.tobytes()] for name, values in arrays.items()}
         return {"block": rows["block"][:1], **counts, "data": [data], **packed}
 
-    spark, n_blocks = strings.sparkSession, max(1, math.ceil(n_bytes / sizing.range_size))
+    spark = strings.sparkSession
+    n_blocks = max(1, math.ceil(n_bytes / sizing.range_size / _RANGES_PER_BLOCK))
     cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(strings))
     buckets = cores * math.ceil(n_blocks / _BLOCKS_PER_BUCKET / cores)
     table = BlockTable(spark, n_blocks, min(buckets, n_blocks, _MAX_BUCKETS))
@@ -368,11 +370,12 @@ def _merge(records: np.ndarray) -> np.ndarray:
 def _compare_neighbours(messages: pa.Table, records: np.ndarray, bounds: np.ndarray) -> dict:
     """Walk one range of the suffix array, where suffixes with an equal prefix form a run.
 
-    All of a run's suffixes are repeats but those of its least owner. The first and last run may go
-    on in other ranges, so their least owners' suffixes are reported too, with prefix and owner.
+    Neighbours' prefixes are compared by a 64-bit hash. All of a run's suffixes are repeats but
+    those of its least owner. The first and last run may go on in other ranges, so their least
+    owners' suffixes are reported too, with prefix and owner.
     """
     order = _merge(records)
-    prefixes, owners = records["prefix"][order], records["owner"][order]
+    prefixes, owners = (records[name].copy()[order] for name in ("prefix", "owner"))
     is_new = starts_run(prefixes)
     run = np.cumsum(is_new) - 1
     least = np.minimum.reduceat(owners, np.flatnonzero(is_new))

@@ -81,10 +81,13 @@ def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarr
 
 def hash_windows(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` bytes from each start."""
-    octets, hashes = eight_bytes_at(data), np.zeros(len(starts), np.uint64)
-    starts = starts.astype(np.intp)
-    for skipped in range(0, length, 8):
-        hashes ^= octets[skipped:][starts] & _FIRST_BYTES[min(length - skipped, 8)]
+    lanes = (length + 7) // 8
+    windows = np.ndarray(len(data) + 1, f"V{8 * lanes}", data + bytes(8 * lanes), strides=(1,))
+    octets = windows[starts].view("<u8").reshape(-1, lanes)
+    octets[:, -1] &= _FIRST_BYTES[length - 8 * (lanes - 1)]
+    hashes = np.zeros(len(starts), np.uint64)
+    for lane in octets.T:
+        hashes ^= lane
         hashes *= GOLDEN
         hashes ^= hashes >> 32
         hashes *= GOLDEN
