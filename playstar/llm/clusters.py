@@ -1,8 +1,9 @@
 """From buckets of candidates to connected groups, without pairing up whole buckets.
 
 First every node is checked against one central node, which settles a group of near copies with one
-check per member. Only buckets that still span several groups need more, and in those the members
-of the largest group are not compared with each other.
+check per member. Where that leaves a large crowd outside, as when two such groups share buckets,
+the crowd gets a central node of its own. Only buckets that then still span several groups need
+more, and in those the members of the largest group are not compared with each other.
 
 Counts per bucket are stored before they are joined back, which lets adaptive execution split the
 join for a hot bucket.
@@ -23,6 +24,9 @@ from playstar.operators.components import component_roots
 from playstar.sources.scratch import release
 
 _LINKS_PER_TASK = 1_000_000
+_LARGE_CROWD = 500
+# New leaders are tried for as long as each attempt shrinks the crowds to this share or less.
+_WORTHWHILE_SHARE = 0.95
 
 
 def connect(
@@ -37,30 +41,37 @@ def connect(
     """
     members = store(members)
     sizes = store(members.groupBy("bucket").count().filter("count > 1"))
-    weight = F.sum("count").over(Window.partitionBy("node"))
-    accompanied = store(members.join(sizes, "bucket").withColumn("weight", weight))
+    accompanied = store(_with_weight(members.join(sizes, "bucket")))
     release(members, sizes)
+    roots = roots_of(confirm(_leader_pairs(accompanied)))
+    contested = unsettled(with_root(accompanied.select(members.columns), roots))
+    release(accompanied)
 
-    first = roots_of(confirm(_leader_pairs(accompanied)))
-    contested = unsettled(with_root(accompanied.drop("count", "weight"), first))
-    roots = roots_of(confirm(remaining_pairs(contested)).union(first))
-    release(accompanied, contested, first)
-    return roots
+    crowded = math.inf
+    while 0 < (left := _crowds(contested).count()) <= _WORTHWHILE_SHARE * crowded:
+        crowded, outdated = left, (roots, contested)
+        roots = roots_of(confirm(_leader_pairs(_with_weight(_crowds(contested)))).union(roots))
+        contested = unsettled(with_root(contested.select(members.columns), roots))
+        release(*outdated)
+
+    final = roots_of(confirm(remaining_pairs(contested)).union(roots))
+    release(contested, roots)
+    return final
 
 
 def unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with more than one ``root``, plus the bucket's ``size`` and ``main``.
+    """The members of buckets with more than one ``root``.
 
-    ``main`` is the root with the most members there.
+    Each gets its bucket's ``size``, its number of ``groups``, and its largest group as ``main``.
     """
     members = store(members)
     buckets = members.groupBy("bucket", "root").count().groupBy("bucket")
     buckets = buckets.agg(
         F.sum("count").alias("size"),
-        F.max("count").alias("most"),
+        F.count("*").alias("groups"),
         F.max_by("root", "count").alias("main"),
     )
-    mixed = store(buckets.filter("most < size").drop("most"))
+    mixed = store(buckets.filter("groups > 1"))
     contested = store(members.join(mixed, "bucket"))
     release(members, mixed)
     return contested
@@ -100,6 +111,16 @@ def roots_of(links: DataFrame) -> DataFrame:
     return roots
 
 
+def _crowds(contested: DataFrame) -> DataFrame:
+    """The members outside the main group, in buckets with a large ``count`` of groups."""
+    outsiders = contested.filter("root != main").withColumnRenamed("groups", "count")
+    return outsiders.filter(F.col("count") > _LARGE_CROWD)
+
+
+def _with_weight(members: DataFrame) -> DataFrame:
+    return members.withColumn("weight", F.sum("count").over(Window.partitionBy("node")))
+
+
 def _leader_pairs(members: DataFrame) -> DataFrame:
     """Each node with the leader of its largest bucket: the member whose buckets hold the most."""
     leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("weight", "node")).alias("b"))

@@ -92,7 +92,24 @@ def test_half_keys_collide_as_often_as_theory_says():
     assert np.all(left.any(axis=1) & right.any(axis=1)) and settings.miss_probability(0.8) < 1e-5
 
 
-def test_crowds_cost_about_one_check_per_document(spark, running, monkeypatch):
+def copies_and_template_pages() -> list[str]:
+    base, template = prose("crowd", 200), prose("template", 100)
+    texts = [edited(base, copy, 1) for copy in range(500)] + [base] * 500
+    return texts + [f"{template} {prose(page, 25)}" for page in range(500)]
+
+
+def copies_of_two_versions() -> list[str]:
+    versions = [f"{prose('common', 170)} {prose(ending, 30)}" for ending in "ab"]
+    return [edited(version, copy, 1) for version in versions for copy in range(800)]
+
+
+@pytest.mark.parametrize(
+    "crowd, groups, checks",
+    [(copies_and_template_pages, 501, 1_100), (copies_of_two_versions, 2, 2_500)],
+)
+def test_crowds_cost_about_one_check_per_document(
+    spark, running, monkeypatch, crowd, groups, checks
+):
     for run in running.values():
         run.result()
     checked, with_both_ends = [], clusters.with_both_ends
@@ -102,9 +119,6 @@ def test_crowds_cost_about_one_check_per_document(spark, running, monkeypatch):
         return with_both_ends(pairs, nodes)
 
     monkeypatch.setattr(clusters, "with_both_ends", counting)
-    base, template = prose("crowd", 200), prose("template", 100)
-    texts = [edited(base, copy, 1) for copy in range(500)] + [base] * 500
-    texts += [f"{template} {prose(page, 25)}" for page in range(500)]
-    grouped = minhash.group_near_duplicates(documents(spark, enumerate(texts)))
-    assert grouped.filter("kept").count() == 501
-    assert sum(checked) <= 1100
+    grouped = minhash.group_near_duplicates(documents(spark, enumerate(crowd())))
+    assert grouped.filter("kept").count() == groups
+    assert sum(checked) <= checks
