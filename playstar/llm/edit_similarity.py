@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-_LOOKAHEAD = 12
-_SKIPS = sorted(((i, j) for i in range(_LOOKAHEAD) for j in range(_LOOKAHEAD)), key=sum)[1:]
+# How many equal words show that two strings agree again: nearby, and at any distance.
+_NEARBY_WORDS = 12
+_NEARBY_RUN = 2
+_DISTANT_RUN = 5
 
 
 def is_similar(a: str, b: str, percent: int) -> bool:
@@ -11,7 +13,13 @@ def is_similar(a: str, b: str, percent: int) -> bool:
     allowed = max(len(a), len(b)) * (100 - percent) // 100
     if abs(len(a) - len(b)) > allowed:
         return False
-    return _cost_by_words(a, b) <= allowed or edit_distance(a, b) <= allowed
+    if _cost_by_words(a, b) <= allowed:
+        return True
+    # Cutting equally much off both never raises the distance, so this is a cheaper lower bound.
+    cut = min(len(a), len(b)) - 2 * allowed
+    if cut > 0 and edit_distance(a[:-cut], b[:-cut]) > allowed:
+        return False
+    return edit_distance(a, b) <= allowed
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -30,21 +38,38 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def _cost_by_words(a: str, b: str) -> int:
-    """An upper bound in linear time: after a mismatch, rewrite up to the next two equal words."""
+    """An upper bound in linear time: after a mismatch, rewrite up to the next agreement."""
     left, right = a.split(" "), b.split(" ")
     i = j = cost = 0
     while i < len(left) and j < len(right):
         if left[i] == right[j]:
             i, j = i + 1, j + 1
             continue
-        agreeing = (
-            (di, dj) for di, dj in _SKIPS if left[i + di : i + di + 2] == right[j + dj : j + dj + 2]
+        rest = len(left) - i, len(right) - j
+        di, dj = (
+            _skips_to_agreement(left, i, right, j, _NEARBY_RUN, _NEARBY_WORDS)
+            or _skips_to_agreement(left, i, right, j, _DISTANT_RUN, max(rest))
+            or rest
         )
-        di, dj = next(agreeing, (_LOOKAHEAD, _LOOKAHEAD))
         cost += max(_width(left[i : i + di]), _width(right[j : j + dj]))
         i, j = i + di, j + dj
     return cost + _width(left[i:]) + _width(right[j:])
 
 
+def _skips_to_agreement(
+    left: list[str], i: int, right: list[str], j: int, run: int, reach: int
+) -> tuple[int, int] | None:
+    """How many words past ``i`` and ``j`` the first ``run`` equal ones start, if within reach."""
+    on_left, on_right = {}, {}
+    for skip in range(reach):
+        runs = tuple(left[i + skip : i + skip + run]), tuple(right[j + skip : j + skip + run])
+        on_left.setdefault(runs[0], skip)
+        on_right.setdefault(runs[1], skip)
+        for words in runs:
+            if words in on_left and words in on_right:
+                return on_left[words], on_right[words]
+    return None
+
+
 def _width(words: list[str]) -> int:
     return sum(map(len, words)) + len(words)

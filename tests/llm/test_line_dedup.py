@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playstar.llm import line_dedup, queries
+from playstar.llm import edit_similarity, line_dedup, queries
 from playstar.llm.edit_similarity import edit_distance, is_similar
 from tests.compare import assert_rows, records_of, rows_of
 from tests.llm import made_up
@@ -125,3 +125,45 @@ def test_edit_similarity_is_exact():
         assert is_similar(a, b, percent) == (
             100 * distance <= (100 - percent) * max(len(a), len(b))
         )
+
+
+@pytest.fixture
+def table_cells(monkeypatch) -> list[int]:
+    """The size of each edit-distance table that gets computed."""
+    cells = []
+
+    def counted(a: str, b: str) -> int:
+        cells.append(len(a) * len(b))
+        return edit_distance(a, b)
+
+    monkeypatch.setattr(edit_similarity, "edit_distance", counted)
+    return cells
+
+
+def test_long_lines_that_differ_by_whole_passages_need_no_table(table_cells):
+    words = prose("long", 40_000).split()
+    revised = [*words[:100], prose("inserted", 900), *words[100:20_000], *words[21_500:]]
+    assert is_similar(" ".join(words), " ".join(revised), 80)
+    assert is_similar(" ".join(revised), " ".join(words), 80)
+    assert table_cells == []
+
+
+def test_the_same_words_in_another_order_are_refused_by_a_small_table(table_cells):
+    line = prose("long", 1_000)
+    assert not is_similar(line, " ".join(reversed(line.split())), 80)
+    assert sum(table_cells) < len(line) ** 2 / 5
+
+
+def test_edit_similarity_is_exact_where_passages_come_go_and_move():
+    source = random.Random(3)
+    for number in range(400):
+        words = prose(number, 80).split()
+        start, end = sorted(source.sample(range(80), 2))
+        inserted = source.choice([[], words[start:end], prose(-number, end - start).split()])
+        revised = words[:start] + words[end:]
+        at = source.randrange(len(revised))
+        a, b = " ".join(words), " ".join(revised[:at] + inserted + revised[at:])
+        longest = max(len(a), len(b))
+        reached = 100 * (longest - edit_distance(a, b)) // longest
+        assert is_similar(a, b, reached)
+        assert reached == 100 or not is_similar(a, b, reached + 1)
