@@ -2,7 +2,8 @@
 
 The job keeps every play and every catalog record that it has seen. A batch adds to the fact its own
 plays joined to all records, and the earlier plays joined to its own records. So each pair is made
-exactly once, however long a play has to wait for its song.
+exactly once, however long a play has to wait for its song. Plays are filed by their arrival, and
+the job notes when each track first came, so a record looks back no further than that.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from playstar.operators.frames import union_all
 from playstar.plans import star
 from playstar.schemas import LOG_FEED, SONG_FEED, Feed
 from playstar.sources import json_lines
+from playstar.sources.merging import MergingTable
 from playstar.sources.scratch import materialize, release
 from playstar.sources.warehouse import Load
 from playstar.streaming.runner import StreamJob
@@ -27,6 +29,12 @@ SEEN_PLAYS = "star_seen_plays"
 SEEN_RECORDS = "star_seen_records"
 REJECTS = "star_rejects"
 
+# The version of the warehouse on which a play arrived.
+_ARRIVAL = "arrival"
+SEEN_TRACKS = MergingTable(
+    "star_seen_tracks", lambda rows: rows.groupBy(star.TRACK).agg(F.min(_ARRIVAL).alias(_ARRIVAL))
+)
+
 
 def live_star(log_lines: DataFrame, song_lines: DataFrame, keep_repeats: bool = False) -> StreamJob:
     """Merge two streams of JSON lines into the five tables, and quarantine their bad lines.
@@ -58,16 +66,30 @@ def live_star(log_lines: DataFrame, song_lines: DataFrame, keep_repeats: bool =
 
 
 def _match(plays: DataFrame, records: DataFrame, load: Load, keep_repeats: bool) -> None:
-    """Only a batch with catalog records touches the earlier plays, the songs and the artists."""
+    """Only a batch with new catalog records touches earlier plays, the songs and the artists."""
     plays = plays.select("page", "ts", *star.PLAY_CONTEXT, *star.TRACK)
+    plays = plays.withColumn(_ARRIVAL, F.lit(load.version))
+    if not keep_repeats:
+        records = records.subtract(load.read_or_empty(SEEN_RECORDS, records.schema))
     matches = []
     if not (load.has(SEEN_RECORDS) and records.isEmpty()):
-        load.append(SEEN_RECORDS, records)
+        records = load.append(SEEN_RECORDS, records)
         incremental.merge_catalog(load.read(SEEN_RECORDS), load)
-        matches.append(star.matched_plays(load.read_or_empty(SEEN_PLAYS, plays.schema), records))
+        if arrivals := _arrivals_since_first_play(records, load):
+            matches.append(star.matched_plays(load.read(SEEN_PLAYS, arrivals), records))
     matches.append(star.matched_plays(plays, load.read(SEEN_RECORDS)))
-    load.append(SEEN_PLAYS, plays)
+    load.append(SEEN_PLAYS, plays, partition_by=_ARRIVAL)
+    SEEN_TRACKS.add(load, SEEN_TRACKS.merge(plays))
     if keep_repeats:
         layout.append_plays(load, union_all(matches))
     else:
         incremental.append_unseen_plays(union_all(matches), load)
+
+
+def _arrivals_since_first_play(records: DataFrame, load: Load) -> range:
+    """The arrivals that can hold plays of the records' tracks; none if nobody has played those."""
+    if not load.has(SEEN_TRACKS.name):
+        return range(0)
+    played = SEEN_TRACKS.read(load, only=star.listings(records).distinct())
+    first = played.agg(F.min(_ARRIVAL)).first()[0]
+    return range(0) if first is None else range(first, load.version)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections.abc import Callable
 from dataclasses import replace
@@ -156,6 +157,35 @@ def test_the_live_star_has_unique_ids_and_no_orphans(finished):
     assert_rows(quality.foreign_keys(star).select("orphan_rows").distinct(), [(0,)])
 
 
+def test_a_catalog_export_reads_only_the_batches_that_its_new_songs_can_match(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def deliver(number: int, played: str, listed: str) -> None:
+        plays = [{"page": "NextSong", "ts": number, "song": song, "artist": "A"} for song in played]
+        records = [{"song_id": song, "title": song, "artist_name": "A"} for song in listed]
+        for folder, rows in (("json", plays), ("songs", records)):
+            made_up.write_lines(tmp_path / folder / f"{number}.json", list(map(json.dumps, rows)))
+        feeds = (f"{tmp_path}/json", f"{tmp_path}/songs")
+        lines = (json_lines.read_lines(file_stream(spark), feed) for feed in feeds)
+        live_star.live_star(*lines).catch_up(warehouse)
+
+    read, songs_read_again = Load.read, []
+
+    def watched(load: Load, name: str, *partitions) -> DataFrame:
+        rows = read(load, name, *partitions)
+        if name == live_star.SEEN_PLAYS:
+            songs_read_again.extend(row.song for row in rows.collect())
+        return rows
+
+    monkeypatch.setattr(Load, "read", watched)
+    deliver(1, played="a", listed="a")
+    deliver(2, played="b", listed="ac")
+    deliver(3, played="c", listed="abc")
+    assert songs_read_again == ["b"]
+    assert_rows(warehouse.read("songplays").select("song_id"), [("a",), ("b",), ("c",)])
+    assert warehouse.read(live_star.SEEN_RECORDS).count() == 3
+
+
 @pytest.mark.parametrize("name", ["sessions", "users", "late_catalog"])
 def test_a_batch_of_one_play_writes_one_row(spark, warehouse, tmp_path, name):
     def run_and_list() -> set[Path]:
