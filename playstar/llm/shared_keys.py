@@ -37,7 +37,8 @@ def shared_records(
     that a single owner has very often may be reported too.
 
     A sender that sees a key shared sends only one of its records to the key's task and spreads the
-    others, so even a key that every owner has overloads no task.
+    others, so even a key that every owner has overloads no task. A retried task must deal alike,
+    so ``frame`` has to give its rows in the same order each time, as a scan of files does.
     """
     dtype = np.dtype([*layout, ("is_shared", "?")])
     tasks = max(shuffle_partitions(frame), math.ceil(expected / _RECORDS_PER_TASK))

@@ -65,6 +65,9 @@ def remove_repeated_substrings(docs: DataFrame, settings: Settings = Settings())
     ``doc_id`` has too, judging by the input. Spans are maximal and in order, and may cut through a
     character. Texts are searched whole; null, empty and shorter ones lose nothing. Rows that share
     an id do not count against each other, and a row without one loses and causes nothing.
+
+    ``docs`` is read several times, and must give its rows in the same order when a task is retried.
+    A scan of files does; store the result of a shuffle first.
     """
     texts = keyed_texts(docs).dropna()
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
