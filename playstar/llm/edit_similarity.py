@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
+import numpy as np
+
+from playstar.llm.arrays import offsets_of, places_within
+
 # How many equal words show that two strings agree again: nearby, and at any distance.
 _NEARBY_WORDS = 12
 _NEARBY_RUN = 2
 _DISTANT_RUN = 5
 
+# Longer strings are too few to gain from being compared side by side.
+_LONGEST_IN_BULK = 4000
+_LETTER_CLASSES = 61
+
+
+def are_similar(left: list[str], right: list[str], percent: int) -> list[bool]:
+    """:func:`is_similar` for many pairs, of which most can be refused by their beginnings."""
+    starts, limits = [], []
+    for a, b in zip(left, right):
+        longest = max(len(a), len(b))
+        allowed = longest * (100 - percent) // 100
+        # Unrelated text takes more than two edits in three characters.
+        cut = max(0, longest - 3 * allowed // 2 - 8)
+        is_tried = longest <= _LONGEST_IN_BULK and abs(len(a) - len(b)) <= allowed
+        starts.append((a[: len(a) - cut], b[: len(b) - cut]) if is_tried else ("", ""))
+        limits.append(allowed)
+    is_possible = (_lower_bounds(starts) <= limits).tolist()
+    return [may and is_similar(a, b, percent) for may, a, b in zip(is_possible, left, right)]
+
 
 def is_similar(a: str, b: str, percent: int) -> bool:
     """True if 1 - Levenshtein distance / greater length is at least ``percent`` hundredths."""
@@ -37,6 +60,49 @@ def edit_distance(a: str, b: str) -> int:
     return len(b) + rising.bit_count() - falling.bit_count()
 
 
+def _lower_bounds(pairs: list[tuple[str, str]]) -> np.ndarray:
+    """:func:`edit_distance` of all pairs at once, with the letters of one class counting as equal.
+
+    A column is cut into blocks of 64 bits. Each block runs one step behind the one above it, whose
+    carries it takes.
+    """
+
+    def classes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        return (points % _LETTER_CLASSES).astype(np.uint8), np.fromiter(map(len, texts), np.int64)
+
+    order = sorted(range(len(pairs)), key=lambda at: -len(pairs[at][1]))
+    (a, heights), (b, widths) = (classes([pairs[at][side] for at in order]) for side in (0, 1))
+    counts = (heights + 63) // 64
+    pair, depth = np.repeat(np.arange(len(pairs)), counts), places_within(counts)
+    filled = np.minimum(heights[pair] - 64 * depth, 64)
+    tables = np.arange(len(pair)) * _LETTER_CLASSES
+    positions = np.zeros(len(pair) * _LETTER_CLASSES, np.uint64)
+    np.add.at(positions, np.repeat(tables, filled) + a, 1 << places_within(filled).view(np.uint64))
+
+    b, firsts, steps = np.pad(b, (0, 1)), offsets_of(widths)[pair] - depth, widths[pair] + depth
+    is_top, is_below = (depth == 0).astype(np.uint64), (depth > 0).astype(np.uint64)
+    state = np.zeros((4, len(pair) + 1), np.uint64)
+    state[0] = ~state[0]
+    for step in range(steps.max(initial=0)):
+        is_running = (depth <= step) & (step < steps)
+        n = len(pair) - is_running[::-1].argmax()
+        rising, falling, carried_up, carried_down = state[:, :n]
+        up_in, down_in = carried_up | is_top[:n], carried_down & is_below[:n]
+        equal = positions.take(tables[:n] + b.take(firsts[:n] + step, mode="clip")) | down_in
+        level = (((equal & rising) + rising) ^ rising) | equal | falling
+        up, down = falling | ~(level | rising), level & rising
+        state[2, 1 : n + 1], state[3, 1 : n + 1] = up >> 63, down >> 63
+        up, down = up << 1 | up_in, down << 1 | down_in
+        np.copyto(rising, down | ~(level | up), where=is_running[:n])
+        np.copyto(falling, level & up, where=is_running[:n])
+
+    rises, falls = np.bitwise_count(state[:2, :-1] << (64 - filled).view(np.uint64)).astype(int)
+    bounds = np.empty(len(pairs), np.int64)
+    bounds[order] = widths + np.bincount(pair, rises - falls, len(pairs))
+    return bounds
+
+
 def _cost_by_words(a: str, b: str) -> int:
     """An upper bound in linear time: after a mismatch, rewrite up to the next agreement."""
     left, right = a.split(" "), b.split(" ")

@@ -2,13 +2,15 @@
 
 Each normalised line gets a SimHash of its words (Charikar, STOC 2002), cut into blocks. By the
 pigeonhole principle, lines whose hashes differ in fewer bits than there are blocks agree on a whole
-block, and most lines a few words apart still do. Lines that agree on one are checked by edit
-similarity, and each connected group keeps its first occurrence.
+block. Most near lines differ in more bits than that, so lines also meet by the keys of
+:mod:`playstar.llm.line_segments`. Lines that meet are checked by edit similarity, and each
+connected group keeps its first occurrence.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,18 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.llm import clusters
-from playstar.llm.arrays import blobs_of, mix, offsets_of, places_within, starts_run
+from playstar.llm.arrays import mix, places_within, starts_run
 from playstar.llm.corpus import DOCUMENT_KEY, attach, keyed_texts, store, with_computed
-from playstar.llm.edit_similarity import is_similar
+from playstar.llm.edit_similarity import are_similar
 from playstar.llm.expressions import bind
+from playstar.llm.line_segments import BANDS, segment_keys
 from playstar.llm.shared_keys import shared_records
-from playstar.llm.text import LETTER_OR_DIGIT, bytes_of, in_pieces, split_words
+from playstar.llm.text import LETTER_OR_DIGIT, in_pieces, split_words
+from playstar.operators.frames import union_all
 from playstar.sources.scratch import release
 
 _SIGNS_TO_SPACES = bytes(byte if LETTER_OR_DIGIT[byte] else ord(" ") for byte in range(256))
 _WORD_BITS = 32
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
+_PAIRS_PER_WAVE = 500_000
+_MEASURES = ["chars", "low", "high"]
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,7 @@ class Settings:
         percent: The least edit similarity of the normalised lines, in percent.
         blocks: The SimHash's length in blocks of 32 bits; even. More find more distant lines.
         max_distance: Of the first 64 bits, how many may differ. This spares the edit distance of
-            lines that agree on a block by chance.
+            lines that agree on a block by chance, and does not bind those that share a segment.
     """
 
     percent: int = 80
@@ -60,22 +66,19 @@ def remove_repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> D
     against each other. A row without an id is left whole and causes no removal.
     """
     texts = keyed_texts(docs).dropna(subset="doc_id")
-    lines = store(_fingerprint_lines(texts, settings))
+    lines = _normalised_lines(texts).withColumn("node", F.monotonically_increasing_id())
+    lines = store(lines.withColumn("chars", F.length("line")), compression="zstd")
     place = F.struct("doc_id", "line_no", "text_hash")
     # Equal lines are one node from here on, however many they are.
     nodes = store(
         lines.groupBy("digest")
-        .agg(F.min(place), F.count("*"), F.first("simhash"))
-        .toDF("digest", "first", "n", "simhash")
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    members = store(_shared_blocks(nodes, settings))
-    candidates = store(_candidate_lines(texts, nodes, members))
-    roots = clusters.connect(
-        members,
-        lambda pairs: _verify(pairs, candidates, settings),
-        lambda rest: clusters.pairs_across_groups(rest, _is_close("x.head", "y.head", settings)),
+        .agg(F.min(place), F.count("*"), F.min("node"))
+        .toDF("digest", "first", "n", "node")
     )
+    copies = store(lines.select("node").join(nodes, "node", "left_anti"))
+    spelled = lines.select("node", "chars", "line").join(copies, "node", "left_anti")
+    spelled = store(spelled, compression="zstd")
+    roots = _connect(spelled, settings)
 
     grouped = clusters.with_root(nodes.select("node", "digest", "first", "n"), roots)
     groups = grouped.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("n").alias("total"))
@@ -84,7 +87,7 @@ def remove_repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> D
     repeats = lines.join(keepers, "digest").filter(place != F.col("keeper"))
     removed = F.sort_array(F.collect_set("line_no")).alias("removed")
     findings = store(repeats.groupBy(*DOCUMENT_KEY).agg(removed))
-    release(lines, nodes, members, candidates, roots, groups)
+    release(lines, nodes, copies, spelled, roots, groups)
 
     return attach(
         docs,
@@ -127,7 +130,7 @@ def _normalise(line: bytes) -> bytes:
     return b" ".join(line.translate(_SIGNS_TO_SPACES).split())
 
 
-def _fingerprint_lines(texts: DataFrame, settings: Settings) -> DataFrame:
+def _normalised_lines(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, size=1 << 18):
             found = [
@@ -139,73 +142,112 @@ def _fingerprint_lines(texts: DataFrame, settings: Settings) -> DataFrame:
             if not found:
                 continue
             rows, numbers, lines = zip(*found)
-            hashes = simhashes(pa.array(lines), settings.blocks)
-            offsets = offsets_of(np.full(len(lines), settings.blocks))
             yield pa.record_batch(
                 {
                     **{name: batch[name].take(pa.array(rows)) for name in DOCUMENT_KEY},
                     "line_no": pa.array(numbers, pa.int32()),
                     "digest": [hashlib.blake2b(line, digest_size=16).digest() for line in lines],
-                    "simhash": blobs_of(hashes.ravel(), offsets),
+                    "line": pa.array(lines, pa.string()),
                 }
             )
 
-    schema = "doc_id long, text_hash long, line_no int, digest binary, simhash binary"
+    schema = "doc_id long, text_hash long, line_no int, digest binary, line string"
     return texts.mapInArrow(run, schema)
 
 
-def _shared_blocks(nodes: DataFrame, settings: Settings) -> DataFrame:
+def _connect(spelled: DataFrame, settings: Settings) -> DataFrame:
+    """``node`` and ``root`` of the groups of near lines. Large shuffles take turns to save disk."""
+    blocks = store(_shared_blocks(spelled, settings))
+    segments = [store(_shared_segments(spelled, settings, band)) for band in BANDS]
+    # With zeros, each kind of bucket passes the other kind's test.
+    members = blocks.unionByName(union_all(segments), allowMissingColumns=True).fillna(0)
+    links = []
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        links.extend(waves := _verify(pairs, spelled, settings))
+        return union_all(waves)
+
+    roots = clusters.connect(
+        members, confirm, lambda rest: clusters.pairs_across_groups(rest, _may_link(settings))
+    )
+    release(blocks, *segments, *links)
+    return roots
+
+
+def _shared_blocks(spelled: DataFrame, settings: Settings) -> DataFrame:
     """``bucket``, ``node`` and the SimHash's ``head`` for each block that two lines agree on."""
 
     def extract(batch: pa.RecordBatch) -> Iterator[dict]:
-        blocks = np.frombuffer(bytes_of(batch["simhash"])[0], np.uint32).reshape(len(batch), -1)
-        numbered = np.arange(settings.blocks, dtype=np.uint64) << 32 | blocks
-        yield {
-            "key": mix(numbered.ravel()).view(np.int64),
-            "owner": np.repeat(batch["node"].to_numpy(), settings.blocks),
-            "head": np.repeat(blocks.view(np.int64)[:, 0], settings.blocks),
-        }
+        for piece in in_pieces([batch], "line", 1 << 18):
+            blocks = simhashes(piece["line"], settings.blocks)
+            numbered = np.arange(settings.blocks, dtype=np.uint64) << 32 | blocks
+            yield {
+                "key": mix(numbered.ravel()).view(np.int64),
+                "owner": np.repeat(piece["node"].to_numpy(), settings.blocks),
+                "head": np.repeat(blocks.view(np.int64)[:, 0], settings.blocks),
+            }
 
     return shared_records(
-        nodes.select("node", "simhash"),
+        spelled,
         extract,
         [("key", "i8"), ("owner", "i8"), ("head", "i8")],
-        nodes.count() * settings.blocks,
+        spelled.count() * settings.blocks,
         lambda found: {"bucket": found["key"], "node": found["owner"], "head": found["head"]},
         "bucket long, node long, head long",
     )
 
 
-def _candidate_lines(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """``node``, ``head`` and normalised ``line`` of the members, cut from their documents."""
+def _shared_segments(spelled: DataFrame, settings: Settings, band: tuple[int, int]) -> DataFrame:
+    """``bucket``, ``node``, ``chars``, ``low`` and ``high`` for each segment key that is shared."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches):
-            lines, rows = _raw_lines(batch["text"]), pc.list_parent_indices(batch["wanted"])
-            node, head, numbers = batch["wanted"].flatten().flatten()
-            cut = [_normalise(lines[r][n]) for r, n in zip(rows.to_pylist(), numbers.to_pylist())]
-            yield pa.record_batch({"node": node, "head": head, "line": pa.array(cut, pa.string())})
-
-    places = nodes.select("node", "first.*").join(members.select("node", "head").distinct(), "node")
-    wanted = F.collect_list(F.struct("node", "head", "line_no")).alias("wanted")
-    sources = texts.join(places.groupBy(*DOCUMENT_KEY).agg(wanted), DOCUMENT_KEY)
-    cut = sources.select("text", "wanted").mapInArrow(run, "node long, head long, line string")
-    return cut.distinct()
+    def extract(batch: pa.RecordBatch) -> Iterator[dict]:
+        for piece in in_pieces([batch], "line", 1 << 18):
+            for keys in segment_keys(piece["line"].to_pylist(), settings.percent, band):
+                yield {**keys, "owner": piece["node"].to_numpy()[keys["row"]]}
 
+    def report(found: np.ndarray) -> dict:
+        return {"bucket": found["key"], "node": found["owner"], **{m: found[m] for m in _MEASURES}}
 
-def _verify(pairs: DataFrame, candidates: DataFrame, settings: Settings) -> DataFrame:
-    def compute(a: pa.Array, b: pa.Array) -> dict:
-        both = zip(a.to_pylist(), b.to_pylist())
-        return {"is_link": [is_similar(*lines, settings.percent) for lines in both]}
+    least, end = band
+    within = spelled.filter(F.col("chars").between(least * settings.percent // 100, end - 1))
+    # Roughly how many keys a line has, which decides the number of tasks only.
+    keys_per_line = F.expr("greatest(40, chars div 12)") if least else F.lit(300)
+    return shared_records(
+        within,
+        extract,
+        [("key", "i8"), ("owner", "i8"), *((name, "i4") for name in _MEASURES)],
+        within.agg(F.sum(keys_per_line)).first()[0] or 0,
+        report,
+        "bucket long, node long, chars int, low int, high int",
+    )
 
-    ends = clusters.with_both_ends(pairs, candidates)
-    close = ends.filter(_is_close("a_head", "b_head", settings))
-    judged = with_computed(close, "a_line", compute, "is_link boolean", "b_line")
-    return judged.filter("is_link").select("a", "b")
 
+def _verify(pairs: DataFrame, spelled: DataFrame, settings: Settings) -> list[DataFrame]:
+    """The pairs that are links, stored in waves, as every pair takes a line through a shuffle."""
 
-def _is_close(head: str, other: str, settings: Settings) -> Column:
-    return F.bit_count(F.col(head).bitwiseXOR(F.col(other))) <= settings.max_distance
+    def compute(a: pa.Array, b: pa.Array) -> dict:
+        return {"is_link": are_similar(a.to_pylist(), b.to_pylist(), settings.percent)}
+
+    pairs = store(pairs)
+    paired = store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    needed = store(spelled.select("node", "line").join(paired, "node", "left_semi"))
+    waves = max(1, math.ceil(pairs.count() / max(_PAIRS_PER_WAVE, paired.count())))
+    links = []
+    for wave in range(waves):
+        due = pairs.filter(F.pmod(F.xxhash64("a"), F.lit(waves)) == wave)
+        ends = clusters.with_both_ends(due, needed)
+        judged = with_computed(ends, "a_line", compute, "is_link boolean", "b_line")
+        links.append(store(judged.filter("is_link").select("a", "b")))
+    release(pairs, paired, needed)
+    return links
+
+
+def _may_link(settings: Settings) -> Column:
+    """Heads must be close, and the allowed edits must explain the sizes and a segment's shift."""
+    edits = F.expr("greatest(abs(x.chars - y.chars), x.low - y.high, y.low - x.high)").cast("long")
+    longer = F.greatest("x.chars", "y.chars").cast("long")
+    is_close = F.expr("bit_count(x.head ^ y.head)") <= settings.max_distance
+    return is_close & (100 * edits <= (100 - settings.percent) * longer)
 
 
 def _without_lines(text: Column, removed: Column) -> Column:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playstar.llm import edit_similarity, line_dedup, queries
+from playstar.llm import edit_similarity, line_dedup, line_segments, queries
 from playstar.llm.edit_similarity import edit_distance, is_similar
 from tests.compare import assert_rows, records_of, rows_of
 from tests.llm import made_up
@@ -32,12 +32,9 @@ def normalised(line: str) -> str:
 
 def texts_from_all_pairs(rows: list[tuple]) -> list[tuple]:
     lines = sorted({normalised(l) for _, text in rows for l in (text or "").split("\n")} - {""})
-    hashes = dict(zip(lines, line_dedup.simhashes(pa.array(lines), 16)))
     group = {line: {line} for line in lines}
     for a, b in combinations(lines, 2):
-        differing = hashes[a] ^ hashes[b]
-        is_candidate = not differing.all() and np.bitwise_count(differing[:2]).sum() <= 20
-        if is_candidate and b not in group[a] and is_similar(a, b, 80):
+        if b not in group[a] and is_similar(a, b, 80):
             group.update(dict.fromkeys(both := group[a] | group[b], both))
 
     seen, result = set(), {row: row[1] for row in rows}
@@ -66,10 +63,32 @@ def hard_rows() -> list[tuple]:
     return [(number * 37 % 1009, page(number)) for number in range(120)]
 
 
+def distant_rows() -> list[tuple]:
+    """Lines of all sizes and copies near the threshold. The typos are made up for the test."""
+    source, rows = random.Random(4), []
+    for size in [*range(5, 31), 40, 49, 50, 60, 99, 100, 120, 199, 200, 240, 399, 400, 480]:
+        line, other, third = (prose((size, kind), size)[:size] for kind in range(3))
+        start = 0 if size < 30 else size // 2
+        mistyped = line[:start] + with_typos(line[start:], size // 5, source)
+        reworded = edited(third, size, len(third.split()) // 5)
+        rows += [(size, f"{line}\n{other}\n{third}")]
+        rows += [(1000 + size, f"{mistyped}\n{other[size // 5 :]}\n{reworded}")]
+    return rows
+
+
+def with_typos(line: str, typos: int, source: random.Random) -> str:
+    for _ in range(typos):
+        at = source.randrange(len(line) + 1)
+        new, dropped = source.choice([("x", 0), ("x", 1), ("", 1)])
+        line = line[:at] + new + line[at + dropped :]
+    return line
+
+
 @pytest.fixture(scope="module")
 def running(spark, far_spark, data_dirs, side_by_side):
     odd, _ = made_up.with_clashing_columns(documents(spark, made_up.odd_rows()), "n_lines")
     frames = {"hard": documents(far_spark, hard_rows()), "odd": odd, "empty": documents(spark, [])}
+    frames["distant"] = documents(spark, distant_rows())
     runs = {name: lambda d=d: line_dedup.remove_repeated_lines(d) for name, d in frames.items()}
     runs["query"] = lambda: queries.deduplicated_lines(spark, data_dirs["sf0.001"])
     return {
@@ -86,6 +105,29 @@ def test_texts_equal_those_from_all_pairs(running):
     assert sum(2 in own for own in removed) > 20
 
 
+def test_lines_near_the_threshold_go_as_they_do_by_all_pairs(running):
+    result = running["distant"].result()
+    assert_rows(result.select(["doc_id", "text"]), texts_from_all_pairs(distant_rows()))
+    assert sum(map(len, result["removed_lines"].to_pylist())) > 90
+
+
+@pytest.mark.parametrize("percent", [70, 80, 100])
+def test_near_lines_share_a_key_if_they_are_short_or_one_stretch_is_unchanged(percent):
+    source = random.Random(5)
+    for number, size in enumerate([*range(1, 30)] * 10 + [*range(30, 500)]):
+        line, edits = prose(number, size)[:size], size * (100 - percent) // 100
+        band = next(band for band in line_segments.BANDS if size < band[1])
+        _, stretch = line_segments.SEGMENTS.get(band[0], (0, 0))
+        at, early = source.randint(0, size - stretch), source.randint(0, edits)
+        copy = with_typos(line[:at], early, source) + line[at : at + stretch]
+        copy += with_typos(line[at + stretch :], edits - early, source)
+        keys = [set(), set()]
+        for part in line_segments.segment_keys([line, copy], percent, band):
+            for row, key in zip(part["row"].tolist(), part["key"].tolist()):
+                keys[row].add(key)
+        assert keys[0] & keys[1] or size < 30 <= len(copy)
+
+
 def test_odd_rows_and_clashing_columns(running):
     result = running["odd"].result()
     assert_rows(result.select(["doc_id", "text"]), texts_from_all_pairs(made_up.odd_rows()))
@@ -127,6 +169,17 @@ def test_edit_similarity_is_exact():
         )
 
 
+def test_many_pairs_at_once_are_judged_as_one_by_one():
+    source, pairs = random.Random(6), [("", ""), ("a", ""), ("", "a"), ("a" * 200, "a" * 170)]
+    for number in range(600):
+        line = prose(number, source.randrange(1, 150))
+        pairs.append((line, with_typos(line, source.randrange(len(line) // 2), source)))
+    for percent in (0, 50, 80, 100):
+        expected = [is_similar(a, b, percent) for a, b in pairs]
+        assert edit_similarity.are_similar(*zip(*pairs), percent) == expected
+    assert edit_similarity.are_similar([], [], 80) == []
+
+
 @pytest.fixture
 def table_cells(monkeypatch) -> list[int]:
     """The size of each edit-distance table that gets computed."""
