@@ -55,12 +55,14 @@ def find_leaks(
     of a shorter item. A verbatim window always counts. One with other slot values counts if, over
     its whole alignment, each value of the item has one replacement and different names stay
     different. Spacing and punctuation never matter. Items that are null or have fewer than
-    ``min_item_tokens`` tokens identify nothing and match nothing.
+    ``min_item_tokens`` tokens identify nothing and match nothing. An item without any ordinary word
+    has no wording apart from its values, so only its verbatim windows match.
     """
     index = store(_item_windows(benchmark, window, min_item_tokens))
     sizes = dict(index.groupBy("width").count().collect())
     widths = F.array(*map(F.lit, sorted(sizes) or [window]))
-    probes = _windows(_templates(keyed_texts(docs)).withColumn("width", F.explode(widths)))
+    reach = F.lit(index.agg(F.max("n_tokens")).first()[0] or 0)
+    probes = _windows(_templates(keyed_texts(docs)).withColumn("width", F.explode(widths)), reach)
     probes = probes.select(
         *DOCUMENT_KEY, "key", F.col("start").alias("found_at"), F.col("words").alias("found")
     )
@@ -118,7 +120,8 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     items = _templates(items.withColumn("wording", F.xxhash64("text")))
     items = items.withColumn("n_tokens", F.size("words"))
     items = items.filter(F.col("n_tokens") >= min_item_tokens)
-    return _windows(items.withColumn("width", F.least("n_tokens", F.lit(window))))
+    items = items.withColumn("width", F.least("n_tokens", F.lit(window)))
+    return _windows(items, F.col("n_tokens"))
 
 
 def _templates(texts: DataFrame) -> DataFrame:
@@ -145,17 +148,30 @@ def _templates(texts: DataFrame) -> DataFrame:
     )
 
 
-def _windows(templates: DataFrame) -> DataFrame:
-    """One row per window of ``width`` tokens, with its ``start``, ``words``, ``kinds`` and ``key``.
+def _windows(templates: DataFrame, reach: Column) -> DataFrame:
+    """One row per ``key`` of a window of ``width`` tokens, with ``start``, ``words`` and ``kinds``.
 
-    A window that is mostly slots would fit any table of figures, so it is keyed by its very words.
+    The key is the window's template. One of nothing but slots would fit any table of figures,
+    so such a window is keyed by its very words, and by its template widened to the nearest ordinary
+    word on either side. No item is longer than ``reach``, so a word further off matches nothing.
     """
     last = F.size("template") - F.col("width") + 1
     windows = templates.withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
     template, words, kinds = (F.slice(c, "start", "width") for c in ("template", "words", "kinds"))
-    is_specific = 2 * F.size(F.array_remove(kinds, _WORD)) <= F.col("width")
-    key = F.when(is_specific, F.xxhash64(template)).otherwise(F.xxhash64(words))
-    return windows.withColumns({"key": key, "words": words, "kinds": kinds}).drop("template")
+    start, width = F.col("start"), F.col("width")
+    earliest = F.greatest(start - reach, F.lit(1))
+    before = F.array_position(F.reverse(F.slice("kinds", earliest, start - earliest)), _WORD)
+    after = F.array_position(F.slice("kinds", start + width, reach), _WORD)
+
+    def widened(first: Column, extra: Column) -> Column:
+        wider = F.slice("template", first.cast("int"), (width + extra).cast("int"))
+        return F.when(extra > 0, F.xxhash64(width, start - first, wider))
+
+    keys = F.when(F.array_contains(kinds, _WORD), F.array(F.xxhash64(template))).otherwise(
+        F.array(F.xxhash64(words), widened(start - before, before), widened(start, after))
+    )
+    keyed = windows.withColumn("key", F.explode(keys)).dropna(subset="key")
+    return keyed.withColumns({"words": words, "kinds": kinds}).drop("template")
 
 
 def _alignments(matches: DataFrame) -> DataFrame:

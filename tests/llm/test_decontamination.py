@@ -62,6 +62,30 @@ def test_leaks_are_told_from_look_alikes(far_spark, monkeypatch, broadcast_limit
     made_up.assert_untouched(result, extras)
 
 
+def test_questions_dense_with_values_are_found_with_other_values(spark):
+    race = "{} ran {} {unit} in {} minutes. How many {} in {} minutes?".format
+    others = ", ".join(map(str, range(100, 114)))
+    items = [
+        (1, race("Tom", 5, 20, "km", 60, unit="km")),
+        (2, f"add up {FIGURES}"),
+        (3, f"{FIGURES}: what follows?"),
+    ]
+    passages = [
+        (race("Ida", 7, 30, "miles", 90, unit="miles"), [1], 1.0),
+        (race("Ida", 7, 30, "dollars", 90, unit="miles"), [], 0.0),
+        (f"add up {others}", [2], 1.0),
+        (f"{others}: what follows?", [3], 1.0),
+        (f"see pages {others} for more", [], 0.0),
+    ]
+    rows = [(n, f"{prose(n, 30)} {case[0]} {prose(-n, 30)}") for n, case in enumerate(passages)]
+    benchmark = frame(spark, "item_id bigint, text string", items)
+    result = decontamination.flag_contaminated(documents(spark, rows), benchmark)
+    assert_rows(
+        result.select("doc_id", "item_ids", "coverage", "reparameterised"),
+        [(n, found, share, bool(found)) for n, (_, found, share) in enumerate(passages)],
+    )
+
+
 def test_an_empty_benchmark_flags_nothing_and_no_documents_give_no_rows(spark):
     benchmark = frame(spark, "item_id bigint, text string", BENCHMARK)
     flagged = decontamination.flag_contaminated(
