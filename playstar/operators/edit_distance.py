@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.operators.frames import union_all
-from playstar.operators.joins import lookup
+from playstar.operators.joins import shuffled_lookup
 from playstar.operators.ranking import first_per_group
 from playstar.sources.scratch import materialize
 
@@ -51,13 +51,13 @@ def candidate_pairs(
         probes = _split(probes, max_distance, growth=F.col("growth"))
         crowded = _crowded_buckets(index, bucket, max_distance)
         if crowded.isEmpty():
-            pairs.append(lookup(probes, index.drop("rest"), bucket))
+            pairs.append(shuffled_lookup(probes, index.drop("rest"), bucket))
             return union_all(found.select(*sought.columns, "nearest") for found in pairs)
         crowded = materialize(crowded)
-        settled = lookup(index, crowded, bucket, "left_anti")
-        pairs.append(lookup(probes, settled.drop("rest"), bucket))
-        index = materialize(lookup(index, crowded, bucket))
-        probes = materialize(lookup(probes, crowded, bucket).distinct())
+        settled = shuffled_lookup(index, crowded, bucket, "left_anti")
+        pairs.append(shuffled_lookup(probes, settled.drop("rest"), bucket))
+        index = materialize(shuffled_lookup(index, crowded, bucket))
+        probes = materialize(shuffled_lookup(probes, crowded, bucket).distinct())
 
 
 def _split(rows: DataFrame, max_distance: int, growth: Column | None) -> DataFrame:

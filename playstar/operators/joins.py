@@ -39,6 +39,17 @@ def lookup(
     return salted_join(facts, dimension, keys, hot, how)
 
 
+def shuffled_lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup` that broadcasts neither side, for rows that ``explode`` has multiplied.
+
+    Spark takes those to be as small as their source, however many they have become.
+    """
+    hot = HotKeys({}) if fits_broadcast(facts) else find_hot_keys(facts, keys)
+    return salted_join(facts, dimension.hint("merge"), keys, hot, how)
+
+
 class StarJoins:
     """Inner joins to several dimensions of one fact, which is sampled once for all of them.
 

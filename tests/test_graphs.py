@@ -222,6 +222,13 @@ def test_pairs_of_titles_with_one_prefix_grow_about_linearly(spark):
     assert few < 30 * 1_000 and many < 3 * few
 
 
+def test_the_many_segments_of_a_small_table_are_not_broadcast(spark):
+    titles = spark.range(20).selectExpr("md5(string(id)) AS text")
+    pairs = candidate_pairs(titles, titles, [], "text", 2)
+    assert len({row.text for row in pairs.collect() if row.text == row.nearest}) == 20
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "awkward"])
 def test_typo_suggestions_equal_those_from_all_titles_of_the_artist(spark, data_dirs, data):
     titles = defaultdict(set)
