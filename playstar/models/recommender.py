@@ -3,10 +3,17 @@
 The model is a table of all neighbours of each song, and a score is the sum over all of them. A hit
 is next to nearly every song, so joining all its neighbours would pair all listeners with all songs.
 Its weak neighbours are therefore read only where a bound shows that they can change a list.
+
+Even the strong neighbours make a hundred votes per heard song. So listeners are scored in blocks: a
+task gets each song's neighbours once, sums the votes, and passes on only the songs with a chance.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +25,9 @@ from playstar.plans import sessions
 from playstar.sources.scratch import materialize
 
 STRONG_NEIGHBOURS = 128
+PAIRS_PER_BLOCK = 200_000
+# A listener of more songs than this is too much for one task, and is scored by a shuffle.
+MOST_SONGS_IN_A_BLOCK = 10_000
 
 _DIGITS = 9
 
@@ -60,12 +70,7 @@ def recommend(
     how many neighbours of a song are always read. It affects the cost only, never a list or score.
     """
     strong, weak, ceilings = _split_by_strength(model, strong_neighbours)
-    votes = lookup(heard, strong, ["song_id"]).select("user_id", "neighbour", "weight")
-    # Heard songs vote against themselves, which saves a join to remove them.
-    vetoes = heard.select("user_id", "song_id", F.lit(float("-inf")))
-    partial = materialize(
-        votes.union(vetoes).groupBy("user_id", "neighbour").agg(F.sum("weight").alias("weight"))
-    )
+    partial = materialize(_partial_scores(heard, strong, ceilings, count))
     hits = materialize(lookup(heard, ceilings, ["song_id"]))
     bars = materialize(_bars(partial, hits, heard, count))
 
@@ -114,6 +119,73 @@ def _split_by_strength(model: DataFrame, strong: int) -> tuple[DataFrame, DataFr
     return marked.filter(~is_weak).drop("ceiling"), marked.filter(is_weak).drop("ceiling"), ceilings
 
 
+def _partial_scores(
+    heard: DataFrame, strong: DataFrame, ceilings: DataFrame, count: int
+) -> DataFrame:
+    """``user_id``, ``neighbour`` and the ``weight`` of its strong votes, where that can matter.
+
+    Heard songs vote against themselves, which saves a join to remove them.
+    """
+    sizes = heard.groupBy("user_id").count()
+    avid = materialize(sizes.filter(F.col("count") > MOST_SONGS_IN_A_BLOCK).select("user_id"))
+    if avid.isEmpty():
+        return _scored_in_blocks(heard, strong, ceilings, count)
+    theirs, others = (lookup(heard, avid, ["user_id"], how) for how in ("left_semi", "left_anti"))
+    votes = lookup(theirs, strong, ["song_id"]).select("user_id", "neighbour", "weight")
+    vetoes = theirs.select("user_id", "song_id", F.lit(float("-inf")))
+    sums = votes.union(vetoes).groupBy("user_id", "neighbour").agg(F.sum("weight").alias("weight"))
+    return sums.union(_scored_in_blocks(others, strong, ceilings, count))
+
+
+def _scored_in_blocks(
+    heard: DataFrame, strong: DataFrame, ceilings: DataFrame, count: int
+) -> DataFrame:
+    """The partial scores, without those that lie clearly below a positive one of :func:`_bars`."""
+    margin = 2 * 10.0**-_DIGITS
+
+    def score(songs: pa.Table) -> pa.Table:
+        audiences, lists = (songs[name].combine_chunks() for name in ("users", "neighbours"))
+        users, neighbours = (
+            nested.flatten().dictionary_encode("encode") for nested in (audiences, lists)
+        )
+        codes, slack = neighbours.indices.to_numpy(), songs["ceiling"].to_numpy()
+        weights = songs["weights"].combine_chunks().flatten().to_numpy()
+        sizes, user_of = lists.value_lengths().to_numpy(), users.indices.to_numpy()
+        ends = np.cumsum(sizes)
+        by_user = audiences.value_parent_indices().to_numpy()[np.argsort(user_of, kind="stable")]
+
+        found = []
+        for user, own in enumerate(np.split(by_user, np.cumsum(np.bincount(user_of))[:-1])):
+            at = np.repeat(ends[own] - np.cumsum(sizes[own]), sizes[own])
+            at += np.arange(len(at))
+            voted, place = np.unique(codes[at], return_inverse=True)
+            sums = np.bincount(place, weights[at])
+            last = np.partition(sums, -count)[-count] if len(sums) >= count else 0
+            bar = last - slack[own].sum() - margin
+            has_chance = (sums >= bar) | (bar <= 0)
+            found.append((np.full(has_chance.sum(), user), voted[has_chance], sums[has_chance]))
+        owners, voted, sums = map(np.concatenate, zip(*found))
+        columns = [users.dictionary.take(owners), neighbours.dictionary.take(voted), sums]
+        return pa.table(columns, ["user_id", "neighbour", "weight"])
+
+    cores = heard.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(heard.count() / PAIRS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int").alias("block")
+    wanted = heard.groupBy(block, "song_id").agg(F.collect_list(F.struct("user_id")).alias("by"))
+    votes = F.collect_list(F.struct("neighbour", "weight"))
+    listed = strong.groupBy("song_id").agg(*(votes[c].alias(c) for c in ("neighbour", "weight")))
+    joined = wanted.join(listed.hint("merge"), "song_id", "left").join(ceilings, "song_id", "left")
+    songs = joined.select(
+        "block",
+        F.col("by.user_id").alias("users"),
+        F.array_append(F.coalesce("neighbour", F.array()), F.col("song_id")).alias("neighbours"),
+        F.array_append(F.coalesce("weight", F.array()), float("-inf")).alias("weights"),
+        F.zeroifnull("ceiling").alias("ceiling"),
+    )
+    schema = "user_id {user_id}, neighbour {song_id}, weight double".format(**dict(heard.dtypes))
+    return songs.repartitionById(blocks, "block").groupBy("block").applyInArrow(score, schema)
+
+
 def _bars(partial: DataFrame, hits: DataFrame, heard: DataFrame, count: int) -> DataFrame:
     """The partial score that a song needs for a chance at each user's list.
 

@@ -105,6 +105,28 @@ def test_pruning_weak_neighbours_changes_no_list_and_no_score(spark, strong_neig
     assert_rows(found, expected)
 
 
+def test_songs_without_a_chance_are_not_stored_unless_the_listener_is_avid(spark, monkeypatch):
+    sizes, materialize = [], recommender.materialize
+
+    def counted(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(recommender, "materialize", counted)
+    monkeypatch.setattr(recommender, "MOST_SONGS_IN_A_BLOCK", 2)
+    model = [(song, 100 + new, float(1 + new)) for song in range(3) for new in range(100)]
+    heard = {user: range(3 if user == 0 else 2) for user in range(50)}
+    found = recommender.recommend(
+        made_up.frame(spark, "song_id int, neighbour int, weight double", model),
+        made_up.frame(spark, "user_id int, song_id int", [(u, s) for u in heard for s in heard[u]]),
+        made_up.frame(spark, "user_id int, song_id int, position int", []),
+        2,
+    )
+    best = [(1, 199, 100.0), (2, 198, 99.0)]
+    assert_rows(found, [(u, at, song, w * len(heard[u])) for u in heard for at, song, w in best])
+    assert max(sizes) == 49 * 2 + 103
+
+
 @pytest.mark.parametrize("count", [10, 70])
 def test_popular_songs_are_found_however_far_down_the_chart(spark, count):
     songs = range(300)
