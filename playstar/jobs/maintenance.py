@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.concurrency import map_concurrently
+from playstar.functions import utc
 from playstar.jobs import layout
 from playstar.jobs.build import write_plain
+from playstar.operators.frames import union_all
 from playstar.plans.quality import row_counts
 from playstar.plans.repair import repaired_table
 from playstar.schemas import STAR
@@ -118,13 +121,13 @@ def _scattered_folders(snapshot: Snapshot, name: str) -> dict[str, int]:
 
 
 def _merge_folders(warehouse: Warehouse, name: str, sizes: dict[str, int]) -> None:
-    spark, parts = warehouse.spark, max(1, sum(sizes.values()) // TARGET_FILE_BYTES)
+    spark, size = warehouse.spark, sum(sizes.values())
     with warehouse.load() as load:
         rows, notes = spark.read.schema(load.read(name).schema).parquet(*sizes), load.notes(name)
         if name in layout.BY_MONTH:
-            ranges = rows.repartitionByRange(parts, "start_time", STAR[name].key)
-            load.add_by_month(name, ranges, instead_of=sizes)
+            load.add_by_month(name, _dealt_by_month(rows, size, STAR[name].key), instead_of=sizes)
         else:
+            parts = max(1, size // TARGET_FILE_BYTES)
             load.append(name, rows.repartition(parts), instead_of=sizes)
         load.note(name, **notes)
     for location in sizes:
@@ -132,3 +135,23 @@ def _merge_folders(warehouse: Warehouse, name: str, sizes: dict[str, int]) -> No
             files.remove_temporary(spark, location)
         else:
             logger.info("No longer in use: %s", location)
+
+
+def _dealt_by_month(rows: DataFrame, size: int, key: str) -> DataFrame:
+    """A task for each month of rows that take ``size`` bytes, and ranges of time for large months.
+
+    A task sorts its rows unpacked, at about ten times their stored size, so gets one file's worth.
+    """
+    month = utc.month_label("start_time")
+    counts = dict(rows.groupBy(month).count().collect())
+    row_bytes = size / max(1, sum(counts.values()))
+    small = sorted(label for label, n in counts.items() if n * row_bytes <= TARGET_FILE_BYTES)
+    large = sorted(counts.keys() - small)
+    parts = []
+    if small:
+        place = (F.array_position(F.lit(small), month) - 1).cast("int")
+        parts.append(rows.filter(month.isin(small)).repartitionById(len(small), place))
+    if large:
+        tasks = math.ceil(sum(counts[label] for label in large) * row_bytes / TARGET_FILE_BYTES)
+        parts.append(rows.filter(month.isin(large)).repartitionByRange(tasks, "start_time", key))
+    return union_all(parts or [rows])

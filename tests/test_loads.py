@@ -205,6 +205,23 @@ def test_compaction_survives_a_stop_frees_files_and_then_finds_nothing(spark, aw
     assert warehouse.snapshot().version == version
 
 
+def test_compaction_sorts_months_apart_and_splits_a_large_one(spark, awkward, monkeypatch):
+    monkeypatch.setattr(maintenance, "TARGET_FILE_BYTES", 100_000)
+    monkeypatch.setattr(maintenance, "SMALL_FILE_BYTES", 25_000)
+    star, warehouse = read_star(spark, awkward), Warehouse.temporary(spark)
+    start = "timestamp_seconds(if(id < 300, 1 + id % 3, 0) * 32 * 86400 + id) AS start_time"
+    plays = spark.range(0, 40_000, 1, 40).selectExpr("id AS songplay_id", start)
+    with warehouse.load() as load:
+        for name, rows in (star | {"songplays": plays}).items():
+            load.replace(name, rows)
+    maintenance.compact_star(warehouse)
+
+    stored = warehouse.read("songplays")
+    assert stored.count() == 40_000 and plays.exceptAll(stored).isEmpty()
+    tasks = [file.rpartition("/part-")[2][:5] for file in stored.inputFiles()]
+    assert len(set(tasks)) == len(tasks) > 4
+
+
 def test_compaction_deletes_nothing_in_a_warehouse_that_it_was_given(spark, awkward, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     build.write_plain(
