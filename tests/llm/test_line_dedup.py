@@ -220,3 +220,41 @@ def test_edit_similarity_is_exact_where_passages_come_go_and_move():
         reached = 100 * (longest - edit_distance(a, b)) // longest
         assert is_similar(a, b, reached)
         assert reached == 100 or not is_similar(a, b, reached + 1)
+
+
+def test_many_long_lines_with_typos_are_judged_side_by_side(table_cells):
+    source = random.Random(7)
+    lines = [prose(number, 2000)[:6000] for number in range(14)]
+    # The typos are made up for the test.
+    copies = ["7" + with_typos(line, 700, source)[1:5800] + "7" for line in lines]
+    assert edit_similarity.are_similar(lines, copies, 80) == [True] * len(lines)
+    assert table_cells == []
+
+
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_shifts_that_use_up_the_allowed_edits_are_judged_exactly(percent):
+    pairs = []
+    for size in (63, 64, 65, 128, 129, 320, 641, 1300):
+        line, allowed = prose(size, size)[:size], size * (100 - percent) // 100
+        for cut in (0, 1, allowed // 2, allowed):
+            for shift in range(max(0, (allowed - cut) // 2 - 1), (allowed - cut) // 2 + 3):
+                pairs.append((line, line[cut + shift :] + "7" * shift))
+                pairs.append((line, "7" * shift + line[: size - cut - shift]))
+    expected = [100 * edit_distance(a, b) <= (100 - percent) * len(a) for a, b in pairs]
+    assert edit_similarity.are_similar(*zip(*pairs), percent) == expected
+    assert 0.3 < np.mean(expected) < 0.7
+
+
+def test_lines_of_all_sizes_share_one_search_for_segments(spark, monkeypatch):
+    searches, shared_records = [], line_dedup.shared_records
+
+    def counted(frame, *others):
+        searches.append(frame)
+        return shared_records(frame, *others)
+
+    monkeypatch.setattr(line_dedup, "shared_records", counted)
+    lines = [f"a{prose(size, size)[:size]}a" for size in (20, 40, 70, 150, 300, 600)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(f"7{line}7" for line in lines))]
+    cleaned = line_dedup.remove_repeated_lines(documents(spark, rows))
+    assert_rows(cleaned.select("doc_id", "text").toArrow(), [rows[0], (2, "")])
+    assert len(searches) == 2
