@@ -182,14 +182,19 @@ def test_many_pairs_at_once_are_judged_as_one_by_one():
 
 @pytest.fixture
 def table_cells(monkeypatch) -> list[int]:
-    """The size of each edit-distance table that gets computed."""
-    cells = []
+    """The size of each edit-distance table, or part of one, that gets computed."""
+    cells, stride = [], edit_similarity._stride
 
     def counted(a: str, b: str) -> int:
         cells.append(len(a) * len(b))
         return edit_distance(a, b)
 
+    def counted_part(down: str, across: str, *column: int) -> tuple[int, int]:
+        cells.append(len(down) * len(across))
+        return stride(down, across, *column)
+
     monkeypatch.setattr(edit_similarity, "edit_distance", counted)
+    monkeypatch.setattr(edit_similarity, "_stride", counted_part)
     return cells
 
 
@@ -231,6 +236,43 @@ def test_many_long_lines_with_typos_are_judged_side_by_side(table_cells):
     assert table_cells == []
 
 
+def test_two_long_unrelated_lines_are_refused_by_a_narrow_table(table_cells):
+    line, other = (prose(number, 3000)[:10_000] for number in range(2))
+    assert not is_similar(line, other, 80)
+    assert 0 < sum(table_cells) < len(line) ** 2 / 20
+
+
+def test_tables_side_by_side_end_once_the_edits_are_used_up(monkeypatch):
+    steps, advanced = [], edit_similarity._advanced
+
+    def counted(matches, *others):
+        steps.append(len(matches))
+        return advanced(matches, *others)
+
+    monkeypatch.setattr(edit_similarity, "_advanced", counted)
+    frame = prose("frame", 10)
+    lines = [f"{frame} {prose(number, 2000)[:6000]} {frame}" for number in range(28)]
+    assert edit_similarity.are_similar(lines[:14], lines[14:], 80) == [False] * 14
+    assert 0 < sum(steps) < 2500
+
+
+def test_tables_that_narrow_are_exact_to_the_last_edit():
+    source, texts = random.Random(8), []
+    # The letters and their changes are made up for the test.
+    for letters in ["ab", "abcd ", "abcdefghijklmnop "] * 40:
+        line = copy = "".join(source.choices(letters, k=source.randrange(200, 1500)))
+        changes = source.choice([1, 3, 30])
+        for _ in range(changes):
+            at = source.choice([0, len(copy), *source.choices(range(len(copy)), k=3)])
+            new, dropped = source.choices(range(1, len(line) // (3 * changes)), k=2)
+            copy = copy[:at] + "".join(source.choices(letters, k=new)) + copy[at + dropped :]
+        texts.append(sorted([line, copy], key=len, reverse=True))
+    distances = np.array([edit_distance(a, b) for a, b in texts])
+    for allowed, expected in ((distances, True), (distances - 1, False)):
+        alone = [edit_similarity._is_within(*pair, n) for pair, n in zip(texts, allowed.tolist())]
+        assert {*alone, *edit_similarity._are_within(texts, allowed).tolist()} == {expected}
+
+
 @pytest.mark.parametrize("percent", [50, 80, 95])
 def test_shifts_that_use_up_the_allowed_edits_are_judged_exactly(percent):
     pairs = []
