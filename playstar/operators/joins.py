similar_artists: shuffle less in the search across size bands

Symptom: similar_artists shuffled 304 MB for a fact table of 22 MB.
Evidence: Each listener-artist row was copied once per size band before the second join (3.8 million rows, 85 MB), and the pairs were then scattered by pair (128 MB), although those of small artists hardly repeat within a task.
Fix: Join ordinary listeners once, with the band as a condition, and spread that join over all shuffle partitions instead of reshuffling its rows in advance. Send a small artist's pairs to one task; those of large artists are still summed first and dealt by pair.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 763 -> 687 s, shuffle 4.61 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.58 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 675 -> 153 MB; at 6 GB of input CPU 3488 -> 2340 s, shuffle 30.92 -> 16.99 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.23 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 675 -> 512 MB; with hot keys, at 1 GB of input CPU 788 -> 691 s, shuffle 4.61 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.58 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 675 -> 153 MB.

@@ -25,18 +25,20 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     profile: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The rows of ``facts.join(dimension, keys, how)`` for an inner, left, semi or anti join.
 
     Hot keys are looked for in ``profile``: by default the facts, but better the table that they
     were derived from, if that is cheaper to scan. It affects the balance only, never the rows.
+    For ``tasks`` see :func:`salted_join`.
     """
     profile = facts if profile is None else profile
     if _is_worth_a_broadcast(dimension, profile):
         # Without the hint, Spark may change its mind at run time and shuffle the facts unsalted.
         return facts.join(F.broadcast(dimension), list(keys), how)
     hot = HotKeys({}) if fits_broadcast(profile) else find_hot_keys(profile, keys)
-    return salted_join(facts, dimension, keys, hot, how)
+    return salted_join(facts, dimension, keys, hot, how, tasks)
 
 
 def shuffled_lookup(
@@ -93,19 +95,34 @@ class StarJoins:
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Join with each hot key's facts dealt over several salts, and its dimension rows on all."""
+    """Join with each hot key's facts dealt over several salts, and its dimension rows on all.
+
+    Spark sizes a join by its input. One that makes far more rows than it reads can name its number
+    of ``tasks``, and is then neither merged into fewer nor turned into a broadcast.
+    """
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on).hint("merge")
+        return left.join(right, on, how)
+
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A '{how}' join would repeat the salted rows of the dimension.")
     if not hot:
-        return facts.join(dimension, list(keys), how)
+        return join(facts, dimension, list(keys))
     salts = hot.parts(keys)
     # The partition id spreads exact copies. Unlike rand(), a retried task deals the same salts.
     scattered = F.hash(*facts.columns, F.spark_partition_id())
     salted = facts.withColumn("_salt", F.pmod(scattered, salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def _is_worth_a_broadcast(dimension: DataFrame, facts: DataFrame) -> bool:

@@ -24,11 +24,13 @@ from playstar.operators.frames import shuffle_partitions
 from playstar.operators.joins import lookup
 from playstar.operators.numbering import number_rows
 from playstar.operators.ranking import most_frequent, top_per_group
-from playstar.sources.scratch import materialize
+from playstar.sources.scratch import materialize, release
 
 BROAD_MEMBERS = 63
 # Keeps a partner that ties with the floor from being lost to floating-point error.
 _FLOOR_MARGIN = 1 - 1e-9
+# A task that sees no more of a set's members than this seldom makes one of its pairs twice.
+_FEW_MEMBERS_PER_TASK = 16
 
 
 def nearest_sets(memberships: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -39,14 +41,15 @@ def nearest_sets(memberships: DataFrame, count: int, min_shared: int) -> DataFra
     """
     entries, sets = _describe(materialize(memberships.toDF("id", "member")), count)
     peers = materialize(_overlaps(pairs_within_bands(entries), min_shared))
-    floored = lookup(entries, _floors(peers, count), ["set"], "left")
+    floored = materialize(lookup(entries, _floors(peers, count), ["set"], "left"))
+    release(entries)
     last_band = sets.agg(F.max("own_band")).first()[0] or 0
     pairs = further_pairs(floored, last_band, min_shared).union(peers)
-    best = _best(_overlaps(pairs, min_shared), count)
+    best = _best(_overlaps_by_set(pairs, min_shared), count)
 
-    named = lookup(best, sets.select("set", "id"), ["set"], profile=entries)
+    named = lookup(best, sets.select("set", "id"), ["set"], profile=floored)
     others = sets.select("set", "id").toDF("other_set", "other")
-    named = lookup(named, others, ["other_set"], profile=_as_partners(entries))
+    named = lookup(named, others, ["other_set"], profile=_as_partners(floored))
     return named.select("id", "position", "other", "shared", "similarity")
 
 
@@ -73,15 +76,13 @@ def _describe(memberships: DataFrame, count: int) -> tuple[DataFrame, DataFrame]
     entries = lookup(marked, sets, ["id"]).withColumns(
         {"broad_from_here": broader + 1, "band": F.col("own_band")}
     )
-    spread = entries.drop("id").repartition(shuffle_partitions(entries), "set", "member")
-    return materialize(spread), sets
+    return materialize(entries.drop("id")), sets
 
 
 def pairs_within_bands(entries: DataFrame) -> DataFrame:
     """The pairs of sets in one band, once per shared ordinary member."""
-    ordinary = entries.filter(_is_ordinary())
-    pairs = lookup(ordinary, _as_partners(ordinary), ["member", "band"])
-    return _as_overlaps(pairs.filter(F.col("set") < F.col("other_set")))
+    pairs = _join_on_ordinary_members(entries, ["member", "band"])
+    return _as_overlaps(pairs.filter(F.col("set") < F.col("other_set")), ordinary=1)
 
 
 def _floors(peers: DataFrame, count: int) -> DataFrame:
@@ -92,32 +93,47 @@ def _floors(peers: DataFrame, count: int) -> DataFrame:
 
 def further_pairs(entries: DataFrame, last_band: int, min_shared: int) -> DataFrame:
     """The other pairs in which one set may be the other's neighbour."""
+    across = _pairs_across_bands(entries, min_shared)
+    return across.union(_pairs_of_broad_members(entries, last_band, min_shared))
+
+
+def _pairs_across_bands(entries: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs of a set with those of higher bands, once per shared ordinary member.
+
+    Most sets reach most bands, so a band in the join key would cost a copy of each row per band.
+    """
+    pairs = _join_on_ordinary_members(entries, ["member"])
+    pairs = pairs.filter((F.col("own_band") < F.col("band")) & _may_reach_a_floor(min_shared))
+    return _as_overlaps(pairs, ordinary=1)
+
+
+def _join_on_ordinary_members(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Each entry of an ordinary member with all of the same ``keys``; ``band`` is the partner's."""
+    ordinary = entries.filter(_is_ordinary())
+    own = ordinary.select(*keys, *ordinary.drop("member", "band").columns)
+    return lookup(own, _as_partners(ordinary), keys, tasks=shuffle_partitions(entries))
+
+
+def _pairs_of_broad_members(entries: DataFrame, last_band: int, min_shared: int) -> DataFrame:
+    """The pairs whose broad members alone make up the overlap that one of the two sets needs."""
+    broad = materialize(entries.filter(F.col("broad_from_here") >= min_shared))
+    smallest, share = bit(F.col("band")), F.col("floor") / (1 + F.col("floor"))
+    needed = F.greatest(F.ceil((F.col("size") + smallest) * share), F.lit(min_shared))
+    probes = broad.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(last_band))))
+    probes = probes.withColumn("needed", needed)
+    probes = probes.filter(F.col("needed") <= F.least("broad_from_here", 2 * smallest - 1))
+    index = _as_partners(broad.filter("leads_its_mask"))
+    pairs = lookup(probes, index, ["member", "band"], profile=broad)
 
-    def overlap_needed(size: str, floor: str, band: str) -> Column:
-        """Null if no set of the band can be a neighbour."""
-        smallest, share = bit(F.col(band)), F.col(floor) / (1 + F.col(floor))
-        needed = F.greatest(F.ceil((F.col(size) + smallest) * share), F.lit(min_shared))
-        return F.when(needed <= F.least(size, 2 * smallest - 1), needed)
-
-    def may_pair(needed: Column) -> Column:
-        """True for an ordinary member, and for a broad one if it and the broader are enough."""
-        return _is_ordinary() | (F.col("broad_from_here") >= needed)
-
-    probes = entries.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(last_band))))
-    probes = probes.withColumn("needed", overlap_needed("size", "floor", "band"))
-    is_done = _is_ordinary() & (F.col("band") == F.col("own_band"))
-    probes = probes.filter(F.isnotnull("needed") & may_pair(F.col("needed")) & ~is_done)
-    index = entries.filter(may_pair(F.when(F.col("leads_its_mask"), min_shared)))
-    pairs = lookup(probes, _as_partners(index), ["member", "band"], profile=entries)
-
-    # Two sets that reach each other's bands meet twice, and one of the two meetings must go.
-    is_mutual = _is_ordinary() & overlap_needed("other_size", "other_floor", "own_band").isNotNull()
-    own, other = F.col("set"), F.col("other_set")
-    is_first_meeting = (own < other) | ((own > other) & ~is_mutual)
     both = F.col("mask").bitwiseAND(F.col("other_mask"))
     speaks_for_all = (F.shiftright(both, 1) < F.col("bit")) & (F.bit_count(both) >= F.col("needed"))
-    pairs = pairs.filter(is_first_meeting & (_is_ordinary() | speaks_for_all))
-    return _as_overlaps(pairs.filter(_may_reach_a_floor(min_shared)))
+    is_other = F.col("set") != F.col("other_set")
+    pairs = pairs.filter(is_other & speaks_for_all & _may_reach_a_floor(min_shared))
+
+    is_in_order = F.expr("own_band < band OR (own_band = band AND set < other_set)")
+    swaps = {"set": "other_set", "other_set": "set", "size": "other_size", "other_size": "size"}
+    ordered = {a: F.when(is_in_order, F.col(a)).otherwise(F.col(b)) for a, b in swaps.items()}
+    return _as_overlaps(pairs.withColumns(ordered), ordinary=0)
 
 
 def _may_reach_a_floor(min_shared: int) -> Column:
@@ -128,29 +144,47 @@ def _may_reach_a_floor(min_shared: int) -> Column:
     return (most >= min_shared) & (most >= floor * (F.col("size") + F.col("other_size") - most))
 
 
-def _as_overlaps(pairs: DataFrame) -> DataFrame:
+def _as_overlaps(pairs: DataFrame, ordinary: int) -> DataFrame:
+    """In every pair, ``set`` must be the one in the lower band, or the lesser within a band."""
     return pairs.select(
-        F.least("set", "other_set").alias("low"),
-        F.greatest("set", "other_set").alias("high"),
-        (F.col("size") + F.col("other_size")).alias("sizes"),
+        "set",
+        "size",
+        "other_set",
+        "other_size",
         F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).alias("broad"),
-        _is_ordinary().cast("bigint").alias("ordinary"),
+        F.lit(ordinary).cast("bigint").alias("ordinary"),
     )
 
 
 def _overlaps(pairs: DataFrame, min_shared: int) -> DataFrame:
     """One row per pair of sets that shares enough ``broad`` and ``ordinary`` members."""
-    sums = pairs.groupBy("low", "high", "sizes", "broad").agg(F.sum("ordinary").alias("ordinary"))
+    per_pair = pairs.groupBy("set", "size", "other_set", "other_size", "broad")
+    sums = per_pair.agg(F.sum("ordinary").alias("ordinary"))
     return sums.filter(F.col("ordinary") + F.col("broad") >= min_shared)
 
 
+def _overlaps_by_set(pairs: DataFrame, min_shared: int) -> DataFrame:
+    """:func:`_overlaps` with all pairs of a small set sent to one task.
+
+    Such pairs hardly repeat within the task that makes them. Kept together they compress well, and
+    the set's list is cut before the next shuffle. The pairs of large sets do repeat, so they are
+    summed first and dealt by pair, and no task gets all those of a set that everybody is in.
+    """
+    tasks = shuffle_partitions(pairs)
+    is_small = F.col("size") <= _FEW_MEMBERS_PER_TASK * tasks
+    # Both halves of the aggregation then share a task's memory, hence twice the tasks.
+    of_small_sets = pairs.filter(is_small).repartition(2 * tasks, "set")
+    of_large_sets = pairs.filter(~is_small)
+    return _overlaps(of_small_sets, min_shared).union(_overlaps(of_large_sets, min_shared))
+
+
 def _best(overlaps: DataFrame, count: int) -> DataFrame:
     """Each set's best partners."""
-    low, high, shared = F.col("low"), F.col("high"), F.col("ordinary") + F.col("broad")
+    one, other, shared = F.col("set"), F.col("other_set"), F.col("ordinary") + F.col("broad")
     scored = overlaps.select(
-        F.inline(F.array(record(set=low, other_set=high), record(set=high, other_set=low))),
+        F.inline(F.array(record(set=one, other_set=other), record(set=other, other_set=one))),
         shared.alias("shared"),
-        (shared / (F.col("sizes") - shared)).alias("similarity"),
+        (shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"),
     )
     return top_per_group(scored, ["set"], [F.desc("similarity"), F.asc("other_set")], count)
 

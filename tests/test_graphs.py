@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import pairwise
@@ -119,6 +120,60 @@ def test_similar_artists_make_fewer_pairs_than_a_plain_join(
     assert sum(made) <= share * plain
 
 
+def made_up_audiences() -> dict[str, set[str]]:
+    """Listeners by artist: a long tail, a few hits, and two venues that play most artists."""
+    random_source = random.Random(6)
+    listeners = [f"fan{number}" for number in range(900)]
+    sizes = [*random_source.choices([1, 2, 3, 6, 12, 40], k=150), 79, 80, 81, 130, 300, 600, 900]
+    return {
+        f"artist{number}": {
+            *random_source.sample(listeners, size),
+            *["bar", "gym"][: random_source.randrange(4)],
+        }
+        for number, size in enumerate(sizes)
+    }
+
+
+def test_similar_artists_are_exact_despite_hits_venues_nulls_and_repeats(far_spark):
+    audiences = made_up_audiences()
+    heard = [(user, artist) for artist, users in audiences.items() for user in sorted(users)]
+    heard += [*heard[::7], ("fan1", None), ("fan2", None), (None, None)]
+    heard += [(nobody, artist) for nobody in ("", None) for artist in [*audiences, "unheard"]]
+
+    expected = []
+    for artist, own in audiences.items():
+        ranked = sorted(
+            (-Fraction(len(own & theirs), len(own | theirs)), other, len(own & theirs))
+            for other, theirs in audiences.items()
+            if other != artist and len(own & theirs) >= 2
+        )
+        for position, (closeness, other, shared) in enumerate(ranked[:10], 1):
+            expected.append((artist, position, other, shared, float(-closeness)))
+    plays = made_up.frame(far_spark, "user_id string, artist_id string", heard)
+    assert_rows(graphs.similar_artists(plays), expected)
+    assert_rows(graphs.similar_artists(plays.filter("user_id = ''")), [])
+
+
+def test_nearest_sets_copy_no_membership_per_band_and_keep_a_small_sets_pairs_together(
+    far_spark, monkeypatch, capsys
+):
+    lookup, probes = similarity.lookup, []
+
+    def counting(facts, dimension, keys, *arguments, **options):
+        if "member" in keys:
+            probes.append(facts.count())
+        return lookup(facts, dimension, keys, *arguments, **options)
+
+    monkeypatch.setattr(similarity, "lookup", counting)
+    rows = [(artist, user) for artist, users in made_up_audiences().items() for user in users]
+    nearest_sets(made_up.frame(far_spark, "id string, member string", rows), 10, 2).explain()
+    assert sum(probes) < 3 * len(rows)
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(set#\w+, \d+\), REPARTITION_BY_NUM", plan)
+    assert re.search(r"hashpartitioning\(member#\w+, \d+\), REPARTITION_BY_NUM", plan)
+    assert re.search(r"hashpartitioning\(set#\w+, size#\w+, other_set#", plan)
+
+
 def test_any_number_of_separate_scenes_stay_apart(spark):
     random_source = random.Random(8)
     heard = [

@@ -66,6 +66,18 @@ def test_lookup_refuses_joins_that_salting_would_falsify(facts, dimension):
         joins.lookup(facts, dimension, ["key"], "full")
 
 
+@pytest.mark.parametrize("key", ["id % 1000", f"if({IS_HOT}, 7, id % 1000)"], ids=["even", "hot"])
+def test_a_lookup_keeps_the_number_of_tasks_that_it_names(spark, key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    facts = session.range(ROWS).selectExpr(f"int({key}) AS key")
+    dimension = session.range(2500).selectExpr("int(id % 1000) AS key", "id AS detail")
+    joined = joins.lookup(facts, dimension, ["key"], tasks=23)
+    assert joined.select(F.spark_partition_id()).distinct().count() == 23
+    assert largest_task_share(joined) < 0.2
+    assert_same_table(joined, facts.join(dimension, "key"))
+
+
 def test_only_a_frame_within_the_limit_fits_a_broadcast(spark):
     assert frames.fits_broadcast(spark.range(1_000))
     assert not frames.fits_broadcast(spark.range(100_000_000))
