secret_spans: do the costly character work only where it can matter

Symptom: secret_spans took 449 CPU seconds per GB, nearly all of it in the JVM.
Evidence: Training and scanning took 113 CPU seconds each on 0.51 GB. Every pattern was tried at every character of every text, and training looked up each character of each sample in the alphabet.
Fix: Search a text for a pattern only after a cheap check that it can match, find long tokens once and reuse them for those checks, and count character pairs before looking them up. The models and the reported spans are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 616 -> 315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4598 -> 1676 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 55 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 237 -> 171 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,34 +15,56 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstar.functions.rows import any_of
 from playstar.llm.expressions import bind, running_sums
 
 
 @dataclass(frozen=True)
 class Pattern:
-    """A kind of secret. Its span is the whole match, which must end with its value, ``group``."""
+    """A kind of secret. Its span is the whole match, which must end with its value, ``group``.
+
+    The last three fields only spare most texts the search. A text with such a secret must hold one
+    of the ``marks`` and match ``clue``, a cheaper regex. With ``in_long_token``, every match lies
+    inside one of :data:`LONG_TOKEN`.
+    """
 
     kind: str
     regex: str
     group: int = 0
     min_length: int = 0
+    marks: tuple[str, ...] = ()
+    clue: str | None = None
+    in_long_token: bool = False
+
+    def may_be_in(self, text: Column) -> Column:
+        """False only if the text has no such secret."""
+        has_clue = text.rlike(self.clue or self.regex)
+        return any_of(map(text.contains, self.marks)) & has_clue if self.marks else has_clue
 
 
+# Java looks listed characters up in a table, whereas it tries ranges such as a-z one by one.
+_TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
+_KEYWORDS = "password|passwd|secret|token|api_?key"
+_VALUE_CHARACTER = "[A-Za-z0-9+/_.=-]"
+
 KNOWN_PATTERNS = (
     Pattern(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
-        r"([A-Za-z0-9+/_.=-]+)",
+        rf"""(?i)({_KEYWORDS})["']?\x20*[:=]\x20*["']?({_VALUE_CHARACTER}+)""",
         group=2,
         min_length=12,
+        marks=(":", "="),
+        # Starts at the sign and looks back, instead of trying every keyword at every character.
+        clue=rf"""[:=](?<=(?i:{_KEYWORDS}|["'\x20])[:=])\x20*["']?{_VALUE_CHARACTER}{{12}}""",
     ),
-    Pattern("access", "AKIA[A-Z0-9]{14,}"),
-    Pattern("hex", "[0-9a-f]{16,}"),
+    Pattern("access", "AKIA[A-Z0-9]{14,}", marks=("AKIA",), in_long_token=True),
+    Pattern("hex", "[0123456789abcdef]{16,}", in_long_token=True),
 )
-LONG_TOKEN = Pattern("random", "[A-Za-z0-9+/_-]{16,}={0,2}")
+LONG_TOKEN = Pattern("random", f"[{_TOKEN_CHARACTERS}]{{16,}}={{0,2}}")
 KINDS = [pattern.kind for pattern in (*KNOWN_PATTERNS, LONG_TOKEN)]
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-="
+_NEIGHBOURS = f"(?=([={_TOKEN_CHARACTERS}][={_TOKEN_CHARACTERS}]))"
 _IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z/_-]{9,}+(?![0-9+=])"
 # The share of each model that is spread evenly over the alphabet. For secrets it is large, so that
 # encodings which the samples lack are still taken for random.
@@ -73,9 +95,12 @@ def train(samples: DataFrame) -> RandomnessModel:
     Rows with a null are ignored. A model without samples is uniform. Only the two tables of counts
     reach the application, and the alphabet fixes their size.
     """
-    steps = samples.select("is_secret", F.explode(_steps(F.col("sample"))).alias("step")).dropna()
+    # Neighbours are counted first, so each distinct pair is looked up in the alphabet only once.
+    neighbours = F.explode(F.regexp_extract_all("sample", F.lit(_NEIGHBOURS), 1)).alias("pair")
+    pairs = samples.select("is_secret", neighbours).groupBy("is_secret", "pair").count()
+    steps = pairs.select("is_secret", F.explode(_steps(F.col("pair"))), "count")
     counts = {True: Counter(), False: Counter()}
-    for is_secret, step, count in steps.groupBy("is_secret", "step").count().collect():
+    for is_secret, step, count in steps.dropna().collect():
         first, second = divmod(step, len(ALPHABET))
         counts[is_secret][ALPHABET[first] + ALPHABET[second]] = count
     secret = _transitions(counts[True], _EVEN_SHARE_OF_SECRETS)
@@ -113,12 +138,16 @@ def scan(
     """
     text = F.coalesce("text", F.lit(""))
 
-    def if_random(span: Column, evidence: Column) -> Column:
-        needed = F.greatest(F.lit(min_evidence), F.length(span["value"]) * min_evidence_per_char)
-        return F.when(evidence >= needed, span)
+    def is_random(token: Column, evidence: Column) -> Column:
+        return evidence >= F.greatest(F.lit(min_evidence), F.length(token) * min_evidence_per_char)
+
+    def all_spans(tokens: Column) -> Column:
+        def random_ones(verdicts: Column) -> Column:
+            spans = F.filter(_spans(text, LONG_TOKEN, tokens), lambda _, at: verdicts[at])
+            return F.when(F.array_contains(verdicts, True), spans).otherwise(F.array())
 
-    def random_ones(spans: Column) -> Column:
-        return F.array_compact(F.zip_with(spans, model.evidence(spans["value"]), if_random))
+        verdicts = F.zip_with(tokens, model.evidence(tokens), is_random)
+        return F.concat(_known_spans(text, tokens), bind(verdicts, random_ones))
 
     def without_echoes(spans: Column) -> Column:
         def is_new(span: Column, at: Column) -> Column:
@@ -132,7 +161,7 @@ def scan(
         rest = (span[name].alias(name) for name in ("order", "end", "kind"))
         return F.struct(span["match_start"].alias("start"), *rest)
 
-    found = F.concat(_known_spans(text), bind(_spans(text, LONG_TOKEN), random_ones))
+    found = bind(_long_tokens(text), all_spans)
     secrets = F.transform(
         F.sort_array(F.transform(bind(F.sort_array(found), without_echoes), whole_match)),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
@@ -140,11 +169,25 @@ def scan(
     return docs.withColumn("secrets", secrets)
 
 
-def _known_spans(text: Column) -> Column:
-    return F.concat(*(_spans(text, pattern) for pattern in KNOWN_PATTERNS))
+def _long_tokens(text: Column) -> Column:
+    """The matches of :data:`LONG_TOKEN`, looked for only where a token begins."""
+    after_a_gap = f"[^{_TOKEN_CHARACTERS}](?=({LONG_TOKEN.regex}))"
+    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(after_a_gap), 1)
+
+
+def _known_spans(text: Column, long_tokens: Column | None = None) -> Column:
+    """The spans of the known patterns. The text's long tokens, if at hand, shorten the search."""
+
+    def spans(pattern: Pattern) -> Column:
+        is_narrowed = pattern.in_long_token and long_tokens is not None
+        is_possible = pattern.may_be_in(F.array_join(long_tokens, " ") if is_narrowed else text)
+        matches = F.regexp_extract_all(text, F.lit(pattern.regex), 0)
+        return F.when(is_possible, _spans(text, pattern, matches)).otherwise(F.array())
+
+    return F.concat(*map(spans, KNOWN_PATTERNS))
 
 
-def _spans(text: Column, pattern: Pattern) -> Column:
+def _spans(text: Column, pattern: Pattern, all_matches: Column) -> Column:
     """The pattern's values with their positions, which follow from the lengths of the gaps."""
 
     def extract(group: int) -> Column:
@@ -171,7 +214,7 @@ def _spans(text: Column, pattern: Pattern) -> Column:
         spans = F.zip_with(F.zip_with(matches, values, paired), running_sums(strides), span)
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
-    return F.filter(bind(extract(0), locate), lambda s: F.length(s["value"]) >= pattern.min_length)
+    return F.filter(bind(all_matches, locate), lambda s: F.length(s["value"]) >= pattern.min_length)
 
 
 def _steps(token: Column) -> Column:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from playstar.llm import queries, secret_scan
 from tests.compare import assert_rows, records_of, rows_of
@@ -86,6 +90,60 @@ def test_an_assignment_spans_its_keyword_and_its_value_is_reported_once(spark, m
     }
 
 
+def test_random_tokens_equal_python_on_awkward_texts(spark, model):
+    def random_spans(text: str) -> list[tuple]:
+        known = {
+            match.span(group)
+            for _, pattern, group, least in PATTERNS
+            for match in re.finditer(pattern, text)
+            if len(match[group]) >= least
+        }
+        tokens = re.finditer("[A-Za-z0-9+/_-]{16,}={0,2}", text)
+        return [("random", *t.span()) for t in tokens if is_random(t[0]) and t.span() not in known]
+
+    def is_random(token: str) -> bool:
+        codes = pairwise(map(secret_scan.ALPHABET.index, token))
+        ratios = (model.log_ratios[a * len(secret_scan.ALPHABET) + b] for a, b in codes)
+        return sum(round(ratio, 5) for ratio in ratios) >= max(10, 0.4 * len(token))
+
+    # Made up for the test.
+    bits = ["q8Zx+Lw3Vb7/Kp2R", "j9Yt4Hn6", "read_file_buffer", "0123abcd", "token:", "=", "=="]
+    bits += ["🎵", "é", " ", ".", "\n"]
+    source = random.Random(5)
+    rows = [(n, "".join(source.choices(bits, k=12))) for n in range(400)] + made_up.odd_rows()
+    found = rows_of(secret_scan.scan(documents(spark, rows), model))
+    assert len(found) == len(rows)
+    for _, text, secrets in found:
+        assert spans_of(secrets, "assign", "access", "hex") == random_spans(text or "")
+
+
+def test_prose_and_links_are_not_searched_for_known_patterns(spark, model, capsys):
+    docs = documents(spark, [(1, "Note: the token is at https://example.org/some/page?id=7")])
+    clues = [pattern.may_be_in(F.col("text")) for pattern in secret_scan.KNOWN_PATTERNS]
+    assert not any(docs.select(clues).first())
+    secret_scan.scan(spark.range(1).selectExpr("string(id) AS text"), model).explain()
+    assert re.search(r"CASE WHEN \(+Contains\(", capsys.readouterr().out)
+
+
+def test_training_counts_the_neighbours_of_odd_and_repeated_samples(spark):
+    rows = [*labelled_samples(6, 20) * 2, (None, 1), ("unlabelled", None), ("", 0), ("a", 1)]
+    rows += [("ab🎵cd é\nx==", 1), ("one two,three-^]", 0), ("aaaa" * 50_000, 0)]
+    counts = [
+        Counter(
+            a + b
+            for sample, own in rows
+            for a, b in pairwise(sample or "")
+            if own == label and {a, b} <= set(secret_scan.ALPHABET)
+        )
+        for label in (0, 1)
+    ]
+    ordinary = secret_scan._transitions(counts[0], secret_scan._EVEN_SHARE_OF_IDENTIFIERS)
+    secret = secret_scan._transitions(counts[1], secret_scan._EVEN_SHARE_OF_SECRETS)
+    samples = frame(spark, "sample string, label int", rows)
+    trained = secret_scan.train(samples.selectExpr("sample", "label = 1 AS is_secret"))
+    assert trained.log_ratios == tuple(math.log(p / q) for p, q in zip(secret, ordinary))
+
+
 def test_held_out_keys_are_found_and_identifiers_left_alone(spark, model):
     samples = labelled_samples(3, 300)
     docs = documents(spark, [(label, f"é🎵 {sample} end") for sample, label in samples])
