stream_star: stop reading the same rows again for each feed and join

Symptom: stream_star read 4.6 million rows for 375,765 JSON lines.
Evidence: Parsing either feed scanned the files of both (751,530 lines), the quarantine scanned 375,372 parsed rows for 4,114 bad lines, and the final joins each sampled the whole fact for hot keys.
Fix: Parse each feed before the two streams meet and stage the batch once, with plays, records and bad lines in folders of their own, so that each table reads only its rows. Sample the fact once for all dimensions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 871 -> 850 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.36 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 2998 -> 2806 s, shuffle 3.81 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 24.16 -> 14.27 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 858 -> 814 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.36 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -46,6 +46,12 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     return _hot_per_join([_sample(frame, {0: keys})], 1)[0]
 
 
+def find_hot_values(frame: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
+    """:func:`find_hot_keys` for each of the columns by itself, in one scan."""
+    joins = {number: [column] for number, column in enumerate(columns)}
+    return dict(zip(columns, _hot_per_join([_sample(frame, joins)], len(joins)))) if joins else {}
+
+
 def find_hot_join_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
     """:func:`find_hot_keys` on both sides of a fact's joins, by key, in one scan of the fact."""
     joins = {number: [key] for number, key in enumerate(dimensions)}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.operators.frames import broadcast_limit, estimated_bytes, fits_broadcast
-from playstar.operators.hot_keys import HotKeys, find_hot_join_keys, find_hot_keys
+from playstar.operators.hot_keys import HotKeys, find_hot_join_keys, find_hot_keys, find_hot_values
 
 _FAR_SMALLER = 1 / 8
 
@@ -41,6 +41,19 @@ def lookup(
     return salted_join(facts, dimension, keys, hot, how, tasks)
 
 
+def lookup_each(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str) -> DataFrame:
+    """A :func:`lookup` in each of the dimensions, given by key, with one sample of the facts."""
+    large = [key for key, rows in dimensions.items() if not _is_worth_a_broadcast(rows, facts)]
+    hot = {} if fits_broadcast(facts) else find_hot_values(facts, large)
+    joined = facts
+    for key, dimension in dimensions.items():
+        if key in hot:
+            joined = salted_join(joined, dimension, [key], hot[key], how)
+        else:
+            joined = lookup(joined, dimension, [key], how, profile=facts)
+    return joined
+
+
 def shuffled_lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

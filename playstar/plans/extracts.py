@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playstar.functions import utc
 from playstar.functions.rows import ascending
 from playstar.functions.text import track_label
-from playstar.operators.joins import StarJoins, lookup
+from playstar.operators.joins import StarJoins, lookup_each
 from playstar.schemas import TIME_TABLE, Star
 
 
@@ -45,14 +45,12 @@ def listening_histories(star: Star) -> DataFrame:
 def described_plays(star: Star) -> DataFrame:
     """Every play with its ``title``, its artist's ``name`` and its user's level now, if known."""
     columns = ["start_time", "user_id", "session_id", "level", "song_id", "artist_id"]
-    details = [
-        star["songs"].select("song_id", "title"),
-        star["artists"].select("artist_id", "name"),
-        star["users"].select("user_id", F.col("level").alias("level_user")),
-    ]
-    described = plays = star["songplays"].select(columns)
-    for detail in details:
-        described = lookup(described, detail, detail.columns[:1], "left", profile=plays)
+    details = {
+        "song_id": star["songs"].select("song_id", "title"),
+        "artist_id": star["artists"].select("artist_id", "name"),
+        "user_id": star["users"].select("user_id", F.col("level").alias("level_user")),
+    }
+    described = lookup_each(star["songplays"].select(columns), details, "left")
     return described.select(*columns, "title", "name", "level_user")
 
 

@@ -7,14 +7,18 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playstar.session import lent_settings
 from playstar.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# With a file open per folder, a task need not sort its rows by folder.
+_SPLIT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 _FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -41,16 +45,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"playstar-{purpose}")
 
 
-def materialize(frame: DataFrame, **parquet_options: str) -> DataFrame:
+def materialize(
+    frame: DataFrame, *, split_by: Sequence[str] | None = None, **parquet_options: str
+) -> DataFrame:
     """Compute ``frame`` once into scratch Parquet and return a reader of it.
 
     This cuts the lineage, pins values that depend on partitioning, and gives the optimizer the
-    true size of the rows. Later readers scan only the columns they use.
+    true size of the rows. Later readers scan only the columns they use. ``split_by`` names columns
+    of very few values that get a folder each, so that a filter on them reads no other rows.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
     location = files.child(folder, "rows")
-    frame.write.options(**parquet_options).parquet(location)
+    with lent_settings(spark, _SPLIT_SETTINGS if split_by else {}):
+        frame.write.options(**parquet_options).parquet(location, partitionBy=split_by)
     stored = spark.read.schema(frame.schema).parquet(location)
     _FOLDER_OF[stored] = folder
     return stored

@@ -44,25 +44,38 @@ def live_star(log_lines: DataFrame, song_lines: DataFrame, keep_repeats: bool =
     """
 
     def apply(batch: DataFrame, load: Load) -> None:
-        def parse(feed: Feed) -> DataFrame:
-            lines = batch.filter(F.col("feed") == feed.name)
-            return materialize(json_lines.parse_lines(lines, feed))
-
-        events, songs = map_concurrently(load.spark, parse, [LOG_FEED, SONG_FEED])
-        plays, records = json_lines.accepted(events).filter(is_play()), json_lines.accepted(songs)
-        rejects = json_lines.rejected(events, LOG_FEED).union(json_lines.rejected(songs, SONG_FEED))
+        staged = _stage(batch)
+        plays, bad_events = _accepted_and_rejected(staged, LOG_FEED)
+        records, bad_records = _accepted_and_rejected(staged, SONG_FEED)
         steps = [
             lambda: _match(plays, records, load, keep_repeats),
             lambda: incremental.merge_users(plays, load),
             lambda: incremental.append_instants(star.time_table(plays), load),
-            lambda: load.append(REJECTS, rejects),
+            lambda: load.append(REJECTS, bad_events.union(bad_records)),
         ]
         map_concurrently(load.spark, operator.call, steps)
-        release(events, songs)
+        release(staged)
+
+    def parse(lines: DataFrame, feed: Feed) -> DataFrame:
+        return json_lines.parse_lines(lines, feed).withColumn("feed", F.lit(feed.name))
+
+    # Filters on a micro-batch do not reach its files, so each feed is parsed before the two meet.
+    events, songs = parse(log_lines, LOG_FEED), parse(song_lines, SONG_FEED)
+    return StreamJob("star", events.unionByName(songs, allowMissingColumns=True), apply)
+
+
+def _stage(batch: DataFrame) -> DataFrame:
+    """Read the parsed lines once, and file the plays, the records and the bad lines apart."""
+    judged = batch.drop(*star.UNUSED_EVENT_COLUMNS).withColumn("is_bad", F.isnotnull("reason"))
+    needed = judged.filter(is_play() | (F.col("feed") == SONG_FEED.name) | F.col("is_bad"))
+    return materialize(needed, split_by=["feed", "is_bad"])
+
 
-    log_lines = log_lines.withColumn("feed", F.lit(LOG_FEED.name))
-    song_lines = song_lines.withColumn("feed", F.lit(SONG_FEED.name))
-    return StreamJob("star", log_lines.union(song_lines), apply)
+def _accepted_and_rejected(staged: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    columns = [column for column in feed.columns.values() if column in staged.columns]
+    own = staged.filter(F.col("feed") == feed.name)
+    good, bad = own.filter(~F.col("is_bad")), own.filter(F.col("is_bad"))
+    return json_lines.accepted(good).select(columns), json_lines.rejected(bad, feed)
 
 
 def _match(plays: DataFrame, records: DataFrame, load: Load, keep_repeats: bool) -> None:

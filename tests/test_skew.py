@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playstar.functions.rows import ascending
 from playstar.functions.utc import DAY_MS
 from playstar.operators import frames, hot_keys, joins, numbering, pruning, sequences
+from playstar.plans import extracts
 from tests import made_up
 from tests.compare import assert_rows, assert_same_table, rows_of
 
@@ -61,6 +62,35 @@ def test_salted_lookup_spreads_even_exact_copies(facts, dimension):
     assert largest_task_share(joins.lookup(facts, dimension, ["key"])) < 0.4
 
 
+def test_described_plays_sample_the_fact_once_and_still_spread_a_hot_key(
+    facts, dimension, monkeypatch
+):
+    sample, samples = hot_keys._sample, []
+
+    def watched(*arguments) -> DataFrame:
+        samples.append(sample(*arguments))
+        return samples[-1]
+
+    monkeypatch.setattr(hot_keys, "_sample", watched)
+    keys = ["key AS user_id", "key % 950 AS song_id", "key + 1 AS artist_id"]
+    star = {
+        "songplays": facts.selectExpr("fact AS start_time", "0 AS session_id", "0 AS level", *keys),
+        "songs": dimension.toDF("song_id", "title"),
+        "artists": dimension.toDF("artist_id", "name"),
+        "users": dimension.toDF("user_id", "level"),
+    }
+    described = extracts.described_plays(star)
+    expected = (
+        star["songplays"]
+        .join(star["songs"], "song_id", "left")
+        .join(star["artists"], "artist_id", "left")
+        .join(star["users"].toDF("user_id", "level_user"), "user_id", "left")
+    )
+    assert_same_table(described, expected.select(described.columns))
+    assert largest_task_share(described) < 0.5 < largest_task_share(expected)
+    assert len(samples) == 1
+
+
 def test_lookup_refuses_joins_that_salting_would_falsify(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         joins.lookup(facts, dimension, ["key"], "full")

@@ -186,6 +186,38 @@ def test_a_catalog_export_reads_only_the_batches_that_its_new_songs_can_match(
     assert warehouse.read(live_star.SEEN_RECORDS).count() == 3
 
 
+def test_the_live_star_reads_each_line_once_and_keeps_odd_ones(spark, warehouse, tmp_path):
+    def deliver(number: int, events: list[str], records: list[str]) -> None:
+        made_up.write_lines(tmp_path / "json" / f"{number}.json", events)
+        made_up.write_lines(tmp_path / "songs" / f"{number}.json", records)
+        query = star_job(spark, str(tmp_path), "").start(warehouse)
+        query.awaitTermination()
+        assert sum(batch.numInputRows for batch in query.recentProgress) == len(events + records)
+
+    # Made up for the test, the broken lines too.
+    heard = {"page": "NextSong", "ts": 1, "song": "a", "artist": "A", "userId": "7"}
+    events = [heard, heard, heard | {"userId": None, "ts": None}, heard | {"song": None, "ts": 2}]
+    events += [heard | {"page": page, "userId": "8", "ts": 3} for page in ("Home", None)]
+    listed = {"song_id": "S", "title": "a", "artist_name": "A"}
+    records = [listed, listed, listed | {"song_id": None}, {}]
+    deliver(1, ['{"page": "Home"}'], [" "])
+    deliver(2, [*map(json.dumps, events), '{"page": "Home", "ts": "4"}', " "], ['{"title": '])
+    deliver(3, [" "], list(map(json.dumps, records)))
+
+    expected = [("7", "S")] * 4 + [("7", None), (None, "S")] * 2 + [(None, None)]
+    assert_rows(star_plays(warehouse).select("user_id", "song_id"), expected)
+    assert_rows(warehouse.read("users").select("user_id"), [("7",)])
+    assert warehouse.read("time_table").count() == 2
+    rejects = warehouse.read(live_star.REJECTS)
+    assert_rows(
+        rejects.selectExpr("feed", "substring_index(file_path, '/', -2)", "line", "reason"),
+        [
+            ("log", "json/2.json", '{"page": "Home", "ts": "4"}', json_lines.BAD_NUMBER),
+            ("song", "songs/2.json", '{"title": ', json_lines.NOT_JSON_OBJECT),
+        ],
+    )
+
+
 @pytest.mark.parametrize("name", ["sessions", "users", "late_catalog"])
 def test_a_batch_of_one_play_writes_one_row(spark, warehouse, tmp_path, name):
     def run_and_list() -> set[Path]:
